@@ -1,9 +1,5 @@
 """Crossfoot reconciles purchase registers with the tax portal's statement on Apache Spark."""
 
-import sys
-
-from pyspark import cloudpickle
-
 from crossfoot.operators.cleaning import stack_ledgers
 from crossfoot.operators.reconcile import reconcile
 from crossfoot.operators.reports import detail_report, tax_by_invoice, tax_by_year
@@ -19,6 +15,3 @@ __all__ = [
     "tax_by_invoice",
     "tax_by_year",
 ]
-
-# The few helpers that run inside tasks travel with the task, so executors need no install.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

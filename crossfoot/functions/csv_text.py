@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_IGNORED = r"(?:\A﻿)?+(?: *+\r?\n)*+"
+_IGNORED = r"(?:\A\uFEFF)?+(?: *+\r?\n)*+"
 _RECORD = rf"\G{_IGNORED}(?! *+\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _ENDS_IN_OPEN_QUOTE = rf'^(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
 
@@ -23,11 +23,6 @@ def split_records(file_text: Column) -> Column:
     return F.regexp_extract_all(file_text, F.lit(_RECORD))
 
 
-def first_record(file_text: Column) -> Column:
-    """A file's header; null if the file is null or has no record."""
-    return F.nullif(F.regexp_extract(file_text, _RECORD, 1), F.lit(""))
-
-
 def split_fields(record: Column) -> Column:
     """A record's fields as an array, unquoted and otherwise unchanged."""
     as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))

@@ -48,3 +48,10 @@ def alphanumeric_key(text: Column) -> Column:
 def firm_code(tax_id: Column) -> Column:
     """Characters 3 to 12 of a tax id, which all branches of one firm share."""
     return ascii_upper(F.substring(tax_id, 3, 10))
+
+
+def number_shape(number: Column) -> Column:
+    """An invoice number with each run of like characters as one: ``Inv/0042`` gives ``Aa/9``."""
+    for run, mark in (("[A-Z]+", "A"), ("[a-z]+", "a"), ("[0-9]+", "9")):
+        number = F.regexp_replace(number, run, mark)
+    return number

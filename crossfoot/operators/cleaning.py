@@ -1,5 +1,7 @@
 """Stacking the two ledgers, cleaning their lines and finding the duplicates among them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,18 +9,20 @@ from crossfoot import labels
 from crossfoot.functions.amounts import TAX_HEADS, round_to_unit, total_tax
 from crossfoot.functions.dates import fiscal_year, parse_invoice_date
 from crossfoot.functions.identifiers import is_valid_tax_id, normalize_invoice_number
-from crossfoot.operators.groups import Groups, Numbering
+from crossfoot.functions.sides import on_portal
+from crossfoot.operators.groups import Groups, Key, Position, derive, within_groups
 from crossfoot.rules import MISSING, STANDARD, Rules
 from crossfoot.sources.schemas import PORTAL_COLUMNS, REGISTER_COLUMNS
 from crossfoot.sources.tables import require_columns
 
 # What two lines of one counterparty must share to be copies of each other.
 EXACT_COPY_KEY = ("invoiceno", "Datasource", "FY", "taxablevalue", "raw_tax", "rate")
-NORMALIZED_COPY_KEY = ("invoiceno_New1", "Datasource", "FY", "taxablevalue", "first_tax", "rate")
+NORMALIZED_COPY_KEY = ("invoiceno_New1", "FY", "Datasource", "taxablevalue", "first_tax", "rate")
 
 # The columns of a cleaned line from which its verdict can be worked out again.
 MATCHING_COLUMNS = (
     "Datasource",
+    "is_portal",
     "row_id",
     "gstin",
     "ctinno",
@@ -32,26 +36,29 @@ MATCHING_COLUMNS = (
 )
 
 
-def register_lines(register: DataFrame) -> DataFrame:
+def register_lines(register: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The purchase register in the shape of ``stack_ledgers``. It states no tax rate."""
     require_columns(register, ["row_id", *REGISTER_COLUMNS], "the purchase register")
-    with_rate = register.withColumn("rate", F.lit(None).cast(PORTAL_COLUMNS["rate"]))
-    return _tag_side(with_rate, labels.REGISTER)
+    no_rate = f"CAST(NULL AS {PORTAL_COLUMNS['rate'].simpleString()})"
+    return _tag_side(register, labels.REGISTER, no_rate, keep)
 
 
-def portal_lines(portal: DataFrame) -> DataFrame:
+def portal_lines(portal: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The portal statement in the shape of ``stack_ledgers``."""
     require_columns(portal, ["row_id", *PORTAL_COLUMNS], "the portal statement")
-    return _tag_side(portal, labels.PORTAL)
+    return _tag_side(portal, labels.PORTAL, "rate", keep)
 
 
-def stack_ledgers(register: DataFrame, portal: DataFrame) -> DataFrame:
+def stack_ledgers(register: DataFrame, portal: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Both ledgers in one table, told apart by ``Datasource``, with missing keys filled.
 
-    Each ledger needs its declared columns and a ``row_id`` that is unique within it and gives
-    the file order. Further columns are carried along.
+    Args:
+        register: The purchase register's declared columns, and a ``row_id`` that is unique within
+            it and gives the file order.
+        portal: The same for the portal statement.
+        keep: Columns of both ledgers to carry along, beyond those that matching needs.
     """
-    return portal_lines(portal).unionByName(register_lines(register), allowMissingColumns=True)
+    return portal_lines(portal, keep).unionByName(register_lines(register, keep))
 
 
 def clean_lines(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -60,36 +67,64 @@ def clean_lines(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     Parses ``invoice_date``, fills missing amounts with 0, rounds ``taxablevalue``, and adds
     ``FY``, ``valid_id``, the unrounded ``raw_tax`` and the normalised number ``invoiceno_New1``.
     """
-    zero = F.lit(0)
+    filled = {name: F.expr(f"coalesce({name}, 0)") for name in (*TAX_HEADS, "rate", "taxablevalue")}
     cleaned = lines.withColumns(
         {
+            **filled,
+            "taxablevalue": round_to_unit(filled["taxablevalue"]),
+            "raw_tax": total_tax(),
             "invoice_date": parse_invoice_date(F.col("invoice_date")),
             "invoiceno_New1": normalize_invoice_number(F.col("invoiceno"), rules),
             "valid_id": is_valid_tax_id(F.col("ctinno"), rules),
-            "taxablevalue": round_to_unit(F.coalesce("taxablevalue", zero)),
-            "raw_tax": total_tax(),
-            **{amount: F.coalesce(amount, zero) for amount in (*TAX_HEADS, "rate")},
+            "is_portal": on_portal(),
         }
     )
     return cleaned.withColumn("FY", fiscal_year(F.col("invoice_date"), rules))
 
 
+def prepare(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """Clean stacked lines and rank their exact copies; see ``rank_exact_copies``."""
+
+    def step(part: DataFrame, invoice: Groups) -> DataFrame:
+        return rank_exact_copies(clean_lines(part, rules), invoice)
+
+    return within_groups(lines, ["ctinno", "invoiceno"], step)
+
+
+def deduplicate(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """``prepare``, then settle the final tax; see ``rank_normalized_copies``."""
+
+    def step(part: DataFrame, counterparty: Groups) -> DataFrame:
+        ranked = rank_exact_copies(clean_lines(part, rules), counterparty)
+        return rank_normalized_copies(ranked, counterparty)
+
+    return within_groups(lines, ["ctinno"], step)
+
+
+def fold_exact_copies(cleaned: DataFrame) -> DataFrame:
+    """One row per set of exact copies, with their number of ``lines`` and their ``first_tax``.
+
+    Where only totals matter this replaces ``prepare``: it needs no order, and copies are merged
+    before they are shuffled.
+    """
+    copies = cleaned.groupBy("ctinno", *EXACT_COPY_KEY).agg(F.count("*").alias("lines"))
+    return copies.withColumn("first_tax", claimable_tax())
+
+
 def claimable_tax() -> Column:
     """A cleaned line's rounded tax; 0 if that is negative or the line has no invoice number."""
-    claimable = (F.col("raw_tax") > 0) & (F.col("invoiceno") != MISSING)
+    claimable = F.expr(f"raw_tax > 0 AND invoiceno != '{MISSING}'")
     return F.when(claimable, round_to_unit(F.col("raw_tax"))).otherwise(0)
 
 
-def rank_exact_copies(lines: DataFrame, counterparty: Groups) -> DataFrame:
-    """Rank cleaned lines that repeat as written.
+def rank_exact_copies(cleaned: DataFrame, counterparty: Groups) -> DataFrame:
+    """Rank the lines that repeat as written.
 
     Adds ``dup_rank``, the first copy's row id ``dup_original``, and ``first_tax``: the claimable
     tax on the first copy and 0 on the others.
     """
-    ranked = counterparty.annotate(
-        lines, EXACT_COPY_KEY, Numbering("dup_rank"), {"dup_original": F.min("row_id")}
-    )
-    first_tax = F.when(F.col("dup_rank") == 1, claimable_tax()).otherwise(0)
+    ranked = _rank_copies(cleaned, counterparty, EXACT_COPY_KEY, "dup_rank", "dup_original")
+    first_tax = F.when(F.expr("dup_rank = 1"), claimable_tax()).otherwise(0)
     return ranked.withColumn("first_tax", first_tax)
 
 
@@ -99,22 +134,30 @@ def rank_normalized_copies(lines: DataFrame, counterparty: Groups) -> DataFrame:
     Adds ``norm_rank``, ``is_duplicate``, the original's row id ``duplicate_of``, and
     ``totaltax``: the tax that is finally reported.
     """
-    ranked = counterparty.annotate(
-        lines, NORMALIZED_COPY_KEY, Numbering("norm_rank"), {"norm_original": F.min("row_id")}
-    )
-    exact_copy, normalized_copy = F.col("dup_rank") > 1, F.col("norm_rank") > 1
-    original = F.when(exact_copy, F.col("dup_original")).when(
-        normalized_copy, F.col("norm_original")
-    )
-    return ranked.withColumns(
-        {
-            "is_duplicate": exact_copy | normalized_copy,
-            "duplicate_of": original,
-            "totaltax": F.when(normalized_copy, 0).otherwise(F.col("first_tax")),
-        }
+    ranked = _rank_copies(lines, counterparty, NORMALIZED_COPY_KEY, "norm_rank", "norm_original")
+    return derive(
+        ranked,
+        is_duplicate="dup_rank > 1 OR norm_rank > 1",
+        duplicate_of="IF(dup_rank > 1, dup_original, IF(norm_rank > 1, norm_original, NULL))",
+        totaltax="IF(norm_rank > 1, 0, first_tax)",
     )
 
 
-def _tag_side(ledger: DataFrame, side: str) -> DataFrame:
-    filled = {name: F.coalesce(name, F.lit(MISSING)) for name in ("gstin", "ctinno", "invoiceno")}
-    return ledger.withColumns({"Datasource": F.lit(side), **filled})
+def _rank_copies(lines: DataFrame, within: Groups, key: Key, rank: str, original: str) -> DataFrame:
+    def step(part: DataFrame, copies: Groups) -> DataFrame:
+        return copies.annotate(part, Position(rank), **{original: "min(row_id)"})
+
+    return within.subdivide(lines, key, step)
+
+
+def _tag_side(ledger: DataFrame, side: str, rate: str, keep: Sequence[str]) -> DataFrame:
+    return ledger.selectExpr(
+        f"'{side}' AS Datasource",
+        "row_id",
+        *(f"coalesce({name}, '{MISSING}') AS {name}" for name in ("gstin", "ctinno", "invoiceno")),
+        "invoice_date",
+        "taxablevalue",
+        *TAX_HEADS,
+        f"{rate} AS rate",
+        *keep,
+    )

@@ -1,15 +1,15 @@
-"""Row numbers and group totals on every row, however unevenly the rows spread over their keys.
+"""Row positions and group totals on every row, however unevenly the rows spread over their keys.
 
 A window is the cheapest way to compute these, but it sorts each group in a single task, and
-adaptive execution cannot split it. So group sizes are counted first. Ordinary groups use windows.
-Hot groups, of which there can be only few, are range-partitioned over many tasks for numbering,
-and their totals are pre-aggregated and broadcast back. Both ways give the same rows.
+adaptive execution cannot split it. So ``within_groups`` sizes the groups first and runs a step
+twice: on the ordinary groups with windows, and on the few hot ones, which are numbered in sorted
+ranges and get their totals from a partial aggregation. Both ways give the same rows.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossfoot.sources.scratch import checkpoint
@@ -19,174 +19,127 @@ TASK_ROWS_SETTING = "spark.crossfoot.taskRows"
 DEFAULT_TASK_ROWS = 250_000
 
 Key = Sequence[str]
-Totals = Mapping[str, Column]
+Step = Callable[[DataFrame, "Groups"], DataFrame]
+
+_WHOLE_GROUP = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 @dataclass(frozen=True)
-class Numbering:
-    """A 1-based position column, counted in ``order`` and afresh for each value of ``per``."""
+class Position:
+    """A column that counts a group's rows from 1, in the order of some SQL expressions."""
 
     name: str
-    order: Sequence[str | Column] = ("row_id",)
-    per: Key = ()
-
-
-def task_rows(spark: SparkSession) -> int:
-    """The number of rows that one task can always be trusted with."""
-    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
-
-
-def find_hot_groups(rows: DataFrame, *keys: Key) -> list[Column | None]:
-    """For each key, a test for the rows of its hot groups, or ``None`` if it has none.
-
-    A group is hot if it exceeds both ``task_rows`` and the even share of one shuffle partition.
-    A key therefore has fewer hot groups than there are shuffle partitions, which bounds the
-    hashes collected here and every table that this module broadcasts.
-    """
-    spark = rows.sparkSession
-    total = rows.count()
-    limit = max(task_rows(spark), total // int(spark.conf.get("spark.sql.shuffle.partitions")))
-    if total <= limit:
-        return [None] * len(keys)
-    hashes = [F.xxhash64(*key) for key in keys]
-    sizes = rows.select(F.posexplode(F.array(*hashes))).groupBy("pos", "col").count()
-    by_key = sizes.where(F.col("count") > limit).groupBy("pos").agg(F.collect_list("col"))
-    hot = dict(by_key.collect())
-    return [hashed.isin(hot[pos]) if pos in hot else None for pos, hashed in enumerate(hashes)]
+    order: Sequence[str] = ("row_id",)
 
 
 @dataclass(frozen=True)
 class Groups:
-    """Computes figures within ``key``, for rows on which that key has no hot group."""
+    """Groups that each lie whole in one partition, so that a local sort is all they need."""
 
     key: tuple[str, ...]
 
-    def split_by(self, *columns: str) -> "Groups":
-        """The same groups, divided further."""
-        return replace(self, key=(*self.key, *columns))
+    def annotate(self, rows: DataFrame, position: Position | None = None, **totals: str) -> DataFrame:
+        """Add each row's position, and its group's ``totals``, which are SQL aggregates."""
+        window = f"PARTITION BY {', '.join(self.key)}"
+        figures = {}
+        if position:
+            window += f" ORDER BY {', '.join(position.order)}"
+            figures[position.name] = f"bigint(row_number() OVER ({window}))"
+        figures |= {name: f"{sql} OVER ({window} {_WHOLE_GROUP})" for name, sql in totals.items()}
+        return derive(rows, **figures)
 
-    def expect(self, rows: DataFrame, *refinements: Key) -> DataFrame:
-        """Announce the ``by`` columns of coming calls, so that one pass can size them all."""
-        return rows
+    def subdivide(self, rows: DataFrame, by: Key, step: Step) -> DataFrame:
+        """Run a step on the finer groups that further columns make."""
+        return step(rows, Groups(_extend(self.key, by)))
 
-    def annotate(
-        self,
-        rows: DataFrame,
-        by: Key = (),
-        numbering: Numbering | None = None,
-        totals: Totals | None = None,
-    ) -> DataFrame:
-        """Group by ``key`` and ``by``, and add each row's number and its group's aggregates.
 
-        The aggregates may refer to the number.
-        """
-        return _annotate_ordinary(rows, (*self.key, *by), numbering, totals)
+class HotGroups(Groups):
+    """A bounded number of groups, each of them too large for one task."""
 
+    def annotate(self, rows: DataFrame, position: Position | None = None, **totals: str) -> DataFrame:
+        # Structs are equal even where a field is null. The constant allows for an empty key.
+        rows = rows.withColumn("_group", F.struct(F.lit(0).alias("_all"), *self.key))
+        if position:
+            rows = _number_in_ranges(rows, self.key, position)
+        if totals:
+            aggregates = (F.expr(sql).alias(name) for name, sql in totals.items())
+            rows = rows.join(F.broadcast(rows.groupBy("_group").agg(*aggregates)), "_group")
+        return rows.drop("_group")
 
-@dataclass(frozen=True)
-class HotGroups(Groups):
-    """``Groups`` for the rows of hot keys: every finer key is sized and shuffled on its own."""
-
-    sized: dict[tuple[str, ...], Column | None] = field(default_factory=dict)
-
-    def expect(self, rows: DataFrame, *refinements: Key) -> DataFrame:
-        rows = checkpoint(rows)
-        keys = [(*self.key, *by) for by in refinements]
-        self.sized.update(zip(keys, find_hot_groups(rows, *keys), strict=True))
-        return rows
-
-    def annotate(
-        self,
-        rows: DataFrame,
-        by: Key = (),
-        numbering: Numbering | None = None,
-        totals: Totals | None = None,
-    ) -> DataFrame:
-        key = (*self.key, *by)
-        for coarser, hot in self.sized.items():
-            if hot is None and set(coarser) <= set(key):
-                return _annotate_ordinary(rows.repartition(*coarser), key, numbering, totals)
-        rows = checkpoint(rows) if key in self.sized else self.expect(rows, by)
-        return _annotate_split(rows, key, self.sized[key], numbering, totals)
-
-
-def within_groups(
-    rows: DataFrame, key: Key, steps: Callable[[DataFrame, Groups], DataFrame]
-) -> DataFrame:
-    """Run steps whose every grouping starts with ``key``.
-
-    Ordinary keys are shuffled once, after which all the steps are local sorts. The rows of hot
-    keys go through the same steps with ``HotGroups``. ``rows`` is read more than once, so it
-    should be a scan or a checkpoint.
+    def subdivide(self, rows: DataFrame, by: Key, step: Step) -> DataFrame:
+        return within_groups(checkpoint(rows), _extend(self.key, by), step)
+
+
+def within_groups(rows: DataFrame, key: Key, step: Step) -> DataFrame:
+    """Run a step on the groups of a key, with one shuffle for all of its work on ordinary groups.
+
+    ``rows`` is read more than once, so it should be a scan or a checkpoint.
     """
     key = tuple(key)
-    (hot,) = find_hot_groups(rows, key)
+    hot = find_hot_groups(rows, key)
     if hot is None:
-        return steps(rows.repartition(*key), Groups(key))
-    ordinary = steps(rows.where(~hot).repartition(*key), Groups(key))
-    return ordinary.unionByName(steps(rows.where(hot), HotGroups(key, {key: F.lit(True)})))
+        return step(rows.repartition(*key), Groups(key))
+    ordinary = step(rows.where(~hot).repartition(*key), Groups(key))
+    return ordinary.unionByName(step(rows.where(hot), HotGroups(key)))
 
 
-def annotate(
-    rows: DataFrame, key: Key, numbering: Numbering | None = None, totals: Totals | None = None
-) -> DataFrame:
-    """``Groups.annotate`` as a single step. ``rows`` should be a scan or a checkpoint."""
-    (hot,) = find_hot_groups(rows, key)
-    return _annotate_split(rows, key, hot, numbering, totals)
+def annotate(rows: DataFrame, key: Key, position: Position | None = None, **totals: str) -> DataFrame:
+    """``Groups.annotate`` as the only step of ``within_groups``."""
+    return within_groups(rows, key, lambda part, group: group.annotate(part, position, **totals))
 
 
-def number_rows(rows: DataFrame, name: str, order: Sequence[str | Column]) -> DataFrame:
+def number_rows(rows: DataFrame, position: Position) -> DataFrame:
     """Sort a whole table over many tasks and number its rows from 1, without gaps."""
-    return _number_in_ranges(rows, (), Numbering(name, order))
+    return HotGroups(()).annotate(rows, position)
 
 
-def _annotate_split(
-    rows: DataFrame, key: Key, hot: Column | None, numbering: Numbering | None, totals: Totals | None
-) -> DataFrame:
-    if hot is None:
-        return _annotate_ordinary(rows.repartition(*key), key, numbering, totals)
-    ordinary = _annotate_ordinary(rows.where(~hot).repartition(*key), key, numbering, totals)
-    return ordinary.unionByName(_annotate_hot(rows.where(hot), key, numbering, totals))
-
-
-def _annotate_ordinary(
-    rows: DataFrame, key: Key, numbering: Numbering | None, totals: Totals | None
-) -> DataFrame:
-    if numbering:
-        in_order = Window.partitionBy(*key, *numbering.per).orderBy(*numbering.order)
-        rows = rows.withColumn(numbering.name, F.row_number().over(in_order).cast("long"))
-    if totals:
-        group = Window.partitionBy(*key)
-        rows = rows.withColumns({name: total.over(group) for name, total in totals.items()})
-    return rows
-
-
-def _annotate_hot(
-    rows: DataFrame, key: Key, numbering: Numbering | None, totals: Totals | None
-) -> DataFrame:
-    if numbering:
-        rows = _number_in_ranges(rows, key, numbering)
-    if totals:
-        # A struct compares equal even where a field is null.
-        rows = rows.withColumn("_group", F.struct(*key))
-        per_group = rows.groupBy("_group").agg(*(agg.alias(name) for name, agg in totals.items()))
-        rows = rows.join(F.broadcast(per_group), "_group").drop("_group")
-    return rows
-
-
-def _number_in_ranges(rows: DataFrame, key: Key, numbering: Numbering) -> DataFrame:
-    """Number a few large groups: sort them into ranges, then offset each range's own count."""
-    series = (*key, *numbering.per)
-    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    # The checkpoint fixes the ranges, so that the offsets stay true if a task runs again.
-    placed = checkpoint(rows.orderBy(*series, *numbering.order).withColumns(places))
-    placed = placed.withColumn("_series", F.struct(F.lit(0), *series))
-    up_to_here = F.sum("_rows").over(Window.partitionBy("_series").orderBy("_range"))
+def find_hot_groups(rows: DataFrame, key: Key) -> Column | None:
+    """A test for the rows of a key's hot groups, or ``None`` if it has none.
+
+    A group is hot if it exceeds both ``task_rows`` and the even share of one shuffle partition.
+    A key therefore has fewer hot groups than there are shuffle partitions, which bounds the
+    hashes collected here and every table that this module broadcasts.
+    """
+    spark = rows.sparkSession
+    total = rows.count()
+    limit = max(task_rows(spark), total // int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if total <= limit:
+        return None
+    hashed = F.xxhash64(*key)
+    oversized = rows.groupBy(hashed).count().where(F.col("count") > limit).collect()
+    return hashed.isin([group[0] for group in oversized]) if oversized else None
+
+
+def task_rows(spark: SparkSession) -> int:
+    """The number of rows that one task can always be trusted with."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def derive(rows: DataFrame, **columns: str) -> DataFrame:
+    """``withColumns`` for SQL expressions."""
+    return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+
+
+def _extend(key: Key, by: Key) -> tuple[str, ...]:
+    return tuple(dict.fromkeys((*key, *by)))
+
+
+def _number_in_ranges(rows: DataFrame, key: Key, position: Position) -> DataFrame:
+    """Sort the rows into ranges, count within each range, and add the ranges that come before."""
+    in_order = rows.orderBy(*key, *map(F.expr, position.order))
+    # The checkpoint fixes the ranges, so that the offsets stay true if a task has to run again.
+    placed = checkpoint(
+        derive(in_order, _range="spark_partition_id()", _place="monotonically_increasing_id()")
+    )
     offsets = (
-        placed.groupBy("_series", "_range")
+        placed.groupBy("_group", "_range")
         .agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
-        .select("_series", "_range", (up_to_here - F.col("_last")).alias("_offset"))
+        .selectExpr(
+            "_group",
+            "_range",
+            "sum(_rows) OVER (PARTITION BY _group ORDER BY _range) - _last AS _offset",
+        )
     )
-    return placed.join(F.broadcast(offsets), ["_series", "_range"]).select(
-        *rows.columns, (F.col("_place") + F.col("_offset")).alias(numbering.name)
+    return placed.join(F.broadcast(offsets), ["_group", "_range"]).select(
+        *rows.columns, F.expr(f"_place + _offset AS {position.name}")
     )

@@ -1,25 +1,31 @@
 """The five stages that compare tax totals across the ledgers.
 
-Every stage groups both sides' lines by a key and gives each line its own side's total
-(``own_tax``), the total it is held against (``other_tax``) and the outcome (``hit``). Under the
-standard rules the k-th line of a group pairs with the k-th line on the other side. No join is
-needed for that: a line has a counterpart exactly if its ordinal is at most the other side's count.
+Every stage groups both sides' lines by a key and leaves these figures on each line:
+
+- ``ordinal``: its place among its own side's lines of the group, in file order;
+- ``paired``: whether the other side has a line in the same place;
+- ``own_tax`` and ``other_tax``: its side's total, and the total that this is held against;
+- ``gap``: the least tolerance at which the two agree, null if no tolerance would make a match;
+- ``hit``: whether the gap is within the tolerance.
+
+Pairing needs no join: a line is paired exactly if its ordinal is at most the other side's count.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from crossfoot import labels
-from crossfoot.functions.amounts import within_tolerance
-from crossfoot.functions.sides import on_portal, on_register
 from crossfoot.operators.cleaning import rank_exact_copies, rank_normalized_copies
-from crossfoot.operators.groups import Groups, Numbering
+from crossfoot.operators.groups import Groups, Position, derive
 from crossfoot.rules import Rules
 
 _LARGEST_TAX = 2**63 - 1
-_WIDE_INTEGER = "decimal(38,0)"
+
+# Two figures that follow from the working columns of ``_measure``.
+_ORDINAL = "(_position - IF(is_portal, _register_lines, 0))"
+_PAIRED = f"({_ORDINAL} <= least(_register_lines, _portal_lines))"
 
 
 @dataclass(frozen=True)
@@ -31,149 +37,160 @@ class Stage:
     key: tuple[str, ...]
     verdict: str
 
-    def column_name(self, figure: str) -> str:
-        """The name under which a line carries one of this stage's figures."""
+    def __getitem__(self, figure: str) -> str:
+        """The name of the column in which lines carry one of this stage's figures."""
         return f"stage{self.number}_{figure}"
 
-    def __getitem__(self, figure: str) -> Column:
-        return F.col(self.column_name(figure))
-
-    def figures(self, *names: str) -> list[Column]:
-        """Some of this stage's figures, under their plain names."""
-        return [self[name].alias(name) for name in names]
-
-    def record(self, lines: DataFrame, **figures: Column) -> DataFrame:
-        """Add figures of this stage to the lines."""
-        return lines.withColumns({self.column_name(name): value for name, value in figures.items()})
-
 
 EXACT = Stage(1, "match_exact", ("invoiceno",), labels.MATCHED_EXACT)
 NORMALIZED = Stage(2, "match_normalized", ("invoiceno_New1", "FY"), labels.MATCHED_NORMALIZED)
-TAXABLE_VALUE = Stage(3, "match_taxable_value", ("taxablevalue", "FY"), labels.MATCHED_TAXABLE_VALUE)
+TAXABLE_VALUE = Stage(
+    3, "match_taxable_value", ("taxablevalue", "FY"), labels.MATCHED_TAXABLE_VALUE
+)
 COUNTERPARTY_YEAR = Stage(4, "match_counterparty_year", ("FY",), labels.MATCHED_COUNTERPARTY_YEAR)
-INVOICE_TOTAL = Stage(5, "match_invoice_total", ("invoice_tax", "FY"), labels.MATCHED_INVOICE_TOTAL)
+INVOICE_TOTAL = Stage(
+    5, "match_invoice_total", (EXACT["own_tax"], "FY"), labels.MATCHED_INVOICE_TOTAL
+)
 
 STAGES = (EXACT, NORMALIZED, TAXABLE_VALUE, COUNTERPARTY_YEAR, INVOICE_TOTAL)
 # A balanced year is the weakest evidence, so stage 5 outranks stage 4 in the verdict.
 STAGES_BY_PRECEDENCE = (EXACT, NORMALIZED, TAXABLE_VALUE, INVOICE_TOTAL, COUNTERPARTY_YEAR)
 
 
-def compare_totals(lines: DataFrame, counterparty: Groups, rules: Rules) -> DataFrame:
-    """The part of matching that no tolerance affects: duplicates and the totals of 1, 2 and 4."""
-    lines = counterparty.expect(lines, *(s.key for s in STAGES if s is not INVOICE_TOTAL))
-    lines = rank_exact_copies(lines, counterparty)
-    lines = _compare_invoices(lines, counterparty, rules, EXACT, "first_tax")
-    lines = lines.withColumn("invoice_tax", EXACT["own_tax"])
-    lines = rank_normalized_copies(lines, counterparty)
-    lines = _compare_invoices(lines, counterparty, rules, NORMALIZED, "totaltax")
-    return _compare_years(lines, counterparty, rules)
-
+def compare_totals(cleaned: DataFrame, counterparty: Groups, rules: Rules) -> DataFrame:
+    """The part of matching that no tolerance affects: duplicates and the gaps of 1, 2 and 4."""
 
-def find_hits(lines: DataFrame, counterparty: Groups, rules: Rules, tolerance: Column) -> DataFrame:
-    """After ``compare_totals``, decide every stage. 3 and 5 take only lines not yet matched."""
-    lines = EXACT.record(lines, hit=_agrees(EXACT, tolerance) & (F.col("dup_rank") == 1))
-    lines = NORMALIZED.record(lines, hit=_agrees(NORMALIZED, tolerance) & (F.col("norm_rank") == 1))
-    lines = COUNTERPARTY_YEAR.record(lines, hit=_year_agrees(tolerance))
-    matched = EXACT["hit"] | NORMALIZED["hit"]
-    for stage in (TAXABLE_VALUE, INVOICE_TOTAL):
-        lines = stage.record(lines, eligible=~matched)
-        lines = _compare_eligible(lines, counterparty, rules, stage)
-        lines = stage.record(lines, hit=_agrees(stage, tolerance))
-        matched |= stage["hit"]
-    return lines
+    def as_written(lines: DataFrame, invoice: Groups) -> DataFrame:
+        ranked = rank_exact_copies(lines, invoice)
+        return _compare_invoices(ranked, invoice, rules, EXACT, "first_tax", "dup_rank")
 
+    def as_normalized(lines: DataFrame, invoice: Groups) -> DataFrame:
+        ranked = rank_normalized_copies(lines, invoice)
+        return _compare_invoices(ranked, invoice, rules, NORMALIZED, "totaltax", "norm_rank")
 
-def has_counterpart(stage: Stage) -> Column:
-    """Whether the other side has a line with the same key and ordinal in this stage."""
-    return stage["ordinal"] <= stage["other_lines"]
+    compared = counterparty.subdivide(cleaned, EXACT.key, as_written)
+    compared = counterparty.subdivide(compared, NORMALIZED.key, as_normalized)
+    return _compare_years(compared, counterparty, rules)
 
 
-def _measure(
-    lines: DataFrame, counterparty: Groups, stage: Stage, tax: Column, **least: Column
-) -> DataFrame:
-    """Add the ordinal and, as ``own_*`` and ``other_*``, both sides' figures under the key.
+def find_hits(lines: DataFrame, counterparty: Groups, rules: Rules, tolerance: str) -> DataFrame:
+    """After ``compare_totals``, decide every stage. Stages 3 and 5 take only unmatched lines.
 
-    The figures are ``lines``, ``sum`` (null for an absent side) and the minima in ``least``.
+    ``tolerance`` is a SQL expression that is the same on all lines of a group.
     """
-    aggregates = {"lines": (F.count, F.lit(1)), "sum": (F.sum, tax)}
-    aggregates |= {name: (F.min, value) for name, value in least.items()}
-    register, portal = on_register(), on_portal()
-    totals, figures = {}, {}
-    for name, (aggregate, value) in aggregates.items():
-        totals[f"_register_{name}"] = aggregate(F.when(register, value))
-        totals[f"_portal_{name}"] = aggregate(F.when(portal, value))
-        of_register, of_portal = F.col(f"_register_{name}"), F.col(f"_portal_{name}")
-        figures[f"own_{name}"] = F.when(register, of_register).otherwise(of_portal)
-        figures[f"other_{name}"] = F.when(register, of_portal).otherwise(of_register)
-    ordinal = Numbering(stage.column_name("ordinal"), per=["Datasource"])
-    measured = counterparty.annotate(lines, stage.key, ordinal, totals)
-    return stage.record(measured, **figures).drop(*totals)
+
+    def hits(*stages: Stage) -> dict[str, str]:
+        return {stage["hit"]: f"({stage['gap']} <= {tolerance}) IS TRUE" for stage in stages}
+
+    lines = derive(lines, **hits(EXACT, NORMALIZED, COUNTERPARTY_YEAR))
+    matched = f"{EXACT['hit']} OR {NORMALIZED['hit']}"
+    for stage in (TAXABLE_VALUE, INVOICE_TOTAL):
+        lines = derive(lines, **{stage["eligible"]: f"NOT ({matched})"})
+        compare = partial(_compare_eligible, rules=rules, stage=stage)
+        lines = derive(counterparty.subdivide(lines, stage.key, compare), **hits(stage))
+        matched += f" OR {stage['hit']}"
+    return lines
 
 
 def _compare_invoices(
-    lines: DataFrame, counterparty: Groups, rules: Rules, stage: Stage, tax: str
+    lines: DataFrame, group: Groups, rules: Rules, stage: Stage, tax: str, copy_rank: str
 ) -> DataFrame:
-    """Stages 1 and 2. A surplus line faces the other total once for every line over there."""
-    lines = _measure(lines, counterparty, stage, F.col(tax))
-    other_tax = stage["other_sum"]
+    """Stages 1 and 2, which never match a duplicate.
+
+    When pairing by position, a surplus line faces the other total once for every line over there.
+    """
+    own_tax, other_tax = _own("sum"), _other("sum")
     if rules.pair_by_position:
-        repeated = F.try_multiply(stage["other_lines"], F.coalesce(other_tax, F.lit(0)))
-        stand_in = F.coalesce(repeated, F.lit(_LARGEST_TAX))
-        other_tax = F.when(has_counterpart(stage), other_tax).otherwise(stand_in)
-    return stage.record(lines, own_tax=stage["own_sum"], other_tax=other_tax)
+        repeated = f"try_multiply({_other('lines')}, coalesce({other_tax}, 0))"
+        other_tax = f"IF({_PAIRED}, {other_tax}, coalesce({repeated}, {_LARGEST_TAX}))"
+    gap = f"IF({copy_rank} = 1, {_gap(own_tax, other_tax)}, NULL)"
+    return _record(lines, _measure(lines, group, tax), stage, own_tax, other_tax, gap)
 
 
-def _compare_eligible(
-    lines: DataFrame, counterparty: Groups, rules: Rules, stage: Stage
-) -> DataFrame:
+def _compare_eligible(lines: DataFrame, group: Groups, rules: Rules, stage: Stage) -> DataFrame:
     """Stages 3 and 5.
 
     Pairing by position totals whole groups, matched lines included, and shows the other side's
-    total only if one of its eligible lines is within reach of this side's ordinals.
+    total only if one of its eligible lines is paired.
     """
-    eligible, tax = stage["eligible"], F.col("totaltax")
+    eligible = stage["eligible"]
+    own_tax, other_tax = f"IF({eligible}, {_own('sum')}, NULL)", _other("sum")
     if rules.pair_by_position:
-        first = F.when(eligible, stage["ordinal"])
-        lines = _measure(lines, counterparty, stage, tax, first_eligible=first)
-        other_tax = F.when(stage["other_first_eligible"] <= stage["own_lines"], stage["other_sum"])
+        offers = _per_side("offers", "max", f"{eligible} AND {_PAIRED}")
+        measured = group.annotate(_measure(lines, group, "totaltax"), **offers)
+        other_tax = f"IF({_other('offers')}, {other_tax}, NULL)"
     else:
-        lines = _measure(lines, counterparty, stage, F.when(eligible, tax))
-        other_tax = stage["other_sum"]
-    return stage.record(lines, own_tax=F.when(eligible, stage["own_sum"]), other_tax=other_tax)
+        measured = _measure(lines, group, f"IF({eligible}, totaltax, NULL)")
+    return _record(lines, measured, stage, own_tax, other_tax, _gap(own_tax, other_tax))
 
 
 def _compare_years(lines: DataFrame, counterparty: Groups, rules: Rules) -> DataFrame:
-    """Stage 4. A surplus line faces the mean of what its side's paired lines face in any year.
+    """Stage 4.
 
-    The total faced is kept as ``other_numerator`` over ``other_divisor``, to be tested exactly.
+    When pairing by position, a surplus line faces the mean of what its side's paired lines face
+    in any year. Its gap is worked out in whole numbers, since a rounded mean could tip a verdict.
     """
     stage = COUNTERPARTY_YEAR
-    lines = _measure(lines, counterparty, stage, F.col("totaltax"))
-    numerator, divisor = stage["other_sum"].cast(_WIDE_INTEGER), F.lit(1)
+    measured = counterparty.subdivide(lines, stage.key, partial(_measure, tax="totaltax"))
+    own_tax, other_tax = _own("sum"), _other("sum")
+    gap = _gap(own_tax, other_tax)
     if rules.pair_by_position:
-        # The first line of each year stands for all of that year's paired lines.
-        pairs = F.when(stage["ordinal"] == 1, F.least(stage["own_lines"], stage["other_lines"]))
-        totals = {"_faced": F.sum(pairs * numerator), "_pairs": F.sum(pairs)}
-        lines = counterparty.annotate(lines, ["Datasource"], totals=totals)
-        numerator = F.when(has_counterpart(stage), numerator).otherwise(F.col("_faced"))
-        divisor = F.when(has_counterpart(stage), divisor).otherwise(F.col("_pairs"))
-    return stage.record(
-        lines,
-        own_tax=stage["own_sum"],
-        other_tax=numerator.cast("double") / F.nullif(divisor, F.lit(0)),
-        other_numerator=numerator,
-        other_divisor=divisor,
-    ).drop("_faced", "_pairs")
-
-
-def _agrees(stage: Stage, tolerance: Column) -> Column:
+        # The first line of a year stands for all of that year's pairs.
+        year_pairs = "IF(_position = 1, least(_register_lines, _portal_lines), NULL)"
+        measured = counterparty.annotate(
+            measured,
+            _pairs=f"sum({year_pairs})",
+            _register_faced=f"sum({year_pairs} * {_wide('_portal_sum')})",
+            _portal_faced=f"sum({year_pairs} * {_wide('_register_sum')})",
+        )
+        faced = _own("faced")
+        scaled_gap = _gap(f"{_wide(own_tax)} * _pairs", faced)
+        gap = f"IF({_PAIRED}, {gap}, ({scaled_gap} + _pairs - 1) div nullif(_pairs, 0))"
+        other_tax = f"IF({_PAIRED}, double({other_tax}), try_divide(double({faced}), _pairs))"
+    return _record(lines, measured, stage, own_tax, other_tax, gap)
+
+
+def _measure(lines: DataFrame, group: Groups, tax: str) -> DataFrame:
+    """Number a group's lines, the register's first, and count and total each side."""
+    totals = _per_side("lines", "count", "1") | _per_side("sum", "sum", tax)
+    return group.annotate(lines, Position("_position", ["is_portal", "row_id"]), **totals)
+
+
+def _record(
+    lines: DataFrame, measured: DataFrame, stage: Stage, own_tax: str, other_tax: str, gap: str
+) -> DataFrame:
+    """The columns of ``lines`` and a stage's figures, without the working columns."""
+    figures = {
+        "ordinal": _ORDINAL,
+        "paired": _PAIRED,
+        "own_tax": own_tax,
+        "other_tax": other_tax,
+        "gap": gap,
+    }
+    named = (f"{sql} AS {stage[name]}" for name, sql in figures.items())
+    return measured.selectExpr(*lines.columns, *named)
+
+
+def _per_side(name: str, aggregate: str, value: str) -> dict[str, str]:
+    """An aggregate over each side's lines, to be read back with ``_own`` and ``_other``."""
+    return {
+        f"_register_{name}": f"{aggregate}(IF(is_portal, NULL, {value}))",
+        f"_portal_{name}": f"{aggregate}(IF(is_portal, {value}, NULL))",
+    }
+
+
+def _own(name: str) -> str:
+    return f"IF(is_portal, _portal_{name}, _register_{name})"
+
+
+def _other(name: str) -> str:
+    return f"IF(is_portal, _register_{name}, _portal_{name})"
+
+
+def _gap(own: str, other: str) -> str:
     """A total of 0 on the other side counts as no counterpart."""
-    other = stage["other_tax"]
-    return F.coalesce(within_tolerance(stage["own_tax"] - other, tolerance) & (other != 0), F.lit(False))
+    return f"IF({other} != 0, abs({own} - {other}), NULL)"
 
 
-def _year_agrees(tolerance: Column) -> Column:
-    stage = COUNTERPARTY_YEAR
-    numerator, divisor = stage["other_numerator"], stage["other_divisor"]
-    scaled_gap = stage["own_tax"].cast(_WIDE_INTEGER) * divisor - numerator
-    return F.coalesce(within_tolerance(scaled_gap, tolerance * divisor) & (numerator != 0), F.lit(False))
+def _wide(number: str) -> str:
+    return f"CAST({number} AS DECIMAL(38, 0))"

@@ -1,19 +1,17 @@
 """The reconciliation: from stacked ledger lines to exactly one verdict per line."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from crossfoot import labels
-from crossfoot.functions.sides import on_register
-from crossfoot.operators.cleaning import clean_lines, rank_exact_copies, rank_normalized_copies
-from crossfoot.operators.groups import Groups, within_groups
+from crossfoot.operators.cleaning import clean_lines
+from crossfoot.operators.groups import Groups, derive, within_groups
 from crossfoot.operators.matching import (
     EXACT,
     NORMALIZED,
     STAGES_BY_PRECEDENCE,
-    Stage,
     compare_totals,
     find_hits,
 )
@@ -23,6 +21,8 @@ from crossfoot.rules import MISSING, STANDARD, Rules
 def reconcile(lines: DataFrame, rules: Rules = STANDARD, scope: Sequence[str] = ()) -> DataFrame:
     """Clean the lines, find duplicates, match in five stages and give each line its verdict.
 
+    Every key of every step holds the counterparty, so one shuffle serves them all.
+
     Args:
         lines: Both ledgers, from ``stack_ledgers``.
         rules: The rule set to apply.
@@ -33,67 +33,51 @@ def reconcile(lines: DataFrame, rules: Rules = STANDARD, scope: Sequence[str] =
         and every stage's figures. Spark skips the work for columns that are not selected.
     """
 
-    def steps(part: DataFrame, counterparty: Groups) -> DataFrame:
+    def step(part: DataFrame, counterparty: Groups) -> DataFrame:
         return give_verdicts(clean_lines(part, rules), counterparty, rules)
 
-    return per_counterparty(lines, steps, scope)
-
-
-def prepare(lines: DataFrame, rules: Rules = STANDARD, scope: Sequence[str] = ()) -> DataFrame:
-    """Only the start of ``reconcile``: clean the lines and rank their exact copies."""
-
-    def steps(part: DataFrame, counterparty: Groups) -> DataFrame:
-        return rank_exact_copies(clean_lines(part, rules), counterparty)
-
-    return per_counterparty(lines, steps, scope)
-
+    return within_groups(lines, ["ctinno", *scope], step)
 
-def deduplicate(lines: DataFrame, rules: Rules = STANDARD, scope: Sequence[str] = ()) -> DataFrame:
-    """``prepare``, then mark the copies that normalising reveals and settle the final tax."""
 
-    def steps(part: DataFrame, counterparty: Groups) -> DataFrame:
-        cleaned = counterparty.expect(clean_lines(part, rules), NORMALIZED.key, EXACT.key)
-        return rank_normalized_copies(rank_exact_copies(cleaned, counterparty), counterparty)
-
-    return per_counterparty(lines, steps, scope)
-
-
-def per_counterparty(
-    lines: DataFrame, steps: Callable[[DataFrame, Groups], DataFrame], scope: Sequence[str] = ()
+def reconcile_cleaned(
+    cleaned: DataFrame, rules: Rules = STANDARD, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Run cleaning and matching steps. All their keys hold ``ctinno``, so one shuffle serves."""
-    return within_groups(lines, ("ctinno", *scope), steps)
+    """``reconcile`` for lines that are already cleaned."""
+    return within_groups(cleaned, ["ctinno", *scope], partial(give_verdicts, rules=rules))
 
 
 def give_verdicts(cleaned: DataFrame, counterparty: Groups, rules: Rules = STANDARD) -> DataFrame:
-    """The steps of ``reconcile`` for lines that are already cleaned."""
+    """Duplicates, the five stages and the verdict, as a step of ``within_groups``."""
     compared = compare_totals(cleaned, counterparty, rules)
-    return classify(find_hits(compared, counterparty, rules, F.lit(rules.tolerance)), rules)
+    return classify(find_hits(compared, counterparty, rules, str(rules.tolerance)), rules)
 
 
 def classify(lines: DataFrame, rules: Rules) -> DataFrame:
     """Add ``Final_Remarks``: a fault, else the best match, else an excess, else one-sided."""
-    verdict = F.coalesce(
-        _fault(rules),
-        *(F.when(stage["hit"], stage.verdict) for stage in STAGES_BY_PRECEDENCE),
-        _excess(EXACT),
-        _excess(NORMALIZED),
-        F.when(on_register(), labels.REGISTER_ONLY).otherwise(labels.PORTAL_ONLY),
-    )
-    return lines.withColumn("Final_Remarks", verdict)
-
-
-def _fault(rules: Rules) -> Column:
-    fault = F.when(~F.col("valid_id"), labels.BAD_ID).when(F.col("is_duplicate"), labels.DUPLICATE)
+    tests = [
+        *_faults(rules),
+        *((stage["hit"], stage.verdict) for stage in STAGES_BY_PRECEDENCE),
+        *_excesses(),
+        ("is_portal", labels.PORTAL_ONLY),
+    ]
+    branches = " ".join(f"WHEN {condition} THEN '{verdict}'" for condition, verdict in tests)
+    return derive(lines, Final_Remarks=f"CASE {branches} ELSE '{labels.REGISTER_ONLY}' END")
+
+
+def _faults(rules: Rules) -> list[tuple[str, str]]:
+    faults = [("NOT valid_id", labels.BAD_ID), ("is_duplicate", labels.DUPLICATE)]
     if rules.explain_zeroed_tax:
-        fault = fault.when(F.col("invoiceno") == MISSING, labels.MISSING_NUMBER)
-        fault = fault.when(F.col("raw_tax") < 0, labels.NEGATIVE_TAX)
-    return fault.when(F.col("totaltax") == 0, labels.ZERO_TAX)
-
-
-def _excess(stage: Stage) -> Column:
-    """Names the side with more tax, if this stage found tax on both; otherwise null."""
-    own, other = stage["own_tax"], stage["other_tax"]
-    register_larger = (own > other) == on_register()
-    side = F.when(register_larger, labels.EXCESS_IN_REGISTER).otherwise(labels.EXCESS_IN_PORTAL)
-    return F.when((other != 0) & (other != own), side)
+        faults.append((f"invoiceno = '{MISSING}'", labels.MISSING_NUMBER))
+        faults.append(("raw_tax < 0", labels.NEGATIVE_TAX))
+    return [*faults, ("totaltax = 0", labels.ZERO_TAX)]
+
+
+def _excesses() -> list[tuple[str, str]]:
+    """Name the side with more tax, where an invoice number was found with tax on the other side."""
+    excesses = []
+    for stage in (EXACT, NORMALIZED):
+        own, other = stage["own_tax"], stage["other_tax"]
+        differs = f"{other} != 0 AND {other} != {own}"
+        excesses.append((f"{differs} AND ({own} > {other}) = is_portal", labels.EXCESS_IN_PORTAL))
+        excesses.append((differs, labels.EXCESS_IN_REGISTER))
+    return excesses

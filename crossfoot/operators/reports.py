@@ -1,14 +1,15 @@
-"""The three reports of a reconciliation: line detail, tax by invoice and tax by year."""
+"""The reports of a reconciliation: line detail, tax by invoice, tax by year, and who gets them."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot import labels
-from crossfoot.functions.amounts import sum_where
-from crossfoot.functions.sides import has_verdict, on_portal, on_register
-from crossfoot.operators.groups import number_rows
+from crossfoot.functions.amounts import MONEY_TOTAL, sum_where, total_tax
+from crossfoot.functions.sides import has_verdict, on_portal, on_register, tax_by_side
+from crossfoot.operators.groups import Position, number_rows
+from crossfoot.rules import MISSING
 
 # The columns of the detail report, in report order.
 DETAIL_COLUMNS = (
@@ -55,21 +56,61 @@ def tax_by_year(verdicts: DataFrame, scopes: DataFrame | None = None) -> DataFra
     return _tax_by_verdict(verdicts, _YEAR_KEY, scopes)
 
 
+def all_reports(detail: DataFrame, scopes: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The three reports by name, the detail first."""
+    return {
+        labels.MAIN_OUTPUT: detail,
+        labels.AGGREGATION: tax_by_invoice(detail, scopes),
+        labels.SUMMARY: tax_by_year(detail, scopes),
+    }
+
+
+def tax_by_company(verdicts: DataFrame) -> DataFrame:
+    """Every company's ``Summary``, with numbers of lines and without total rows."""
+    by_year = verdicts.groupBy("gstin", "Final_Remarks", *_YEAR_KEY)
+    return by_year.agg(*_side_by_side(), F.count("*").alias("lines"))
+
+
+def filed_by_period(portal: DataFrame) -> DataFrame:
+    """The portal's lines, value and tax per company and return period, exactly as filed."""
+    key = (F.coalesce(name, F.lit(MISSING)).alias(name) for name in ("gstin", "period"))
+    return portal.groupBy(*key).agg(
+        F.count("*").alias("lines"),
+        F.sum(F.coalesce("taxablevalue", F.lit(0))).cast(MONEY_TOTAL).alias("taxable_total"),
+        F.sum(total_tax()).cast(MONEY_TOTAL).alias("tax_total"),
+    )
+
+
+def address_reports(deviations: DataFrame, companies: DataFrame) -> DataFrame:
+    """Per company with deviations, its recipient and figures, and whether it can be mailed."""
+    figures = deviations.groupBy("gstin").agg(
+        F.count("*").alias("deviation_lines"), *tax_by_side("totaltax")
+    )
+    recipient = F.nullif(F.trim("report_email"), F.lit(""))
+    addresses = companies.select(
+        "gstin",
+        "company_name",
+        recipient.alias("recipient"),
+        F.when(recipient.isNull(), "no_address").otherwise("ready").alias("status"),
+    )
+    listed = addresses.join(figures, "gstin", "right")
+    return listed.fillna("unknown_company", "status")
+
+
 def in_reading_order(name: str, report: DataFrame) -> DataFrame:
     """Sort a report and add ``row_no``: portal lines first, keys ascending, the total last."""
-    total_last = has_verdict(labels.GRAND_TOTAL)
+    total_last = f"Final_Remarks = '{labels.GRAND_TOTAL}'"
     order = {
-        labels.MAIN_OUTPUT: [on_register(), "row_id"],
+        labels.MAIN_OUTPUT: [f"Datasource = '{labels.REGISTER}'", "row_id"],
         labels.AGGREGATION: [total_last, "Final_Remarks", *_INVOICE_KEY],
         labels.SUMMARY: [total_last, "Final_Remarks", *_YEAR_KEY],
     }
-    return number_rows(report, "row_no", order[name])
+    return number_rows(report, Position("row_no", order[name]))
 
 
 def check_grand_totals(detail: DataFrame, *reports: DataFrame) -> None:
     """Fail unless every report has one total row, equal to the detail's tax on both sides."""
-    expected = detail.agg(sum_where(on_register(), "totaltax"), sum_where(on_portal(), "totaltax"))
-    wanted = [tuple(expected.first())]
+    wanted = [tuple(detail.agg(*_side_by_side()).first())]
     for report in reports:
         totals = report.where(has_verdict(labels.GRAND_TOTAL))
         stated = [tuple(row) for row in totals.select(labels.REGISTER, labels.PORTAL).collect()]
@@ -92,8 +133,12 @@ def _tax_by_verdict(verdicts: DataFrame, key: Sequence[str], scopes: DataFrame |
     return (
         entries.unionByName(empty_totals, allowMissingColumns=True)
         .groupBy(*scopes.columns, "Final_Remarks", *key)
-        .agg(
-            sum_where(on_register(), "totaltax").alias(labels.REGISTER),
-            sum_where(on_portal(), "totaltax").alias(labels.PORTAL),
-        )
+        .agg(*_side_by_side())
     )
+
+
+def _side_by_side() -> list[Column]:
+    return [
+        sum_where(on_register(), "totaltax").alias(labels.REGISTER),
+        sum_where(on_portal(), "totaltax").alias(labels.PORTAL),
+    ]

@@ -1,0 +1,44 @@
+"""Serving reconciliation requests: each gets its three stored reports, or a reason, exactly once."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from crossfoot.operators.reports import all_reports
+from crossfoot.operators.uploads import (
+    check_requests,
+    is_accepted,
+    log_outcomes,
+    reconcile_requests,
+    rejections,
+)
+from crossfoot.rules import STANDARD, Rules
+from crossfoot.sources.scratch import checkpoint, materialize
+from crossfoot.sources.store import Change, Snapshot
+from crossfoot.sources.uploads import Uploads
+
+REQUEST_LOG = "request_log"
+REJECTED = "rejected_requests"
+
+
+def serve_requests(change: Change, uploads: Uploads, rules: Rules = STANDARD) -> None:
+    """Check and reconcile the requests that the log doesn't have yet, and add their reports.
+
+    Log and reports are committed together, so a logged request is always complete.
+    """
+    if change.has(REQUEST_LOG):
+        uploads = uploads.without(change.read(REQUEST_LOG))
+        if uploads.requests.isEmpty():
+            return
+    checked = materialize(check_requests(uploads))
+    accepted = checked.where(is_accepted()).select("request_id")
+    detail = checkpoint(reconcile_requests(uploads.only(accepted), rules))
+    for name, report in all_reports(detail, scopes=accepted).items():
+        change.append(name, report, change.buckets("request_id"))
+    change.upsert(REJECTED, checked.select("request_id"), rejections(checked))
+    change.append(REQUEST_LOG, log_outcomes(checked, detail))
+
+
+def rows_of_request(store: Snapshot, table: str, request_id: int) -> DataFrame:
+    """One request's rows of a stored report, reading only the bucket in which they lie."""
+    request = store.spark.range(1).select(F.lit(request_id).cast("long").alias("request_id"))
+    return store.lookup(table, request).where(F.col("request_id") == request_id)

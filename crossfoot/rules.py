@@ -5,6 +5,9 @@ from dataclasses import dataclass
 TOLERANCE = 10
 TAX_ID_LENGTH = 15
 
+# How many days apart two open invoices may be dated and still be suggested as one.
+NEARBY_DAYS = 30
+
 # Stands for a missing tax id, invoice number or fiscal year in keys and reports.
 MISSING = "0"
 

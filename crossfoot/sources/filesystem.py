@@ -48,3 +48,11 @@ class Location:
             stream.close()
         if self._system.exists(self._path) or not self._system.rename(draft, self._path):
             raise FileExistsError(f"{self} was created by another writer")
+
+    def delete(self) -> None:
+        """Remove this folder. Only for scratch tables that this run has written itself."""
+        self._system.delete(self._path, True)
+
+    def delete_on_exit(self) -> None:
+        """Like ``delete``, but when the application ends."""
+        self._system.deleteOnExit(self._path)

@@ -2,11 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crossfoot.sources.filesystem import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_written_in_scope: ContextVar[list[Location] | None] = ContextVar("scratch_tables", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -36,13 +43,39 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as a Parquet table.
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table: slower to write, and better to join.
+
+    The planner knows the table's true size, so it broadcasts it exactly when it is small enough,
+    and size estimates do not compound from one pass of a loop to the next. The table is removed
+    when the enclosing ``scratch_scope`` ends, or else with the application.
+
+    Args:
+        rows: The result to keep.
+        reader: The session to read it back in, if not the one that computes it.
+    """
+    spark = reader or rows.sparkSession
+    table = Location(spark, fresh_folder(spark, "scratch"))
+    rows.write.parquet(str(table))
+    scope = _written_in_scope.get()
+    if scope is None:
+        table.delete_on_exit()
+    else:
+        scope.append(table)
+    return spark.read.schema(rows.schema).parquet(str(table))
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that ``materialize`` writes within the block when the block ends.
 
-    Spark then knows the true size, so it broadcasts the table exactly when it is small enough,
-    and size estimates do not compound from one pass of a loop to the next.
+    A long-lived application needs this to keep the shared folder from filling up.
     """
-    spark = rows.sparkSession
-    folder = fresh_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    written: list[Location] = []
+    token = _written_in_scope.set(written)
+    try:
+        yield
+    finally:
+        _written_in_scope.reset(token)
+        for table in written:
+            table.delete()

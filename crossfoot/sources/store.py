@@ -8,7 +8,7 @@ leave a gap or a mixed set. Here every write goes to a new folder, and one small
 import copy
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,100 +18,112 @@ from pyspark.sql.types import StructType
 from crossfoot.sources.filesystem import Location
 from crossfoot.sources.scratch import fresh_folder
 
-_COMMITS = "_commits"
+# Into how many parts a new keyed table is divided; by default one for each core of the cluster.
+BUCKETS_SETTING = "spark.crossfoot.buckets"
+
 _PART = "part"
-_UNPARTITIONED = ""
+_WHOLE = ""
 
 
 class Snapshot:
-    """The tables of a store as they stand at one commit."""
+    """The tables of a store as they stand at one commit. Later commits do not affect reads."""
 
-    def __init__(self, spark: SparkSession, path: str, contents: dict) -> None:
+    def __init__(self, spark: SparkSession, path: str, tables: dict, notes: dict) -> None:
         self.spark = spark
         self.path = path
-        self.contents = contents
-
-    @property
-    def notes(self) -> dict:
-        """Small values that are committed with the tables, such as the last stream batch."""
-        return self.contents["notes"]
+        self.tables = tables
+        # Small values that are committed with the tables, such as a stream's last batch.
+        self.notes = notes
 
     def has(self, table: str) -> bool:
-        """Whether the table has been written."""
-        return table in self.contents["tables"]
+        """Whether the table exists."""
+        return table in self.tables
 
-    def folders(self, table: str, parts: Sequence[str] | None = None) -> list[str]:
-        """The folders that hold the table, or only some of its partitions."""
+    def folders(self, table: str, parts: Iterable[str] | None = None) -> list[str]:
+        """The folders that hold the table, or only some of its parts."""
         if not self.has(table):
-            raise LookupError(f"{self.path} holds no table {table!r}")
-        by_part = self.contents["tables"][table]["folders"]
+            raise LookupError(f"{self.path} has no table {table!r}; it has {sorted(self.tables)}")
+        by_part = self.tables[table]["folders"]
         wanted = by_part if parts is None else parts
-        return [f"{self.path}/{folder}" for part in wanted for folder in by_part.get(part, [])]
+        return [f"{self.path}/{folder}" for part in wanted for folder in by_part[part]]
 
-    def read(self, table: str, parts: Sequence[str] | None = None) -> DataFrame:
-        """The table's rows, or those of some partitions. Later commits do not affect them."""
+    def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
+        """The table's rows, or those of some of its parts."""
         folders = self.folders(table, parts)
-        schema = StructType.fromJson(self.contents["tables"][table]["schema"])
+        schema = StructType.fromJson(self.tables[table]["schema"])
         if not folders:
-            return self.spark.createDataFrame([], schema).where(F.lit(False))
+            return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def lookup(self, table: str, keys: DataFrame) -> DataFrame:
+        """The rows that have one of the keys, reading only the parts in which these can lie."""
+        return self.read(table, self._parts_with(table, keys)).join(keys, keys.columns, "left_semi")
+
+    def _parts_with(self, table: str, keys: DataFrame) -> list[str]:
+        stored, partition = self.tables[table]["folders"], self.tables[table]["partition"]
+        if not stored or partition is None:
+            return list(stored)
+        one_per_folder = keys.selectExpr(f"string({partition})").distinct().collect()
+        return [part for (part,) in one_per_folder if part in stored]
+
 
 class Change(Snapshot):
     """Writes that are not committed yet. Reading through it already shows them.
 
-    ``partition`` is an expression whose values are non-null and fit for a folder name. A table
-    must be given the same expression every time.
+    A table's ``partition`` is a SQL expression whose values are fit to be folder names.
     """
 
-    def bucket_count(self) -> int:
-        """How many buckets this store's tables have: one per core when it was first written."""
-        return self.notes.setdefault("buckets", self.spark.sparkContext.defaultParallelism)
+    def buckets(self, *key: str) -> str:
+        """A partition that spreads a key evenly."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return f"pmod(xxhash64({', '.join(key)}), {self.spark.conf.get(BUCKETS_SETTING, str(cores))})"
 
-    def bucket_of(self, *key: str) -> Column:
-        """A partition expression that spreads a key evenly over the buckets."""
-        return F.pmod(F.xxhash64(*key), F.lit(self.bucket_count()))
+    def declare(self, table: str, schema: StructType, partition: str | None = None) -> None:
+        """Create an empty table, unless the table exists."""
+        entry = {"schema": schema.jsonValue(), "partition": partition, "folders": {}}
+        self.tables.setdefault(table, entry)
 
-    def replace(self, table: str, rows: DataFrame, partition: Column | None = None) -> str:
-        """Make these rows the whole table, and return the folder they were written to."""
-        self.contents["tables"].pop(table, None)
-        return self.append(table, rows, partition)
-
-    def append(self, table: str, rows: DataFrame, partition: Column | None = None) -> str:
-        """Add rows without touching the existing files, and return the new folder."""
+    def append(self, table: str, rows: DataFrame, partition: str | None = None) -> str:
+        """Add rows to a new or existing table without touching old files; returns their folder."""
+        self.declare(table, rows.schema, partition)
+        entry = self.tables[table]
         folder = f"{table}/{uuid.uuid4().hex}"
-        target = f"{self.path}/{folder}"
-        if partition is None:
-            rows.write.parquet(target)
-            written = {_UNPARTITIONED: folder}
+        target = Location(self.spark, f"{self.path}/{folder}")
+        rows = rows.select(*(field["name"] for field in entry["schema"]["fields"]))
+        if entry["partition"] is None:
+            rows.write.parquet(str(target))
+            written = {_WHOLE: folder}
         else:
-            # Rebalancing gathers each partition into few files and splits an oversized one.
-            gathered = rows.withColumn(_PART, partition).hint("rebalance", _PART)
-            gathered.write.partitionBy(_PART).parquet(target)
-            written = {
-                name.removeprefix(f"{_PART}="): f"{folder}/{name}"
-                for name in Location(self.spark, target).children()
-                if name.startswith(f"{_PART}=")
-            }
-        entry = self.contents["tables"].setdefault(
-            table, {"schema": rows.schema.jsonValue(), "folders": {}}
-        )
+            # Rebalancing gathers each part into few files and splits an oversized one.
+            gathered = rows.withColumn(_PART, F.expr(entry["partition"])).hint("rebalance", _PART)
+            gathered.write.partitionBy(_PART).parquet(str(target))
+            names = (name for name in target.children() if name.startswith(f"{_PART}="))
+            written = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
         for part, part_folder in written.items():
             entry["folders"].setdefault(part, []).append(part_folder)
-        return target
+        return str(target)
+
+    def replace(self, table: str, rows: DataFrame, partition: str | None = None) -> str:
+        """Make these rows the whole table; returns their folder."""
+        self.drop(table)
+        return self.append(table, rows, partition)
+
+    def drop(self, table: str) -> None:
+        """Take a table out of the store, if it is there. Its files stay where they are."""
+        self.tables.pop(table, None)
 
-    def upsert(self, table: str, keys: DataFrame, rows: DataFrame, partition: Column) -> None:
-        """Remove the stored rows that have one of ``keys`` and add ``rows`` in their place.
+    def upsert(self, table: str, keys: DataFrame, rows: DataFrame) -> None:
+        """Remove the stored rows that have one of the non-null ``keys``, and add ``rows``.
 
-        Every new row must have one of the keys, and ``partition`` may use only key columns.
-        Only the partitions in which a key falls are read and written again.
+        Every new row must have one of the keys. Only the parts in which a key falls are read and
+        written again. A new table is divided into buckets of the key.
         """
-        if self.has(table):
-            parts = parts_of(keys, partition)
-            rows = self.read(table, parts).join(keys, keys.columns, "left_anti").unionByName(rows)
-            for part in parts:
-                self.contents["tables"][table]["folders"].pop(part, None)
-        self.append(table, rows, partition)
+        self.declare(table, rows.schema, self.buckets(*keys.columns))
+        parts = self._parts_with(table, keys)
+        kept = self.read(table, parts).join(keys, keys.columns, "left_anti")
+        for part in parts:
+            del self.tables[table]["folders"][part]
+        self.append(table, kept.unionByName(rows))
 
 
 class Store(Snapshot):
@@ -119,11 +131,11 @@ class Store(Snapshot):
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         root = Location(spark, path or fresh_folder(spark, "output"))
-        self._commits = root / _COMMITS
-        latest = max((name for name in self._commits.children() if name.endswith(".json")), default="")
-        self._version = int(latest.removesuffix(".json") or 0)
-        contents = json.loads((self._commits / latest).read_text()) if latest else None
-        super().__init__(spark, str(root), contents or {"tables": {}, "notes": {}})
+        self._commits = root / "_commits"
+        versions = (name.removesuffix(".json") for name in self._commits.children())
+        self.version = max((int(name) for name in versions if name.isdigit()), default=0)
+        latest = json.loads(self._commit_file(self.version).read_text()) if self.version else {}
+        super().__init__(spark, str(root), latest.get("tables", {}), latest.get("notes", {}))
 
     @contextmanager
     def change(self) -> Iterator[Change]:
@@ -131,20 +143,23 @@ class Store(Snapshot):
 
         If another writer has committed since this store was opened, the commit fails.
         """
-        change = Change(self.spark, self.path, copy.deepcopy(self.contents))
+        change = Change(self.spark, self.path, copy.deepcopy(self.tables), dict(self.notes))
         yield change
-        if change.contents != self.contents:
-            commit = self._commits / f"{self._version + 1:012d}.json"
-            commit.create_text(json.dumps(change.contents))
-            self._version += 1
-            self.contents = change.contents
+        if (change.tables, change.notes) != (self.tables, self.notes):
+            contents = json.dumps({"tables": change.tables, "notes": change.notes})
+            self._commit_file(self.version + 1).create_text(contents)
+            self.version, self.tables, self.notes = self.version + 1, change.tables, change.notes
 
+    def publish(self, table: str, rows: DataFrame) -> DataFrame:
+        """Replace one table in a commit of its own, and read it back."""
+        with self.change() as change:
+            change.replace(table, rows)
+        return self.read(table)
 
-def parts_of(rows: DataFrame, partition: Column) -> list[str]:
-    """The names of the partitions in which the rows fall: one short text per folder."""
-    return [row[0] for row in rows.select(partition.cast("string")).distinct().collect()]
+    def _commit_file(self, version: int) -> Location:
+        return self._commits / f"{version:012d}.json"
 
 
-def part_location(folder: str, partition: Column) -> Column:
-    """Where a row's partition lies within the folder that a write returned."""
-    return F.concat(F.lit(f"{folder}/{_PART}="), partition)
+def part_location(folder: str, partition: str) -> Column:
+    """Where a row's part lies within the folder that a write returned."""
+    return F.concat(F.lit(f"{folder}/{_PART}="), F.expr(partition))
