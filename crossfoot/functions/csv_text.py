@@ -1,8 +1,8 @@
 """The CSV dialect of uploaded ledgers.
 
 Commas separate fields and LF or CRLF ends a record. A field that starts with a double quote may
-hold commas, line breaks and doubled quotes; a quote anywhere else is ordinary text. Lines that are
-empty or only spaces are ignored.
+hold commas, line breaks and doubled quotes; a quote anywhere else, or one that is never closed, is
+ordinary text. Lines that are empty or only spaces are ignored.
 
 Spark's CSV source cannot serve here: it gives no record numbers, cannot tell an empty surplus
 field from none, and cannot split a file that has line breaks inside quotes.
@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}")?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
 _IGNORED = r"(?:\A\uFEFF)?+(?: *+\r?\n)*+"
-_RECORD = rf"\G{_IGNORED}(?! *+\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_RECORD = rf"\G{_IGNORED}(?! *+\r?\z)({_FIELD}(?:,{_FIELD})*+)\r?(?:\n|\z)"
 _ENDS_IN_OPEN_QUOTE = rf'^(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
 
 
@@ -36,6 +36,11 @@ def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
     return F.when(line.contains('"'), text.rlike(_ENDS_IN_OPEN_QUOTE)).otherwise(starts_inside)
 
 
+def closes_quote(line: Column) -> Column:
+    """Whether a physical line would close a quoted field that was open at its start."""
+    return F.replace(line, F.lit('""')).contains('"')
+
+
 def is_blank(line: Column) -> Column:
     """Whether a physical line is one that the dialect ignores outside quotes."""
     return line.rlike(r"^ *\r?\z")

@@ -1,7 +1,8 @@
 """The list of all jobs, for the command line."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,14 +21,32 @@ from crossfoot.plans import (
 from crossfoot.streaming import feeds, ledgers
 
 _MODULES = (
-    *(reports, uploads, stages, scenarios, amendments, audits),
-    *(counterparties, open_items, learning, greetings, ledgers, feeds),
+    reports,
+    uploads,
+    stages,
+    scenarios,
+    amendments,
+    audits,
+    counterparties,
+    open_items,
+    learning,
+    greetings,
+    ledgers,
+    feeds,
 )
 
-# Every public function that one of these modules defines is a job.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in _MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
-}
+
+def takes(job: Callable, parameter: str) -> bool:
+    """Whether a job has a parameter of this name."""
+    return parameter in inspect.signature(job).parameters
+
+
+def _jobs_of(module: ModuleType) -> Iterator[Callable[..., DataFrame]]:
+    """The public functions that a module defines over a data folder."""
+    for name, member in vars(module).items():
+        defined_here = inspect.isfunction(member) and member.__module__ == module.__name__
+        if defined_here and not name.startswith("_") and takes(member, "data_dir"):
+            yield member
+
+
+JOBS = {job.__name__: job for module in _MODULES for job in _jobs_of(module)}

@@ -2,7 +2,8 @@
 
 A rule is a prefix and a suffix in upper case, with ``#`` for any digit. ``ACME/`` with
 ``/####-##`` cuts ``acme/042/2023-24`` down to ``42``. Since a rule names no particular year, it
-keeps working in years that no confirmed pair has shown.
+keeps working in years that no confirmed pair has shown. Most counterparties have no confirmed
+pair at all, so the evidence is also pooled under ``ANY_COUNTERPARTY``, with ``@`` for any word.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +15,10 @@ from crossfoot.models.pair_matcher import attach_lines
 from crossfoot.operators.groups import annotate
 from crossfoot.sources.scratch import checkpoint, materialize
 
+ANY_COUNTERPARTY = "*"
+
 _PAIR = ["register_row_id", "portal_row_id"]
-_RULE = ["ctinno", "prefix", "suffix"]
+_RULE = ["applies_to", "prefix", "suffix"]
 _YEAR_TOKEN = "((?:FY)?#{2,4}(?:[-/]#{2,4})?)"
 
 
@@ -57,8 +60,10 @@ def learn_rules(reviews: DataFrame, register: DataFrame, portal: DataFrame) -> D
         )
     )
     year_token = F.regexp_substr(F.concat_ws(" ", "suffix", "prefix"), F.lit(_YEAR_TOKEN))
-    return annotate(checkpoint(rules), ["ctinno"], evidence="sum(confirmed_pairs)").select(
-        *_RULE,
+    return annotate(checkpoint(rules), ["applies_to"], evidence="sum(confirmed_pairs)").select(
+        F.col("applies_to").alias("ctinno"),
+        "prefix",
+        "suffix",
         year_token.alias("year_token"),
         "confirmed_pairs",
         (F.col("confirmed_pairs") / F.col("evidence")).alias("share"),
@@ -68,32 +73,40 @@ def learn_rules(reviews: DataFrame, register: DataFrame, portal: DataFrame) -> D
 
 
 def apply_rules(cleaned: DataFrame, rules: DataFrame) -> DataFrame:
-    """Replace ``invoiceno_New1`` by the serial under the best-attested rule that fits, if any."""
+    """Replace ``invoiceno_New1`` by the serial under the best rule that fits, if any does.
+
+    A counterparty's own rule beats a pooled one, and then more evidence beats less.
+    """
     number = ["ctinno", "invoiceno"]
+    merit = F.struct(F.col("applies_to") != ANY_COUNTERPARTY, "confirmed_pairs", "prefix")
     serials = materialize(
         _cut_at_each_run(cleaned.select(*number).distinct())
-        .join(rules, _RULE)
+        .join(materialize(rules.withColumnRenamed("ctinno", "applies_to")), _RULE)
         .groupBy(*number)
-        .agg(F.max_by("serial", F.struct("confirmed_pairs", "prefix")).alias("serial"))
+        .agg(F.max_by("serial", merit).alias("serial"))
     )
     with_serials = cleaned.join(serials, number, "left")
     return with_serials.withColumn("invoiceno_New1", F.coalesce("serial", "invoiceno_New1")).drop("serial")
 
 
 def _cut_at_each_run(numbers: DataFrame) -> DataFrame:
-    """One row for each run of digits in ``invoiceno``, as ``serial``, ``prefix`` and ``suffix``."""
+    """Each run of digits in ``invoiceno`` as ``serial``, with the own and the pooled rule for it."""
     pieces = F.split(ascii_upper(F.trim("invoiceno")), r"(?<=\d)(?=\D)|(?<=\D)(?=\d)")
 
     def masked(start: Column | int, length: Column) -> Column:
-        return F.regexp_replace(F.array_join(F.slice("pieces", start, length), ""), r"\d", "#")
+        own = F.regexp_replace(F.array_join(F.slice("pieces", start, length), ""), r"\d", "#")
+        pooled = F.regexp_replace(own, "[A-Z]+", "@")
+        return F.when(F.col("applies_to") == ANY_COUNTERPARTY, pooled).otherwise(own)
 
     return (
         numbers.withColumn("pieces", pieces)
         .select("*", F.posexplode("pieces").alias("index", "piece"))
         .where(F.col("piece").rlike("[1-9]"))
+        .withColumn("applies_to", F.explode(F.array("ctinno", F.lit(ANY_COUNTERPARTY))))
         .select(
             *numbers.columns,
             strip_leading_zeros(F.col("piece")).alias("serial"),
+            "applies_to",
             masked(1, F.col("index")).alias("prefix"),
             masked(F.col("index") + 2, F.size("pieces")).alias("suffix"),
         )

@@ -22,7 +22,7 @@ def segment_counterparties(scorecard: DataFrame, segments: int = 5, restarts: in
     """
     named = (f"{sql} AS {name}" for name, sql in _FEATURES.items())
     points = checkpoint(scorecard.selectExpr("ctinno", *named))
-    if points.isEmpty():
+    if points.drop("ctinno").distinct().count() < 2:
         return points.withColumn("segment", F.lit(0))
     vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="unscaled").transform(points)
     scaler = StandardScaler(withMean=True, inputCol="unscaled", outputCol="features")

@@ -30,6 +30,14 @@ DETAIL_COLUMNS = (
 _INVOICE_KEY = ("ctinno", "invoiceno")
 _YEAR_KEY = ("FY",)
 
+# Portal lines come before register lines, keys ascend, and the total comes last.
+_TOTAL_LAST = f"Final_Remarks = '{labels.GRAND_TOTAL}'"
+_READING_ORDER = {
+    labels.MAIN_OUTPUT: [f"Datasource = '{labels.REGISTER}'", "row_id"],
+    labels.AGGREGATION: [_TOTAL_LAST, "Final_Remarks", *_INVOICE_KEY],
+    labels.SUMMARY: [_TOTAL_LAST, "Final_Remarks", *_YEAR_KEY],
+}
+
 
 class TotalsMismatchError(RuntimeError):
     """A report's grand total differs from the detail that it was made from."""
@@ -97,15 +105,19 @@ def address_reports(deviations: DataFrame, companies: DataFrame) -> DataFrame:
     return listed.fillna("unknown_company", "status")
 
 
-def in_reading_order(name: str, report: DataFrame) -> DataFrame:
-    """Sort a report and add ``row_no``: portal lines first, keys ascending, the total last."""
-    total_last = f"Final_Remarks = '{labels.GRAND_TOTAL}'"
-    order = {
-        labels.MAIN_OUTPUT: [f"Datasource = '{labels.REGISTER}'", "row_id"],
-        labels.AGGREGATION: [total_last, "Final_Remarks", *_INVOICE_KEY],
-        labels.SUMMARY: [total_last, "Final_Remarks", *_YEAR_KEY],
-    }
-    return number_rows(report, Position("row_no", order[name]))
+def number_for_reading(name: str, report: DataFrame) -> DataFrame:
+    """Put one of the three reports into reading order, and add each row's place as ``row_no``."""
+    return number_rows(report, Position("row_no", _READING_ORDER[name]))
+
+
+def sort_for_reading(name: str, table: DataFrame) -> DataFrame:
+    """Put a stored report into reading order, request by request. Other tables have no order."""
+    if name not in _READING_ORDER:
+        return table
+    order = _READING_ORDER[name]
+    if "request_id" in table.columns:
+        order = ["request_id", *("record_no" if key == "row_id" else key for key in order)]
+    return table.orderBy(*map(F.expr, order))
 
 
 def check_grand_totals(detail: DataFrame, *reports: DataFrame) -> None:

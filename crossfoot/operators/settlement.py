@@ -26,6 +26,7 @@ from crossfoot.sources.scratch import checkpoint, materialize
 # The search takes 2 ** (slots / 2) steps.
 BLOCK_SLOTS = 24
 
+_SHUFFLED = "shuffled"
 _BLOCK = [*PARTIES, "block"]
 _SHOWN = ["Datasource", "invoice_id", *PARTIES, "invoiceno", "invoice_date", "open_tax"]
 _SIDE_COUNTS = {"booked": "count_if(amount > 0)", "filed": "count_if(amount < 0)"}
@@ -51,7 +52,7 @@ def settle(invoices: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
         )
         left_over = arranged.join(sets, [*_BLOCK, "slot"], "left_anti")
         unfinished = left_over.where(F.col("booked") + F.col("filed") > BLOCK_SLOTS)
-        if found_by == "bundle":
+        if found_by == _SHUFFLED:
             unfinished = unfinished.join(sets, list(PARTIES), "left_semi")
         remaining = materialize(unfinished.select(*remaining.columns))
         if remaining.isEmpty():
@@ -62,8 +63,9 @@ def settle(invoices: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
 def _arrangements() -> Iterator[tuple[str, partial]]:
     yield "date", partial(_as_neighbours, order="invoice_date")
     yield "tax", partial(_as_neighbours, order="open_tax")
+    yield "smallest", partial(_as_bundles, order="open_tax")
     for seed in itertools.count():
-        yield "bundle", partial(_as_bundles, seed=seed)
+        yield _SHUFFLED, partial(_as_bundles, order=f"xxhash64({seed}, invoice_id)")
 
 
 def _as_neighbours(invoices: DataFrame, order: str) -> DataFrame:
@@ -73,11 +75,11 @@ def _as_neighbours(invoices: DataFrame, order: str) -> DataFrame:
     return derive(placed, block=f"(place - 1) div {BLOCK_SLOTS}", slot="place")
 
 
-def _as_bundles(invoices: DataFrame, seed: int) -> DataFrame:
-    """Shuffle each side into bundles that grow geometrically, so that their sums leave few gaps."""
-    shuffled = Position("place", ["amount < 0", f"xxhash64({seed}, invoice_id)", "invoice_id"])
+def _as_bundles(invoices: DataFrame, order: str) -> DataFrame:
+    """Cut each side into bundles that grow geometrically, so that their sums leave few gaps."""
+    by_side = Position("place", ["amount < 0", order, "invoice_id"])
     placed = derive(
-        annotate(invoices, PARTIES, shuffled, **_SIDE_COUNTS),
+        annotate(invoices, PARTIES, by_side, **_SIDE_COUNTS),
         place="place - IF(amount < 0, booked, 0)",
         own="IF(amount < 0, filed, booked)",
         slots=f"greatest({BLOCK_SLOTS // 2}, {BLOCK_SLOTS} - IF(amount < 0, booked, filed))",

@@ -22,8 +22,17 @@ _COMPANY_FOLDER = (
     "concat(left(regexp_replace(gstin, '[^A-Za-z0-9]', ''), 15), '-', left(sha2(gstin, 256), 32))"
 )
 _OVERVIEW_COLUMNS = (
-    *("report", "row_no", "Final_Remarks", "ctinno", "invoiceno", "FY"),
-    *("Datasource", "row_id", "totaltax", labels.REGISTER, labels.PORTAL),
+    "report",
+    "row_no",
+    "Final_Remarks",
+    "ctinno",
+    "invoiceno",
+    "FY",
+    "Datasource",
+    "row_id",
+    "totaltax",
+    labels.REGISTER,
+    labels.PORTAL,
 )
 
 
@@ -56,7 +65,7 @@ def publish_reports(spark: SparkSession, data_dir: str, output_dir: str | None =
     store = Store(spark, output_dir)
     with store.change() as change:
         for name, report in three.items():
-            change.replace(name, reports.in_reading_order(name, report))
+            change.replace(name, reports.number_for_reading(name, report))
         reports.check_grand_totals(*map(change.read, three))
     written = (store.read(name).withColumn("report", F.lit(name)) for name in three)
     stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), written)

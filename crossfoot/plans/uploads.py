@@ -6,7 +6,7 @@ from crossfoot import labels
 from crossfoot.operators import uploads as operators
 from crossfoot.operators.incremental import take_newer
 from crossfoot.operators.reports import tax_by_year
-from crossfoot.operators.requests import REJECTED, serve_requests
+from crossfoot.operators.requests import REJECTED, REQUEST_LOG, serve_requests
 from crossfoot.rules import STANDARD, Rules
 from crossfoot.sources.scratch import fresh_folder
 from crossfoot.sources.store import Store
@@ -29,14 +29,18 @@ def validate_uploads(spark: SparkSession, data_dir: str, output_dir: str | None
     return store.read(CHECKED)
 
 
-def scan_register_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scan_register_files(
+    spark: SparkSession, data_dir: str, archive_dir: str | None = None
+) -> DataFrame:
     """Save the uploaded registers as files in a new folder, and read them into typed lines."""
-    return _scan_files(spark, data_dir, output_dir, labels.REGISTER)
+    return _scan_files(spark, data_dir, archive_dir, labels.REGISTER)
 
 
-def scan_portal_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scan_portal_files(
+    spark: SparkSession, data_dir: str, archive_dir: str | None = None
+) -> DataFrame:
     """Save the uploaded statements as files in a new folder, and read them into typed lines."""
-    return _scan_files(spark, data_dir, output_dir, labels.PORTAL)
+    return _scan_files(spark, data_dir, archive_dir, labels.PORTAL)
 
 
 def quarantine_bad_records(
@@ -60,6 +64,26 @@ def reconcile_uploads(
     return store.read(labels.MAIN_OUTPUT)
 
 
+def reconcile_files(
+    spark: SparkSession,
+    register_path: str,
+    portal_path: str,
+    output_dir: str,
+    request_id: int | None = None,
+    rules: Rules = STANDARD,
+) -> DataFrame:
+    """``reconcile_uploads`` for CSV files of any size. Returns the log of all requests served.
+
+    Each path is a folder or a glob of files named ``<request id>.csv``. With a ``request_id``,
+    each is a single file of any name.
+    """
+    uploads = Uploads.from_files(spark, register_path, portal_path, request_id)
+    store = Store(spark, output_dir)
+    with store.change() as change:
+        serve_requests(change, uploads, rules)
+    return store.read(REQUEST_LOG)
+
+
 def upsert_resubmitted_uploads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -85,7 +109,7 @@ def _uploads(spark: SparkSession, data_dir: str) -> Uploads:
     return Uploads.from_table(read_table(spark, data_dir, "ledger_uploads"))
 
 
-def _scan_files(spark: SparkSession, data_dir: str, output_dir: str | None, side: str) -> DataFrame:
-    folder = output_dir or fresh_folder(spark, "uploads")
+def _scan_files(spark: SparkSession, data_dir: str, folder: str | None, side: str) -> DataFrame:
+    folder = folder or fresh_folder(spark, "uploads")
     archive_files(read_table(spark, data_dir, "ledger_uploads"), side, folder)
     return operators.scan_ledger(read_upload_files(spark, folder, side), side)

@@ -8,9 +8,10 @@ row per block then decides which case holds, and how many records came before.
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from crossfoot.functions.csv_text import ends_inside_quotes, is_blank
+from crossfoot.functions.csv_text import closes_quote, ends_inside_quotes, is_blank
 from crossfoot.sources.scratch import checkpoint
 
+_BLOCK = ["file", "block"]
 _STARTS = {"outside": False, "inside": True}
 
 
@@ -21,7 +22,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def assemble_records(lines: DataFrame) -> DataFrame:
     """Turn ``read_lines`` into ``file``, ``record_no`` and ``raw_record``. The header is record 0."""
-    in_block = Window.partitionBy("file", "block").orderBy("line")
+    in_block = Window.partitionBy(*_BLOCK).orderBy("line")
     text = F.col("value")
     located = lines.select(
         F.col("_metadata.file_path").alias("file"),
@@ -29,20 +30,30 @@ def assemble_records(lines: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("line"),
         text,
         is_blank(text).alias("blank"),
+        closes_quote(text).alias("closes"),
         *(ends_inside_quotes(text, inside).alias(f"from_{name}") for name, inside in _STARTS.items()),
     )
     traced = checkpoint(_trace_quotes(located, in_block))
 
-    continues, goes_on = _as_block_began("before"), _as_block_began("after")
-    record_no = F.col("earlier_records") + F.count_if(~continues).over(in_block) - 1
-    piece = F.when(goes_on, text).otherwise(F.regexp_replace(text, r"\r\z", ""))
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line", piece.alias("piece"))))
-    return (
-        traced.join(_resolve_blocks(traced), ["file", "block"])
+    place = F.struct("block", "line")
+    continues = _as_block_began("before") & F.coalesce(place <= F.col("last_close"), F.lit(False))
+    goes_on = _as_block_began("after") & (place < F.col("last_close"))
+    kept = checkpoint(
+        traced.join(_resolve_blocks(traced), _BLOCK)
         .where(continues | ~F.col("blank"))
-        .withColumn("record_no", record_no)
-        .groupBy("file", "record_no")
-        .agg(F.array_join(in_order["piece"], "\n").alias("raw_record"))
+        .select(
+            *_BLOCK,
+            "line",
+            F.count_if(~continues).over(in_block).alias("records_begun"),
+            F.when(goes_on, text).otherwise(F.regexp_replace(text, r"\r\z", "")).alias("piece"),
+        )
+    )
+    record_no = F.col("earlier_records") + F.col("records_begun") - 1
+    pieces = F.sort_array(F.collect_list(F.struct("block", "line", "piece")))["piece"]
+    return (
+        kept.join(_count_earlier_records(kept), _BLOCK)
+        .groupBy("file", record_no.alias("record_no"))
+        .agg(F.array_join(pieces, "\n").alias("raw_record"))
     )
 
 
@@ -74,21 +85,28 @@ def _trace_quotes(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
 
 
 def _resolve_blocks(traced: DataFrame) -> DataFrame:
-    """Per block, whether it really ``began_inside`` quotes, and its file's ``earlier_records``."""
-    outcomes = []
-    for name in _STARTS:
-        opens_record = ~F.col(f"before_{name}") & ~F.col("blank")
-        outcomes.append(F.max_by(f"after_{name}", "line").alias(f"from_{name}"))
-        outcomes.append(F.count_if(opens_record).alias(f"records_{name}"))
-    in_file = Window.partitionBy("file").orderBy("block")
-    records = _as_block_began("records")
-    return (
-        _trace_quotes(traced.groupBy("file", "block").agg(*outcomes), in_file)
-        .withColumnRenamed("before_outside", "began_inside")
-        .withColumn("earlier_records", F.sum(records).over(in_file) - records)
-        .select("file", "block", "began_inside", "earlier_records")
+    """Per block, whether it ``began_inside`` quotes, and its file's ``last_close`` of a quote.
+
+    No quote is open beyond that place, so a stray one cannot swallow the rest of a file.
+    """
+    blocks = traced.groupBy(*_BLOCK).agg(
+        *(F.max_by(f"after_{name}", "line").alias(f"from_{name}") for name in _STARTS),
+        F.max(F.when(F.col("closes"), F.col("line"))).alias("line"),
+    )
+    closing = F.when(F.col("line").isNotNull(), F.struct("block", "line"))
+    file = Window.partitionBy("file")
+    return _trace_quotes(blocks, file.orderBy("block")).select(
+        *_BLOCK,
+        F.col("before_outside").alias("began_inside"),
+        F.max(closing).over(file).alias("last_close"),
     )
 
 
+def _count_earlier_records(lines: DataFrame) -> DataFrame:
+    blocks = lines.groupBy(*_BLOCK).agg(F.max("records_begun").alias("records"))
+    so_far = F.sum("records").over(Window.partitionBy("file").orderBy("block"))
+    return blocks.select(*_BLOCK, (so_far - F.col("records")).alias("earlier_records"))
+
+
 def _as_block_began(figure: str) -> Column:
     return F.expr(f"IF(began_inside, {figure}_inside, {figure}_outside)")
