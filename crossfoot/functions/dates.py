@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crossfoot.functions.identifiers import ascii_upper
 from crossfoot.rules import MISSING, STANDARD, Rules
 
 _MONTH_NAMES = "JAN,FEB,MAR,APR,MAY,JUN,JUL,AUG,SEP,OCT,NOV,DEC"
@@ -31,7 +30,7 @@ def parse_invoice_date(typed: Column) -> Column:
         F.concat_ws("-", year, second, first)
     )
 
-    month = F.find_in_set(ascii_upper(F.substring(text, -8, 3)), F.lit(_MONTH_NAMES))
+    month = F.find_in_set(F.upper(F.substring(text, -8, 3)), F.lit(_MONTH_NAMES))
     named = F.concat_ws("-", year, month, F.substring_index(text, "-", 1))
 
     return (

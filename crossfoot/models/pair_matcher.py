@@ -40,11 +40,10 @@ def attach_lines(pairs: DataFrame, register: DataFrame, portal: DataFrame) -> Da
 
     Pairs whose ``register_row_id`` or ``portal_row_id`` is in no ledger are left out.
     """
-    booked = _described(register_lines(register, keep=["customer_name"]))
-    filed = _described(portal_lines(portal, keep=["customer_name", "invoice_value"]))
-    return pairs.join(booked.toDF("register_row_id", "booked"), "register_row_id").join(
-        filed.toDF("portal_row_id", "filed"), "portal_row_id"
-    )
+    booked = _described(register_lines(register, ["customer_name"]), pairs, "register_row_id")
+    filed = _described(portal_lines(portal, ["customer_name", "invoice_value"]), pairs, "portal_row_id")
+    with_booked = pairs.join(booked.withColumnRenamed("line", "booked"), "register_row_id")
+    return with_booked.join(filed.withColumnRenamed("line", "filed"), "portal_row_id")
 
 
 def predict_same_invoice(
@@ -65,10 +64,12 @@ def predict_same_invoice(
     )
 
 
-def _described(lines: DataFrame) -> DataFrame:
+def _described(lines: DataFrame, pairs: DataFrame, id_column: str) -> DataFrame:
+    """The lines that some pair names, each as a struct. Only these few are cleaned."""
+    named = lines.withColumnRenamed("row_id", id_column).join(pairs, id_column, "left_semi")
     comparable = {
         "number_key": alphanumeric_key(F.col("invoiceno")),
         "name_key": F.nullif(alphanumeric_key(F.col("customer_name")), F.lit("")),
         "digits": F.regexp_extract_all("invoiceno", F.lit(r"([1-9]\d*)")),
     }
-    return clean_lines(lines).withColumns(comparable).select("row_id", F.struct("*"))
+    return clean_lines(named).withColumns(comparable).select(id_column, F.struct("*").alias("line"))

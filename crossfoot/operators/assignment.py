@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossfoot.operators.groups import find_hot_groups, task_rows
-from crossfoot.operators.tasks import apply_to_bundles, apply_to_groups
+from crossfoot.operators.tasks import apply_to_bundles, apply_to_parts
 from crossfoot.sources.scratch import materialize
 
 _ENDS = ("left", "right")
@@ -26,13 +26,14 @@ def greedy_pairs(candidates: DataFrame) -> DataFrame:
     undecided rest goes into the next pass.
 
     Args:
-        candidates: Distinct pairs of the ids ``left`` and ``right``, with a whole-number ``cost``
-            and a ``region``. Pairs that share an end must share their region.
+        candidates: Pairs of the ids ``left`` and ``right``, with a whole-number ``cost`` and a
+            ``region``. Pairs that share an end must share their region. They are read several
+            times, so they should be a scan.
 
     Returns:
         ``left`` and ``right`` of the chosen pairs.
     """
-    undecided = materialize(candidates.select("region", *_ORDER))
+    undecided = candidates.select("region", *_ORDER)
     chosen = undecided.select(*_ENDS).limit(0)
     while (hot := find_hot_groups(undecided, ["region"])) is not None:
         crowded = undecided.where(hot)
@@ -51,9 +52,8 @@ def _decide_whole(candidates: DataFrame) -> DataFrame:
 def _decide_chunks(candidates: DataFrame) -> DataFrame:
     """A pair is ``contested`` if another chunk holds an earlier pair with one of its ends."""
     chunk_size = _CANDIDATES_PER_ROW * task_rows(candidates.sparkSession)
-    in_ranges = candidates.repartitionByRange(
-        math.ceil(candidates.count() / chunk_size), "region", *_ENDS
-    )
+    chunks = math.ceil(candidates.count() / chunk_size)
+    in_ranges = candidates.repartitionByRange(chunks, "region", *_ENDS)
     chunked = materialize(in_ranges.select(*_ORDER, F.spark_partition_id().alias("chunk")))
     turn = F.struct(*_ORDER)
     marked = chunked.withColumn("contested", F.lit(False))
@@ -62,7 +62,7 @@ def _decide_chunks(candidates: DataFrame) -> DataFrame:
         earliest_elsewhere = F.when(
             F.row_number().over(by_turn) == 1, F.lead("first_turn").over(by_turn)
         ).otherwise(F.first("first_turn").over(by_turn))
-        rivals = (
+        rivals = materialize(
             chunked.groupBy(end, "chunk")
             .agg(F.min(turn).alias("first_turn"))
             .select(end, "chunk", earliest_elsewhere.alias("rival_turn"))
@@ -71,13 +71,13 @@ def _decide_chunks(candidates: DataFrame) -> DataFrame:
         outrun = F.coalesce(F.col("rival_turn") < turn, F.lit(False))
         marked = marked.join(rivals, [end, "chunk"], "left")
         marked = marked.withColumn("contested", F.col("contested") | outrun).drop("rival_turn")
-    return apply_to_groups(marked, ["chunk"], _choose, _CHOSEN)
+    return apply_to_parts(marked, F.col("chunk"), chunks, _choose, _CHOSEN)
 
 
 def _choose(candidates: pa.Table) -> pa.Table:
     """The pairs that are certain. A pair behind a contested one has to wait as well."""
     in_order = candidates.sort_by([(name, "ascending") for name in _ORDER])
-    columns = (in_order[name].to_numpy().tolist() for name in (*_ENDS, "contested"))
+    columns = (memoryview(in_order[name].to_numpy()) for name in (*_ENDS, "contested"))
     partner_of: dict[int, int] = {}
     taken_right, waiting_left, waiting_right = set(), set(), set()
     for left, right, contested in zip(*columns):

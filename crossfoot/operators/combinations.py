@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from crossfoot import labels
 from crossfoot.functions.sides import on_register
+from crossfoot.operators.groups import fan_out_join
 from crossfoot.operators.open_invoices import PARTIES
 from crossfoot.operators.similarity import join_within_reach
 from crossfoot.rules import NEARBY_DAYS, TOLERANCE
@@ -48,15 +49,15 @@ def find_combinations(
         .withColumn("turns", F.count("*").over(Window.partitionBy(*_DAY)))
         .where(F.col("turns") == crowd)
     )
-    exact = materialize(_complete(targets.join(least_ids, _DAY), offers, tolerance=0))
+    exact = materialize(_complete(fan_out_join(targets, least_ids, _DAY), offers, tolerance=0))
 
     least, most = F.expr(f"(open_tax - {tolerance}) div 2"), F.col("open_tax") + tolerance
-    larger_parts = (
-        targets.join(exact, _TARGET, "left_anti")
-        .withColumn("octave", F.explode(F.sequence(_octave(least), _octave(most))))
-        .join(parts.withColumn("octave", _octave(F.col("tried_tax"))), [*_DAY, "octave"])
-        .where(F.col("tried_tax").between(least, most))
-    )
+    unsolved = targets.join(exact, _TARGET, "left_anti")
+    larger_parts = fan_out_join(
+        unsolved.withColumn("octave", F.explode(F.sequence(_octave(least), _octave(most)))),
+        parts.withColumn("octave", _octave(F.col("tried_tax"))),
+        [*_DAY, "octave"],
+    ).where(F.col("tried_tax").between(least, most))
     return dated.join(exact.union(_complete(larger_parts, offers, tolerance)), _TARGET).select(
         "Datasource",
         "invoice_id",

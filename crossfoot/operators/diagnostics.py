@@ -1,7 +1,4 @@
-"""Looking inside a reconciliation: what each stage saw, and why a line got its verdict.
-
-Every function takes the result of ``reconcile``.
-"""
+"""Looking inside a reconciliation: what each stage saw, and why a line got its verdict."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +6,8 @@ from pyspark.sql import functions as F
 from crossfoot import labels
 from crossfoot.functions.amounts import sum_where
 from crossfoot.functions.sides import has_verdict, is_matched, on_portal, on_register
-from crossfoot.operators.groups import Key
+from crossfoot.operators.cleaning import clean_lines
+from crossfoot.operators.groups import Groups, Key, within_groups
 from crossfoot.operators.matching import (
     COUNTERPARTY_YEAR,
     EXACT,
@@ -18,22 +16,36 @@ from crossfoot.operators.matching import (
     STAGES,
     TAXABLE_VALUE,
     Stage,
+    run_stages,
 )
+from crossfoot.rules import STANDARD, Rules
 from crossfoot.sources.scratch import checkpoint
 
 
-def stage_figures(verdicts: DataFrame, stage: Stage, *figures: str) -> DataFrame:
-    """Each line with some figures of one stage, under their plain names.
+def compare_up_to(lines: DataFrame, last: Stage, rules: Rules = STANDARD) -> DataFrame:
+    """Clean stacked lines and add the figures of the stages up to this one."""
+
+    def step(part: DataFrame, counterparty: Groups) -> DataFrame:
+        return run_stages(clean_lines(part, rules), counterparty, rules, STAGES[: last.number])
+
+    return within_groups(lines, ["ctinno"], step)
+
+
+def stage_figures(
+    lines: DataFrame, stage: Stage, *figures: str, rules: Rules = STANDARD
+) -> DataFrame:
+    """Each stacked line with some figures of one stage, under their plain names.
 
-    Besides the figures that stages record, there are ``difference``, which is ``own_tax`` minus
-    ``other_tax``, and ``invoice_tax``, the total of the line's invoice that stage 5 groups by.
+    Besides the figures that stages record there are ``hit``, the ``difference`` of ``own_tax``
+    and ``other_tax``, and ``invoice_tax``: the total of the line's invoice, which stage 5 uses.
     """
     derived = {
+        "hit": stage.hit(rules.tolerance),
         "difference": f"{stage['own_tax']} - {stage['other_tax']}",
         "invoice_tax": EXACT["own_tax"],
     }
     named = (f"{derived.get(name, stage[name])} AS {name}" for name in figures)
-    return verdicts.selectExpr("Datasource", "row_id", *named)
+    return compare_up_to(lines, stage, rules).selectExpr("Datasource", "row_id", *named)
 
 
 def flag_counterparts(verdicts: DataFrame, scope: Key = ()) -> DataFrame:
@@ -78,15 +90,16 @@ def match_evidence(verdicts: DataFrame, scope: Key = ()) -> DataFrame:
     )
 
 
-def key_overlap(verdicts: DataFrame) -> DataFrame:
+def key_overlap(lines: DataFrame) -> DataFrame:
     """Per stage, how many keys occur on both sides or on one, and how large their groups get."""
     keys = [F.array(*(F.col(name).cast("string") for name in stage.key)) for stage in STAGES]
     groups = (
-        verdicts.select("Datasource", "ctinno", F.posexplode(F.array(*keys)).alias("index", "key"))
+        compare_up_to(lines, EXACT)
+        .select("Datasource", "ctinno", F.posexplode(F.array(*keys)).alias("index", "key"))
         .groupBy("index", "ctinno", "key")
         .agg(F.count_if(on_register()).alias("booked"), F.count_if(on_portal()).alias("filed"))
     )
-    every_stage = verdicts.sparkSession.range(len(STAGES), numPartitions=1).toDF("index")
+    every_stage = lines.sparkSession.range(len(STAGES), numPartitions=1).toDF("index")
     booked, filed = F.col("booked"), F.col("filed")
     shared = (booked > 0) & (filed > 0)
     return (

@@ -22,6 +22,8 @@ Key = Sequence[str]
 Step = Callable[[DataFrame, "Groups"], DataFrame]
 
 _WHOLE_GROUP = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+# Seeing this many rows of a group at the limit tells its size to about one percent.
+_ROWS_TO_TELL_SIZE = 10_000
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,9 @@ class Groups:
 
     key: tuple[str, ...]
 
-    def annotate(self, rows: DataFrame, position: Position | None = None, **totals: str) -> DataFrame:
+    def annotate(
+        self, rows: DataFrame, position: Position | None = None, **totals: str
+    ) -> DataFrame:
         """Add each row's position, and its group's ``totals``, which are SQL aggregates."""
         window = f"PARTITION BY {', '.join(self.key)}"
         figures = {}
@@ -53,21 +57,27 @@ class Groups:
         return step(rows, Groups(_extend(self.key, by)))
 
 
+@dataclass(frozen=True)
 class HotGroups(Groups):
-    """A bounded number of groups, each of them too large for one task."""
+    """A bounded number of groups, each with more than ``limit`` rows."""
+
+    limit: int
 
-    def annotate(self, rows: DataFrame, position: Position | None = None, **totals: str) -> DataFrame:
-        # Structs are equal even where a field is null. The constant allows for an empty key.
-        rows = rows.withColumn("_group", F.struct(F.lit(0).alias("_all"), *self.key))
+    def annotate(
+        self, rows: DataFrame, position: Position | None = None, **totals: str
+    ) -> DataFrame:
         if position:
-            rows = _number_in_ranges(rows, self.key, position)
-        if totals:
-            aggregates = (F.expr(sql).alias(name) for name, sql in totals.items())
-            rows = rows.join(F.broadcast(rows.groupBy("_group").agg(*aggregates)), "_group")
-        return rows.drop("_group")
+            rows = number_rows(rows, position, self.key)
+        if not totals:
+            return rows
+        keyed = _with_group(rows, self.key)
+        aggregates = (F.expr(sql).alias(name) for name, sql in totals.items())
+        per_group = keyed.groupBy("_group").agg(*aggregates)
+        return keyed.join(F.broadcast(per_group), "_group").drop("_group")
 
     def subdivide(self, rows: DataFrame, by: Key, step: Step) -> DataFrame:
-        return within_groups(checkpoint(rows), _extend(self.key, by), step)
+        rows, key = checkpoint(rows), _extend(self.key, by)
+        return _run_split(rows, key, step, self.limit, _find_larger(rows, key, self.limit))
 
 
 def within_groups(rows: DataFrame, key: Key, step: Step) -> DataFrame:
@@ -75,39 +85,60 @@ def within_groups(rows: DataFrame, key: Key, step: Step) -> DataFrame:
 
     ``rows`` is read more than once, so it should be a scan or a checkpoint.
     """
-    key = tuple(key)
-    hot = find_hot_groups(rows, key)
-    if hot is None:
-        return step(rows.repartition(*key), Groups(key))
-    ordinary = step(rows.where(~hot).repartition(*key), Groups(key))
-    return ordinary.unionByName(step(rows.where(hot), HotGroups(key)))
+    return _run_split(rows, tuple(key), step, *_size_groups(rows, key))
 
 
-def annotate(rows: DataFrame, key: Key, position: Position | None = None, **totals: str) -> DataFrame:
+def annotate(
+    rows: DataFrame, key: Key, position: Position | None = None, **totals: str
+) -> DataFrame:
     """``Groups.annotate`` as the only step of ``within_groups``."""
     return within_groups(rows, key, lambda part, group: group.annotate(part, position, **totals))
 
 
-def number_rows(rows: DataFrame, position: Position) -> DataFrame:
-    """Sort a whole table over many tasks and number its rows from 1, without gaps."""
-    return HotGroups(()).annotate(rows, position)
+def number_rows(rows: DataFrame, position: Position, key: Key = ()) -> DataFrame:
+    """Number a whole table, or each of a few large groups, from 1 and over many tasks.
+
+    The rows are sorted into ranges. Each range counts its own rows and adds those that lie before.
+    """
+    in_order = _with_group(rows.orderBy(*key, *map(F.expr, position.order)), key)
+    # The checkpoint fixes the ranges, so that the offsets stay true if a task has to run again.
+    placed = checkpoint(
+        derive(in_order, _range="spark_partition_id()", _place="monotonically_increasing_id()")
+    )
+    up_to_here = "sum(_rows) OVER (PARTITION BY _group ORDER BY _range)"
+    per_range = (
+        placed.groupBy("_group", "_range")
+        .agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
+        .selectExpr("_group", "_range", f"{up_to_here} - _last AS _offset")
+    )
+    return placed.join(F.broadcast(per_range), ["_group", "_range"]).select(
+        *rows.columns, F.expr(f"_place + _offset AS {position.name}")
+    )
 
 
 def find_hot_groups(rows: DataFrame, key: Key) -> Column | None:
     """A test for the rows of a key's hot groups, or ``None`` if it has none.
 
     A group is hot if it exceeds both ``task_rows`` and the even share of one shuffle partition.
-    A key therefore has fewer hot groups than there are shuffle partitions, which bounds the
-    hashes collected here and every table that this module broadcasts.
+    So there are hardly more hot groups than shuffle partitions, which bounds the hashes collected
+    here and every table that this module broadcasts.
     """
-    spark = rows.sparkSession
-    total = rows.count()
-    limit = max(task_rows(spark), total // int(spark.conf.get("spark.sql.shuffle.partitions")))
-    if total <= limit:
-        return None
-    hashed = F.xxhash64(*key)
-    oversized = rows.groupBy(hashed).count().where(F.col("count") > limit).collect()
-    return hashed.isin([group[0] for group in oversized]) if oversized else None
+    _, hot = _size_groups(rows, key)
+    return hot
+
+
+def spread(rows: DataFrame, key: Key) -> DataFrame:
+    """Shuffle by a key into the full number of partitions, ahead of costly work on each row.
+
+    Adaptive execution goes by input size, and would give few rows to a single task even if a join
+    is about to multiply them.
+    """
+    return rows.repartition(_shuffle_partitions(rows.sparkSession), *key)
+
+
+def fan_out_join(left: DataFrame, right: DataFrame, key: Key) -> DataFrame:
+    """An inner join whose result may be far larger than its inputs."""
+    return spread(left, key).join(spread(right, key), list(key))
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -120,26 +151,37 @@ def derive(rows: DataFrame, **columns: str) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
 
-def _extend(key: Key, by: Key) -> tuple[str, ...]:
-    return tuple(dict.fromkeys((*key, *by)))
+def _size_groups(rows: DataFrame, key: Key) -> tuple[int, Column | None]:
+    spark, total = rows.sparkSession, rows.count()
+    limit = max(task_rows(spark), total // _shuffle_partitions(spark))
+    return limit, _find_larger(rows, key, limit) if total > limit else None
 
 
-def _number_in_ranges(rows: DataFrame, key: Key, position: Position) -> DataFrame:
-    """Sort the rows into ranges, count within each range, and add the ranges that come before."""
-    in_order = rows.orderBy(*key, *map(F.expr, position.order))
-    # The checkpoint fixes the ranges, so that the offsets stay true if a task has to run again.
-    placed = checkpoint(
-        derive(in_order, _range="spark_partition_id()", _place="monotonically_increasing_id()")
-    )
-    offsets = (
-        placed.groupBy("_group", "_range")
-        .agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
-        .selectExpr(
-            "_group",
-            "_range",
-            "sum(_rows) OVER (PARTITION BY _group ORDER BY _range) - _last AS _offset",
-        )
-    )
-    return placed.join(F.broadcast(offsets), ["_group", "_range"]).select(
-        *rows.columns, F.expr(f"_place + _offset AS {position.name}")
-    )
+def _find_larger(rows: DataFrame, key: Key, limit: int) -> Column | None:
+    """Sizes are estimated, since they only choose between two ways to the same result."""
+    share, hashed = min(1.0, _ROWS_TO_TELL_SIZE / limit), F.xxhash64(*key)
+    sizes = rows.select(*key).sample(share, seed=0).groupBy(hashed).count()
+    larger = [group[0] for group in sizes.where(F.col("count") > limit * share).collect()]
+    return hashed.isin(larger) if larger else None
+
+
+def _run_split(
+    rows: DataFrame, key: tuple[str, ...], step: Step, limit: int, hot: Column | None
+) -> DataFrame:
+    if hot is None:
+        return step(rows.repartition(*key), Groups(key))
+    ordinary = step(spread(rows.where(~hot), key), Groups(key))
+    return ordinary.unionByName(step(rows.where(hot), HotGroups(key, limit)))
+
+
+def _with_group(rows: DataFrame, key: Key) -> DataFrame:
+    """Structs are equal even where a field is null. The constant allows for an empty key."""
+    return rows.withColumn("_group", F.struct(F.lit(0).alias("_all"), *key))
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _extend(key: Key, by: Key) -> tuple[str, ...]:
+    return tuple(dict.fromkeys((*key, *by)))

@@ -4,13 +4,14 @@ Every stage groups both sides' lines by a key and leaves these figures on each l
 
 - ``ordinal``: its place among its own side's lines of the group, in file order;
 - ``paired``: whether the other side has a line in the same place;
+- ``eligible``: whether the stage considers the line at all;
 - ``own_tax`` and ``other_tax``: its side's total, and the total that this is held against;
-- ``gap``: the least tolerance at which the two agree, null if no tolerance would make a match;
-- ``hit``: whether the gap is within the tolerance.
+- ``gap``: the least tolerance at which the two agree, null if no tolerance would make a match.
 
 Pairing needs no join: a line is paired exactly if its ordinal is at most the other side's count.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from crossfoot import labels
 from crossfoot.operators.cleaning import rank_exact_copies, rank_normalized_copies
-from crossfoot.operators.groups import Groups, Position, derive
+from crossfoot.operators.groups import Groups, Position
 from crossfoot.rules import Rules
 
 _LARGEST_TAX = 2**63 - 1
@@ -30,26 +31,47 @@ _PAIRED = f"({_ORDINAL} <= least(_register_lines, _portal_lines))"
 
 @dataclass(frozen=True)
 class Stage:
-    """A matching stage: its key within a counterparty, and the verdict that a hit earns."""
+    """A matching stage.
+
+    Attributes:
+        number: Its number, from 1 to 5.
+        name: Its name in reports.
+        key: What the lines of a group share, besides the counterparty.
+        verdict: What a hit earns.
+        after: The stages whose hits make a line ineligible for this one.
+    """
 
     number: int
     name: str
     key: tuple[str, ...]
     verdict: str
+    after: tuple["Stage", ...] = ()
 
     def __getitem__(self, figure: str) -> str:
         """The name of the column in which lines carry one of this stage's figures."""
         return f"stage{self.number}_{figure}"
 
+    def hit(self, tolerance: int | str) -> str:
+        """A SQL test for whether this stage matches a line. The tolerance may name a column."""
+        return f"(({self['gap']} <= {tolerance}) IS TRUE)"
+
 
 EXACT = Stage(1, "match_exact", ("invoiceno",), labels.MATCHED_EXACT)
 NORMALIZED = Stage(2, "match_normalized", ("invoiceno_New1", "FY"), labels.MATCHED_NORMALIZED)
 TAXABLE_VALUE = Stage(
-    3, "match_taxable_value", ("taxablevalue", "FY"), labels.MATCHED_TAXABLE_VALUE
+    3,
+    "match_taxable_value",
+    ("taxablevalue", "FY"),
+    labels.MATCHED_TAXABLE_VALUE,
+    after=(EXACT, NORMALIZED),
 )
 COUNTERPARTY_YEAR = Stage(4, "match_counterparty_year", ("FY",), labels.MATCHED_COUNTERPARTY_YEAR)
 INVOICE_TOTAL = Stage(
-    5, "match_invoice_total", (EXACT["own_tax"], "FY"), labels.MATCHED_INVOICE_TOTAL
+    5,
+    "match_invoice_total",
+    (EXACT["own_tax"], "FY"),
+    labels.MATCHED_INVOICE_TOTAL,
+    after=(EXACT, NORMALIZED, TAXABLE_VALUE),
 )
 
 STAGES = (EXACT, NORMALIZED, TAXABLE_VALUE, COUNTERPARTY_YEAR, INVOICE_TOTAL)
@@ -57,63 +79,57 @@ STAGES = (EXACT, NORMALIZED, TAXABLE_VALUE, COUNTERPARTY_YEAR, INVOICE_TOTAL)
 STAGES_BY_PRECEDENCE = (EXACT, NORMALIZED, TAXABLE_VALUE, INVOICE_TOTAL, COUNTERPARTY_YEAR)
 
 
-def compare_totals(cleaned: DataFrame, counterparty: Groups, rules: Rules) -> DataFrame:
-    """The part of matching that no tolerance affects: duplicates and the gaps of 1, 2 and 4."""
-
-    def as_written(lines: DataFrame, invoice: Groups) -> DataFrame:
-        ranked = rank_exact_copies(lines, invoice)
-        return _compare_invoices(ranked, invoice, rules, EXACT, "first_tax", "dup_rank")
-
-    def as_normalized(lines: DataFrame, invoice: Groups) -> DataFrame:
-        ranked = rank_normalized_copies(lines, invoice)
-        return _compare_invoices(ranked, invoice, rules, NORMALIZED, "totaltax", "norm_rank")
-
-    compared = counterparty.subdivide(cleaned, EXACT.key, as_written)
-    compared = counterparty.subdivide(compared, NORMALIZED.key, as_normalized)
-    return _compare_years(compared, counterparty, rules)
-
-
-def find_hits(lines: DataFrame, counterparty: Groups, rules: Rules, tolerance: str) -> DataFrame:
-    """After ``compare_totals``, decide every stage. Stages 3 and 5 take only unmatched lines.
+def run_stages(
+    lines: DataFrame,
+    counterparty: Groups,
+    rules: Rules,
+    stages: Sequence[Stage] = STAGES,
+    tolerance_column: str | None = None,
+) -> DataFrame:
+    """Add the figures of some stages to cleaned lines. Stages 1 and 2 also find the duplicates.
 
-    ``tolerance`` is a SQL expression that is the same on all lines of a group.
+    A ``tolerance_column`` takes the place of the rules' tolerance, and must be part of the key.
     """
-
-    def hits(*stages: Stage) -> dict[str, str]:
-        return {stage["hit"]: f"({stage['gap']} <= {tolerance}) IS TRUE" for stage in stages}
-
-    lines = derive(lines, **hits(EXACT, NORMALIZED, COUNTERPARTY_YEAR))
-    matched = f"{EXACT['hit']} OR {NORMALIZED['hit']}"
-    for stage in (TAXABLE_VALUE, INVOICE_TOTAL):
-        lines = derive(lines, **{stage["eligible"]: f"NOT ({matched})"})
-        compare = partial(_compare_eligible, rules=rules, stage=stage)
-        lines = derive(counterparty.subdivide(lines, stage.key, compare), **hits(stage))
-        matched += f" OR {stage['hit']}"
+    tolerance = tolerance_column or rules.tolerance
+    for stage in stages:
+        if stage is COUNTERPARTY_YEAR:
+            lines = _compare_years(lines, counterparty, rules)
+        elif stage.after:
+            eligible = f"(NOT ({' OR '.join(earlier.hit(tolerance) for earlier in stage.after)}))"
+            compare = partial(_compare_eligible, rules=rules, stage=stage, eligible=eligible)
+            lines = counterparty.subdivide(lines, stage.key, compare)
+        else:
+            compare = partial(_compare_invoices, rules=rules, stage=stage)
+            lines = counterparty.subdivide(lines, stage.key, compare)
     return lines
 
 
-def _compare_invoices(
-    lines: DataFrame, group: Groups, rules: Rules, stage: Stage, tax: str, copy_rank: str
-) -> DataFrame:
-    """Stages 1 and 2, which never match a duplicate.
+def _compare_invoices(lines: DataFrame, invoice: Groups, rules: Rules, stage: Stage) -> DataFrame:
+    """Stages 1 and 2, each of which first ranks the copies under its key and never matches one.
 
     When pairing by position, a surplus line faces the other total once for every line over there.
     """
+    if stage is EXACT:
+        lines, tax, copy_rank = rank_exact_copies(lines, invoice), "first_tax", "dup_rank"
+    else:
+        lines, tax, copy_rank = rank_normalized_copies(lines, invoice), "totaltax", "norm_rank"
     own_tax, other_tax = _own("sum"), _other("sum")
     if rules.pair_by_position:
         repeated = f"try_multiply({_other('lines')}, coalesce({other_tax}, 0))"
         other_tax = f"IF({_PAIRED}, {other_tax}, coalesce({repeated}, {_LARGEST_TAX}))"
     gap = f"IF({copy_rank} = 1, {_gap(own_tax, other_tax)}, NULL)"
-    return _record(lines, _measure(lines, group, tax), stage, own_tax, other_tax, gap)
+    measured = _measure(lines, invoice, tax)
+    return _record(lines, measured, stage, own_tax=own_tax, other_tax=other_tax, gap=gap)
 
 
-def _compare_eligible(lines: DataFrame, group: Groups, rules: Rules, stage: Stage) -> DataFrame:
+def _compare_eligible(
+    lines: DataFrame, group: Groups, rules: Rules, stage: Stage, eligible: str
+) -> DataFrame:
     """Stages 3 and 5.
 
     Pairing by position totals whole groups, matched lines included, and shows the other side's
     total only if one of its eligible lines is paired.
     """
-    eligible = stage["eligible"]
     own_tax, other_tax = f"IF({eligible}, {_own('sum')}, NULL)", _other("sum")
     if rules.pair_by_position:
         offers = _per_side("offers", "max", f"{eligible} AND {_PAIRED}")
@@ -121,7 +137,8 @@ def _compare_eligible(lines: DataFrame, group: Groups, rules: Rules, stage: Stag
         other_tax = f"IF({_other('offers')}, {other_tax}, NULL)"
     else:
         measured = _measure(lines, group, f"IF({eligible}, totaltax, NULL)")
-    return _record(lines, measured, stage, own_tax, other_tax, _gap(own_tax, other_tax))
+    gap = _gap(own_tax, other_tax)
+    return _record(lines, measured, stage, eligible, own_tax=own_tax, other_tax=other_tax, gap=gap)
 
 
 def _compare_years(lines: DataFrame, counterparty: Groups, rules: Rules) -> DataFrame:
@@ -147,7 +164,7 @@ def _compare_years(lines: DataFrame, counterparty: Groups, rules: Rules) -> Data
         scaled_gap = _gap(f"{_wide(own_tax)} * _pairs", faced)
         gap = f"IF({_PAIRED}, {gap}, ({scaled_gap} + _pairs - 1) div nullif(_pairs, 0))"
         other_tax = f"IF({_PAIRED}, double({other_tax}), try_divide(double({faced}), _pairs))"
-    return _record(lines, measured, stage, own_tax, other_tax, gap)
+    return _record(lines, measured, stage, own_tax=own_tax, other_tax=other_tax, gap=gap)
 
 
 def _measure(lines: DataFrame, group: Groups, tax: str) -> DataFrame:
@@ -157,16 +174,10 @@ def _measure(lines: DataFrame, group: Groups, tax: str) -> DataFrame:
 
 
 def _record(
-    lines: DataFrame, measured: DataFrame, stage: Stage, own_tax: str, other_tax: str, gap: str
+    lines: DataFrame, measured: DataFrame, stage: Stage, eligible: str = "true", **compared: str
 ) -> DataFrame:
     """The columns of ``lines`` and a stage's figures, without the working columns."""
-    figures = {
-        "ordinal": _ORDINAL,
-        "paired": _PAIRED,
-        "own_tax": own_tax,
-        "other_tax": other_tax,
-        "gap": gap,
-    }
+    figures = {"ordinal": _ORDINAL, "paired": _PAIRED, "eligible": eligible, **compared}
     named = (f"{sql} AS {stage[name]}" for name, sql in figures.items())
     return measured.selectExpr(*lines.columns, *named)
 

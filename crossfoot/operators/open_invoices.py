@@ -109,8 +109,7 @@ def assign_pairs(invoices: DataFrame) -> DataFrame:
     described = [*_PAIR, *PARTIES, "tax_gap"]
     by_number = pair_by_number(invoices).select(*described, F.lit("number").alias("evidence"))
     by_amount = pair_by_amount(invoices).select(*described, F.lit("amount").alias("evidence"))
-    evidence = F.when(F.count("*") > 1, "both").otherwise(F.min("evidence")).alias("evidence")
-    candidates = materialize(by_number.union(by_amount).groupBy(*described).agg(evidence))
+    candidates = materialize(by_number.union(by_amount))
     chosen = greedy_pairs(
         candidates.select(
             F.xxhash64(*PARTIES).alias("region"),
@@ -119,7 +118,12 @@ def assign_pairs(invoices: DataFrame) -> DataFrame:
             F.abs("tax_gap").alias("cost"),
         )
     )
-    return candidates.join(chosen.toDF(*_PAIR), list(_PAIR), "left_semi")
+    evidence = F.when(F.count("*") > 1, "both").otherwise(F.min("evidence"))
+    return (
+        candidates.join(materialize(chosen.toDF(*_PAIR)), list(_PAIR), "left_semi")
+        .groupBy(*described)
+        .agg(evidence.alias("evidence"))
+    )
 
 
 def cluster_deviations(verdicts: DataFrame) -> DataFrame:

@@ -8,13 +8,7 @@ from pyspark.sql import DataFrame
 from crossfoot import labels
 from crossfoot.operators.cleaning import clean_lines
 from crossfoot.operators.groups import Groups, derive, within_groups
-from crossfoot.operators.matching import (
-    EXACT,
-    NORMALIZED,
-    STAGES_BY_PRECEDENCE,
-    compare_totals,
-    find_hits,
-)
+from crossfoot.operators.matching import EXACT, NORMALIZED, STAGES_BY_PRECEDENCE, run_stages
 from crossfoot.rules import MISSING, STANDARD, Rules
 
 
@@ -48,15 +42,15 @@ def reconcile_cleaned(
 
 def give_verdicts(cleaned: DataFrame, counterparty: Groups, rules: Rules = STANDARD) -> DataFrame:
     """Duplicates, the five stages and the verdict, as a step of ``within_groups``."""
-    compared = compare_totals(cleaned, counterparty, rules)
-    return classify(find_hits(compared, counterparty, rules, str(rules.tolerance)), rules)
+    return classify(run_stages(cleaned, counterparty, rules), rules)
 
 
-def classify(lines: DataFrame, rules: Rules) -> DataFrame:
+def classify(lines: DataFrame, rules: Rules, tolerance_column: str | None = None) -> DataFrame:
     """Add ``Final_Remarks``: a fault, else the best match, else an excess, else one-sided."""
+    tolerance = tolerance_column or rules.tolerance
     tests = [
         *_faults(rules),
-        *((stage["hit"], stage.verdict) for stage in STAGES_BY_PRECEDENCE),
+        *((stage.hit(tolerance), stage.verdict) for stage in STAGES_BY_PRECEDENCE),
         *_excesses(),
         ("is_portal", labels.PORTAL_ONLY),
     ]

@@ -15,7 +15,7 @@ from crossfoot import labels
 from crossfoot.functions.sides import has_verdict, is_matched
 from crossfoot.operators.cleaning import MATCHING_COLUMNS, clean_lines
 from crossfoot.operators.groups import Groups, within_groups
-from crossfoot.operators.matching import compare_totals, find_hits
+from crossfoot.operators.matching import STAGES, run_stages
 from crossfoot.operators.reconcile import classify, give_verdicts, reconcile
 from crossfoot.rules import STANDARD, Rules
 from crossfoot.sources.scratch import checkpoint
@@ -26,18 +26,23 @@ _LINE = ("Datasource", "row_id")
 def sweep_tolerances(
     lines: DataFrame, tolerances: Sequence[int], rules: Rules = STANDARD
 ) -> DataFrame:
-    """Lines and tax by side and verdict under each tolerance, called ``allowed_difference``."""
-    each_tolerance = F.explode(F.lit(sorted(set(tolerances))))
-    decide = partial(find_hits, rules=rules, tolerance="allowed_difference")
+    """Lines and tax by side and verdict under each tolerance, called ``allowed_difference``.
+
+    Only the stages that depend on earlier hits run once for every tolerance.
+    """
+    allowed = "allowed_difference"
+    shared = [stage for stage in STAGES if not stage.after]
+    dependent = [stage for stage in STAGES if stage.after]
+    finish = partial(run_stages, rules=rules, stages=dependent, tolerance_column=allowed)
 
     def step(part: DataFrame, counterparty: Groups) -> DataFrame:
-        compared = compare_totals(clean_lines(part, rules), counterparty, rules)
-        variants = compared.withColumn("allowed_difference", each_tolerance)
-        return counterparty.subdivide(variants, ["allowed_difference"], decide)
+        compared = run_stages(clean_lines(part, rules), counterparty, rules, shared)
+        variants = compared.withColumn(allowed, F.explode(F.lit(sorted(set(tolerances)))))
+        return counterparty.subdivide(variants, [allowed], finish)
 
     return (
-        classify(within_groups(lines, ["ctinno"], step), rules)
-        .groupBy("allowed_difference", "Datasource", "Final_Remarks")
+        classify(within_groups(lines, ["ctinno"], step), rules, allowed)
+        .groupBy(allowed, "Datasource", "Final_Remarks")
         .agg(F.count("*").alias("lines"), F.sum("totaltax").alias("tax"))
     )
 

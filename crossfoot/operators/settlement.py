@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.functions.sides import signed_by_side
-from crossfoot.operators.groups import Position, annotate, derive
+from crossfoot.operators.groups import Position, annotate, derive, spread
 from crossfoot.operators.open_invoices import PARTIES
 from crossfoot.operators.tasks import map_batches
 from crossfoot.rules import TOLERANCE
@@ -96,7 +96,7 @@ def _search_blocks(arranged: DataFrame, tolerance: int) -> DataFrame:
         F.min(F.when(F.col("amount") > 0, F.col("invoice_id"))).alias("first_booked"),
     )
     contents = F.sort_array(F.collect_list(F.struct("slot", "amount", "invoices", "first_booked")))
-    blocks = slots.groupBy(*_BLOCK).agg(contents.alias("slots"), contents["amount"].alias("amounts"))
+    blocks = spread(slots, _BLOCK).groupBy(*_BLOCK).agg(contents.alias("slots"))
 
     def search(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [balanced_sets(amounts, tolerance) for amounts in batch["amounts"].to_pylist()]
@@ -106,7 +106,7 @@ def _search_blocks(arranged: DataFrame, tolerance: int) -> DataFrame:
         return f"aggregate(members.{figure}, 0L, (so_far, next) -> so_far + next)"
 
     return (
-        map_batches(blocks, search, "sets array<array<int>>")
+        map_batches(derive(blocks, amounts="slots.amount"), search, "sets array<array<int>>")
         .select(*_BLOCK, "slots", F.explode("sets").alias("indexes"))
         .withColumn("members", F.transform("indexes", lambda index: F.get("slots", index)))
         .selectExpr(

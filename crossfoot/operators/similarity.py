@@ -5,9 +5,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossfoot.operators.groups import Key
+from crossfoot.operators.groups import Key, fan_out_join
 from crossfoot.sources.scratch import materialize
 
+# A key with more pieces than this counts as long.
+_LONG_KEY = 64
+
 # Texts one edit apart share exactly one of these probes. A replacement leaves both texts equal
 # once the same place is cut out of each; otherwise a cut in the longer text gives the shorter.
 _CUT = "overlay(text PLACING '' FROM place FOR 1)"
@@ -63,14 +66,14 @@ def join_within_reach(left: DataFrame, right: DataFrame, on: Key, **reach: int)
         left = left.withColumn(cell, F.explode(touched))
         right = right.withColumn(cell, _grid_cell(theirs, width))
         close &= F.abs(ours - theirs) <= limit
-    return left.join(right, [*on, *cells]).where(close).drop(*cells)
+    return fan_out_join(left, right, [*on, *cells]).where(close).drop(*cells)
 
 
 def similar_keys(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of keys whose sets of three-character pieces have at least this Jaccard similarity.
 
-    Uses prefix filtering (Chaudhuri, Ganti and Kaushik, 2006): with pieces ordered from rare to
-    common, similar keys must share one of their first few, so common pieces never form a bucket.
+    Uses prefix filtering (Wang, Li and Feng, 2012): with pieces ordered from rare to common,
+    similar keys must share two of their first few, so a common ending never forms a bucket.
 
     Args:
         left: A column ``key`` of ASCII upper-case letters and digits, at least three long.
@@ -85,14 +88,13 @@ def similar_keys(left: DataFrame, right: DataFrame, threshold: Fraction) -> Data
         F.bool_or("is_left").alias("on_left"), F.bool_or(~F.col("is_left")).alias("on_right")
     )
     ranked = materialize(_pieces_by_rarity(materialize(keys)))
-    over, under = threshold.numerator, threshold.denominator
-
-    def rare_pieces(side: str) -> DataFrame:
-        spare = f"size(pieces) * {under - over} div {under}"
-        return ranked.where(f"on_{side}").selectExpr(
-            f"key AS {side}_key",
-            f"size(pieces) AS {side}_size",
-            f"posexplode(slice(pieces, 1, {spare} + 1)) AS ({side}_skipped, piece)",
+    over, under = threshold.as_integer_ratio()
+
+    def signatures(side: str) -> DataFrame:
+        return ranked.where(f"on_{side}").select(
+            F.col("key").alias(f"{side}_key"),
+            F.size("pieces").alias(f"{side}_size"),
+            F.explode(_signatures(threshold)).alias("signature"),
         )
 
     def all_pieces(side: str) -> DataFrame:
@@ -101,20 +103,17 @@ def similar_keys(left: DataFrame, right: DataFrame, threshold: Fraction) -> Data
     def suffices(shared: str) -> str:
         return f"{shared} * {over + under} >= (left_size + right_size) * {over}"
 
-    # Keys that first meet in some piece can share no more than what is left of them from there.
-    candidates = (
-        rare_pieces("left")
-        .join(rare_pieces("right"), "piece")
-        .where(suffices("least(left_size - left_skipped, right_size - right_skipped)"))
-        .select("left_key", "right_key", "left_size", "right_size")
-        .distinct()
-    )
+    similarity = "shared / (left_size + right_size - shared) AS similarity"
     return (
-        candidates.join(all_pieces("left"), "left_key")
+        fan_out_join(signatures("left"), signatures("right"), ["signature"])
+        .where(suffices("least(left_size, right_size)"))
+        .drop("signature")
+        .distinct()
+        .join(all_pieces("left"), "left_key")
         .join(all_pieces("right"), "right_key")
         .withColumn("shared", F.size(F.array_intersect("left_set", "right_set")))
         .where(suffices("shared"))
-        .selectExpr("left_key", "right_key", "shared / (left_size + right_size - shared) AS similarity")
+        .selectExpr("left_key", "right_key", similarity)
     )
 
 
@@ -123,10 +122,32 @@ def _grid_cell(value: Column, width: int) -> Column:
 
 
 def _pieces_by_rarity(keys: DataFrame) -> DataFrame:
-    """Add ``pieces``: each key's distinct three-character pieces, the rarest first."""
+    """Add ``pieces``: each key's distinct three-character pieces as numbers, the rarest first."""
     overlapping = F.regexp_extract_all("key", F.lit("(?=(...))"))
-    pieces = keys.withColumn("piece", F.explode(F.array_distinct(overlapping)))
+    as_text = keys.withColumn("piece", F.explode(F.array_distinct(overlapping)))
+    pieces = as_text.withColumn("piece", F.conv("piece", 36, 10).cast("int"))
     # Letters and digits make at most 36 ** 3 pieces, which bounds the broadcast.
-    frequencies = F.broadcast(pieces.groupBy("piece").count())
+    counted = pieces.join(F.broadcast(pieces.groupBy("piece").count()), "piece")
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "piece")))["piece"]
-    return pieces.join(frequencies, "piece").groupBy(*keys.columns).agg(rarest_first.alias("pieces"))
+    return counted.groupBy(*keys.columns).agg(rarest_first.alias("pieces"))
+
+
+def _signatures(threshold: Fraction) -> Column:
+    """Hashes of a key's rare ``pieces``, of which any similar key has at least one too.
+
+    Pairs of pieces make far smaller buckets than single ones. Single pieces serve where one shared
+    piece can be enough, and for long keys, which are few and would have too many pairs.
+    """
+    over, under = threshold.as_integer_ratio()
+    spare = f"size(pieces) * {under - over} div {under}"
+    singles = f"transform(slice(pieces, 1, {spare} + 1), piece -> xxhash64(piece))"
+    later = f"slice(pieces, index + 2, {spare} + 1 - index)"
+    pairs = f"""flatten(transform(
+        slice(pieces, 1, {spare} + 1),
+        (piece, index) -> transform({later}, other -> xxhash64(piece, other))
+    ))"""
+    least_shared = f"size(pieces) * {over} / {under}"
+    return F.expr(f"""concat(
+        IF({least_shared} <= {_LONG_KEY}, {pairs}, array()),
+        IF({least_shared} <= 1 OR size(pieces) > {_LONG_KEY}, {singles}, array())
+    )""")

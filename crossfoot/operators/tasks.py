@@ -7,7 +7,7 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,16 +26,16 @@ def apply_to_bundles(
     """
     spark = rows.sparkSession
     bundles = max(spark.sparkContext.defaultParallelism, math.ceil(rows.count() / task_rows(spark)))
-    bundled = rows.withColumn("_bundle", F.pmod(F.xxhash64(*key), F.lit(bundles)))
-    return apply_to_groups(bundled, ["_bundle"], routine, schema)
+    return apply_to_parts(rows, F.pmod(F.xxhash64(*key), F.lit(bundles)), bundles, routine, schema)
 
 
-def apply_to_groups(
-    rows: DataFrame, key: Key, routine: Routine, schema: StructType | str
+def apply_to_parts(
+    rows: DataFrame, part: Column, parts: int, routine: Routine, schema: StructType | str
 ) -> DataFrame:
-    """Call the routine once per group. The caller must have bounded the groups' size."""
+    """Call the routine on each of some parts of bounded size, numbered from 0, in its own task."""
     _ship_with_tasks(routine)
-    return rows.groupBy(*key).applyInArrow(routine, schema)
+    placed = rows.withColumn("_part", part.cast("int")).repartitionById(parts, "_part")
+    return placed.groupBy("_part").applyInArrow(routine, schema)
 
 
 def map_batches(

@@ -13,6 +13,7 @@ from crossfoot.functions.csv_text import split_fields
 from crossfoot.functions.dates import parse_invoice_date
 from crossfoot.functions.sides import is_matched, on_portal, on_register, tax_by_side
 from crossfoot.operators.cleaning import stack_ledgers
+from crossfoot.operators.groups import spread
 from crossfoot.operators.reconcile import reconcile
 from crossfoot.operators.reports import DETAIL_COLUMNS
 from crossfoot.rules import STANDARD, Rules
@@ -102,8 +103,8 @@ def _with_fields(uploads: Uploads, side: str) -> DataFrame:
     readable = (F.col("Datasource") == side) & (F.col("header_fields") == len(_COLUMNS[side]))
     records = uploads.records.where(readable & (F.col("record_no") > 0))
     # Spreading the records first keeps one huge upload from being parsed by a single task.
-    spread = records.repartition("request_id", "record_no")
-    return spread.withColumn("fields", split_fields(F.col("raw_record")))
+    records = spread(records, ["request_id", "record_no"])
+    return records.withColumn("fields", split_fields(F.col("raw_record")))
 
 
 def _field(side: str, name: str) -> Column:

@@ -39,30 +39,30 @@ def mark_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 1: compare tax by counterparty and invoice number as written."""
-    return stage_figures(pooled_verdicts(spark, data_dir), matching.EXACT, *_COMPARISON)
+    return stage_figures(read_lines(spark, data_dir), matching.EXACT, *_COMPARISON)
 
 
 def match_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 2: compare tax by counterparty, normalised number and fiscal year."""
-    return stage_figures(pooled_verdicts(spark, data_dir), matching.NORMALIZED, *_COMPARISON)
+    return stage_figures(read_lines(spark, data_dir), matching.NORMALIZED, *_COMPARISON)
 
 
 def match_taxable_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 3: compare tax by counterparty, taxable value and fiscal year."""
-    verdicts = pooled_verdicts(spark, data_dir)
-    return stage_figures(verdicts, matching.TAXABLE_VALUE, "eligible", *_COMPARISON)
+    lines = read_lines(spark, data_dir)
+    return stage_figures(lines, matching.TAXABLE_VALUE, "eligible", *_COMPARISON)
 
 
 def match_counterparty_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 4: compare the tax of a counterparty's whole fiscal year."""
     figures = ("ordinal", "paired", "own_tax", "other_tax", "hit")
-    return stage_figures(pooled_verdicts(spark, data_dir), matching.COUNTERPARTY_YEAR, *figures)
+    return stage_figures(read_lines(spark, data_dir), matching.COUNTERPARTY_YEAR, *figures)
 
 
 def match_invoice_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 5: compare tax by counterparty, fiscal year and the total of the line's invoice."""
-    verdicts = pooled_verdicts(spark, data_dir)
-    return stage_figures(verdicts, matching.INVOICE_TOTAL, "invoice_tax", "eligible", *_COMPARISON)
+    lines = read_lines(spark, data_dir)
+    return stage_figures(lines, matching.INVOICE_TOTAL, "invoice_tax", "eligible", *_COMPARISON)
 
 
 def counterpart_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def counterpart_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how selective and how ambiguous each stage's key is."""
-    return diagnostics.key_overlap(pooled_verdicts(spark, data_dir))
+    return diagnostics.key_overlap(read_lines(spark, data_dir))
 
 
 def matched_line_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,7 @@ def read_upload_files(
 ) -> Uploads:
     """One side's files, each named ``<request id>.csv`` or alone in a folder ``request_id=<id>``.
 
-    A single file may have any name if ``request_id`` is given.
+    A single file may have any name if ``request_id`` is given. Records also name their ``file``.
     """
     lines = read_lines(spark, path)
     named_id = F.coalesce(
@@ -96,7 +96,7 @@ def read_upload_files(
     files = spark.createDataFrame(listing).withColumn("request_id", owner)
     _require_one_file_each(files)
 
-    records = materialize(assemble_records(lines).withColumn("request_id", owner).drop("file"))
+    records = materialize(assemble_records(lines).withColumn("request_id", owner))
     headers = records.where(F.col("record_no") == 0).select(
         "request_id", _field_count(F.col("raw_record")).alias("header_fields")
     )

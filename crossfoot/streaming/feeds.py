@@ -21,11 +21,10 @@ def stream_reconcile_uploads(
 ) -> DataFrame:
     """Serve requests as they arrive, writing each one's reports once, and log the outcomes."""
     job = StreamJob(REQUEST_LOG, data_dir, Store(spark, output_dir), pace)
-    job.run(
+    return job.run(
         job.read("ledger_uploads"),
         lambda change, batch: serve_requests(change, Uploads.from_table(batch)),
     )
-    return job.store.read(job.name)
 
 
 def stream_amended_portal_totals(
@@ -47,8 +46,7 @@ def stream_amended_portal_totals(
         adjust_totals(change, job.name, key, filed_by_period(new_lines), filed_by_period(old_lines))
         change.upsert(STATEMENT, amended_ids, new_lines)
 
-    job.run(job.read("portal_amendments"), apply)
-    return job.store.read(job.name)
+    return job.run(job.read("portal_amendments"), apply)
 
 
 def stream_daily_greetings(
@@ -73,5 +71,4 @@ def stream_daily_greetings(
             F.count_if(kind == "late post").alias("late_greetings"),
         )
     )
-    job.run(totals, lambda change, batch: change.upsert(job.name, batch.select("day"), batch))
-    return job.store.read(job.name)
+    return job.run(totals, lambda change, batch: change.upsert(job.name, batch.select("day"), batch))

@@ -47,8 +47,7 @@ def stream_duplicate_alerts(
         )
         .where(F.col("copies") > 0)
     )
-    job.run(alerts, lambda change, batch: change.upsert(job.name, batch.select(*key), batch))
-    return job.store.read(job.name)
+    return job.run(alerts, lambda change, batch: change.upsert(job.name, batch.select(*key), batch))
 
 
 def stream_invoice_balances(
@@ -66,8 +65,7 @@ def stream_invoice_balances(
         still_open = balances.where(~F.col("status").isin(AGREED, NO_TAX))
         change.upsert(job.name, balances.select("ctinno", "invoiceno"), still_open)
 
-    job.run(compare_invoices(counted.unionByName(taxed)), apply)
-    return job.store.read(job.name)
+    return job.run(compare_invoices(counted.unionByName(taxed)), apply)
 
 
 def stream_live_summary(
@@ -85,8 +83,7 @@ def stream_live_summary(
         key = ["gstin", "Final_Remarks", "FY"]
         adjust_totals(change, job.name, key, tax_by_company(after), tax_by_company(before))
 
-    job.run(_cleaned_lines(job).select(*MATCHING_COLUMNS), apply)
-    return job.store.read(job.name)
+    return job.run(_cleaned_lines(job).select(*MATCHING_COLUMNS), apply)
 
 
 def stream_unfiled_alerts(
@@ -110,8 +107,7 @@ def stream_unfiled_alerts(
             F.max(filed).alias(_PORTAL_CLOCK),
         )
     )
-    job.run(sightings, _update_unfiled_alerts)
-    return job.store.read(job.name)
+    return job.run(sightings, _update_unfiled_alerts)
 
 
 def _cleaned_lines(job: StreamJob) -> DataFrame:

@@ -42,9 +42,11 @@ class StreamJob:
         """An input table as a stream."""
         return stream_table(self.store.spark, self.data_dir, table, self.pace.files_per_batch)
 
-    def run(self, rows: DataFrame, apply: Callable[[Change, DataFrame], None]) -> None:
+    def run(self, rows: DataFrame, apply: Callable[[Change, DataFrame], None]) -> DataFrame:
         """Pass each batch's new or updated rows to ``apply``, and commit what it writes.
 
+        Returns the table that has the stream's name.
+
         The batch number is part of the commit, so a batch that Spark repeats after a stop is
         recognised. It is still computed, since that is what brings Spark's own state up to date.
         """
@@ -67,6 +69,11 @@ class StreamJob:
         else:
             writer = writer.trigger(availableNow=True)
         writer.start().awaitTermination()
+        if not self.store.has(self.name):
+            # No file has arrived yet, so no batch has created the tables.
+            with self.store.change() as change:
+                apply(change, self.store.spark.createDataFrame([], rows.schema).limit(0))
+        return self.store.read(self.name)
 
 
 def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
