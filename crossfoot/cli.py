@@ -88,8 +88,8 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("run", parents=[stored], help="run a job on the input tables")
     command.add_argument("job", choices=JOBS, metavar="job", help="see the command 'jobs'")
     command.add_argument("--data", required=True, help="the folder that holds the input tables")
-    command.add_argument("--every", help="keep a stream running at an interval, such as '5 minutes'")
-    command.add_argument("--files-per-batch", type=int, help="the most files a stream takes at once")
+    command.add_argument("--every", help="keep a stream running, such as every '5 minutes'")
+    command.add_argument("--files-per-batch", type=int, help="the most files in a stream's batch")
     command.set_defaults(action=_run)
 
     command = commands.add_parser("folders", parents=[stored], help="list the current folders")

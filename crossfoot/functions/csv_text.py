@@ -30,6 +30,11 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
+def count_fields(record: Column) -> Column:
+    """A record's number of fields; null for null."""
+    return F.array_size(split_fields(record))
+
+
 def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
     """Whether a quoted field is still open at the end of one physical line."""
     text = F.concat(F.lit('"'), line) if starts_inside else line

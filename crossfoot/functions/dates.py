@@ -49,7 +49,7 @@ def fiscal_start_year(date: Column, rules: Rules = STANDARD) -> Column:
 def fiscal_year(date: Column, rules: Rules = STANDARD) -> Column:
     """A label such as ``2018-19``; ``MISSING`` without a date or outside the known years."""
     start = fiscal_start_year(date, rules)
-    label = F.concat_ws("-", start, F.lpad(((start + 1) % 100).cast("string"), 2, "0"))
+    label = F.concat_ws("-", F.lpad(start, 4, "0"), F.lpad((start + 1) % 100, 2, "0"))
     known = start.between(*rules.known_years) if rules.known_years else date.isNotNull()
     return F.when(known, label).otherwise(MISSING)
 

@@ -52,6 +52,11 @@ def firm_code(tax_id: Column) -> Column:
     return ascii_upper(F.substring(tax_id, 3, 10))
 
 
+def state_code(tax_id: Column) -> Column:
+    """The two digits that begin a valid tax id and name its state; otherwise null."""
+    return F.when(is_valid_tax_id(tax_id) & tax_id.rlike(r"^\d\d"), F.substring(tax_id, 1, 2))
+
+
 def number_shape(number: Column) -> Column:
     """An invoice number with each run of like characters as one: ``Inv/0042`` gives ``Aa/9``."""
     for run, mark in (("[A-Z]+", "A"), ("[a-z]+", "a"), ("[0-9]+", "9")):

@@ -27,7 +27,8 @@ def forecast_counts(days: DataFrame, from_day: date | None) -> DataFrame:
     days = days.withColumns({"seen": F.when(is_past, F.col("total")), "month": F.month("day")})
     (overall,) = days.agg(F.coalesce(F.avg("seen"), F.lit(0.0))).first()
 
-    month_mean = (F.sum("seen") + _PRIOR_MONTH_DAYS * overall) / (F.count("seen") + _PRIOR_MONTH_DAYS)
+    month_days = F.count("seen") + _PRIOR_MONTH_DAYS
+    month_mean = (F.sum("seen") + _PRIOR_MONTH_DAYS * overall) / month_days
     factor = F.coalesce(F.try_divide(month_mean, F.lit(overall)), F.lit(1.0))
     twelve_months = days.groupBy("month").agg(F.greatest(factor, F.lit(0.0)).alias("season"))
 

@@ -86,11 +86,12 @@ def apply_rules(cleaned: DataFrame, rules: DataFrame) -> DataFrame:
         .agg(F.max_by("serial", merit).alias("serial"))
     )
     with_serials = cleaned.join(serials, number, "left")
-    return with_serials.withColumn("invoiceno_New1", F.coalesce("serial", "invoiceno_New1")).drop("serial")
+    core = F.coalesce("serial", "invoiceno_New1")
+    return with_serials.withColumn("invoiceno_New1", core).drop("serial")
 
 
 def _cut_at_each_run(numbers: DataFrame) -> DataFrame:
-    """Each run of digits in ``invoiceno`` as ``serial``, with the own and the pooled rule for it."""
+    """Each run of digits in ``invoiceno`` as ``serial``, with its own and its pooled rule."""
     pieces = F.split(ascii_upper(F.trim("invoiceno")), r"(?<=\d)(?=\D)|(?<=\D)(?=\d)")
 
     def masked(start: Column | int, length: Column) -> Column:

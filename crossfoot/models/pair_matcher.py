@@ -19,7 +19,9 @@ _FEATURES = {
     "same_core": _SAME_CORE,
     "core_within_one_edit": "levenshtein(booked.invoiceno_New1, filed.invoiceno_New1, 1) >= 0",
     "core_within_two_edits": "levenshtein(booked.invoiceno_New1, filed.invoiceno_New1, 2) >= 0",
-    "digits_contained": "size(booked.digits) > 0 AND array_except(booked.digits, filed.digits) = array()",
+    "digits_contained": (
+        "size(booked.digits) > 0 AND array_except(booked.digits, filed.digits) = array()"
+    ),
     "same_counterparty": "booked.ctinno = filed.ctinno OR booked.name_key = filed.name_key",
     "same_company": _SAME_COMPANY,
     "same_year": "booked.FY = filed.FY",
@@ -28,7 +30,9 @@ _FEATURES = {
     "undated": "booked.invoice_date IS NULL OR filed.invoice_date IS NULL",
     "same_value": "booked.taxablevalue = filed.taxablevalue",
     "same_tax": f"abs(booked.raw_tax - filed.raw_tax) <= {TOLERANCE}",
-    "booked_as_one_line": f"abs(booked.taxablevalue + booked.raw_tax - filed.invoice_value) <= {TOLERANCE}",
+    "booked_as_one_line": (
+        f"abs(booked.taxablevalue + booked.raw_tax - filed.invoice_value) <= {TOLERANCE}"
+    ),
     "value_ratio": "abs(log1p(abs(booked.taxablevalue)) - log1p(abs(filed.taxablevalue)))",
     "same_core_and_company": f"{_SAME_CORE} AND {_SAME_COMPANY}",
     "same_day_and_company": f"{_SAME_DAY} AND {_SAME_COMPANY}",
@@ -41,7 +45,8 @@ def attach_lines(pairs: DataFrame, register: DataFrame, portal: DataFrame) -> Da
     Pairs whose ``register_row_id`` or ``portal_row_id`` is in no ledger are left out.
     """
     booked = _described(register_lines(register, ["customer_name"]), pairs, "register_row_id")
-    filed = _described(portal_lines(portal, ["customer_name", "invoice_value"]), pairs, "portal_row_id")
+    with_totals = portal_lines(portal, ["customer_name", "invoice_value"])
+    filed = _described(with_totals, pairs, "portal_row_id")
     with_booked = pairs.join(booked.withColumnRenamed("line", "booked"), "register_row_id")
     return with_booked.join(filed.withColumnRenamed("line", "filed"), "portal_row_id")
 
@@ -51,7 +56,8 @@ def predict_same_invoice(
 ) -> DataFrame:
     """Train on the decided reviews that are not held out, and score the held-out ones."""
     features = (f"coalesce(double({sql}), 0) AS {name}" for name, sql in _FEATURES.items())
-    pairs = checkpoint(attach_lines(reviews, register, portal).selectExpr(*reviews.columns, *features))
+    with_lines = attach_lines(reviews, register, portal)
+    pairs = checkpoint(with_lines.selectExpr(*reviews.columns, *features))
     training = pairs.where(~held_out & F.col("same_invoice").isNotNull())
     probability = fit_probability(training, list(_FEATURES), "same_invoice")
     return pairs.where(held_out).select(

@@ -27,14 +27,15 @@ _PRIOR_INVOICES = 10
 def predict_unfiled(
     register: DataFrame, portal: DataFrame, training_years: Sequence[str], year: str
 ) -> DataFrame:
-    """The invoices booked in ``year``, with their learned ``risk`` and whether they are ``unfiled``.
+    """The invoices booked in ``year``, with their learned ``risk`` and the outcome ``unfiled``.
 
     The risk follows from how often an invoice's peers went unfiled, and from how usual the shape
     of its number is for the counterparty. It depends on no portal line outside the training years.
     """
     booked = (
         deduplicate(register_lines(register))
-        .where(F.col("valid_id") & (F.col("totaltax") > 0) & F.col("FY").isin(*training_years, year))
+        .where("valid_id AND totaltax > 0")
+        .where(F.col("FY").isin(*training_years, year))
         .groupBy(*_INVOICE)
         .agg(
             F.sum("totaltax").alias("booked_tax"),
@@ -42,7 +43,8 @@ def predict_unfiled(
             number_shape(F.min("invoiceno")).alias("shape"),
         )
     )
-    filed = clean_lines(portal_lines(portal)).select(*_INVOICE, F.lit(True).alias("filed")).distinct()
+    on_portal = clean_lines(portal_lines(portal)).select(*_INVOICE).distinct()
+    filed = on_portal.withColumn("filed", F.lit(True))
     unfiled = F.col("filed").isNull()
     outcomes = {"unfiled": unfiled, "known": F.when(F.col("FY").isin(*training_years), unfiled)}
     invoices = checkpoint(booked.join(filed, _INVOICE, "left").withColumns(outcomes))

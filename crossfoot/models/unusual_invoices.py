@@ -10,19 +10,21 @@ from crossfoot.sources.scratch import checkpoint
 
 _INVOICE = ["Datasource", "gstin", "ctinno", "invoiceno", "FY"]
 
-# Both measures are compared on a logarithmic scale.
+# Both measures are compared on a logarithmic scale. A value of 0 is a gap that cleaning filled.
 _MEASURES = {
-    "amount": "log1p(abs(taxablevalue))",
+    "amount": "ln(nullif(abs(taxablevalue), 0))",
     "timing": "sign(days_to_arrive) * log1p(abs(days_to_arrive))",
 }
 # A profile counts as if this many of the ledger's average invoices were added to it.
 _PRIOR_INVOICES = 5
 # Keeps a counterparty that always bills the same from making a small change look enormous.
 _LEAST_VARIANCE = 0.01
+# Amounts and delays have heavy tails, which a t distribution with few degrees of freedom allows.
+_FREEDOM = 5
 
 
 def score_unusual_invoices(verdicts: DataFrame) -> DataFrame:
-    """Every invoice with a ``score`` of how surprising it is, the main ``reason``, and its ``place``.
+    """Every invoice with a ``score`` of how surprising it is, a ``reason`` and its ``place``.
 
     An invoice is held against the counterparty's other invoices on the same side, so an outlier
     cannot hide by stretching its own profile. The score adds up three negative log-likelihoods:
@@ -50,9 +52,9 @@ def score_unusual_invoices(verdicts: DataFrame) -> DataFrame:
         *(F.var_pop(name).alias(f"{name}_variance") for name in _MEASURES),
     )
     surprises = {name: _surprise(name) for name in _MEASURES}
-    surprises["rate"] = F.ln(F.col("at_usual_rate") / F.col("at_rate"))
+    surprises["rate"] = F.expr("IF(top_rate IS NULL, 0, ln(at_usual_rate / at_rate))")
     largest = F.greatest(
-        *(F.struct(value.alias("value"), F.lit(name).alias("name")) for name, value in surprises.items())
+        *(F.struct(size.alias("size"), F.lit(of).alias("name")) for of, size in surprises.items())
     )
     scored = (
         within_groups(invoices, ["ctinno", "Datasource"], profile)
@@ -84,7 +86,7 @@ def _gather_invoices(verdicts: DataFrame) -> DataFrame:
 
 
 def _surprise(measure: str) -> Column:
-    """Half the squared distance from the other invoices' mean, in their standard deviations."""
+    """How much less likely the value is than the mean of the other invoices, as a logarithm."""
     value = F.col(measure)
     others = F.col(f"{measure}_count") - 1
     total, squares = F.col(f"{measure}_sum") - value, F.col(f"{measure}_squares") - value**2
@@ -92,4 +94,5 @@ def _surprise(measure: str) -> Column:
     mean = (total + _PRIOR_INVOICES * F.col(f"{measure}_mean")) / weight
     scatter = squares - 2 * mean * total + others * mean**2
     variance = (scatter + _PRIOR_INVOICES * F.col(f"{measure}_variance")) / weight
-    return F.coalesce((value - mean) ** 2 / (2 * F.greatest(variance, F.lit(_LEAST_VARIANCE))), F.lit(0.0))
+    distance = (value - mean) ** 2 / F.greatest(variance, F.lit(_LEAST_VARIANCE))
+    return F.coalesce((_FREEDOM + 1) / 2 * F.log1p(distance / _FREEDOM), F.lit(0.0))

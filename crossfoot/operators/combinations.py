@@ -40,7 +40,8 @@ def find_combinations(
     dated = invoices.withColumn("day", F.unix_date("invoice_date")).dropna(subset="day")
     targets = dated.select(*_TARGET).distinct()
     offers = materialize(_offers(dated, tolerance, days))
-    parts = offers.where("copy = 1").selectExpr(*_DAY, "part_tax AS tried_tax", "part_id AS tried_id")
+    first_copies = offers.where(F.col("copy") == 1)
+    parts = first_copies.selectExpr(*_DAY, "part_tax AS tried_tax", "part_id AS tried_id")
 
     by_id = Window.partitionBy(*_DAY).orderBy("tried_id")
     least_ids = (
@@ -102,8 +103,9 @@ def _complete(tries: DataFrame, offers: DataFrame, tolerance: int) -> DataFrame:
         gap.alias("tax_gap"),
     )
     missing = tries.withColumn("left_tax", F.col("open_tax") - F.col("tried_tax"))
+    offered = offers.withColumnRenamed("part_tax", "right_tax")
     return (
-        join_within_reach(missing, offers.withColumnRenamed("part_tax", "right_tax"), _DAY, tax=tolerance)
+        join_within_reach(missing, offered, _DAY, tax=tolerance)
         .where("copy = IF(right_tax = tried_tax, 2, 1)")
         .groupBy(*_TARGET)
         .agg(F.min(ranked_by).alias("best"))

@@ -37,9 +37,9 @@ def _label(memberships: DataFrame, depth: int) -> DataFrame:
     contracted = merged.where("shared").select("region", F.col("leader").alias("node"), "link")
     of_leaders = _label(materialize(contracted.distinct()), depth + 1).toDF("leader", "component")
     through_leaders = merged.select("node", "leader").distinct().join(of_leaders, "leader", "left")
-    return labelled.union(
-        materialize(through_leaders.select("node", F.coalesce("component", "leader").alias("label")))
-    )
+    # A leader without a shared link has swallowed its whole component.
+    component = F.coalesce("component", "leader").alias("component")
+    return labelled.union(materialize(through_leaders.select("node", component)))
 
 
 def _merge_neighbours(memberships: DataFrame, seed: int) -> DataFrame:
@@ -53,7 +53,8 @@ def _merge_neighbours(memberships: DataFrame, seed: int) -> DataFrame:
 
     by_link = annotate(memberships, ["link"], link_leader=first("node"), members="count(1)")
     by_node = annotate(checkpoint(by_link), ["node"], leader=first("link_leader"))
-    return materialize(by_node.selectExpr("region", "node", "link", "leader", "members > 1 AS shared"))
+    shared = (F.col("members") > 1).alias("shared")
+    return materialize(by_node.select("region", "node", "link", "leader", shared))
 
 
 def _union_find(memberships: pa.Table) -> pa.Table:

@@ -47,9 +47,12 @@ def rank_by_unfiled_tax(verdicts: DataFrame, top: int = 10) -> DataFrame:
     unfiled = checkpoint(
         verdicts.where(has_verdict(labels.REGISTER_ONLY))
         .groupBy(*company_year, "ctinno")
-        .agg(F.sum("totaltax").alias("unfiled_tax"), F.count_distinct("invoiceno").alias("invoices"))
+        .agg(
+            F.sum("totaltax").alias("unfiled_tax"),
+            F.count_distinct("invoiceno").alias("invoices"),
+        )
     )
-    # The totals come from a separate aggregation, so that the ranking can be cut before it shuffles.
+    # With the totals aggregated apart, the ranking can be cut before it shuffles.
     totals = unfiled.groupBy(*company_year).agg(F.sum("unfiled_tax").alias("total"))
     ranking = Window.partitionBy(*company_year).orderBy(F.desc("unfiled_tax"), "ctinno")
     return (

@@ -73,7 +73,8 @@ def group_by_firm(cleaned: DataFrame) -> DataFrame:
     memberships = (
         valid.select("ctinno", "customer_name")
         .distinct()
-        .select(F.lit("").alias("region"), F.col("ctinno").alias("node"), F.explode(links).alias("link"))
+        .select(F.col("ctinno").alias("node"), F.explode(links).alias("link"))
+        .withColumn("region", F.lit(""))
         .distinct()
     )
     gaps = (

@@ -82,10 +82,12 @@ def estimate_distinct(cleaned: DataFrame) -> DataFrame:
     The ledgers are read once: the overall figures come from merging the yearly sketches.
     """
     counted = {"counterparties": ["ctinno"], "invoices": ["ctinno", "invoiceno"]}
-    yearly = cleaned.groupBy("Datasource", "gstin", "FY").agg(
-        F.count("*").alias("lines"),
-        *(F.hll_sketch_agg(F.xxhash64(*key), _SKETCH_BITS).alias(name) for name, key in counted.items()),
+    sketches = (
+        F.hll_sketch_agg(F.xxhash64(*key), _SKETCH_BITS).alias(name)
+        for name, key in counted.items()
     )
+    by_year = cleaned.groupBy("Datasource", "gstin", "FY")
+    yearly = by_year.agg(F.count("*").alias("lines"), *sketches)
     estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted)
     return (
         yearly.withColumn("FY", F.explode(F.array("FY", F.lit("all"))))

@@ -55,7 +55,7 @@ def pair_by_number(invoices: DataFrame) -> DataFrame:
     numbered = invoices.where(F.col("invoiceno_New1") != "")
     own = ("invoice_id", "invoiceno", "invoiceno_New1", "open_tax")
     register, portal = (
-        numbered.where(side).select(*scope, *(F.col(name).alias(f"{prefix}_{name}") for name in own))
+        numbered.where(side).selectExpr(*scope, *(f"{name} AS {prefix}_{name}" for name in own))
         for side, prefix in ((on_register(), "register"), (on_portal(), "portal"))
     )
     return join_within_one_edit(
@@ -151,7 +151,8 @@ def cluster_deviations(verdicts: DataFrame) -> DataFrame:
             F.array_compact(links).alias("links"),
         )
     )
-    components = connected_components(lines.select("region", "node", F.explode("links").alias("link")))
+    memberships = lines.select("region", "node", F.explode("links").alias("link"))
+    components = connected_components(memberships)
     return annotate(
         checkpoint(lines.drop("region", "links").join(components, "node")),
         ["component"],

@@ -1,6 +1,6 @@
 """What cleaning does to the ledgers, and the faults that a verdict alone would hide."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossfoot.functions.amounts import (
@@ -10,6 +10,7 @@ from crossfoot.functions.amounts import (
     total_tax,
     within_tolerance,
 )
+from crossfoot.functions.identifiers import state_code
 from crossfoot.operators.cleaning import clean_lines, portal_lines, prepare, rank_exact_copies
 from crossfoot.operators.groups import Groups, Position, within_groups
 from crossfoot.rules import MISSING, TOLERANCE
@@ -105,6 +106,31 @@ def inconsistent_filings(portal: DataFrame, tolerance: int = TOLERANCE) -> DataF
     )
 
 
+def misplaced_tax(cleaned: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
+    """Lines whose tax heads don't suit the states of buyer and supplier.
+
+    Trade across states bears integrated tax, and trade within one equal halves of central and
+    state tax. The buyer's state stands for the place of supply, which the register doesn't give.
+    """
+    across_states = state_code(F.col("gstin")) != state_code(F.col("ctinno"))
+
+    def finding(problem: str, amount: Column) -> Column:
+        misplaced = amount.cast("decimal(20,2)").alias("misplaced_tax")
+        return F.struct(F.lit(problem).alias("problem"), misplaced)
+
+    found = (
+        F.when(across_states, finding("local_tax_across_states", F.abs("cgst") + F.abs("sgst")))
+        .when(F.col("igst") != 0, finding("integrated_tax_within_state", F.abs("igst")))
+        .otherwise(finding("unequal_halves", F.abs(F.col("cgst") - F.col("sgst"))))
+    )
+    return (
+        cleaned.where(across_states.isNotNull())
+        .withColumn("found", found)
+        .select("Datasource", "row_id", "gstin", "ctinno", "invoiceno", "FY", "found.*")
+        .where(F.col("misplaced_tax") > tolerance)
+    )
+
+
 def offset_credit_notes(lines: DataFrame) -> DataFrame:
     """Pair the k-th negative line with the k-th positive line of the same parties and amounts."""
     alike = ("Datasource", "gstin", "absolute_value", "absolute_tax")

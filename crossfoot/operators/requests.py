@@ -1,4 +1,4 @@
-"""Serving reconciliation requests: each gets its three stored reports, or a reason, exactly once."""
+"""Serving reconciliation requests: each gets its three reports, or a reason, exactly once."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ def serve_requests(change: Change, uploads: Uploads, rules: Rules = STANDARD) ->
     detail = checkpoint(reconcile_requests(uploads.only(accepted), rules))
     for name, report in all_reports(detail, scopes=accepted).items():
         change.append(name, report, change.buckets("request_id"))
-    change.upsert(REJECTED, checked.select("request_id"), rejections(checked))
+    change.append(REJECTED, rejections(checked))
     change.append(REQUEST_LOG, log_outcomes(checked, detail))
 
 

@@ -1,6 +1,6 @@
 """Reconciling the same lines several times: under other rules, at other dates, or what is left.
 
-The variants of a line are made after the shuffle by counterparty, so it is shuffled only once.
+Variants of a line that keep its counterparty are made after the shuffle, which is thus shared.
 """
 
 import itertools
@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossfoot import labels
-from crossfoot.functions.sides import has_verdict, is_matched
+from crossfoot.functions.sides import has_verdict, is_matched, on_register
 from crossfoot.operators.cleaning import MATCHING_COLUMNS, clean_lines
 from crossfoot.operators.groups import Groups, within_groups
+from crossfoot.operators.incremental import verdict_changes
 from crossfoot.operators.matching import STAGES, run_stages
 from crossfoot.operators.reconcile import classify, give_verdicts, reconcile
 from crossfoot.rules import STANDARD, Rules
-from crossfoot.sources.scratch import checkpoint
+from crossfoot.sources.scratch import checkpoint, materialize
 
 _LINE = ("Datasource", "row_id")
 
@@ -71,7 +72,24 @@ def compare_rule_sets(lines: DataFrame, old: Rules, new: Rules) -> DataFrame:
     )
 
 
-def verdict_periods(lines: DataFrame, cutoffs: Sequence[date], rules: Rules = STANDARD) -> DataFrame:
+def try_id_repairs(lines: DataFrame, repairs: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """The lines of either side whose verdict or tax would change if register ids were replaced.
+
+    ``repairs`` maps a ``ctinno`` to its ``suggested_ctinno``. Only the counterparties that lose or
+    gain lines are reconciled.
+    """
+    repairs = materialize(repairs.select("ctinno", "suggested_ctinno"))
+    touched = repairs.select(F.explode(F.array("ctinno", "suggested_ctinno")).alias("ctinno"))
+    affected = checkpoint(lines.join(touched, "ctinno", "left_semi"))
+    new_id = F.coalesce(F.when(on_register(), F.col("suggested_ctinno")), "ctinno")
+    repaired = affected.join(repairs, "ctinno", "left").withColumn("ctinno", new_id)
+    changes = verdict_changes(reconcile(affected, rules), reconcile(checkpoint(repaired), rules))
+    return changes.drop("change_kind")
+
+
+def verdict_periods(
+    lines: DataFrame, cutoffs: Sequence[date], rules: Rules = STANDARD
+) -> DataFrame:
     """Reconcile what was loaded before each cutoff, and list how long each verdict lasted.
 
     ``lines`` must carry ``loaded_at``. A verdict that still stands has a null ``valid_to``.
@@ -88,7 +106,8 @@ def verdict_periods(lines: DataFrame, cutoffs: Sequence[date], rules: Rules = ST
         within_groups(lines, ["ctinno"], step)
         .withColumn("previous", F.lag("Final_Remarks").over(history))
         .where(~F.col("Final_Remarks").eqNullSafe(F.col("previous")))
-        .select(*_LINE, "valid_from", F.lead("valid_from").over(history).alias("valid_to"), "Final_Remarks")
+        .withColumn("valid_to", F.lead("valid_from").over(history))
+        .select(*_LINE, "valid_from", "valid_to", "Final_Remarks")
     )
 
 

@@ -29,6 +29,7 @@ BLOCK_SLOTS = 24
 _SHUFFLED = "shuffled"
 _BLOCK = [*PARTIES, "block"]
 _SHOWN = ["Datasource", "invoice_id", *PARTIES, "invoiceno", "invoice_date", "open_tax"]
+_SET_FIGURES = ["settlement_id", "set_invoices", "set_gap"]
 _SIDE_COUNTS = {"booked": "count_if(amount > 0)", "filed": "count_if(amount < 0)"}
 
 
@@ -45,11 +46,7 @@ def settle(invoices: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
         arranged = checkpoint(arrange(remaining).where("booked > 0 AND filed > 0"))
         sets = materialize(_search_blocks(arranged, tolerance))
         members = arranged.join(sets, [*_BLOCK, "slot"])
-        settled.append(
-            members.select(
-                *_SHOWN, "settlement_id", "set_invoices", "set_gap", F.lit(found_by).alias("found_by")
-            )
-        )
+        settled.append(members.select(*_SHOWN, *_SET_FIGURES, F.lit(found_by).alias("found_by")))
         left_over = arranged.join(sets, [*_BLOCK, "slot"], "left_anti")
         unfinished = left_over.where(F.col("booked") + F.col("filed") > BLOCK_SLOTS)
         if found_by == _SHUFFLED:

@@ -69,6 +69,11 @@ def tax_head_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoices.find_head_mismatches(prepare(read_lines(spark, data_dir)))
 
 
+def wrong_tax_heads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List lines whose tax is under a head that the two parties' states rule out."""
+    return quality.misplaced_tax(clean_lines(read_lines(spark, data_dir)))
+
+
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable sample from every company and verdict, to check against the paper."""
     return stratified_sample(company_verdicts(spark, data_dir))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crossfoot.operators import counterparties, identity
 from crossfoot.operators.cleaning import clean_lines
+from crossfoot.operators.scenarios import try_id_repairs
 from crossfoot.plans.inputs import company_verdicts, pooled_verdicts, read_ledgers, read_lines
 from crossfoot.sources.tables import read_table
 
@@ -39,6 +40,12 @@ def tax_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.suggest_tax_ids(*read_ledgers(spark, data_dir))
 
 
+def tax_id_repair_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which verdicts would change if the unambiguous id repairs were booked."""
+    unambiguous = tax_id_repairs(spark, data_dir).where("candidates = 1 OR edits = 0")
+    return try_id_repairs(read_lines(spark, data_dir), unambiguous)
+
+
 def similar_counterparty_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find by name the likely counterparty of register lines without a valid id."""
     return identity.match_by_name(*read_ledgers(spark, data_dir))

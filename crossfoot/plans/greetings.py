@@ -41,7 +41,9 @@ def count_moving_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return greetings.moving_trend(read_table(spark, data_dir, "count_log"))
 
 
-def append_count_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def append_count_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Append to the stored history the time and count of each new page that has birthdays.
 
     The ids of the counted pages are committed with their rows, so no page is counted twice.
@@ -61,7 +63,9 @@ def append_count_log(spark: SparkSession, data_dir: str, output_dir: str | None
     return store.read(COUNT_LOG)
 
 
-def upsert_count_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_count_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Recount days from the posts and merge them into the daily history, replacing old counts.
 
     ``origin`` tells how a row relates to the count log that the history started from. Only the

@@ -1,6 +1,6 @@
 """The written reports: for the whole ledgers, and for each customer company."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,13 +36,17 @@ _OVERVIEW_COLUMNS = (
 )
 
 
-def reconcile_detail(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def reconcile_detail(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Give every line of both ledgers its verdict, and write them as ``Main_Output``."""
     detail = reports.detail_report(pooled_verdicts(spark, data_dir))
     return Store(spark, output_dir).publish(labels.MAIN_OUTPUT, detail)
 
 
-def report_by_invoice(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def report_by_invoice(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write ``Aggregation``: both sides' tax by verdict, counterparty and invoice number."""
     report = reports.tax_by_invoice(pooled_verdicts(spark, data_dir))
     return Store(spark, output_dir).publish(labels.AGGREGATION, report)
@@ -68,7 +72,7 @@ def publish_reports(spark: SparkSession, data_dir: str, output_dir: str | None =
             change.replace(name, reports.number_for_reading(name, report))
         reports.check_grand_totals(*map(change.read, three))
     written = (store.read(name).withColumn("report", F.lit(name)) for name in three)
-    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), written)
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), written)
     return stacked.select(*_OVERVIEW_COLUMNS)
 
 
@@ -82,7 +86,9 @@ def customer_deviation_report(
     return store.read(DEVIATIONS)
 
 
-def deviation_outbox(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def deviation_outbox(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the deviation reports, and a list of who is to get which. No mail is sent.
 
     The list is committed with the reports, so it never names one that is incomplete or outdated.

@@ -1,7 +1,8 @@
 WITH pool AS (
     SELECT Datasource, totaltax, coalesce(TRY_CAST(Final_Remarks[1] AS INT), 6) AS own_tier
     FROM ($pooled_verdicts)
-    WHERE Final_Remarks NOT IN ('GSTIN_Number_Error', 'Duplicate_Invoice', 'Total_Tax_Value_is_Zero')
+    WHERE Final_Remarks
+          NOT IN ('GSTIN_Number_Error', 'Duplicate_Invoice', 'Total_Tax_Value_is_Zero')
 ), tiers AS (
     SELECT Datasource, unnest([1, 2, 3, 4, 5]) AS tier
     FROM (SELECT unnest(['Invoice', 'Portal']) AS Datasource)

@@ -25,6 +25,6 @@ SELECT *,
        rounded[1] AS taxablevalue,
        year(invoice_date) - (month(invoice_date) < 4)::INT AS start_year,
        CASE WHEN start_year BETWEEN 2017 AND 2020 OR (corrected AND start_year IS NOT NULL)
-            THEN printf('%d-%02d', start_year, (start_year + 1) % 100) ELSE '0' END AS FY,
+            THEN printf('%04d-%02d', start_year, (start_year + 1) % 100) ELSE '0' END AS FY,
        if(invoiceno = '0' OR (corrected AND core = ''), invoiceno, core) AS invoiceno_New1
 FROM parsed

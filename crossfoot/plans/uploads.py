@@ -19,7 +19,9 @@ CURRENT_REQUESTS = "current_requests"
 CASE_SUMMARIES = "case_summaries"
 
 
-def validate_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def validate_uploads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Accept or reject each request, and write the rejected ones to a table of their own."""
     checked = operators.check_requests(_uploads(spark, data_dir)).drop("case_id", "submitted_at")
     store = Store(spark, output_dir)

@@ -1,46 +1,115 @@
 """CSV files of any size, read as numbered records, and reports written as CSV.
 
-Files are read line by line, so a large one is split over many tasks. A task cannot know whether
-its block begins inside a quoted field, so each block is first worked through for both cases. One
-row per block then decides which case holds, and how many records came before.
+Records come as ``record_no`` (0 for the header) and ``raw_record``, with the number of fields in
+their file's header as ``header_fields``.
+
+A small file is read whole. A large one is read line by line, so that it is split over many tasks.
+A task cannot know whether its block begins inside a quoted field, so each block is first worked
+through for both cases. One row per block then decides which case holds.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from crossfoot.functions.csv_text import closes_quote, ends_inside_quotes, is_blank
-from crossfoot.sources.scratch import checkpoint
+from crossfoot.functions import csv_text
+from crossfoot.sources.scratch import checkpoint, materialize
+
+# An uncompressed file of at most this many bytes is read whole.
+WHOLE_FILE_SETTING = "spark.crossfoot.wholeFileBytes"
+DEFAULT_WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
 _BLOCK = ["file", "block"]
 _STARTS = {"outside": False, "inside": True}
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The physical lines of the UTF-8 files at a path, which is a file, a folder or a glob."""
-    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+class CsvFiles:
+    """The UTF-8 files at a path, which is a file, a folder or a glob."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._path = path
+        self._whole = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+
+    def names(self) -> list[str]:
+        """Every file, including the empty ones, which yield no record."""
+        return self._whole.inputFiles()
+
+    def records(self) -> DataFrame:
+        """Every record, with its ``file``."""
+        limit = int(self._spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
+        file = F.col("_metadata.file_path")
+        small = (F.col("_metadata.file_size") <= limit) & file.rlike(r"(?i)\.(csv|txt)$")
+        texts = self._whole.where(small).select(
+            file.alias("file"), F.col("content").cast("string").alias("text")
+        )
+        records = records_of_texts(texts)
+        if self._whole.where(~small).isEmpty():
+            return records
+        lines = self._spark.read.text(self._path, lineSep="\n", recursiveFileLookup=True)
+        return records.unionByName(_records_of_lines(lines.where(~small)))
 
 
-def assemble_records(lines: DataFrame) -> DataFrame:
-    """Turn ``read_lines`` into ``file``, ``record_no`` and ``raw_record``. The header is record 0."""
+def records_of_texts(files: DataFrame) -> DataFrame:
+    """The records of whole files that lie in a column ``text``, with the other columns."""
+    others = files.drop("text").columns
+    return (
+        files.withColumn("records", csv_text.split_records(F.col("text")))
+        .withColumn("header_fields", csv_text.count_fields(F.get("records", 0)))
+        .select(*others, "header_fields", F.posexplode("records").alias("record_no", "raw_record"))
+        .withColumn("record_no", F.col("record_no").cast("long"))
+    )
+
+
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write rows to a new folder as CSV that keeps outer spaces, quotes and line breaks."""
+    rows.write.csv(
+        path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
+
+
+def _records_of_lines(lines: DataFrame) -> DataFrame:
+    pieces = checkpoint(_pieces_of_records(lines))
+    blocks = pieces.groupBy(*_BLOCK).agg(F.max("records_begun").alias("records"))
+    so_far = F.sum("records").over(Window.partitionBy("file").orderBy("block"))
+    offsets = blocks.select(*_BLOCK, (so_far - F.col("records")).alias("earlier_records"))
+
+    record_no = F.col("earlier_records") + F.col("records_begun") - 1
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line", "piece")))["piece"]
+    records = materialize(
+        pieces.join(materialize(offsets), _BLOCK)
+        .groupBy("file", record_no.alias("record_no"))
+        .agg(F.array_join(in_order, "\n").alias("raw_record"))
+    )
+    headers = records.where(F.col("record_no") == 0).select(
+        "file", csv_text.count_fields(F.col("raw_record")).alias("header_fields")
+    )
+    return records.join(materialize(headers), "file")
+
+
+def _pieces_of_records(lines: DataFrame) -> DataFrame:
+    """The lines that belong to a record, each with the number of records begun in its block."""
     in_block = Window.partitionBy(*_BLOCK).orderBy("line")
     text = F.col("value")
+    outcomes = (
+        csv_text.ends_inside_quotes(text, inside).alias(f"from_{name}")
+        for name, inside in _STARTS.items()
+    )
     located = lines.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
         text,
-        is_blank(text).alias("blank"),
-        closes_quote(text).alias("closes"),
-        *(ends_inside_quotes(text, inside).alias(f"from_{name}") for name, inside in _STARTS.items()),
+        csv_text.closes_quote(text).alias("closes"),
+        *outcomes,
     )
     traced = checkpoint(_trace_quotes(located, in_block))
 
-    place = F.struct("block", "line")
-    continues = _as_block_began("before") & F.coalesce(place <= F.col("last_close"), F.lit(False))
-    goes_on = _as_block_began("after") & (place < F.col("last_close"))
-    kept = checkpoint(
-        traced.join(_resolve_blocks(traced), _BLOCK)
-        .where(continues | ~F.col("blank"))
+    place, last_close = F.struct("block", "line"), F.col("last_close")
+    continues = _as_block_began("before") & F.coalesce(place <= last_close, F.lit(False))
+    goes_on = _as_block_began("after") & (place < last_close)
+    return (
+        traced.join(materialize(_resolve_blocks(traced)), _BLOCK)
+        .where(continues | ~csv_text.is_blank(text))
         .select(
             *_BLOCK,
             "line",
@@ -48,20 +117,6 @@ def assemble_records(lines: DataFrame) -> DataFrame:
             F.when(goes_on, text).otherwise(F.regexp_replace(text, r"\r\z", "")).alias("piece"),
         )
     )
-    record_no = F.col("earlier_records") + F.col("records_begun") - 1
-    pieces = F.sort_array(F.collect_list(F.struct("block", "line", "piece")))["piece"]
-    return (
-        kept.join(_count_earlier_records(kept), _BLOCK)
-        .groupBy("file", record_no.alias("record_no"))
-        .agg(F.array_join(pieces, "\n").alias("raw_record"))
-    )
-
-
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write rows to a new folder as CSV that keeps outer spaces, quotes and line breaks."""
-    rows.write.csv(
-        path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
 
 
 def _trace_quotes(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
@@ -102,11 +157,5 @@ def _resolve_blocks(traced: DataFrame) -> DataFrame:
     )
 
 
-def _count_earlier_records(lines: DataFrame) -> DataFrame:
-    blocks = lines.groupBy(*_BLOCK).agg(F.max("records_begun").alias("records"))
-    so_far = F.sum("records").over(Window.partitionBy("file").orderBy("block"))
-    return blocks.select(*_BLOCK, (so_far - F.col("records")).alias("earlier_records"))
-
-
 def _as_block_began(figure: str) -> Column:
     return F.expr(f"IF(began_inside, {figure}_inside, {figure}_outside)")

@@ -76,7 +76,8 @@ class Change(Snapshot):
     def buckets(self, *key: str) -> str:
         """A partition that spreads a key evenly."""
         cores = self.spark.sparkContext.defaultParallelism
-        return f"pmod(xxhash64({', '.join(key)}), {self.spark.conf.get(BUCKETS_SETTING, str(cores))})"
+        count = int(self.spark.conf.get(BUCKETS_SETTING, str(cores)))
+        return f"pmod(xxhash64({', '.join(key)}), {count})"
 
     def declare(self, table: str, schema: StructType, partition: str | None = None) -> None:
         """Create an empty table, unless the table exists."""

@@ -3,13 +3,11 @@
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossfoot import labels
-from crossfoot.functions.csv_text import split_fields, split_records
-from crossfoot.sources.csv_files import assemble_records, read_lines
-from crossfoot.sources.scratch import materialize
+from crossfoot.sources.csv_files import CsvFiles, records_of_texts
 
 # The column of the uploads table that holds each side's file.
 FILE_COLUMNS = {labels.REGISTER: "register_csv", labels.PORTAL: "portal_csv"}
@@ -42,23 +40,16 @@ class Uploads:
             F.struct(F.lit(side).alias("Datasource"), F.col(column).alias("text"))
             for side, column in FILE_COLUMNS.items()
         ]
-        records = (
-            uploads.select("request_id", F.inline(F.array(*sides)))
-            .withColumn("records", split_records(F.col("text")))
-            .withColumn("header_fields", _field_count(F.get("records", 0)))
-            .select(
-                "request_id",
-                "Datasource",
-                "header_fields",
-                F.posexplode("records").alias("record_no", "raw_record"),
-            )
-            .withColumn("record_no", F.col("record_no").cast("long"))
-        )
+        records = records_of_texts(uploads.select("request_id", F.inline(F.array(*sides))))
         return cls(uploads.select("request_id", "case_id", "submitted_at"), records)
 
     @classmethod
     def from_files(
-        cls, spark: SparkSession, register_path: str, portal_path: str, request_id: int | None = None
+        cls,
+        spark: SparkSession,
+        register_path: str,
+        portal_path: str,
+        request_id: int | None = None,
     ) -> "Uploads":
         """From the files at two paths; see ``read_upload_files``. Each request is its own case."""
         register = read_upload_files(spark, register_path, labels.REGISTER, request_id)
@@ -76,7 +67,9 @@ class Uploads:
 
     def _filtered(self, requests: DataFrame, how: str) -> "Uploads":
         ids = requests.select("request_id")
-        return Uploads(*(rows.join(ids, "request_id", how) for rows in (self.requests, self.records)))
+        return Uploads(
+            self.requests.join(ids, "request_id", how), self.records.join(ids, "request_id", how)
+        )
 
 
 def read_upload_files(
@@ -86,25 +79,19 @@ def read_upload_files(
 
     A single file may have any name if ``request_id`` is given. Records also name their ``file``.
     """
-    lines = read_lines(spark, path)
+    found = CsvFiles(spark, path)
     named_id = F.coalesce(
         *(F.regexp_extract("file", name, 1).try_cast("long") for name in (_FOLDER_ID, _NAME_ID))
     )
     owner = named_id if request_id is None else F.lit(request_id).cast("long")
-    # The listing also shows the empty files, which yield no line.
-    listing = pa.table({"file": pa.array(lines.inputFiles(), pa.string())})
+    listing = pa.table({"file": pa.array(found.names(), pa.string())})
     files = spark.createDataFrame(listing).withColumn("request_id", owner)
     _require_one_file_each(files)
-
-    records = materialize(assemble_records(lines).withColumn("request_id", owner))
-    headers = records.where(F.col("record_no") == 0).select(
-        "request_id", _field_count(F.col("raw_record")).alias("header_fields")
-    )
     return Uploads(
         files.selectExpr(
             "request_id", "request_id AS case_id", "CAST(NULL AS TIMESTAMP_NTZ) AS submitted_at"
         ),
-        records.join(headers, "request_id").withColumn("Datasource", F.lit(side)),
+        found.records().withColumns({"request_id": owner, "Datasource": F.lit(side)}),
     )
 
 
@@ -115,10 +102,6 @@ def archive_files(uploads: DataFrame, side: str, folder: str) -> None:
     files.repartition(writers, "request_id").write.partitionBy("request_id").text(folder)
 
 
-def _field_count(record: Column) -> Column:
-    return F.array_size(split_fields(record))
-
-
 def _require_one_file_each(files: DataFrame) -> None:
     by_request = files.groupBy("request_id").agg(F.count("*").alias("files"), F.min("file"))
     unclear = by_request.where("request_id IS NULL OR files > 1").first()

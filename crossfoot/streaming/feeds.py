@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossfoot.functions.amounts import TAX_HEADS
 from crossfoot.operators.greetings import delivered_posts
-from crossfoot.operators.incremental import STATEMENT, adjust_totals, take_amendments
+from crossfoot.operators.incremental import adjust_totals, amended_lines, take_amendments
 from crossfoot.operators.reports import filed_by_period
 from crossfoot.operators.requests import REQUEST_LOG, serve_requests
 from crossfoot.sources.store import Change, Store
@@ -13,6 +14,8 @@ from crossfoot.sources.uploads import Uploads
 from crossfoot.streaming.runner import CATCH_UP, Pace, StreamJob, drop_copies
 
 PORTAL_TOTALS = "portal_totals"
+ORIGINAL_LINES = "original_portal_lines"
+TOTALLED_AMENDMENTS = "totalled_amendments"
 DAILY_GREETINGS = "daily_greetings"
 
 
@@ -30,21 +33,33 @@ def stream_reconcile_uploads(
 def stream_amended_portal_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each company's filed totals per return period current as amendments arrive."""
+    """Keep each company's filed totals per return period current as amendments arrive.
+
+    The statement's amounts are stored once and never rewritten: what a line last added to the
+    totals is told by its previous amendment, if it has one, and else by the original.
+    """
     job = StreamJob(PORTAL_TOTALS, data_dir, Store(spark, output_dir), pace)
     key = ["gstin", "period"]
+    totalled = ["row_id", *key, "taxablevalue", *TAX_HEADS]
     if not job.store.has(job.name):
         with job.store.change() as change:
-            if not change.has(STATEMENT):
-                statement = read_table(spark, data_dir, "portal_statement")
-                change.replace(STATEMENT, statement, change.buckets("row_id"))
-            change.replace(job.name, filed_by_period(change.read(STATEMENT)), change.buckets(*key))
+            originals = read_table(spark, data_dir, "portal_statement").select(*totalled)
+            change.replace(ORIGINAL_LINES, originals)
+            totals = filed_by_period(change.read(ORIGINAL_LINES))
+            change.replace(job.name, totals, change.buckets(*key))
 
     def apply(change: Change, amendments: DataFrame) -> None:
-        amended_ids, new_lines = take_amendments(change, amendments, STATEMENT)
-        old_lines = change.lookup(STATEMENT, amended_ids)
-        adjust_totals(change, job.name, key, filed_by_period(new_lines), filed_by_period(old_lines))
-        change.upsert(STATEMENT, amended_ids, new_lines)
+        change.declare(TOTALLED_AMENDMENTS, amendments.schema, change.buckets("row_id"))
+        earlier = change.read(TOTALLED_AMENDMENTS)
+        deciding = take_amendments(change, TOTALLED_AMENDMENTS, amendments)
+        superseded = earlier.join(deciding, "row_id", "left_semi")
+        old_lines = (
+            change.lookup(ORIGINAL_LINES, deciding.select("row_id"))
+            .join(superseded, "row_id", "left_anti")
+            .unionByName(amended_lines(superseded).select(*totalled))
+        )
+        added = filed_by_period(amended_lines(deciding))
+        adjust_totals(change, job.name, key, added, withdrawn=filed_by_period(old_lines))
 
     return job.run(job.read("portal_amendments"), apply)
 
@@ -71,4 +86,4 @@ def stream_daily_greetings(
             F.count_if(kind == "late post").alias("late_greetings"),
         )
     )
-    return job.run(totals, lambda change, batch: change.upsert(job.name, batch.select("day"), batch))
+    return job.run(totals, lambda change, days: change.upsert(job.name, days.select("day"), days))

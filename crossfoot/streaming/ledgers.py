@@ -59,7 +59,8 @@ def stream_invoice_balances(
     lines = _cleaned_lines(job).select(*copy_key)
     # Every line is counted, but only one of a set of exact copies brings tax.
     counted = lines.withColumns({"lines": F.lit(1), "first_tax": F.lit(0)})
-    taxed = drop_copies(lines, copy_key).withColumns({"lines": F.lit(0), "first_tax": claimable_tax()})
+    originals = drop_copies(lines, copy_key)
+    taxed = originals.withColumns({"lines": F.lit(0), "first_tax": claimable_tax()})
 
     def apply(change: Change, balances: DataFrame) -> None:
         still_open = balances.where(~F.col("status").isin(AGREED, NO_TAX))

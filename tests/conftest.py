@@ -57,6 +57,11 @@ def messy_dir(tmp_path_factory: pytest.TempPathFactory, messy: dict[str, list[di
     return add_files(tmp_path_factory.mktemp("messy"), **messy)
 
 
+@pytest.fixture(params=["messy_dir", "sample_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return add_files(tmp_path_factory.mktemp("empty"), **{name: [] for name in TABLES})

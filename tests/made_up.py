@@ -17,16 +17,18 @@ _SUPPLIERS = [SUPPLIER] * 8 + [
     *(f"27SELLR{number:04d}A1Z5" for number in (2, 3, 45, 45, 678, 678)),
     *("29SELLR0001A2Z5", SUPPLIER.lower(), SUPPLIER[1:], SUPPLIER + " ", "27SELLR0001A1Z😀", None),
 ]
-_NAMES = ["Acme Tools Ltd", "ACME  TOOLS LTD.", "Acme Tool Ltd", "Birch Mills", 'B "&" M,\nCo', "ab"]
+_NAMES = ["Acme Tools Ltd", "ACME  TOOLS LTD.", "Acme Tool Ltd", "Birch Mills", 'B "&" M,\nCo', "a"]
 _NUMBERS = ["{}", "INV-{}", "inv/00{}", "{}/17-18", "A/{}/2018-19", "{}/2019-20", "{}é", "PV-9{}"]
 _ODD_NUMBERS = [None, "0", "", "ABC", "XYZ", "000", " 7", "7\x00a", "7\x00b", "1" * 300]
-_DATES = ["2018-06-15", "6/20/2018", "15/07/2018", "16-jul-2018", "2018-03-31 23:59:59", "2019-05-01"]
-_ODD_DATES = [None, "", "soon", "2015-06-15", "2022-06-15", "2020-04-01", "2018-02-30", "1500-01-01"]
+_DATES = ["2018-06-15", "6/20/2018", "15/07/2018", "16-jul-2018", "2018-03-31 23:59:59", "5/1/2019"]
+_ODD_DATES = [None, "", "soon", "2015-06-15", "2022-06-15", "2020-04-01", "2018-02-30", "1/1/1500"]
 _TAXES = ["90", "100", "180", "180", "180.50", "181.50", "185", "190", "191", "270", "360"]
 _ODD_TAXES = [None, "0", "0.40", "5", "-180", "-0.01", "999999999999.99"]
 
 
-def ledger_line(row_id: int, number: str | None, value: object, tax: object, **others: object) -> dict:
+def ledger_line(
+    row_id: int, number: str | None, value: object, tax: object, **others: object
+) -> dict:
     """A line that suits either ledger."""
     return {
         "row_id": row_id,
@@ -98,7 +100,8 @@ def _moment(draw: random.Random, start: datetime, days: int) -> datetime:
 
 def _random_line(draw: random.Random) -> dict:
     number = _mostly(draw, [draw.choice(_NUMBERS).format(draw.randrange(1, 60))], _ODD_NUMBERS)
-    value = _mostly(draw, [1000, 1000, 1500, draw.randrange(9000)], [None, "1000.50", -1000, "1.50"])
+    odd_values = [None, "1000.50", -1000, "1.50"]
+    value = _mostly(draw, [1000, 1000, 1500, draw.randrange(9000)], odd_values)
     tax = _mostly(draw, [draw.choice(_TAXES), draw.randrange(20, 500)], _ODD_TAXES)
     line = ledger_line(0, number, value, None)
     return line | {
@@ -164,7 +167,7 @@ def _uploads(draw: random.Random) -> list[dict]:
     register, portal = requests[0]["register_csv"], requests[0]["portal_csv"]
     bad_records = f'\n  \na,b\n{"," * 9}\na,soon,,7,{SUPPLIER},"1,200.00",#REF!, 1.2E+02 ,.5\n""'
     flaws = [
-        {"register_csv": "﻿" + register + bad_records},
+        {"register_csv": "\ufeff" + register + bad_records},
         {"portal_csv": portal + ",,,,,,,,,,,1.0,999.995,,,,,\r\n,,,,,,,   ,,,, +7 ,5.,,,,,"},
         {"register_csv": None},
         {"portal_csv": " \r\n"},

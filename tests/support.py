@@ -22,7 +22,8 @@ _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timest
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """A DataFrame of tuples, built through Arrow so that it needs no Python worker."""
     columns = StructType.fromDDL(schema)
-    return spark.createDataFrame(_arrow([dict(zip(columns.names, row)) for row in rows], columns), columns)
+    named = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(_arrow(named, columns), columns)
 
 
 def table_frame(spark: SparkSession, name: str, rows: Sequence[dict]) -> DataFrame:
@@ -49,7 +50,7 @@ def run_sql(data_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[
                 connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
         result = connection.sql(statement)
         types = [str(kind).lower().replace(" ", "") for kind in result.types]
-        columns = [(name, _SPARK_TYPE_NAMES.get(kind, kind)) for name, kind in zip(result.columns, types)]
+        columns = list(zip(result.columns, (_SPARK_TYPE_NAMES.get(kind, kind) for kind in types)))
         return columns, result.fetchall()
 
 

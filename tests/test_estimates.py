@@ -40,8 +40,10 @@ def test_distinct_counts_of_the_ledgers(spark, messy_dir):
     seen = defaultdict(list)
     for line in sql_rows(messy_dir, "prepare_ledger"):
         for year in (line["FY"], "all"):
-            seen[line["Datasource"], line["gstin"], year].append((line["ctinno"], line["invoiceno"]))
-    estimates = {row[:3]: row for row in audits.approx_distinct_invoices(spark, messy_dir).collect()}
+            invoice = line["ctinno"], line["invoiceno"]
+            seen[line["Datasource"], line["gstin"], year].append(invoice)
+    rows = audits.approx_distinct_invoices(spark, messy_dir).collect()
+    estimates = {row[:3]: row for row in rows}
     assert estimates.keys() == seen.keys()
     for key, invoices in seen.items():
         assert estimates[key].lines == len(invoices)

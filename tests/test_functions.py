@@ -37,7 +37,8 @@ def test_dates_are_read_in_four_forms(spark):
     impossible = ["2/29/2019", "13/13/2018", "00/00/0000", "0000-01-01", "2018-06-15 24:00:00"]
     malformed = ["", "2018-6-15", "2018-06-15\n", "\t2018-06-15", "15-June-2018", "15-ſep-2018"]
     others = [None, "6/15/18", "٢٠١٨-06-15", "2018-06-15 10:00", "15-Abc-2018", "20180615"]
-    check(spark, dates.parse_invoice_date, readable | dict.fromkeys(impossible + malformed + others))
+    unreadable = dict.fromkeys(impossible + malformed + others)
+    check(spark, dates.parse_invoice_date, readable | unreadable)
 
 
 def test_fiscal_years_run_from_april_to_march(spark):
@@ -105,8 +106,8 @@ def test_integers_are_digits_only(spark):
 def test_records_end_at_line_ends_outside_quotes(spark):
     expected = {
         "": [],
-        "﻿ \r\n\n  ": [],
-        '﻿"a\n\n",b\r\n \nc, ': ['"a\n\n",b', "c, "],
+        "\ufeff \r\n\n  ": [],
+        '\ufeff"a\n\n",b\r\n \nc, ': ['"a\n\n",b', "c, "],
         'a\n""\n,\n': ["a", '""', ","],
         '12" pipe\nb': ['12" pipe', "b"],
         'a\n"never closed\nb': ["a", '"never closed', "b"],
@@ -116,17 +117,20 @@ def test_records_end_at_line_ends_outside_quotes(spark):
 
 def test_csv_text_gives_back_what_was_written(spark):
     draw, expected = random.Random(3), {}
+    pieces = ['"', ",", "\n", "\r\n", " ", "é"]
     for _ in range(200):
-        rows = [
-            ["".join(draw.choices(['"', ",", "\n", "\r\n", " ", "é"], k=draw.randrange(4))) for _ in "abc"]
-            for _ in range(3)
-        ]
+        fields = ["".join(draw.choices(pieces, k=draw.randrange(4))) for _ in range(9)]
+        rows = [fields[:3], fields[3:6], fields[6:]]
         text = io.StringIO()
         csv.writer(text, quoting=draw.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])).writerows(rows)
         expected[text.getvalue()] = rows
     long_field = '"\n' * 200_000
     expected['a,"' + long_field.replace('"', '""') + '"'] = [["a", long_field]]
-    check(spark, lambda text: F.transform(csv_text.split_records(text), csv_text.split_fields), expected)
+
+    def read_back(text):
+        return F.transform(csv_text.split_records(text), csv_text.split_fields)
+
+    check(spark, read_back, expected)
 
 
 def test_wish_boxes_are_told_from_their_lookalikes(spark):

@@ -21,6 +21,7 @@ from crossfoot.sources.tables import read_table
 from tests.made_up import SUPPLIER, ledger_line
 from tests.support import add_files, assert_same_rows, frame, run_sql, sql_rows
 
+LEDGERS = ("purchase_register", "portal_statement")
 SCORECARD = (
     "ctinno string, lines long, matched_share double, register_only_lines long, "
     "portal_only_lines long"
@@ -54,7 +55,7 @@ def test_the_pair_matcher_beats_comparing_numbers(spark, sample_dir, fixed_cores
 
 
 def test_the_pair_matcher_never_sees_held_out_judgements(spark, messy, messy_dir, tmp_path):
-    known = [{line["row_id"] for line in messy[name]} for name in ("purchase_register", "portal_statement")]
+    known = [{line["row_id"] for line in messy[name]} for name in LEDGERS]
     held_out = [
         row
         for row in messy["match_reviews"]
@@ -67,7 +68,7 @@ def test_the_pair_matcher_never_sees_held_out_judgements(spark, messy, messy_dir
         for row in messy["match_reviews"]
     ]
     first, second = (
-        {row.review_id: row.probability for row in learning.learned_pair_matcher(spark, data).collect()}
+        dict(learning.learned_pair_matcher(spark, data)["review_id", "probability"].collect())
         for data in (messy_dir, add_files(tmp_path, **messy | {"match_reviews": flipped}))
     )
     assert first.keys() == {row["review_id"] for row in held_out}
@@ -95,8 +96,7 @@ def test_the_risk_of_going_unfiled_beats_the_plain_share(spark, sample_dir):
 
 def test_the_risk_ignores_portal_lines_of_other_years(spark, sample_dir, tmp_path):
     register, portal = (
-        pq.read_table(Path(sample_dir, f"{name}.parquet")).to_pylist()
-        for name in ("purchase_register", "portal_statement")
+        pq.read_table(Path(sample_dir, f"{name}.parquet")).to_pylist() for name in LEDGERS
     )
     in_training = {
         line["row_id"]
@@ -104,9 +104,9 @@ def test_the_risk_ignores_portal_lines_of_other_years(spark, sample_dir, tmp_pat
         if line["Datasource"] == labels.PORTAL and line["FY"] not in ("0", "2020-21")
     }
     earlier = [line for line in portal if line["row_id"] in in_training]
+    cut_dir = add_files(tmp_path, purchase_register=register, portal_statement=earlier)
     full, cut = (
-        learning.unfiled_risk_model(spark, data).drop("unfiled")
-        for data in (sample_dir, add_files(tmp_path, purchase_register=register, portal_statement=earlier))
+        learning.unfiled_risk_model(spark, data).drop("unfiled") for data in (sample_dir, cut_dir)
     )
     assert_same_rows(cut, full.collect())
 
@@ -120,7 +120,8 @@ def test_counterparties_lie_nearest_to_their_own_segment(spark, sample_dir):
             for row in sql_rows(sample_dir, "counterparty_scorecard")
         ),
     )
-    features, segments = np.array([row[1:5] for row in rows]), np.array([row.segment for row in rows])
+    features = np.array([row[1:5] for row in rows])
+    segments = np.array([row.segment for row in rows])
     scaled = (features - features.mean(axis=0)) / features.std(axis=0)
     centres = np.array([scaled[segments == number].mean(axis=0) for number in range(5)])
     nearest = np.linalg.norm(scaled[:, None] - centres, axis=2).argmin(axis=1)
@@ -129,7 +130,7 @@ def test_counterparties_lie_nearest_to_their_own_segment(spark, sample_dir):
 
 @pytest.mark.parametrize("kinds", [1, 3, 5])
 def test_few_kinds_of_counterparty_each_get_a_segment(spark, kinds):
-    rows = [(f"{kind}", 10**kind, kind / 5, kind, 0) for kind in range(kinds) for _ in range(3**kind)]
+    rows = [(f"{n}", 10**n, n / 5, n, 0) for n in range(kinds) for _ in range(3**n)]
     found = segment_counterparties(frame(spark, SCORECARD, rows)).select("ctinno", "segment")
     assert_same_rows(found.distinct(), ((f"{kind}", kinds - 1 - kind) for kind in range(kinds)))
 
@@ -149,7 +150,7 @@ def test_planted_oddities_rank_first_though_both_ledgers_agree(spark, tmp_path):
         ledger_line(704, "704", 1000, 180, invoice_date=None),
     ]
     data_dir = add_files(tmp_path, purchase_register=lines, portal_statement=lines)
-    ranking = sorted(learning.unusual_invoice_scores(spark, data_dir).collect(), key=lambda r: r.place)
+    ranking = learning.unusual_invoice_scores(spark, data_dir).orderBy("place").collect()
     assert [row.place for row in ranking] == list(range(1, 2 * len(lines) + 1))
     assert all(math.isfinite(row.score) for row in ranking)
     assert all(row.matched and row.invoiceno.endswith(row.reason) for row in ranking[:6])
@@ -185,10 +186,11 @@ def test_a_rule_learned_in_one_year_works_in_a_later_one(spark, tmp_path):
 
 
 def test_learned_rules_beat_the_fixed_tokens_on_held_out_pairs(spark, sample_dir, fixed_cores):
-    reviews, held_out = read_table(spark, sample_dir, "match_reviews"), F.col("register_row_id") % 3 == 0
+    reviews = read_table(spark, sample_dir, "match_reviews")
+    held_out = F.col("register_row_id") % 3 == 0
     rules = learn_rules(reviews.where(~held_out), *read_ledgers(spark, sample_dir))
     lines = apply_rules(clean_lines(read_lines(spark, sample_dir)), rules)
-    cores = {row[:2]: row[2] for row in lines.select("Datasource", "row_id", "invoiceno_New1").collect()}
+    cores = dict(lines.select(F.struct("Datasource", "row_id"), "invoiceno_New1").collect())
     unseen = reviews.where(held_out).dropna().collect()
     assert cores.keys() == fixed_cores.keys()
     assert agreement_of_equal_cores(cores, unseen) > agreement_of_equal_cores(fixed_cores, unseen)
@@ -207,8 +209,10 @@ def test_the_forecast_beats_the_overall_mean(spark, sample_dir):
 
 def test_the_forecast_ignores_held_out_counts_and_covers_new_accounts(spark, tmp_path):
     def forecasts(last_count):
-        runs = [(1, datetime(2019, 12, 5), 9), (1, datetime(2020, 3, 1), 2), (2, datetime(2020, 3, 1), 0)]
-        runs += [(account, datetime(2020, 12, day), last_count) for account in (1, 3) for day in (4, 5)]
+        spring = datetime(2020, 3, 1)
+        runs = [(1, datetime(2019, 12, 5), 9), (1, spring, 2), (2, spring, 0)]
+        for account in (1, 3):
+            runs += [(account, datetime(2020, 12, day), last_count) for day in (4, 5)]
         log = [dict(zip(("account_id", "bday", "tcount"), run)) for run in runs]
         data_dir = add_files(tmp_path / str(last_count), count_log=log)
         return learning.count_forecast(spark, data_dir).drop("actual").collect()

@@ -27,8 +27,9 @@ def invoices_of(spark, rows):
         "Datasource string, invoice_id long, ctinno string, invoice_date date, open_tax long, "
         "gstin string, invoiceno string"
     )
+    first_day = date(2018, 1, 1)
     dated = (
-        (side, number, party, None if day is None else date(2018, 1, 1) + timedelta(day), tax, "", "")
+        (side, number, party, None if day is None else first_day + timedelta(day), tax, "", "")
         for side, number, party, day, tax in rows
     )
     return frame(spark, schema, dated)
@@ -48,17 +49,18 @@ def assert_sets_balance(settled):
         assert min((row.Datasource, row.invoice_id) for row in members)[1] == settlement_id
 
 
-def test_assignment_takes_the_closest_candidates_first(spark, sample_dir):
+def test_assignment_takes_the_closest_candidates_first(spark, data_dir):
     candidates, evidence = {}, {}
-    for kind, name in (("number", "similar_number_candidates"), ("amount", "nearest_amount_candidates")):
-        for row in sql_rows(sample_dir, name):
+    lists = {"number": "similar_number_candidates", "amount": "nearest_amount_candidates"}
+    for kind, name in lists.items():
+        for row in sql_rows(data_dir, name):
             pair = row["register_invoice_id"], row["portal_invoice_id"]
             evidence[pair] = "both" if pair in evidence else kind
             candidates[pair] = row["gstin"], row["ctinno"], row["tax_gap"]
     chosen = cheapest_first((abs(rest[-1]), *pair) for pair, rest in candidates.items())
     assert len(chosen) < len(candidates)
     assert_same_rows(
-        open_items.assign_open_invoices(spark, sample_dir),
+        open_items.assign_open_invoices(spark, data_dir),
         ((*pair, *candidates[pair], evidence[pair]) for pair in chosen),
     )
 
@@ -66,16 +68,18 @@ def test_assignment_takes_the_closest_candidates_first(spark, sample_dir):
 @pytest.mark.parametrize("crowd", [3, 1000])
 def test_combinations_equal_a_search_of_all_pairs(spark, crowd):
     draw = random.Random(17)
-    taxes = [1, 2, 5, 50, 50, 100, 128, 256, 4000]
+    taxes = [1, 2, 5, 50, 50, 100, 128, 256, 4000] * 4 + draw.sample(range(1, 300), 12)
     rows = [
-        (side, number, draw.choice("aab"), draw.randrange(100), draw.choice([*taxes, draw.randrange(1, 300)]))
+        (side, number, draw.choice("aab"), draw.randrange(100), draw.choice(taxes))
         for side in SIDES
         for number in range(70)
     ]
     expected = []
     for side, number, party, day, tax in rows:
-        parts = [row for row in rows if row[0] != side and row[2] == party and abs(row[3] - day) <= 30]
-        gaps = ((tax - one[4] - two[4], one[1], two[1]) for one, two in itertools.combinations(parts, 2))
+        opposite = [row for row in rows if row[0] != side and row[2] == party]
+        parts = {row[1]: row[4] for row in opposite if abs(row[3] - day) <= 30}
+        pairs = itertools.combinations(parts, 2)
+        gaps = ((tax - parts[one] - parts[two], one, two) for one, two in pairs)
         close = [(abs(gap), *ids, gap) for gap, *ids in gaps if abs(gap) <= 10]
         if close:
             expected.append((side, number, tax, *min(close)[1:]))
@@ -128,7 +132,8 @@ def test_settlement_uses_only_open_invoices(spark, messy_dir):
         (row["Datasource"], row["invoice_id"], row["open_tax"])
         for row in sql_rows(messy_dir, "open_invoices")
     }
-    assert settled and {(row.Datasource, row.invoice_id, row.open_tax) for row in settled} <= still_open
+    used = {(row.Datasource, row.invoice_id, row.open_tax) for row in settled}
+    assert used and used <= still_open
 
 
 def test_clusters_hold_all_lines_that_hang_together(spark, messy_dir):
@@ -138,7 +143,8 @@ def test_clusters_hold_all_lines_that_hang_together(spark, messy_dir):
             keys = [("invoiceno",), ("FY", "taxablevalue"), ("FY", "totaltax")]
             keys += [("FY", "invoiceno_New1")] if line["invoiceno_New1"] else []
             node = line["Datasource"], line["row_id"]
-            links_of[node] = [(key, line["gstin"], line["ctinno"], *map(line.get, key)) for key in keys]
+            parties = line["gstin"], line["ctinno"]
+            links_of[node] = [(parties, key, *map(line.get, key)) for key in keys]
             signed_tax[node] = SIGN[line["Datasource"]] * line["totaltax"]
     assert_same_rows(
         open_items.deviation_clusters(spark, messy_dir),
@@ -150,9 +156,7 @@ def test_clusters_hold_all_lines_that_hang_together(spark, messy_dir):
     )
 
 
-@pytest.mark.parametrize("tables", ["messy_dir", "sample_dir"])
-def test_firms_hold_all_ids_that_a_code_or_name_links(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_firms_hold_all_ids_that_a_code_or_name_links(spark, data_dir):
     links_of, gaps = defaultdict(set), defaultdict(int)
     for line in sql_rows(data_dir, "pooled_lines"):
         if line["valid_id"]:

@@ -155,7 +155,7 @@ def test_impossible_rules_are_refused(setting):
 
 def test_a_missing_column_is_named(spark):
     register = table_frame(spark, "purchase_register", []).drop("sgst")
-    with pytest.raises(MissingColumnsError, match=r"purchase register lacks the columns \['sgst'\]"):
+    with pytest.raises(MissingColumnsError, match=r"register lacks the columns \['sgst'\]"):
         stack_ledgers(register, table_frame(spark, "portal_statement", []))
 
 
@@ -182,13 +182,13 @@ def test_the_plan_has_one_shuffle_no_join_and_no_python(spark, messy_dir, capsys
     assert "customer_name" not in details
 
 
-def test_reconciling_the_rest_equals_repeating_the_whole_job(spark, sample_dir, tmp_path):
+def test_reconciling_the_rest_equals_repeating_the_whole_job(spark, data_dir, tmp_path):
     ledgers = {side: [] for side in (labels.REGISTER, labels.PORTAL)}
-    for line in sql_rows(sample_dir, "stacked_lines"):
+    for line in sql_rows(data_dir, "stacked_lines"):
         ledgers[line["Datasource"]].append(line)
-    expected, data_dir = {}, sample_dir
+    expected, rest_dir = {}, data_dir
     for number in itertools.count(1):
-        verdicts = sql_rows(data_dir, "reconcile_detail")
+        verdicts = sql_rows(rest_dir, "reconcile_detail")
         for line in verdicts:
             key, verdict = (line["Datasource"], line["row_id"]), line["Final_Remarks"]
             first = expected.get(key, (line["totaltax"], verdict))[:2]
@@ -199,8 +199,9 @@ def test_reconciling_the_rest_equals_repeating_the_whole_job(spark, sample_dir,
             [line for line in lines if expected[side, line["row_id"]][2] in labels.UNSETTLED]
             for side, lines in ledgers.items()
         )
-        data_dir = add_files(tmp_path / str(number), purchase_register=register, portal_statement=portal)
+        folder = tmp_path / str(number)
+        rest_dir = add_files(folder, purchase_register=register, portal_statement=portal)
     assert number > 2
     assert_same_rows(
-        reconcile_residual_rounds(spark, sample_dir), (key + rest for key, rest in expected.items())
+        reconcile_residual_rounds(spark, data_dir), (key + rest for key, rest in expected.items())
     )

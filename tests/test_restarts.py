@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -58,7 +59,8 @@ def test_shuffled_batches_and_stops_do_not_change_the_result(spark, messy, tmp_p
     def run():
         return JOBS[name](spark, data_dir, str(tmp_path / "out"))
 
-    fed = {table: random.Random(31).sample(messy[table], len(messy[table])) for table in FEEDS[name]}
+    draw = random.Random(31)
+    fed = {table: draw.sample(messy[table], len(messy[table])) for table in FEEDS[name]}
     data_dir = add_files(tmp_path, **messy | {table: rows[::2] for table, rows in fed.items()})
     run()
     add_files(tmp_path, **{table: rows[1::2] for table, rows in fed.items()})
@@ -77,6 +79,14 @@ def test_a_stream_can_take_one_file_at_a_time(spark, messy, tmp_path):
     assert Store(spark, output).version == 3
 
 
+def test_a_stream_may_start_before_its_first_file(spark, messy, tmp_path):
+    (tmp_path / "greeting_posts.parquet").mkdir()
+    run = partial(JOBS["stream_daily_greetings"], spark, str(tmp_path), str(tmp_path / "out"))
+    assert run().isEmpty()
+    data_dir = add_files(tmp_path, greeting_posts=messy["greeting_posts"])
+    assert_matches_sql(run(), data_dir, "stream_daily_greetings")
+
+
 def test_an_alert_is_raised_changed_and_withdrawn_as_portal_lines_arrive(spark, tmp_path):
     booked_at = datetime(2018, 7, 1)
     add_files(tmp_path, purchase_register=[ledger_line(1, "A1", 1000, 180, loaded_at=booked_at)])
@@ -106,7 +116,8 @@ def test_verdicts_updated_in_batches_equal_a_full_run(spark, messy, tmp_path):
     amended = messy | {"portal_statement": sql_rows(data_dir, "merge_portal_amendments")}
     full_run = sql_rows(add_files(tmp_path / "amended", **amended), "reconcile_detail")
     columns = ["Datasource", "row_id", "ctinno", "totaltax", "Final_Remarks"]
-    assert_same_rows(store.read(VERDICTS).select(columns), (tuple(map(r.get, columns)) for r in full_run))
+    expected = (tuple(map(line.get, columns)) for line in full_run)
+    assert_same_rows(store.read(VERDICTS).select(columns), expected)
 
 
 @pytest.mark.parametrize(

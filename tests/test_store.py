@@ -39,10 +39,12 @@ def test_a_reader_keeps_its_rows_and_an_outrun_writer_fails(spark, tmp_path):
 def test_an_upsert_rewrites_only_the_parts_that_it_touches(spark, tmp_path):
     schema, store = "id long, text string", Store(spark, str(tmp_path))
     with store.change() as change:
-        change.replace("notes", frame(spark, schema, [(1, "a"), (2, "b"), (12, "c"), (3, "d")]), "id % 10")
+        rows = frame(spark, schema, [(1, "a"), (2, "b"), (12, "c"), (3, "d")])
+        change.replace("notes", rows, partition="id % 10")
     untouched = store.folders("notes", ["1"])
     with store.change() as change:
-        change.upsert("notes", frame(spark, "id long", [(2,), (3,), (4,)]), frame(spark, schema, [(2, "B"), (4, "e")]))
+        keys = frame(spark, "id long", [(2,), (3,), (4,)])
+        change.upsert("notes", keys, frame(spark, schema, [(2, "B"), (4, "e")]))
     assert_same_rows(store.read("notes"), [(1, "a"), (2, "B"), (12, "c"), (4, "e")])
     assert store.folders("notes", ["1"]) == untouched
     found = store.lookup("notes", frame(spark, "id long", [(12,), (99,)]))

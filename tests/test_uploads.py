@@ -10,6 +10,7 @@ from crossfoot import cli, labels
 from crossfoot.operators.requests import REJECTED, REQUEST_LOG, rows_of_request
 from crossfoot.operators.uploads import check_requests
 from crossfoot.plans.uploads import reconcile_files, reconcile_uploads
+from crossfoot.sources.csv_files import WHOLE_FILE_SETTING
 from crossfoot.sources.store import Store
 from crossfoot.sources.uploads import UploadNamingError, Uploads, read_upload_files
 from tests.made_up import SUPPLIER, ledger_line, upload
@@ -22,13 +23,13 @@ def test_files_cut_into_blocks_give_the_records_of_the_whole_text(spark, tmp_pat
     draw = random.Random(29)
     pieces = ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "\r", " ", "a", "é"]
     texts = {number: "".join(draw.choices(pieces, k=draw.randrange(160))) for number in range(40)}
-    texts |= {40: "", 41: "﻿", 42: '﻿"h\n"\n\n' + '"a\n\n \r\nb",c\r\n' * 30}
+    texts |= {40: "", 41: "\ufeff", 42: '\ufeff"h\n"\n\n' + '"a\n\n \r\nb",c\r\n' * 30}
     for number, text in texts.items():
         (tmp_path / f"{number}.csv").write_bytes(text.encode())
     rows = [{"request_id": number, "register_csv": text} for number, text in texts.items()]
     whole = Uploads.from_table(table_frame(spark, "ledger_uploads", rows))
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 32}):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 32, WHOLE_FILE_SETTING: 20}):
         in_blocks = read_upload_files(spark, str(tmp_path), labels.REGISTER)
     assert_same_rows(in_blocks.records.select(RECORD), whole.records.select(RECORD).collect())
     assert_same_rows(in_blocks.requests.select("request_id"), zip(texts))
@@ -59,7 +60,8 @@ def test_broken_quoting_stays_within_its_request(spark):
     lines = [ledger_line(1, "A1", 1000, 180)]
     rows = [upload(1, lines, lines, register_csv='a,"b\rc\n'), upload(2, lines, lines)]
     checked = check_requests(Uploads.from_table(table_frame(spark, "ledger_uploads", rows)))
-    assert_same_rows(checked.select("request_id", "status"), [(1, "bad_register_columns"), (2, "accepted")])
+    expected = [(1, "bad_register_columns"), (2, "accepted")]
+    assert_same_rows(checked.select("request_id", "status"), expected)
 
 
 def test_requests_are_served_once_and_their_reports_can_be_fetched(spark, tmp_path):
@@ -96,5 +98,8 @@ def test_the_command_line_takes_two_files_to_a_csv_report(spark, tmp_path, capsy
     cli.main(["export", labels.MAIN_OUTPUT, "--to", paths["export"], *common])
     (exported,) = (tmp_path / "export").glob("*.csv")
     with exported.open(newline="") as file:
-        rows = [(row["Datasource"], row["invoiceno"], row["Final_Remarks"]) for row in csv.DictReader(file)]
-    assert rows == [(side, number, labels.MATCHED_EXACT) for side in (labels.PORTAL, labels.REGISTER)]
+        rows = list(csv.DictReader(file))
+    assert [(row["Datasource"], row["invoiceno"], row["Final_Remarks"]) for row in rows] == [
+        (labels.PORTAL, number, labels.MATCHED_EXACT),
+        (labels.REGISTER, number, labels.MATCHED_EXACT),
+    ]
