@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -21,6 +22,8 @@ _RULE_SETS = {"standard": STANDARD, "corrected": CORRECTED}
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("crossfoot").setLevel(logging.INFO)
     arguments.action(arguments)
 
 
@@ -59,6 +62,17 @@ def _list_folders(arguments: argparse.Namespace) -> None:
             print(f"{table}\t{folder}")
 
 
+def _compact(arguments: argparse.Namespace) -> None:
+    store = Store(build_session(), arguments.output)
+    for table in store.tables:
+        store.compact(table)
+
+
+def _list_superseded(arguments: argparse.Namespace) -> None:
+    for folder in Store(build_session(), arguments.output).superseded_folders():
+        print(folder)
+
+
 def _export(arguments: argparse.Namespace) -> None:
     store = Store(build_session(), arguments.output)
     if arguments.request_id is None:
@@ -96,6 +110,12 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("table", nargs="*", help="by default all tables")
     command.set_defaults(action=_list_folders)
 
+    command = commands.add_parser("compact", parents=[stored], help="merge appended folders")
+    command.set_defaults(action=_compact)
+
+    command = commands.add_parser("superseded", parents=[stored], help="list unused folders")
+    command.set_defaults(action=_list_superseded)
+
     command = commands.add_parser("export", parents=[stored], help="write a stored table as CSV")
     command.add_argument("table")
     command.add_argument("--to", required=True, help="a new folder")

@@ -23,6 +23,11 @@ def split_records(file_text: Column) -> Column:
     return F.regexp_extract_all(file_text, F.lit(_RECORD))
 
 
+def first_record(file_text: Column) -> Column:
+    """A file's header, found without reading on; empty text if the file has no record."""
+    return F.regexp_extract(file_text, _RECORD, 1)
+
+
 def split_fields(record: Column) -> Column:
     """A record's fields as an array, unquoted and otherwise unchanged."""
     as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))

@@ -36,15 +36,16 @@ def is_valid_tax_id(tax_id: Column, rules: Rules = STANDARD) -> Column:
 
 
 def ascii_upper(text: Column) -> Column:
-    """Upper-case the ASCII letters and leave every other character alone."""
-    translated = F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
-    # Both agree on pure ASCII, where ``upper`` is many times faster.
-    return F.when(F.length(text) == F.octet_length(text), F.upper(text)).otherwise(translated)
+    """Upper-case the ASCII letters and leave every other character alone.
+
+    Unlike ``upper``, this also spares each executor the seconds that loading Unicode tables takes.
+    """
+    return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
 
 
 def alphanumeric_key(text: Column) -> Column:
     """Keep only ASCII letters and digits, in upper case."""
-    return F.upper(F.regexp_replace(text, "[^A-Za-z0-9]+", ""))
+    return ascii_upper(F.regexp_replace(text, "[^A-Za-z0-9]+", ""))
 
 
 def firm_code(tax_id: Column) -> Column:

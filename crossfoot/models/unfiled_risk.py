@@ -44,7 +44,8 @@ def predict_unfiled(
         )
     )
     on_portal = clean_lines(portal_lines(portal)).select(*_INVOICE).distinct()
-    filed = on_portal.withColumn("filed", F.lit(True))
+    # Without the checkpoint, the filter on years would be pushed down and parse each date again.
+    filed = checkpoint(on_portal).withColumn("filed", F.lit(True))
     unfiled = F.col("filed").isNull()
     outcomes = {"unfiled": unfiled, "known": F.when(F.col("FY").isin(*training_years), unfiled)}
     invoices = checkpoint(booked.join(filed, _INVOICE, "left").withColumns(outcomes))

@@ -1,6 +1,7 @@
 """Stacking the two ledgers, cleaning their lines and finding the duplicates among them."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,18 +68,7 @@ def clean_lines(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     Parses ``invoice_date``, fills missing amounts with 0, rounds ``taxablevalue``, and adds
     ``FY``, ``valid_id``, the unrounded ``raw_tax`` and the normalised number ``invoiceno_New1``.
     """
-    filled = {name: F.expr(f"coalesce({name}, 0)") for name in (*TAX_HEADS, "rate", "taxablevalue")}
-    cleaned = lines.withColumns(
-        {
-            **filled,
-            "taxablevalue": round_to_unit(filled["taxablevalue"]),
-            "raw_tax": total_tax(),
-            "invoice_date": parse_invoice_date(F.col("invoice_date")),
-            "invoiceno_New1": normalize_invoice_number(F.col("invoiceno"), rules),
-            "valid_id": is_valid_tax_id(F.col("ctinno"), rules),
-            "is_portal": on_portal(),
-        }
-    )
+    cleaned = lines.withColumns(_cleaned_columns(rules))
     return cleaned.withColumn("FY", fiscal_year(F.col("invoice_date"), rules))
 
 
@@ -143,6 +133,20 @@ def rank_normalized_copies(lines: DataFrame, counterparty: Groups) -> DataFrame:
     )
 
 
+@cache
+def _cleaned_columns(rules: Rules) -> dict[str, Column]:
+    """Cached, because building these expressions takes some thousand calls into the JVM."""
+    filled = {name: F.coalesce(name, F.lit(0)) for name in (*TAX_HEADS, "rate", "taxablevalue")}
+    return filled | {
+        "taxablevalue": round_to_unit(filled["taxablevalue"]),
+        "raw_tax": total_tax(),
+        "invoice_date": parse_invoice_date(F.col("invoice_date")),
+        "invoiceno_New1": normalize_invoice_number(F.col("invoiceno"), rules),
+        "valid_id": is_valid_tax_id(F.col("ctinno"), rules),
+        "is_portal": on_portal(),
+    }
+
+
 def _rank_copies(lines: DataFrame, within: Groups, key: Key, rank: str, original: str) -> DataFrame:
     def step(part: DataFrame, copies: Groups) -> DataFrame:
         return copies.annotate(part, Position(rank), **{original: "min(row_id)"})

@@ -6,6 +6,7 @@ twice: on the ordinary groups with windows, and on the few hot ones, which are n
 ranges and get their totals from a partial aggregation. Both ways give the same rows.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -25,6 +26,8 @@ _WHOLE_GROUP = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 # Seeing this many rows of a group at the limit tells its size to about one percent.
 _ROWS_TO_TELL_SIZE = 10_000
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Position:
@@ -162,6 +165,7 @@ def _find_larger(rows: DataFrame, key: Key, limit: int) -> Column | None:
     share, hashed = min(1.0, _ROWS_TO_TELL_SIZE / limit), F.xxhash64(*key)
     sizes = rows.select(*key).sample(share, seed=0).groupBy(hashed).count()
     larger = [group[0] for group in sizes.where(F.col("count") > limit * share).collect()]
+    _log.info("%d groups of (%s) have more than %d rows", len(larger), ", ".join(key), limit)
     return hashed.isin(larger) if larger else None
 
 

@@ -68,21 +68,20 @@ def group_by_firm(cleaned: DataFrame) -> DataFrame:
     ``cleaned`` must carry ``customer_name``.
     """
     valid = cleaned.where("valid_id")
-    name = F.nullif(alphanumeric_key(F.col("customer_name")), F.lit(""))
-    links = F.array_compact(F.array(F.concat(F.lit("firm "), firm_code(F.col("ctinno"))), name))
-    memberships = (
-        valid.select("ctinno", "customer_name")
-        .distinct()
-        .select(F.col("ctinno").alias("node"), F.explode(links).alias("link"))
-        .withColumn("region", F.lit(""))
-        .distinct()
-    )
-    gaps = (
+    code = firm_code(F.col("ctinno")).alias("node")
+    names = materialize(_name_keys(valid, "ctinno").select(code, "key").distinct())
+    # Branches are one node already, so only the few names that several codes share are links.
+    shared = names.groupBy("key").count().where(F.col("count") > 1)
+    links = names.join(materialize(shared), "key", "left_semi")
+    linked = connected_components(links.selectExpr("'' AS region", "node", "key AS link"))
+    members = (
         fold_exact_copies(valid)
         .groupBy("ctinno")
         .agg(F.sum(signed_by_side("first_tax")).alias("own_gap"))
+        .select("*", code)
+        .join(linked, "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
     )
-    members = gaps.join(connected_components(memberships), F.col("ctinno") == F.col("node"))
     return annotate(
         checkpoint(members),
         ["component"],
@@ -93,6 +92,7 @@ def group_by_firm(cleaned: DataFrame) -> DataFrame:
 
 
 def _name_keys(ledger: DataFrame, *others: str) -> DataFrame:
-    names = ledger.select("customer_name", *others).distinct()
+    """The distinct non-empty name keys. Without the checkpoint, Spark would key every line."""
+    names = checkpoint(ledger.select("customer_name", *others).distinct())
     keys = names.select(alphanumeric_key(F.col("customer_name")).alias("key"), *others)
-    return keys.where(F.length("key") >= 3).distinct()
+    return keys.where(F.col("key") != "").distinct()

@@ -76,7 +76,8 @@ def similar_keys(left: DataFrame, right: DataFrame, threshold: Fraction) -> Data
     similar keys must share two of their first few, so a common ending never forms a bucket.
 
     Args:
-        left: A column ``key`` of ASCII upper-case letters and digits, at least three long.
+        left: A column ``key`` of ASCII upper-case letters and digits. Keys that are too short
+            to have a piece are in no pair.
         right: The same.
         threshold: The least similarity, above 0.
 

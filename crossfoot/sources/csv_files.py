@@ -51,13 +51,11 @@ class CsvFiles:
 
 def records_of_texts(files: DataFrame) -> DataFrame:
     """The records of whole files that lie in a column ``text``, with the other columns."""
-    others = files.drop("text").columns
-    return (
-        files.withColumn("records", csv_text.split_records(F.col("text")))
-        .withColumn("header_fields", csv_text.count_fields(F.get("records", 0)))
-        .select(*others, "header_fields", F.posexplode("records").alias("record_no", "raw_record"))
-        .withColumn("record_no", F.col("record_no").cast("long"))
-    )
+    text = F.col("text")
+    records = F.posexplode(csv_text.split_records(text)).alias("record_no", "raw_record")
+    measured = files.withColumn("header_fields", csv_text.count_fields(csv_text.first_record(text)))
+    numbered = measured.select(*measured.drop("text").columns, records)
+    return numbered.withColumn("record_no", F.col("record_no").cast("long"))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

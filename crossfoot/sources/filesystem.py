@@ -20,10 +20,6 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self}/{name}")
 
-    def is_file(self) -> bool:
-        """Whether this is an existing file, as opposed to a folder or a glob."""
-        return self._system.isFile(self._path)
-
     def children(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         if not self._system.exists(self._path):

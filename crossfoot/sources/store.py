@@ -7,6 +7,8 @@ leave a gap or a mixed set. Here every write goes to a new folder, and one small
 
 import copy
 import json
+import logging
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -23,6 +25,9 @@ BUCKETS_SETTING = "spark.crossfoot.buckets"
 
 _PART = "part"
 _WHOLE = ""
+_WRITE = re.compile(r"[^/]+/[0-9a-f]{32}")
+
+_log = logging.getLogger(__name__)
 
 
 class Snapshot:
@@ -122,9 +127,13 @@ class Change(Snapshot):
         self.declare(table, rows.schema, self.buckets(*keys.columns))
         parts = self._parts_with(table, keys)
         kept = self.read(table, parts).join(keys, keys.columns, "left_anti")
+        self.rewrite(table, parts, kept.unionByName(rows))
+
+    def rewrite(self, table: str, parts: Iterable[str], rows: DataFrame) -> None:
+        """Empty some parts of a table, and add the rows."""
         for part in parts:
             del self.tables[table]["folders"][part]
-        self.append(table, kept.unionByName(rows))
+        self.append(table, rows)
 
 
 class Store(Snapshot):
@@ -150,6 +159,7 @@ class Store(Snapshot):
             contents = json.dumps({"tables": change.tables, "notes": change.notes})
             self._commit_file(self.version + 1).create_text(contents)
             self.version, self.tables, self.notes = self.version + 1, change.tables, change.notes
+            _log.info("committed version %d of %s", self.version, self.path)
 
     def publish(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace one table in a commit of its own, and read it back."""
@@ -157,6 +167,27 @@ class Store(Snapshot):
             change.replace(table, rows)
         return self.read(table)
 
+    def compact(self, table: str) -> None:
+        """Merge the folders that appends have left in a table, without changing its rows."""
+        with self.change() as change:
+            by_part = change.tables[table]["folders"]
+            scattered = [part for part, folders in by_part.items() if len(folders) > 1]
+            if scattered:
+                change.rewrite(table, scattered, change.read(table, scattered))
+
+    def superseded_folders(self) -> list[str]:
+        """The written folders of which no table uses anything, including those of failed runs."""
+        in_use = {
+            folder.partition(f"/{_PART}=")[0]
+            for entry in self.tables.values()
+            for folders in entry["folders"].values()
+            for folder in folders
+        }
+        root = Location(self.spark, self.path)
+        written = (f"{top}/{name}" for top in root.children() for name in (root / top).children())
+        unused = (folder for folder in written if _WRITE.fullmatch(folder) and folder not in in_use)
+        return [f"{self.path}/{folder}" for folder in sorted(unused)]
+
     def _commit_file(self, version: int) -> Location:
         return self._commits / f"{version:012d}.json"
 

@@ -52,6 +52,18 @@ def test_an_upsert_rewrites_only_the_parts_that_it_touches(spark, tmp_path):
     assert len(found.inputFiles()) == 1
 
 
+def test_compacting_keeps_the_rows_and_supersedes_the_appended_folders(spark, tmp_path, capsys):
+    with Store(spark, str(tmp_path)).change() as change:
+        appended = [change.append("log", spark.range(end), partition="id % 3") for end in (2, 2, 3)]
+    (tmp_path / "notes" / "of a user").mkdir(parents=True)
+    for command in ("compact", "superseded"):
+        cli.main([command, "--output", str(tmp_path)])
+    assert capsys.readouterr().out.splitlines() == sorted(appended[:2])
+    store = Store(spark, str(tmp_path))
+    assert len(store.folders("log")) == 3
+    assert_same_rows(store.read("log"), zip([0, 1, 0, 1, 0, 1, 2]))
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     kept = materialize(spark.range(3))
     with scratch_scope():
