@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crossfoot import labels
 from crossfoot.functions.sides import on_register
-from crossfoot.operators.groups import fan_out_join
+from crossfoot.operators.joins import fan_out_join
 from crossfoot.operators.open_invoices import PARTIES
 from crossfoot.operators.similarity import join_within_reach
 from crossfoot.rules import NEARBY_DAYS, TOLERANCE
@@ -105,7 +105,8 @@ def _complete(tries: DataFrame, offers: DataFrame, tolerance: int) -> DataFrame:
     missing = tries.withColumn("left_tax", F.col("open_tax") - F.col("tried_tax"))
     offered = offers.withColumnRenamed("part_tax", "right_tax")
     return (
-        join_within_reach(missing, offered, _DAY, tax=tolerance)
+        # A try meets at most two offers for each tax in reach, so a plain join will do.
+        join_within_reach(missing, offered, _DAY, DataFrame.join, tax=tolerance)
         .where("copy = IF(right_tax = tried_tax, 2, 1)")
         .groupBy(*_TARGET)
         .agg(F.min(ranked_by).alias("best"))

@@ -139,11 +139,6 @@ def spread(rows: DataFrame, key: Key) -> DataFrame:
     return rows.repartition(_shuffle_partitions(rows.sparkSession), *key)
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, key: Key) -> DataFrame:
-    """An inner join whose result may be far larger than its inputs."""
-    return spread(left, key).join(spread(right, key), list(key))
-
-
 def task_rows(spark: SparkSession) -> int:
     """The number of rows that one task can always be trusted with."""
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))

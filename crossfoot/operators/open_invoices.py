@@ -10,6 +10,7 @@ from crossfoot.functions.sides import has_verdict, on_portal, on_register, signe
 from crossfoot.operators.assignment import greedy_pairs
 from crossfoot.operators.components import connected_components
 from crossfoot.operators.groups import Position, annotate
+from crossfoot.operators.joins import fan_out_join
 from crossfoot.operators.similarity import join_within_one_edit, join_within_reach
 from crossfoot.rules import NEARBY_DAYS, TOLERANCE
 from crossfoot.sources.scratch import checkpoint, materialize
@@ -87,13 +88,10 @@ def pair_by_amount(
         for side, end, id_column in zip((on_register(), on_portal()), ("left", "right"), _PAIR)
     )
     booked, filed = register.drop(*_PAIR).distinct(), portal.drop(*_PAIR).distinct()
-    return (
-        join_within_reach(booked, filed, PARTIES, tax=tolerance, day=days)
-        .join(register, booked.columns)
-        .join(portal, filed.columns)
-        .selectExpr(
-            *_PAIR, *PARTIES, "left_tax - right_tax AS tax_gap", "left_day - right_day AS day_gap"
-        )
+    close = join_within_reach(booked, filed, PARTIES, tax=tolerance, day=days)
+    reaching = checkpoint(close.join(register, booked.columns))
+    return fan_out_join(reaching, portal, filed.columns).selectExpr(
+        *_PAIR, *PARTIES, "left_tax - right_tax AS tax_gap", "left_day - right_day AS day_gap"
     )
 
 

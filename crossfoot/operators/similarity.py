@@ -1,12 +1,14 @@
 """Joins on nearly equal values. Each is exact, and each is an equi-join on derived keys."""
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossfoot.operators.groups import Key, fan_out_join
-from crossfoot.sources.scratch import materialize
+from crossfoot.operators.groups import Key
+from crossfoot.operators.joins import fan_out_join
+from crossfoot.sources.scratch import checkpoint, materialize
 
 # A key with more pieces than this counts as long.
 _LONG_KEY = 64
@@ -28,8 +30,8 @@ def join_within_one_edit(
     """Join rows whose texts are equal or differ by one inserted, deleted or replaced character.
 
     Distinct texts meet only through a probe that proves them this close, so the work follows the
-    size of the result and not that of the groups in ``on``. Both inputs are read twice, and may
-    have no column in common but ``on``. Adds ``edits``, which is 0 or 1.
+    size of the result and not that of the groups in ``on``. Both inputs are read several times,
+    and may have no column in common but ``on``. Adds ``edits``, which is 0 or 1.
     """
     left = left.withColumn("_left_print", F.xxhash64(*on, left_text))
     right = right.withColumn("_right_print", F.xxhash64(*on, right_text))
@@ -43,16 +45,22 @@ def join_within_one_edit(
     close = probes(left, left_text, "left", "right").join(
         probes(right, right_text, "right", "left"), "probe"
     )
+    reaching = checkpoint(left.join(close.drop("probe").distinct(), "_left_print"))
     return (
-        left.join(close.drop("probe").distinct(), "_left_print")
-        .join(right, ["_right_print", *on])
+        fan_out_join(reaching, right, ["_right_print", *on])
         .withColumn("edits", F.levenshtein(left_text, right_text, 1))
         .where(F.col("edits") >= 0)
         .drop("_left_print", "_right_print")
     )
 
 
-def join_within_reach(left: DataFrame, right: DataFrame, on: Key, **reach: int) -> DataFrame:
+def join_within_reach(
+    left: DataFrame,
+    right: DataFrame,
+    on: Key,
+    join: Callable[[DataFrame, DataFrame, list[str]], DataFrame] = fan_out_join,
+    **reach: int,
+) -> DataFrame:
     """Join rows whose whole numbers ``left_<name>`` and ``right_<name>`` differ by at most a reach.
 
     Right rows fall into the cells of a grid, and each left row visits the two cells per measure
@@ -66,7 +74,7 @@ def join_within_reach(left: DataFrame, right: DataFrame, on: Key, **reach: int)
         left = left.withColumn(cell, F.explode(touched))
         right = right.withColumn(cell, _grid_cell(theirs, width))
         close &= F.abs(ours - theirs) <= limit
-    return fan_out_join(left, right, [*on, *cells]).where(close).drop(*cells)
+    return join(left, right, [*on, *cells]).where(close).drop(*cells)
 
 
 def similar_keys(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crossfoot.sources.filesystem import Location
 from crossfoot.sources.scratch import materialize, scratch_scope
 from crossfoot.sources.store import Change, Store
 from crossfoot.sources.tables import stream_table
@@ -51,6 +52,9 @@ class StreamJob:
         recognised. It is still computed, since that is what brings Spark's own state up to date.
         """
         last_batch = f"{self.name}.last_batch"
+        progress = Location(self.store.spark, f"{self.store.path}/_progress/{self.name}")
+        if last_batch in self.store.notes and not progress.children():
+            raise FileNotFoundError(f"{progress} is gone; start again in a new output folder")
 
         def commit(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(), self.store.change() as change:
@@ -61,7 +65,7 @@ class StreamJob:
 
         writer = (
             rows.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.store.path}/_progress/{self.name}")
+            .option("checkpointLocation", str(progress))
             .foreachBatch(commit)
         )
         if self.pace.interval:

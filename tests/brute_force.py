@@ -1,6 +1,6 @@
-"""Slow and obvious versions of the graph operators."""
+"""Slow and obvious versions of what the library does at scale."""
 
-from collections.abc import Hashable, Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Mapping
 
 
 def linked_groups(links_of: Mapping[Hashable, Iterable[Hashable]]) -> list[set]:
@@ -35,3 +35,49 @@ def edit_distance(one: str, other: str) -> int:
             current.append(min(replaced, previous[column + 1] + 1, current[-1] + 1))
         previous = current
     return previous[-1]
+
+
+def textarea_titles(page: str) -> list[str]:
+    """The title of each text area, found by walking through the page one character at a time."""
+    spaces, lower, titles, at = " \t\n\f\r", page.lower(), [], 0
+
+    def take(wanted: Callable[[str], bool]) -> str:
+        nonlocal at
+        start = at
+        while at < len(page) and wanted(page[at]):
+            at += 1
+        return page[start:at]
+
+    def take_value() -> str:
+        nonlocal at
+        take(lambda char: char in spaces)
+        if (quote := page[at : at + 1]) not in ("'", '"'):
+            return take(lambda char: char not in spaces + ">")
+        at += 1
+        value = take(lambda char: char != quote)
+        at += 1
+        return value
+
+    while (at := page.find("<", at) + 1) > 0:
+        if page.startswith("!--", at):
+            at = (page + " -->").index("-->", at + 3)
+            continue
+        is_end_tag = page.startswith("/", at)
+        at += is_end_tag
+        if not page[at : at + 1].isalpha():
+            continue
+        tag, attributes = take(lambda char: char not in spaces + "/>").lower(), {}
+        while at < len(page) and page[at] != ">":
+            at += 1
+            if page[at - 1] in spaces + "/":
+                continue
+            name = page[at - 1] + take(lambda char: char not in spaces + "/>=")
+            take(lambda char: char in spaces)
+            has_value = page.startswith("=", at)
+            at += has_value
+            attributes.setdefault(name.lower(), take_value() if has_value else "")
+        if at < len(page) and not is_end_tag and tag in ("script", "textarea"):
+            titles += [attributes.get("title", "")] if tag == "textarea" else []
+            ends = [lower.find(f"</{tag}{char}", at) for char in spaces + "/>"]
+            at = min((end for end in ends if end >= 0), default=len(page))
+    return titles

@@ -13,6 +13,7 @@ from crossfoot.functions import amounts, csv_text, dates, identifiers
 from crossfoot.functions.html import count_elements
 from crossfoot.operators.greetings import WISH_BOX
 from crossfoot.rules import CORRECTED
+from tests.brute_force import textarea_titles
 from tests.made_up import WISH
 from tests.support import frame
 
@@ -159,3 +160,13 @@ def test_wish_boxes_are_told_from_their_lookalikes(spark):
         "<p " + "a=b " * 100_000 + ">" + box: 1,
     }
     check(spark, lambda html: count_elements(html, **WISH_BOX), expected)
+
+
+def test_wish_boxes_in_scrambled_pages(spark):
+    draw = random.Random(4)
+    markup = ["<textarea", "</TEXTAREA>", "<script", "</script", "<!--", "-->", "<a", "</a", "<"]
+    inside = [" title", " TITLE=", "=", '"', "'", ">", ">", " ", "/", WISH, f' title="{WISH}"']
+    pieces = [*markup, *inside, f"<textarea title='{WISH}'></textarea>"]
+    pages = ["".join(draw.choices(pieces, k=draw.randrange(25))) for _ in range(5000)]
+    expected = {page: sum(WISH in title for title in textarea_titles(page)) for page in pages}
+    check(spark, lambda html: count_elements(html, **WISH_BOX), expected)

@@ -1,12 +1,20 @@
 """Positions and totals are the same whether or not a group is split over tasks."""
 
+import itertools
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from crossfoot.operators.groups import Position, annotate, find_hot_groups, number_rows
+from crossfoot.operators.groups import (
+    TASK_ROWS_SETTING,
+    Position,
+    annotate,
+    find_hot_groups,
+    number_rows,
+)
+from crossfoot.operators.joins import fan_out_join
 from tests.support import assert_same_rows, frame, settings
 
 SCHEMA = "party string, row_id long, amount long"
@@ -59,3 +67,14 @@ def test_a_whole_table_is_numbered_without_gaps(spark, rows):
     numbered = number_rows(frame(spark, SCHEMA, rows), Position("n", ["-amount", "row_id"]))
     in_order = sorted(rows, key=lambda row: (-row[2], row[1]))
     assert_same_rows(numbered, ((*row, place) for place, row in enumerate(in_order, start=1)))
+
+
+def test_a_crowded_key_is_joined_in_many_tasks(spark, rows):
+    left, right = frame(spark, SCHEMA, rows), frame(spark, "party string, other long", rows)
+    with settings(spark, {TASK_ROWS_SETTING: 100}):
+        joined = fan_out_join(left.drop("amount"), right, ["party"])
+    found = joined.withColumn("task", F.spark_partition_id()).collect()
+    pairs = itertools.product(rows, rows)
+    expected = ((one[0], one[1], two[1]) for one, two in pairs if one[0] and one[0] == two[0])
+    assert_same_rows((row[:3] for row in found), expected)
+    assert max(Counter(row.task for row in found).values()) < len(found) / 3

@@ -1,5 +1,7 @@
 """Every job against its plain SQL statement, and on tables without rows."""
 
+import re
+
 import pytest
 
 from crossfoot.jobs import JOBS
@@ -41,3 +43,9 @@ def test_job_equals_its_sql_when_groups_are_split(spark, messy_dir, name):
 @pytest.mark.parametrize("name", JOBS)
 def test_job_runs_on_empty_tables(spark, empty_dir, name):
     assert len(JOBS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+
+
+@pytest.mark.parametrize("name", ["top_unfiled_counterparties", "audit_sample"])
+def test_rankings_are_cut_before_their_shuffle(spark, messy_dir, capsys, name):
+    JOBS[name](spark, messy_dir).explain()
+    assert re.search("WindowGroupLimit .* Partial", capsys.readouterr().out)

@@ -87,6 +87,13 @@ def test_a_stream_may_start_before_its_first_file(spark, messy, tmp_path):
     assert_matches_sql(run(), data_dir, "stream_daily_greetings")
 
 
+def test_a_stream_refuses_tables_whose_progress_is_unknown(spark, messy_dir, tmp_path):
+    with Store(spark, str(tmp_path)).change() as change:
+        change.notes["duplicate_alerts.last_batch"] = 7
+    with pytest.raises(FileNotFoundError, match="_progress"):
+        ledgers.stream_duplicate_alerts(spark, messy_dir, str(tmp_path))
+
+
 def test_an_alert_is_raised_changed_and_withdrawn_as_portal_lines_arrive(spark, tmp_path):
     booked_at = datetime(2018, 7, 1)
     add_files(tmp_path, purchase_register=[ledger_line(1, "A1", 1000, 180, loaded_at=booked_at)])
