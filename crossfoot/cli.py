@@ -27,10 +27,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments.action(arguments)
 
 
-def _list_jobs(_: argparse.Namespace) -> None:
+def _list_jobs(arguments: argparse.Namespace) -> None:
+    if arguments.job:
+        print(inspect.getdoc(JOBS[arguments.job]))
+        return
     width = max(map(len, JOBS))
-    for name, job in JOBS.items():
-        print(f"{name:{width}}  {inspect.getdoc(job).splitlines()[0].replace('``', '')}")
+    summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in JOBS.items()}
+    print("\n".join(f"{name:{width}}  {summary}" for name, summary in summaries.items()))
 
 
 def _reconcile(arguments: argparse.Namespace) -> None:
@@ -88,7 +91,8 @@ def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--output", required=True, help="the folder that holds the result tables")
 
-    command = commands.add_parser("jobs", help="list the jobs")
+    command = commands.add_parser("jobs", help="list the jobs, or describe one")
+    command.add_argument("job", nargs="?", choices=JOBS, metavar="job")
     command.set_defaults(action=_list_jobs)
 
     command = commands.add_parser("reconcile", parents=[stored], help="reconcile CSV files")

@@ -10,70 +10,113 @@ from crossfoot.sources.tables import read_table
 
 
 def ledger_quality_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each company the gaps and faults that cleaning would fill in or hide."""
+    """Count missing and faulty values per side and company, to be fixed at the source.
+
+    A verdict names only a line's first fault, and cleaning turns gaps into zeros. Here all count.
+    """
     return quality.count_faults(read_lines(spark, data_dir))
 
 
 def suppressed_tax_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain to the cent why the reported tax differs from the ledgers' own."""
+    """Walk from each ledger's own tax total to the reported one, per side and year.
+
+    The steps are the four reasons for zeroing a line, and rounding. They add up exactly.
+    """
     return quality.tax_bridge(deduplicate(read_lines(spark, data_dir)))
 
 
 def normalization_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find different numbers that normalising merges, which can make false duplicates."""
+    """List the bare serials behind which one side has several different raw numbers.
+
+    They may be separate invoices, and then ``struck_tax`` was wrongly removed as duplicate.
+    """
     return quality.merged_numbers(deduplicate(read_lines(spark, data_dir)))
 
 
 def portal_invoice_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find portal invoices whose tax or stated value doesn't follow from their own lines."""
+    """List the portal invoices whose own arithmetic is off by more than the tolerance.
+
+    That is a tax that doesn't fit its rate, or a stated value that is absent, ambiguous or not the
+    sum of the lines.
+    """
     return quality.inconsistent_filings(read_table(spark, data_dir, "portal_statement"))
 
 
 def credit_note_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair each negative line, whose tax is zeroed, with the line it reverses, whose tax counts."""
+    """Give each negative line the positive line that it most likely cancels, if there is one.
+
+    Reports count the positive line and not the negative one, so they overstate tax by these pairs.
+    """
     return quality.offset_credit_notes(read_lines(spark, data_dir))
 
 
 def invoice_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set every invoice's booked and filed tax side by side."""
+    """Compare the two sides by counterparty and raw number alone, in one row per invoice.
+
+    It needs no ordering and no further stages, so it is much cheaper than a reconciliation.
+    """
     return invoices.compare_invoices(fold_exact_copies(clean_lines(read_lines(spark, data_dir))))
 
 
 def tolerance_write_offs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total by counterparty the small differences that the tolerance lets pass."""
+    """Add up, per counterparty, the differences that were waved through as small.
+
+    Honest rounding cancels out. ``beyond_tolerance`` marks the counterparties where it doesn't.
+    """
     return invoices.total_write_offs(invoice_comparison(spark, data_dir))
 
 
 def approx_difference_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how large the differences between booked and filed tax are."""
+    """Sketch five percentiles of the invoices' tax differences, for each direction.
+
+    They show which share of the differences a given tolerance absorbs.
+    """
     return invoices.difference_quantiles(invoice_comparison(spark, data_dir))
 
 
 def approx_distinct_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each company's counterparties and invoices, as a quick test of completeness."""
+    """Sketch the numbers of counterparties and invoices per side, company and year.
+
+    Sides that are far apart point to a missing file, before any time is spent on matching.
+    """
     return invoices.estimate_distinct(clean_lines(read_lines(spark, data_dir)))
 
 
 def cross_year_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List invoice numbers that the two ledgers place in different fiscal years."""
+    """List the invoice numbers whose fiscal years are not the same on both sides.
+
+    Stage 1 ignores the year, so these can match although the tax is claimed in the wrong one.
+    """
     return invoices.find_year_mismatches(clean_lines(read_lines(spark, data_dir)))
 
 
 def cross_company_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List invoices booked by several companies, or booked by one and filed for another."""
+    """List the bookings of invoices that seem to belong to another company.
+
+    Either a second company booked the invoice too, or the supplier filed it only for others.
+    """
     return invoices.find_company_mismatches(clean_lines(read_lines(spark, data_dir)))
 
 
 def tax_head_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List invoices whose total agrees but is split differently over the three tax heads."""
+    """List the invoices that agree in total but not head by head.
+
+    Matching sees only the total, while each head is claimed separately.
+    """
     return invoices.find_head_mismatches(prepare(read_lines(spark, data_dir)))
 
 
 def wrong_tax_heads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List lines whose tax is under a head that the two parties' states rule out."""
+    """List the lines whose tax is under a head that the two parties' states rule out.
+
+    This tells which side of a ``tax_head_mismatches`` row is at fault.
+    """
     return quality.misplaced_tax(clean_lines(read_lines(spark, data_dir)))
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable sample from every company and verdict, to check against the paper."""
+    """Pick five lines of every company and verdict for a manual check.
+
+    The same ledgers always give the same lines, and ``weight`` scales findings up to all lines.
+    """
     return stratified_sample(company_verdicts(spark, data_dir))

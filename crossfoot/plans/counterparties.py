@@ -10,47 +10,74 @@ from crossfoot.sources.tables import read_table
 
 
 def counterparty_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate every counterparty by how well its filings agree with the books."""
+    """Sum up each counterparty's verdicts and tax, over all companies and years.
+
+    A low ``matched_share`` marks a supplier whose filings are a recurring problem.
+    """
     verdicts = pooled_verdicts(spark, data_dir, keep=["customer_name"])
     return counterparties.score_counterparties(verdicts)
 
 
 def top_unfiled_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell each company which ten counterparties to chase first for each year's unfiled tax."""
+    """Rank the ten suppliers that owe each company the most filings in a year, by tax.
+
+    Booked tax that never reaches the portal cannot be claimed, so these are the ones to call.
+    """
     return counterparties.rank_by_unfiled_tax(company_verdicts(spark, data_dir))
 
 
 def monthly_tax_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each company its tax booked, filed and confirmed by month, and the running gap."""
+    """Total each company's tax by invoice month: booked, filed, and booked with a match.
+
+    A ``running_gap`` that keeps growing is more than a matter of timing.
+    """
     return counterparties.tax_by_month(company_verdicts(spark, data_dir))
 
 
 def filing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how late each counterparty files, to tell timing differences from real gaps."""
+    """Profile each supplier's months from invoice to return.
+
+    An invoice that a habitually late supplier has not filed yet is less of a worry.
+    """
     return counterparties.measure_filing_delays(read_table(spark, data_dir, "portal_statement"))
 
 
 def heavy_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the few counterparties that hold half a percent of a ledger or more."""
+    """List the counterparties with at least half a percent of a side's lines.
+
+    With that many lines, matches by value or by year are easily coincidences.
+    """
     return counterparties.find_heavy_counterparties(read_lines(spark, data_dir))
 
 
 def tax_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest the right id for register ids that the portal doesn't know."""
+    """Propose a known tax id for each register id that has no portal line.
+
+    Every key holds the id, so one slip in it leaves all of a line's stages without a counterpart.
+    """
     return identity.suggest_tax_ids(*read_ledgers(spark, data_dir))
 
 
 def tax_id_repair_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which verdicts would change if the unambiguous id repairs were booked."""
+    """List the lines whose verdict or tax would change if the clear id repairs were booked.
+
+    A repair is clear if it has no rival, or changes only case and punctuation.
+    """
     unambiguous = tax_id_repairs(spark, data_dir).where("candidates = 1 OR edits = 0")
     return try_id_repairs(read_lines(spark, data_dir), unambiguous)
 
 
 def similar_counterparty_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find by name the likely counterparty of register lines without a valid id."""
+    """Look up by name the suppliers whose id in the register is absent or malformed.
+
+    One row per register name, portal name and id with a similarity of at least 0.7.
+    """
     return identity.match_by_name(*read_ledgers(spark, data_dir))
 
 
 def counterparty_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the ids of one firm, and show whether the firm balances as a whole."""
+    """Join tax ids into firms, by the firm code within the id and by equal names.
+
+    Bookings under a sister branch's id leave gaps that cancel out in ``group_gap``.
+    """
     return identity.group_by_firm(clean_lines(read_lines(spark, data_dir, keep=["customer_name"])))

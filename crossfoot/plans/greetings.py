@@ -15,29 +15,35 @@ DAILY_HISTORY = "daily_history"
 
 
 def page_element_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count on every stored page the boxes that ask for a birthday wish."""
+    """Count each stored page's wish boxes: one for every friend who has a birthday."""
     return greetings.count_wish_boxes(read_table(spark, data_dir, "birthday_pages"))
 
 
 def daily_greeting_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the greetings that each account really posted on each day."""
+    """Count the successful posts, and the friends they reached, per account and day."""
     return greetings.count_greetings(read_table(spark, data_dir, "greeting_posts"))
 
 
 def missed_greetings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the days on which an account posted fewer or more greetings than it was offered."""
+    """List the days on which an account's posts don't equal the birthdays on its page.
+
+    A positive ``shortfall`` usually means that the greeting run broke off.
+    """
     pages = read_table(spark, data_dir, "birthday_pages")
     return greetings.find_shortfalls(pages, read_table(spark, data_dir, "greeting_posts"))
 
 
 def count_trend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the logged counts by day, month and year, for the trend dashboard."""
+    """Store the count log's totals by day, month and year in one table, for charting."""
     trend = greetings.totals_by_period(read_table(spark, data_dir, "count_log"))
     return Store(spark, output_dir).publish("count_trend", trend)
 
 
 def count_moving_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each account a gapless daily series with a weekly mean and yearly comparisons."""
+    """Smooth each account's counts, with a row for every day from its first to its last.
+
+    Each day has a weekly mean, the year's total so far and the count of a year before.
+    """
     return greetings.moving_trend(read_table(spark, data_dir, "count_log"))
 
 

@@ -22,9 +22,9 @@ from crossfoot.sources.tables import read_table
 
 
 def learned_pair_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from judged pairs whether two lines are one invoice, and score a held-out fifth.
+    """Train a classifier of line pairs on the accountants' judgements, and try it on a fifth.
 
-    The split goes by register line, so no line is both trained on and scored.
+    The split goes by register line, so none is both trained on and scored.
     """
     reviews = read_table(spark, data_dir, "match_reviews")
     held_out = F.col("register_row_id") % 5 == 0
@@ -37,22 +37,34 @@ def unfiled_risk_model(
     training_years: Sequence[str] = ("2017-18", "2018-19", "2019-20"),
     year: str = "2020-21",
 ) -> DataFrame:
-    """Predict from earlier years which of a year's booked invoices the portal will not show."""
+    """Score a year's booked invoices by their chance of never reaching the portal.
+
+    It learns from earlier years and needs only the booking, so suppliers can be reminded in time.
+    """
     return predict_unfiled(*read_ledgers(spark, data_dir), training_years, year)
 
 
 def counterparty_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort counterparties into five groups of like behaviour, each for its own follow-up."""
+    """Cluster the scorecard into five kinds of counterparty, from best to worst matched.
+
+    A few kinds can each be given a policy, where thousands of suppliers cannot.
+    """
     return segment_counterparties(counterparty_scorecard(spark, data_dir))
 
 
 def unusual_invoice_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank invoices by how far they stray from their counterparty's habits, matched or not."""
+    """Rank all invoices by how far they stray from their counterparty's habits.
+
+    A wrong or false invoice that both sides record alike passes every stage, but stands out here.
+    """
     return score_unusual_invoices(company_verdicts(spark, data_dir, keep=["loaded_at"]))
 
 
 def learn_number_cleanup_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn which prefixes, suffixes and year tokens to strip from each counterparty's numbers."""
+    """Derive from confirmed pairs how each counterparty dresses up its serials.
+
+    The built-in year tokens end with 2019. One row per rule, with its evidence and an example.
+    """
     return learn_rules(read_table(spark, data_dir, "match_reviews"), *read_ledgers(spark, data_dir))
 
 
@@ -64,7 +76,10 @@ def reconcile_with_learned_numbers(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def count_forecast(spark: SparkSession, data_dir: str, horizon_days: int = 28) -> DataFrame:
-    """Forecast each account's daily birthday count over the log's last four weeks."""
+    """Predict the log's last four weeks from all that came before, beside the real counts.
+
+    One row per account and logged day, which shows how far such a forecast can be trusted.
+    """
     days = checkpoint(daily_totals(read_table(spark, data_dir, "count_log")))
     (from_day,) = days.agg(F.date_sub(F.max("day"), horizon_days - 1)).first()
     return forecast_counts(days, from_day)

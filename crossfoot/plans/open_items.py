@@ -11,7 +11,10 @@ from crossfoot.sources.scratch import materialize
 
 
 def open_invoice_aging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the one-sided invoices with their tax, and their age on the day of the last load."""
+    """Gather the one-sided lines into invoices, with their tax and age.
+
+    Age is counted up to the day of the last load, so the same ledgers always give the same list.
+    """
     loads = read_lines(spark, data_dir, keep=["loaded_at"])
     (last_load,) = loads.agg(F.to_date(F.max("loaded_at"))).first()
     invoices = operators.open_invoices(company_verdicts(spark, data_dir))
@@ -19,32 +22,50 @@ def open_invoice_aging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_number_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose pairs of open invoices whose numbers differ by one slip of the keyboard."""
+    """Suggest open invoices as one where their serials are at most one character apart.
+
+    One row per pair of the same parties and year, whatever the amounts.
+    """
     return operators.pair_by_number(_open_invoices(spark, data_dir))
 
 
 def nearest_amount_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose pairs of open invoices that are close in tax and date, the closest first."""
+    """Suggest open invoices as one where tax and date nearly agree.
+
+    One row per pair of the same parties, within the tolerance and 30 days, whatever the numbers.
+    """
     return operators.rank_by_closeness(operators.pair_by_amount(_open_invoices(spark, data_dir)))
 
 
 def assign_open_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the competing proposals into one-to-one pairs."""
+    """Choose among both kinds of suggested pairs, so that no invoice is used twice.
+
+    The smaller difference in tax wins, and then the smaller ids.
+    """
     return operators.assign_pairs(_open_invoices(spark, data_dir))
 
 
 def combined_invoice_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find open invoices that equal two open invoices on the other side."""
+    """Suggest for an open invoice the two of the other side that add up to it.
+
+    This uncovers bills that were lumped together or split on one side only.
+    """
     return find_combinations(_open_invoices(spark, data_dir))
 
 
 def settle_many_to_many(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clear open tax by grouping any number of invoices on both sides into sets that balance."""
+    """Net off open invoices in balanced sets of any size, to leave as little tax open as it can.
+
+    One row per invoice that is in a set. ``settle`` explains the columns and the search.
+    """
     return settle(operators.open_invoices(company_verdicts(spark, data_dir)))
 
 
 def deviation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bundle unsettled lines that hang together into cases for one person to look into."""
+    """Sort the unsettled lines into cases, by shared numbers, values and taxes.
+
+    Lines of one case may explain each other, so they should go to the same person.
+    """
     return operators.cluster_deviations(company_verdicts(spark, data_dir))
 
 

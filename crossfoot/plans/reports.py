@@ -39,7 +39,10 @@ _OVERVIEW_COLUMNS = (
 def reconcile_detail(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Give every line of both ledgers its verdict, and write them as ``Main_Output``."""
+    """Reconcile the two ledgers and store all lines, each with its verdict, as ``Main_Output``.
+
+    Companies are pooled: a line may match or duplicate one of another ``gstin``.
+    """
     detail = reports.detail_report(pooled_verdicts(spark, data_dir))
     return Store(spark, output_dir).publish(labels.MAIN_OUTPUT, detail)
 
@@ -47,22 +50,28 @@ def reconcile_detail(
 def report_by_invoice(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write ``Aggregation``: both sides' tax by verdict, counterparty and invoice number."""
+    """Store ``Aggregation``, in which an accountant looks up how an invoice came out.
+
+    One row per verdict, counterparty and raw number with each side's tax, plus a ``GrandTotal``.
+    """
     report = reports.tax_by_invoice(pooled_verdicts(spark, data_dir))
     return Store(spark, output_dir).publish(labels.AGGREGATION, report)
 
 
 def report_by_year(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write ``Summary``: both sides' tax by verdict and fiscal year."""
+    """Store ``Summary``, which shows how much tax is at stake under each verdict.
+
+    One row per verdict and fiscal year with each side's tax, plus a ``GrandTotal``.
+    """
     report = reports.tax_by_year(pooled_verdicts(spark, data_dir))
     return Store(spark, output_dir).publish(labels.SUMMARY, report)
 
 
 def publish_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish all three reports of one reconciliation at once, each in reading order.
+    """Store all three reports in one commit, so that they always belong to the same run.
 
-    Nothing is published unless both grand totals equal the detail. Returns the key columns of
-    every written row, with the name of its ``report`` and its ``row_no`` there.
+    Each is sorted for reading, and nothing is committed unless both grand totals equal the detail.
+    Returns the key columns of every stored row, with its ``report`` and its ``row_no`` there.
     """
     detail = checkpoint(reports.detail_report(pooled_verdicts(spark, data_dir)))
     three = reports.all_reports(detail)
@@ -79,7 +88,11 @@ def publish_reports(spark: SparkSession, data_dir: str, output_dir: str | None =
 def customer_deviation_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write each company's unmatched lines to a folder of its own, ready to be handed over."""
+    """Store the unmatched lines in one folder per company.
+
+    Companies are reconciled apart, so a folder reveals nothing about any other and can be passed on
+    as it is. An outbox that points to older folders is dropped.
+    """
     store = Store(spark, output_dir)
     with store.change() as change:
         _write_deviations(change, data_dir)
@@ -89,9 +102,10 @@ def customer_deviation_report(
 def deviation_outbox(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the deviation reports, and a list of who is to get which. No mail is sent.
+    """Store the companies' deviation folders and a dispatch list for a mailer.
 
-    The list is committed with the reports, so it never names one that is incomplete or outdated.
+    One row per company with its address, figures and folder; only the status ``ready`` can be sent.
+    The list is committed with the folders, so it never names one that is incomplete or outdated.
     """
     store = Store(spark, output_dir)
     with store.change() as change:

@@ -15,34 +15,51 @@ YEAR_CLOSES = tuple(date(year, 4, 1) for year in range(2018, 2023))
 
 
 def reconcile_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile many companies in one run, each as if its ledgers had been handed in alone."""
+    """Reconcile each ``gstin`` in isolation, all of them in one pass.
+
+    Use this where the ledgers hold several companies. The columns are those of
+    ``reconcile_detail``.
+    """
     return detail_report(company_verdicts(spark, data_dir))
 
 
 def reconcile_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile under the corrected rules: every fiscal year, plain totals, two more verdicts."""
+    """Reconcile under the ``CORRECTED`` rules. The columns are those of ``reconcile_detail``."""
     return detail_report(reconcile(read_lines(spark, data_dir), CORRECTED))
 
 
 def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many lines and how much tax would change verdict under the corrected rules."""
+    """Cross-tabulate the verdicts under the standard and the corrected rules.
+
+    One row per side and pair of verdicts, with its lines and tax: the price of a switch.
+    """
     return scenarios.compare_rule_sets(read_lines(spark, data_dir), STANDARD, CORRECTED)
 
 
 def tolerance_sweep(
     spark: SparkSession, data_dir: str, tolerances: Sequence[int] = (0, 1, 10, 100)
 ) -> DataFrame:
-    """Show how the verdicts would fall under other tolerances, to help choose one."""
+    """Tally lines and tax by side and verdict, once for each of several tolerances.
+
+    It shows what a stricter or a looser tolerance would gain or let through.
+    """
     return scenarios.sweep_tolerances(read_lines(spark, data_dir), tolerances)
 
 
 def verdict_history(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = YEAR_CLOSES
 ) -> DataFrame:
-    """Rebuild each line's verdicts at every year's close, to see deviations open and clear."""
+    """Replay the reconciliation on what had been loaded by each cutoff.
+
+    One row per line and period in which its verdict stood, which tells when a gap arose or closed.
+    """
     return scenarios.verdict_periods(read_lines(spark, data_dir, keep=["loaded_at"]), cutoffs)
 
 
 def reconcile_residual_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the unsettled lines again and again, since settled ones distort group totals."""
+    """Repeat the reconciliation on its own leftovers for as long as that finds matches.
+
+    Matched lines stay in the group totals of later stages and can hide further matches. One row per
+    line, with its first and its last verdict.
+    """
     return scenarios.reconcile_until_stable(read_lines(spark, data_dir))

@@ -13,17 +13,24 @@ _COMPARISON = ("ordinal", "own_tax", "other_tax", "difference", "hit")
 
 
 def parse_invoice_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every line's typed date, and give it its April-to-March fiscal year."""
+    """Show the date and fiscal year that each line's typed date was taken for.
+
+    A date that cannot be read is null. It and the dates outside the known years get the year ``0``.
+    """
     return clean_lines(read_lines(spark, data_dir)).select(*_LINE, "invoice_date", "FY")
 
 
 def normalize_invoice_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce every invoice number to the core by which stage 2 compares it."""
+    """Show each line's invoice number beside the bare serial by which stage 2 compares it."""
     return clean_lines(read_lines(spark, data_dir)).select(*_LINE, "invoiceno", "invoiceno_New1")
 
 
 def prepare_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean both ledgers, rank exact copies, and zero the tax that must not count."""
+    """Show the lines of both ledgers as they enter stage 1.
+
+    ``raw_tax`` is the exact sum of the tax heads. ``first_tax`` is what counts of it: rounded, and
+    0 on a repeat (``dup_rank`` above 1), a negative line or a line without a number.
+    """
     identity = ("gstin", "ctinno", "invoiceno", "invoice_date", "FY")
     findings = ("valid_id", "raw_tax", "dup_rank", "first_tax")
     prepared = prepare(read_lines(spark, data_dir))
@@ -31,55 +38,79 @@ def prepare_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mark_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Point each repeated line to its original, and settle every line's final tax."""
+    """Show which lines are copies, of which line, and what tax each finally carries.
+
+    Besides exact repeats, this catches a bill entered again with its number spelled differently.
+    """
     return deduplicate(read_lines(spark, data_dir)).select(
         *_LINE, "invoiceno_New1", "norm_rank", "is_duplicate", "duplicate_of", "totaltax"
     )
 
 
 def match_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage 1: compare tax by counterparty and invoice number as written."""
+    """Show stage 1 for every line: the totals under its counterparty and number as written."""
     return stage_figures(read_lines(spark, data_dir), matching.EXACT, *_COMPARISON)
 
 
 def match_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage 2: compare tax by counterparty, normalised number and fiscal year."""
+    """Show stage 2 for every line: the totals under its counterparty, bare serial and year."""
     return stage_figures(read_lines(spark, data_dir), matching.NORMALIZED, *_COMPARISON)
 
 
 def match_taxable_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage 3: compare tax by counterparty, taxable value and fiscal year."""
+    """Show stage 3 for every line: the totals under its counterparty, taxable value and year.
+
+    This finds invoices whose number is wrong altogether. Lines matched earlier are not
+    ``eligible``.
+    """
     lines = read_lines(spark, data_dir)
     return stage_figures(lines, matching.TAXABLE_VALUE, "eligible", *_COMPARISON)
 
 
 def match_counterparty_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage 4: compare the tax of a counterparty's whole fiscal year."""
+    """Show stage 4 for every line: the totals of its counterparty's entire year.
+
+    ``other_tax`` is fractional, because a line that is not ``paired`` faces a mean over the years.
+    """
     figures = ("ordinal", "paired", "own_tax", "other_tax", "hit")
     return stage_figures(read_lines(spark, data_dir), matching.COUNTERPARTY_YEAR, *figures)
 
 
 def match_invoice_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage 5: compare tax by counterparty, fiscal year and the total of the line's invoice."""
+    """Show stage 5 for every line: the totals under its counterparty, year and ``invoice_tax``.
+
+    This finds invoices that differ in both number and value. Lines that stages 1 to 3 matched are
+    not ``eligible``.
+    """
     lines = read_lines(spark, data_dir)
     return stage_figures(lines, matching.INVOICE_TOTAL, "invoice_tax", "eligible", *_COMPARISON)
 
 
 def counterpart_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each line and stage whether a counterpart exists at all, whatever the amounts."""
+    """Tell missing counterparts from mismatched ones, with one flag per line and stage."""
     return diagnostics.flag_counterparts(pooled_verdicts(spark, data_dir))
 
 
 def match_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how selective and how ambiguous each stage's key is."""
+    """Profile the five stages' keys, in one row each.
+
+    Many one-sided keys mean that a key is too strict, and large or uneven groups that it is too
+    loose.
+    """
     return diagnostics.key_overlap(read_lines(spark, data_dir))
 
 
 def matched_line_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give auditors the deciding stage and the partner line of every match."""
+    """Trace each matched line to the stage that matched it and to its opposite line.
+
+    The partner is null where a line matched only as part of its group.
+    """
     return diagnostics.match_evidence(pooled_verdicts(spark, data_dir))
 
 
 def match_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many lines and how much tax each tier settles, and what is left after it."""
+    """Follow each side's sound lines down the five tiers of verdicts, in ten rows.
+
+    It shows how much of a result rests on the weaker tiers.
+    """
     return diagnostics.tier_funnel(pooled_verdicts(spark, data_dir))

@@ -22,7 +22,11 @@ CASE_SUMMARIES = "case_summaries"
 def validate_uploads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Accept or reject each request, and write the rejected ones to a table of their own."""
+    """Check that each request has both files, with headers of the right width.
+
+    Columns bind by position, so any other width would shift them. Returns one row per request, and
+    also stores the refused ones with their reason.
+    """
     checked = operators.check_requests(_uploads(spark, data_dir)).drop("case_id", "submitted_at")
     store = Store(spark, output_dir)
     with store.change() as change:
@@ -34,21 +38,31 @@ def validate_uploads(
 def scan_register_files(
     spark: SparkSession, data_dir: str, archive_dir: str | None = None
 ) -> DataFrame:
-    """Save the uploaded registers as files in a new folder, and read them into typed lines."""
+    """Archive the uploaded registers as files in a new folder, and read them as typed lines.
+
+    One row per kept record. ``request_id`` and ``record_no`` lead back to its file and its place.
+    """
     return _scan_files(spark, data_dir, archive_dir, labels.REGISTER)
 
 
 def scan_portal_files(
     spark: SparkSession, data_dir: str, archive_dir: str | None = None
 ) -> DataFrame:
-    """Save the uploaded statements as files in a new folder, and read them into typed lines."""
+    """Archive the uploaded statements as files in a new folder, and read them as typed lines.
+
+    One row per kept record. ``request_id`` and ``record_no`` lead back to its file and its place.
+    """
     return _scan_files(spark, data_dir, archive_dir, labels.PORTAL)
 
 
 def quarantine_bad_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the records that reading drops, pads or blanks, so that senders can mend them."""
+    """Store every uploaded record that could not be read in full, as it was sent.
+
+    Reading never fails on such a record, so this table is the only trace of what it lost. ``kept``
+    tells whether the rest of the record still takes part.
+    """
     bad_records = operators.find_bad_records(_uploads(spark, data_dir))
     store = Store(spark, output_dir)
     with store.change() as change:
@@ -59,7 +73,11 @@ def quarantine_bad_records(
 def reconcile_uploads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = STANDARD
 ) -> DataFrame:
-    """Take every request that has not been served yet from its two files to its three reports."""
+    """Turn every request that has not been served yet into its own three reports.
+
+    Refused requests are stored with a reason. Returns ``Main_Output`` of all requests served so
+    far.
+    """
     store = Store(spark, output_dir)
     with store.change() as change:
         serve_requests(change, _uploads(spark, data_dir), rules)
@@ -89,9 +107,10 @@ def reconcile_files(
 def upsert_resubmitted_uploads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep one ``Summary`` per case: that of its latest accepted request.
+    """Store for each case the ``Summary`` of its latest accepted request, and no other.
 
-    Only a request that is newer than its case's stored one is reconciled.
+    Companies send corrected files under the same case. A request is reconciled only if it is newer
+    than the one that its case already has.
     """
     uploads = _uploads(spark, data_dir)
     accepted = operators.check_requests(uploads).where(operators.is_accepted())

@@ -22,7 +22,7 @@ DAILY_GREETINGS = "daily_greetings"
 def stream_reconcile_uploads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Serve requests as they arrive, writing each one's reports once, and log the outcomes."""
+    """Run ``reconcile_uploads`` on each new batch of requests, and return the request log."""
     job = StreamJob(REQUEST_LOG, data_dir, Store(spark, output_dir), pace)
     return job.run(
         job.read("ledger_uploads"),
@@ -33,7 +33,7 @@ def stream_reconcile_uploads(
 def stream_amended_portal_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each company's filed totals per return period current as amendments arrive.
+    """Keep the portal's totals by company and return period in step with its amendments.
 
     The statement's amounts are stored once and never rewritten: what a line last added to the
     totals is told by its previous amendment, if it has one, and else by the original.
@@ -67,7 +67,10 @@ def stream_amended_portal_totals(
 def stream_daily_greetings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep daily greeting totals current, despite repeated and late deliveries."""
+    """Keep one row per day with its greetings, its active accounts and its late arrivals.
+
+    A post counts once, for the day on which it was made, however often or late it is delivered.
+    """
     job = StreamJob(DAILY_GREETINGS, data_dir, Store(spark, output_dir), pace)
     # A stream cannot count distinct values, so posts and active accounts become one kind of row,
     # each of which is let through once and then counted.

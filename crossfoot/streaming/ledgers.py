@@ -34,7 +34,10 @@ _PORTAL_CLOCK = "portal_clock"
 def stream_duplicate_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Warn of repeated bookings as register lines arrive, before their tax is claimed twice."""
+    """Keep a table of the register lines that have been booked more than once.
+
+    One row per set of exact copies, raised as soon as the second one arrives.
+    """
     job = StreamJob(DUPLICATE_ALERTS, data_dir, Store(spark, output_dir), pace)
     key = ["ctinno", "invoiceno", "FY", "taxablevalue", "raw_tax"]
     alerts = (
@@ -53,7 +56,10 @@ def stream_duplicate_alerts(
 def stream_invoice_balances(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep a list of the invoices whose booked and filed tax don't agree yet."""
+    """Keep the rows of ``invoice_comparison`` that are out of balance.
+
+    An invoice drops out when its sides come to agree, and comes back if a later line upsets them.
+    """
     job = StreamJob(OPEN_BALANCES, data_dir, Store(spark, output_dir), pace)
     copy_key = ["ctinno", *EXACT_COPY_KEY]
     lines = _cleaned_lines(job).select(*copy_key)
@@ -90,10 +96,10 @@ def stream_live_summary(
 def stream_unfiled_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Alert when a booked invoice has not shown up on the portal within 60 days.
+    """Keep a table of the booked invoices that missed their 60 days for reaching the portal.
 
     Time is told by the latest portal line and not by the wall clock, so a feed that lags behind
-    raises no false alarm.
+    raises no false alarm. A line that arrives out of order can change or withdraw an alert.
     """
     job = StreamJob(UNFILED_ALERTS, data_dir, Store(spark, output_dir), pace)
     watched = F.col("valid_id") & (F.col("invoiceno") != MISSING) & (F.col("raw_tax") > 0)

@@ -75,6 +75,7 @@ def messy_tables(seed: int, invoices: int = 260) -> dict[str, list[dict]]:
         "portal_amendments": _amendments(draw, portal),
         "ledger_uploads": _uploads(draw),
         "match_reviews": _reviews(draw, register, portal),
+        # The names and mail addresses are made up for the tests.
         "companies": [
             {"gstin": BUYER, "company_name": "First Buyer", "report_email": " Tax@example.test "},
             {"gstin": "007", "company_name": None, "report_email": "Tax@example.test"},
@@ -165,6 +166,7 @@ def _uploads(draw: random.Random) -> list[dict]:
         for request_id in range(-1, 11)
     ]
     register, portal = requests[0]["register_csv"], requests[0]["portal_csv"]
+    # Deliberately corrupted records and files, made up for the tests.
     bad_records = f'\n  \na,b\n{"," * 9}\na,soon,,7,{SUPPLIER},"1,200.00",#REF!, 1.2E+02 ,.5\n""'
     flaws = [
         {"register_csv": "\ufeff" + register + bad_records},

@@ -164,6 +164,7 @@ def test_wish_boxes_are_told_from_their_lookalikes(spark):
 
 def test_wish_boxes_in_scrambled_pages(spark):
     draw = random.Random(4)
+    # Scrambled markup, made up for this test.
     markup = ["<textarea", "</TEXTAREA>", "<script", "</script", "<!--", "-->", "<a", "</a", "<"]
     inside = [" title", " TITLE=", "=", '"', "'", ">", ">", " ", "/", WISH, f' title="{WISH}"']
     pieces = [*markup, *inside, f"<textarea title='{WISH}'></textarea>"]

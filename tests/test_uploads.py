@@ -21,6 +21,7 @@ RECORD = ["request_id", "record_no", "header_fields", "raw_record"]
 
 def test_files_cut_into_blocks_give_the_records_of_the_whole_text(spark, tmp_path):
     draw = random.Random(29)
+    # Scrambled CSV, made up for this test.
     pieces = ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "\r", " ", "a", "é"]
     texts = {number: "".join(draw.choices(pieces, k=draw.randrange(160))) for number in range(40)}
     texts |= {40: "", 41: "\ufeff", 42: '\ufeff"h\n"\n\n' + '"a\n\n \r\nb",c\r\n' * 30}
