@@ -8,7 +8,7 @@ from dataclasses import replace
 
 from crossfoot.jobs import JOBS, takes
 from crossfoot.operators.reports import sort_for_reading
-from crossfoot.operators.requests import rows_of_request
+from crossfoot.operators.serving import rows_of_request
 from crossfoot.plans.uploads import reconcile_files
 from crossfoot.rules import CORRECTED, STANDARD, TOLERANCE
 from crossfoot.session import build_session

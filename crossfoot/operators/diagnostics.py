@@ -7,7 +7,7 @@ from crossfoot import labels
 from crossfoot.functions.amounts import sum_where
 from crossfoot.functions.sides import has_verdict, is_matched, on_portal, on_register
 from crossfoot.operators.cleaning import clean_lines
-from crossfoot.operators.groups import Groups, Key, within_groups
+from crossfoot.operators.groups import Groups, within_groups
 from crossfoot.operators.matching import (
     COUNTERPARTY_YEAR,
     EXACT,
@@ -18,15 +18,17 @@ from crossfoot.operators.matching import (
     Stage,
     run_stages,
 )
+from crossfoot.operators.reconcile import classify
 from crossfoot.rules import STANDARD, Rules
 from crossfoot.sources.scratch import checkpoint
 
 
 def compare_up_to(lines: DataFrame, last: Stage, rules: Rules = STANDARD) -> DataFrame:
-    """Clean stacked lines and add the figures of the stages up to this one."""
+    """Clean stacked lines and add all figures of the stages up to this one."""
 
     def step(part: DataFrame, counterparty: Groups) -> DataFrame:
-        return run_stages(clean_lines(part, rules), counterparty, rules, STAGES[: last.number])
+        cleaned = clean_lines(part, rules)
+        return run_stages(cleaned, counterparty, rules, STAGES[: last.number], evidence=True)
 
     return within_groups(lines, ["ctinno"], step)
 
@@ -48,13 +50,13 @@ def stage_figures(
     return compare_up_to(lines, stage, rules).selectExpr("Datasource", "row_id", *named)
 
 
-def flag_counterparts(verdicts: DataFrame, scope: Key = ()) -> DataFrame:
-    """For each line and stage, whether the other side has a line to pair it with.
+def flag_counterparts(lines: DataFrame) -> DataFrame:
+    """For each stacked line and stage, whether the other side has a line to pair it with.
 
-    The last flag also asks that this line is still unmatched and that its group carries tax.
+    The last flag also asks that the other line is still unmatched and that its group carries tax.
     """
-    partner_tax = _of_partner(INVOICE_TOTAL, F.col(INVOICE_TOTAL["own_tax"]), scope)
-    return verdicts.select(
+    partner_tax = _of_partner(INVOICE_TOTAL, F.col(INVOICE_TOTAL["own_tax"]))
+    return compare_up_to(lines, INVOICE_TOTAL).select(
         "Datasource",
         "row_id",
         F.col(EXACT["paired"]).alias("Flag"),
@@ -65,16 +67,17 @@ def flag_counterparts(verdicts: DataFrame, scope: Key = ()) -> DataFrame:
     )
 
 
-def match_evidence(verdicts: DataFrame, scope: Key = ()) -> DataFrame:
+def match_evidence(lines: DataFrame) -> DataFrame:
     """Each matched line with the stage that decided it and the line it was paired with there."""
     line = F.struct(F.col("row_id"), F.col("Final_Remarks").alias("remarks"))
+    verdicts = classify(compare_up_to(lines, INVOICE_TOTAL), STANDARD)
     explained = verdicts.withColumn("evidence", F.lit(None))
     for stage in STAGES:
         evidence = F.struct(
             F.lit(stage.name).alias("stage"),
             F.col(stage["ordinal"]).alias("ordinal"),
             F.col(stage["own_tax"]).alias("own_tax"),
-            _of_partner(stage, line, scope).alias("partner"),
+            _of_partner(stage, line).alias("partner"),
         )
         deciding = F.when(has_verdict(stage.verdict), evidence).otherwise(F.col("evidence"))
         explained = explained.withColumn("evidence", deciding)
@@ -163,7 +166,7 @@ def stratified_sample(verdicts: DataFrame, per_stratum: int = 5, seed: int = 0)
     )
 
 
-def _of_partner(stage: Stage, value: Column, scope: Key) -> Column:
+def _of_partner(stage: Stage, value: Column) -> Column:
     """A value of the other side's line in the same place. The window holds two lines at most."""
-    pair = Window.partitionBy("ctinno", *scope, *stage.key, stage["ordinal"]).orderBy("is_portal")
+    pair = Window.partitionBy("ctinno", *stage.key, stage["ordinal"]).orderBy("is_portal")
     return F.coalesce(F.lead(value).over(pair), F.lag(value).over(pair))

@@ -77,6 +77,15 @@ INVOICE_TOTAL = Stage(
 STAGES = (EXACT, NORMALIZED, TAXABLE_VALUE, COUNTERPARTY_YEAR, INVOICE_TOTAL)
 # A balanced year is the weakest evidence, so stage 5 outranks stage 4 in the verdict.
 STAGES_BY_PRECEDENCE = (EXACT, NORMALIZED, TAXABLE_VALUE, INVOICE_TOTAL, COUNTERPARTY_YEAR)
+# These compare one invoice with itself, so their totals can also show an excess.
+INVOICE_STAGES = (EXACT, NORMALIZED)
+
+_EVIDENCE_ONLY = [
+    stage[figure]
+    for stage in STAGES
+    for figure in ("ordinal", "paired", "eligible", "own_tax", "other_tax")
+    if not (stage in INVOICE_STAGES and figure.endswith("_tax"))
+]
 
 
 def run_stages(
@@ -85,10 +94,17 @@ def run_stages(
     rules: Rules,
     stages: Sequence[Stage] = STAGES,
     tolerance_column: str | None = None,
+    evidence: bool = False,
 ) -> DataFrame:
     """Add the figures of some stages to cleaned lines. Stages 1 and 2 also find the duplicates.
 
-    A ``tolerance_column`` takes the place of the rules' tolerance, and must be part of the key.
+    Args:
+        lines: Cleaned lines, with the figures of any stage that these build on.
+        counterparty: Their groups, from ``within_groups``.
+        rules: The rule set to apply.
+        stages: The stages to run, in order.
+        tolerance_column: A column of the groups' key to use in place of the rules' tolerance.
+        evidence: Keep all figures, and not only those that a verdict needs.
     """
     tolerance = tolerance_column or rules.tolerance
     for stage in stages:
@@ -101,6 +117,8 @@ def run_stages(
         else:
             compare = partial(_compare_invoices, rules=rules, stage=stage)
             lines = counterparty.subdivide(lines, stage.key, compare)
+        if not evidence:
+            lines = lines.drop(*_EVIDENCE_ONLY)
     return lines
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from crossfoot import labels
 from crossfoot.operators.cleaning import clean_lines
 from crossfoot.operators.groups import Groups, derive, within_groups
-from crossfoot.operators.matching import EXACT, NORMALIZED, STAGES_BY_PRECEDENCE, run_stages
+from crossfoot.operators.matching import INVOICE_STAGES, STAGES_BY_PRECEDENCE, run_stages
 from crossfoot.rules import MISSING, STANDARD, Rules
 
 
@@ -23,8 +23,8 @@ def reconcile(lines: DataFrame, rules: Rules = STANDARD, scope: Sequence[str] =
         scope: Columns that divide the lines into separate reconciliations, such as ``gstin``.
 
     Returns:
-        One row per line with the cleaned columns, ``totaltax``, the verdict ``Final_Remarks``
-        and every stage's figures. Spark skips the work for columns that are not selected.
+        One row per line with the cleaned columns, the final tax ``totaltax``, the verdict
+        ``Final_Remarks``, and the ranks and stage figures that the verdict rests on.
     """
 
     def step(part: DataFrame, counterparty: Groups) -> DataFrame:
@@ -69,7 +69,7 @@ def _faults(rules: Rules) -> list[tuple[str, str]]:
 def _excesses() -> list[tuple[str, str]]:
     """Name the side with more tax, where an invoice number was found with tax on the other side."""
     excesses = []
-    for stage in (EXACT, NORMALIZED):
+    for stage in INVOICE_STAGES:
         own, other = stage["own_tax"], stage["other_tax"]
         differs = f"{other} != 0 AND {other} != {own}"
         excesses.append((f"{differs} AND ({own} > {other}) = is_portal", labels.EXCESS_IN_PORTAL))

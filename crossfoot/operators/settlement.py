@@ -1,6 +1,6 @@
 """Clearing open tax by grouping any number of invoices on both sides into sets that balance.
 
-This is subset sum, which no method solves exactly at every size. Here Spark arranges the invoices
+This is subset sum, which no known method solves quickly at every size. So Spark arranges invoices
 of two parties into blocks of at most ``BLOCK_SLOTS`` amounts, and each block is searched in full.
 For most parties one block holds everything. Larger ones go through several arrangements: neighbours
 in date, then neighbours in tax, and then all that is left, merged into a single block of bundles,
@@ -8,7 +8,7 @@ with new bundles for as long as something clears. No invoice is left out of any
 """
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -48,6 +48,7 @@ def settle(invoices: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
         members = arranged.join(sets, [*_BLOCK, "slot"])
         settled.append(members.select(*_SHOWN, *_SET_FIGURES, F.lit(found_by).alias("found_by")))
         left_over = arranged.join(sets, [*_BLOCK, "slot"], "left_anti")
+        # Parties that fitted one block have been searched in full.
         unfinished = left_over.where(F.col("booked") + F.col("filed") > BLOCK_SLOTS)
         if found_by == _SHUFFLED:
             unfinished = unfinished.join(sets, list(PARTIES), "left_semi")
@@ -57,7 +58,7 @@ def settle(invoices: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
     return reduce(DataFrame.union, settled)
 
 
-def _arrangements() -> Iterator[tuple[str, partial]]:
+def _arrangements() -> Iterator[tuple[str, Callable[[DataFrame], DataFrame]]]:
     yield "date", partial(_as_neighbours, order="invoice_date")
     yield "tax", partial(_as_neighbours, order="open_tax")
     yield "smallest", partial(_as_bundles, order="open_tax")
@@ -153,18 +154,23 @@ def _largest_balanced_set(values: np.ndarray, tolerance: int) -> np.ndarray:
     """Meet in the middle (Horowitz and Sahni, 1974). Returns a mask, all false if nothing fits."""
     half = len(values) // 2
     (first_net, first_size), (second_net, second_size) = map(_subsets, np.split(values, [half]))
+    # Each subset of the first half is balanced by one range of the second half's sorted subsets.
     order = np.argsort(second_net, kind="stable")
     low = np.searchsorted(second_net[order], -first_net - tolerance)
     high = np.searchsorted(second_net[order], -first_net + tolerance, side="right")
     (firsts,) = np.nonzero(low < high)
+    # reduceat also reduces the stretches between the ranges; in this order those stay short.
     firsts = firsts[np.argsort(low[firsts], kind="stable")]
     bounds = np.column_stack([low[firsts], high[firsts]]).ravel()
     best_second_size = np.maximum.reduceat(np.append(second_size[order], 0), bounds)[::2]
+
     first = firsts[np.argmax(first_size[firsts] + best_second_size)]
     seconds = order[low[first] : high[first]]
     second = seconds[np.argmax(second_size[seconds])]
-    chosen = ((first | second << half) >> np.arange(len(values))) & 1 == 1
-    return chosen & (values[chosen] > 0).any() & (values[chosen] < 0).any()
+    bits = first | (second << half)
+    chosen = ((bits >> np.arange(len(values))) & 1).astype(bool)
+    has_both_sides = (values[chosen] > 0).any() and (values[chosen] < 0).any()
+    return chosen & has_both_sides
 
 
 def _subsets(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -88,7 +88,7 @@ def match_invoice_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counterpart_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell missing counterparts from mismatched ones, with one flag per line and stage."""
-    return diagnostics.flag_counterparts(pooled_verdicts(spark, data_dir))
+    return diagnostics.flag_counterparts(read_lines(spark, data_dir))
 
 
 def match_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def matched_line_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The partner is null where a line matched only as part of its group.
     """
-    return diagnostics.match_evidence(pooled_verdicts(spark, data_dir))
+    return diagnostics.match_evidence(read_lines(spark, data_dir))
 
 
 def match_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from crossfoot import labels
 from crossfoot.operators import uploads as operators
 from crossfoot.operators.incremental import take_newer
 from crossfoot.operators.reports import tax_by_year
-from crossfoot.operators.requests import REJECTED, REQUEST_LOG, serve_requests
+from crossfoot.operators.serving import REJECTED, REQUEST_LOG, serve_requests
 from crossfoot.rules import STANDARD, Rules
 from crossfoot.sources.scratch import fresh_folder
 from crossfoot.sources.store import Store

@@ -7,7 +7,7 @@ from crossfoot.functions.amounts import TAX_HEADS
 from crossfoot.operators.greetings import delivered_posts
 from crossfoot.operators.incremental import adjust_totals, amended_lines, take_amendments
 from crossfoot.operators.reports import filed_by_period
-from crossfoot.operators.requests import REQUEST_LOG, serve_requests
+from crossfoot.operators.serving import REQUEST_LOG, serve_requests
 from crossfoot.sources.store import Change, Store
 from crossfoot.sources.tables import read_table
 from crossfoot.sources.uploads import Uploads

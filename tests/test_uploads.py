@@ -7,7 +7,7 @@ import random
 import pytest
 
 from crossfoot import cli, labels
-from crossfoot.operators.requests import REJECTED, REQUEST_LOG, rows_of_request
+from crossfoot.operators.serving import REJECTED, REQUEST_LOG, rows_of_request
 from crossfoot.operators.uploads import check_requests
 from crossfoot.plans.uploads import reconcile_files, reconcile_uploads
 from crossfoot.sources.csv_files import WHOLE_FILE_SETTING
