@@ -10,7 +10,7 @@ from crossfoot.jobs import JOBS, takes
 from crossfoot.operators.reports import sort_for_reading
 from crossfoot.operators.serving import rows_of_request
 from crossfoot.plans.uploads import reconcile_files
-from crossfoot.rules import CORRECTED, STANDARD, TOLERANCE
+from crossfoot.rules import CORRECTED, STANDARD, TOLERANCE, Rules
 from crossfoot.session import build_session
 from crossfoot.sources.csv_files import write_csv
 from crossfoot.sources.store import Store
@@ -37,24 +37,27 @@ def _list_jobs(arguments: argparse.Namespace) -> None:
 
 
 def _reconcile(arguments: argparse.Namespace) -> None:
-    rules = replace(_RULE_SETS[arguments.rules], tolerance=arguments.tolerance)
     paths = arguments.register, arguments.portal, arguments.output
-    log = reconcile_files(build_session(), *paths, arguments.request_id, rules)
+    log = reconcile_files(build_session(), *paths, arguments.request_id, _rules(arguments))
     for status, requests in log.groupBy("status").count().orderBy("status").collect():
         print(f"{status}: {requests}")
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    job, pace = JOBS[arguments.job], Pace(arguments.files_per_batch, arguments.every)
-    if pace != CATCH_UP and not takes(job, "pace"):
-        raise SystemExit(f"{arguments.job} is not a stream; drop --every and --files-per-batch")
+    job, options = JOBS[arguments.job], {}
+    if (pace := Pace(arguments.files_per_batch, arguments.every)) != CATCH_UP:
+        options["pace"] = pace
+    if (rules := _rules(arguments)) != STANDARD:
+        options["rules"] = rules
+    for option in options:
+        if not takes(job, option):
+            raise SystemExit(f"the {option} of {arguments.job} cannot be changed")
+
     spark = build_session(f"crossfoot {arguments.job}")
-    if takes(job, "pace"):
-        job(spark, arguments.data, arguments.output, pace)
-    elif takes(job, "output_dir"):
-        job(spark, arguments.data, arguments.output)
+    if takes(job, "output_dir"):
+        job(spark, arguments.data, arguments.output, **options)
     else:
-        Store(spark, arguments.output).publish(arguments.job, job(spark, arguments.data))
+        Store(spark, arguments.output).publish(arguments.job, job(spark, arguments.data, **options))
     print("tables:", ", ".join(Store(spark, arguments.output).tables))
 
 
@@ -85,25 +88,30 @@ def _export(arguments: argparse.Namespace) -> None:
     write_csv(sort_for_reading(arguments.table, rows), arguments.to)
 
 
+def _rules(arguments: argparse.Namespace) -> Rules:
+    return replace(_RULE_SETS[arguments.rules], tolerance=arguments.tolerance)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="crossfoot", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--output", required=True, help="the folder that holds the result tables")
+    ruled = argparse.ArgumentParser(add_help=False, parents=[stored])
+    ruled.add_argument("--rules", choices=_RULE_SETS, default="standard")
+    ruled.add_argument("--tolerance", type=int, default=TOLERANCE)
 
     command = commands.add_parser("jobs", help="list the jobs, or describe one")
     command.add_argument("job", nargs="?", choices=JOBS, metavar="job")
     command.set_defaults(action=_list_jobs)
 
-    command = commands.add_parser("reconcile", parents=[stored], help="reconcile CSV files")
+    command = commands.add_parser("reconcile", parents=[ruled], help="reconcile CSV files")
     command.add_argument("--register", required=True, help="register files, named <request id>.csv")
     command.add_argument("--portal", required=True, help="portal files, named likewise")
     command.add_argument("--request-id", type=int, help="the id for two single files of any name")
-    command.add_argument("--rules", choices=_RULE_SETS, default="standard")
-    command.add_argument("--tolerance", type=int, default=TOLERANCE)
     command.set_defaults(action=_reconcile)
 
-    command = commands.add_parser("run", parents=[stored], help="run a job on the input tables")
+    command = commands.add_parser("run", parents=[ruled], help="run a job on the input tables")
     command.add_argument("job", choices=JOBS, metavar="job", help="see the command 'jobs'")
     command.add_argument("--data", required=True, help="the folder that holds the input tables")
     command.add_argument("--every", help="keep a stream running, such as every '5 minutes'")

@@ -26,15 +26,17 @@ def serve_requests(change: Change, uploads: Uploads, rules: Rules = STANDARD) ->
     Log and reports are committed together, so a logged request is always complete.
     """
     if change.has(REQUEST_LOG):
-        uploads = uploads.without(change.read(REQUEST_LOG))
-        if uploads.requests.isEmpty():
+        new_requests = materialize(uploads.without(change.read(REQUEST_LOG)).requests)
+        if new_requests.isEmpty():
             return
+        uploads = uploads.only(new_requests)
     checked = materialize(check_requests(uploads))
+    rejected = materialize(rejections(checked))
+    detail = checkpoint(reconcile_requests(uploads.without(rejected), rules))
     accepted = checked.where(is_accepted()).select("request_id")
-    detail = checkpoint(reconcile_requests(uploads.only(accepted), rules))
     for name, report in all_reports(detail, scopes=accepted).items():
         change.append(name, report, change.buckets("request_id"))
-    change.append(REJECTED, rejections(checked))
+    change.append(REJECTED, rejected)
     change.append(REQUEST_LOG, log_outcomes(checked, detail))
 
 

@@ -57,11 +57,14 @@ def append_count_log(
     pages = read_table(spark, data_dir, "birthday_pages")
     store = Store(spark, output_dir)
     with store.change() as change:
-        if not change.has(COUNT_LOG):
+        if change.has(COUNT_LOG):
+            # Finding the new ids first keeps the pages themselves out of the shuffle.
+            ids = pages.select("page_id").join(change.read(COUNTED_PAGES), "page_id", "left_anti")
+            pages = pages.join(materialize(ids), "page_id", "left_semi")
+        else:
             change.append(COUNT_LOG, read_table(spark, data_dir, "count_log"))
             change.declare(COUNTED_PAGES, pages.select("page_id").schema)
-        new_pages = pages.join(change.read(COUNTED_PAGES), "page_id", "left_anti")
-        counted = materialize(greetings.count_wish_boxes(new_pages))
+        counted = materialize(greetings.count_wish_boxes(pages))
         if not counted.isEmpty():
             runs = counted.selectExpr("account_id", "fetched_at AS bday", "wish_boxes AS tcount")
             change.append(COUNT_LOG, runs.where(F.col("tcount") > 0))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crossfoot.operators.cleaning import stack_ledgers
 from crossfoot.operators.reconcile import reconcile
+from crossfoot.rules import STANDARD, Rules
 from crossfoot.sources.tables import read_table
 
 
@@ -20,11 +21,15 @@ def read_lines(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) ->
     return stack_ledgers(*read_ledgers(spark, data_dir), keep)
 
 
-def pooled_verdicts(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
+def pooled_verdicts(
+    spark: SparkSession, data_dir: str, rules: Rules = STANDARD, keep: Sequence[str] = ()
+) -> DataFrame:
     """The two ledgers reconciled as a whole."""
-    return reconcile(read_lines(spark, data_dir, keep))
+    return reconcile(read_lines(spark, data_dir, keep), rules)
 
 
-def company_verdicts(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
+def company_verdicts(
+    spark: SparkSession, data_dir: str, rules: Rules = STANDARD, keep: Sequence[str] = ()
+) -> DataFrame:
     """The two ledgers reconciled for each company on its own."""
-    return reconcile(read_lines(spark, data_dir, keep), scope=["gstin"])
+    return reconcile(read_lines(spark, data_dir, keep), rules, scope=["gstin"])

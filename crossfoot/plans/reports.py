@@ -9,6 +9,7 @@ from crossfoot import labels
 from crossfoot.functions.sides import is_matched
 from crossfoot.operators import reports
 from crossfoot.plans.inputs import company_verdicts, pooled_verdicts
+from crossfoot.rules import STANDARD, Rules
 from crossfoot.sources.scratch import checkpoint
 from crossfoot.sources.store import Change, Store, part_location
 from crossfoot.sources.tables import read_table
@@ -37,43 +38,47 @@ _OVERVIEW_COLUMNS = (
 
 
 def reconcile_detail(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = STANDARD
 ) -> DataFrame:
     """Reconcile the two ledgers and store all lines, each with its verdict, as ``Main_Output``.
 
     Companies are pooled: a line may match or duplicate one of another ``gstin``.
     """
-    detail = reports.detail_report(pooled_verdicts(spark, data_dir))
+    detail = reports.detail_report(pooled_verdicts(spark, data_dir, rules))
     return Store(spark, output_dir).publish(labels.MAIN_OUTPUT, detail)
 
 
 def report_by_invoice(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = STANDARD
 ) -> DataFrame:
     """Store ``Aggregation``, in which an accountant looks up how an invoice came out.
 
     One row per verdict, counterparty and raw number with each side's tax, plus a ``GrandTotal``.
     """
-    report = reports.tax_by_invoice(pooled_verdicts(spark, data_dir))
+    report = reports.tax_by_invoice(pooled_verdicts(spark, data_dir, rules))
     return Store(spark, output_dir).publish(labels.AGGREGATION, report)
 
 
-def report_by_year(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def report_by_year(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = STANDARD
+) -> DataFrame:
     """Store ``Summary``, which shows how much tax is at stake under each verdict.
 
     One row per verdict and fiscal year with each side's tax, plus a ``GrandTotal``.
     """
-    report = reports.tax_by_year(pooled_verdicts(spark, data_dir))
+    report = reports.tax_by_year(pooled_verdicts(spark, data_dir, rules))
     return Store(spark, output_dir).publish(labels.SUMMARY, report)
 
 
-def publish_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def publish_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = STANDARD
+) -> DataFrame:
     """Store all three reports in one commit, so that they always belong to the same run.
 
     Each is sorted for reading, and nothing is committed unless both grand totals equal the detail.
     Returns the key columns of every stored row, with its ``report`` and its ``row_no`` there.
     """
-    detail = checkpoint(reports.detail_report(pooled_verdicts(spark, data_dir)))
+    detail = checkpoint(reports.detail_report(pooled_verdicts(spark, data_dir, rules)))
     three = reports.all_reports(detail)
     store = Store(spark, output_dir)
     with store.change() as change:
@@ -86,7 +91,7 @@ def publish_reports(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def customer_deviation_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = STANDARD
 ) -> DataFrame:
     """Store the unmatched lines in one folder per company.
 
@@ -95,12 +100,12 @@ def customer_deviation_report(
     """
     store = Store(spark, output_dir)
     with store.change() as change:
-        _write_deviations(change, data_dir)
+        _write_deviations(change, data_dir, rules)
     return store.read(DEVIATIONS)
 
 
 def deviation_outbox(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = STANDARD
 ) -> DataFrame:
     """Store the companies' deviation folders and a dispatch list for a mailer.
 
@@ -109,14 +114,14 @@ def deviation_outbox(
     """
     store = Store(spark, output_dir)
     with store.change() as change:
-        location = part_location(_write_deviations(change, data_dir), _COMPANY_FOLDER)
+        location = part_location(_write_deviations(change, data_dir, rules), _COMPANY_FOLDER)
         companies = read_table(spark, data_dir, "companies")
         outbox = reports.address_reports(change.read(DEVIATIONS), companies)
         change.replace(OUTBOX, outbox.withColumn("report_location", location))
     return store.read(OUTBOX)
 
 
-def _write_deviations(change: Change, data_dir: str) -> str:
-    deviations = company_verdicts(change.spark, data_dir).where(~is_matched())
+def _write_deviations(change: Change, data_dir: str, rules: Rules) -> str:
+    deviations = company_verdicts(change.spark, data_dir, rules).where(~is_matched())
     change.drop(OUTBOX)
     return change.replace(DEVIATIONS, reports.detail_report(deviations), _COMPANY_FOLDER)

@@ -80,9 +80,13 @@ class Change(Snapshot):
 
     def buckets(self, *key: str) -> str:
         """A partition that spreads a key evenly."""
-        cores = self.spark.sparkContext.defaultParallelism
-        count = int(self.spark.conf.get(BUCKETS_SETTING, str(cores)))
-        return f"pmod(xxhash64({', '.join(key)}), {count})"
+        return f"pmod(xxhash64({', '.join(key)}), {self._part_count()})"
+
+    def ranges(self, rows: DataFrame, column: str) -> str:
+        """A partition that keeps nearby ids together, so changes to recent rows touch few parts."""
+        least, most = rows.agg(F.min(column), F.max(column)).fillna(0).first()
+        width = (most - least) // self._part_count() + 1
+        return f"pmod({column} div {width}, {self._part_count()})"
 
     def declare(self, table: str, schema: StructType, partition: str | None = None) -> None:
         """Create an empty table, unless the table exists."""
@@ -135,6 +139,10 @@ class Change(Snapshot):
             del self.tables[table]["folders"][part]
         self.append(table, rows)
 
+    def _part_count(self) -> int:
+        cores = self.spark.sparkContext.defaultParallelism
+        return int(self.spark.conf.get(BUCKETS_SETTING, str(cores)))
+
 
 class Store(Snapshot):
     """An output folder, opened at its latest commit. Without a path, a new one is made."""

@@ -1,6 +1,7 @@
 """Every job against its plain SQL statement, and on tables without rows."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -20,9 +21,29 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
+def run_together(request, check):
+    """Run a check for every selected job at once, since one small job leaves most cores idle."""
+    selected = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def messy_runs(request, spark, messy_dir):
+    return run_together(
+        request, lambda name: assert_matches_sql(JOBS[name](spark, messy_dir), messy_dir, name)
+    )
+
+
+@pytest.fixture(scope="module")
+def empty_runs(request, spark, empty_dir):
+    return run_together(request, lambda name: len(JOBS[name](spark, empty_dir).collect()))
+
+
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_job_equals_its_sql_on_messy_tables(spark, messy_dir, name):
-    assert assert_matches_sql(JOBS[name](spark, messy_dir), messy_dir, name) > 0
+def test_job_equals_its_sql_on_messy_tables(messy_runs, name):
+    assert messy_runs[name].result() > 0
 
 
 @pytest.mark.parametrize(
@@ -41,8 +62,8 @@ def test_job_equals_its_sql_when_groups_are_split(spark, messy_dir, name):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_job_runs_on_empty_tables(empty_runs, name):
+    assert empty_runs[name].result() == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 @pytest.mark.parametrize("name", ["top_unfiled_counterparties", "audit_sample"])

@@ -127,6 +127,19 @@ def test_verdicts_updated_in_batches_equal_a_full_run(spark, messy, tmp_path):
     assert_same_rows(store.read(VERDICTS).select(columns), expected)
 
 
+def test_amending_recent_lines_leaves_the_older_parts_alone(spark, tmp_path):
+    output = str(tmp_path / "out")
+    portal = [ledger_line(row_id, "A1", 1000, 180) for row_id in range(90)]
+    data_dir = add_files(tmp_path, portal_statement=portal, portal_amendments=[])
+    amendments.merge_portal_amendments(spark, data_dir, output)
+    before = set(Store(spark, output).folders(amendments.STATEMENT))
+    withdrawal = {"change_type": "delete", "changed_at": datetime(2019, 1, 1)}
+    changes = [withdrawal | {"change_id": row_id, "row_id": row_id} for row_id in range(70, 90)]
+    add_files(tmp_path, portal_amendments=changes)
+    assert amendments.merge_portal_amendments(spark, data_dir, output).count() == 70
+    assert len(before & set(Store(spark, output).folders(amendments.STATEMENT))) == 2
+
+
 @pytest.mark.parametrize(
     ("name", "table"),
     [("append_count_log", greetings.COUNT_LOG), ("upsert_count_log", greetings.DAILY_HISTORY)],
