@@ -81,11 +81,12 @@ def _list_superseded(arguments: argparse.Namespace) -> None:
 
 def _export(arguments: argparse.Namespace) -> None:
     store = Store(build_session(), arguments.output)
-    if arguments.request_id is None:
-        rows = store.read(arguments.table)
-    else:
-        rows = rows_of_request(store, arguments.table, arguments.request_id)
-    write_csv(sort_for_reading(arguments.table, rows), arguments.to)
+    for table in arguments.table or store.tables:
+        if arguments.request_id is None:
+            rows = store.read(table)
+        else:
+            rows = rows_of_request(store, table, arguments.request_id)
+        write_csv(sort_for_reading(table, rows), f"{arguments.to}/{table}")
 
 
 def _rules(arguments: argparse.Namespace) -> Rules:
@@ -128,9 +129,9 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("superseded", parents=[stored], help="list unused folders")
     command.set_defaults(action=_list_superseded)
 
-    command = commands.add_parser("export", parents=[stored], help="write a stored table as CSV")
-    command.add_argument("table")
-    command.add_argument("--to", required=True, help="a new folder")
+    command = commands.add_parser("export", parents=[stored], help="write stored tables as CSV")
+    command.add_argument("table", nargs="*", help="by default all tables")
+    command.add_argument("--to", required=True, help="where to make a new folder for each table")
     command.add_argument("--request-id", type=int, help="only this request's rows")
     command.set_defaults(action=_export)
     return parser

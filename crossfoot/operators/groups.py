@@ -80,7 +80,10 @@ class HotGroups(Groups):
 
     def subdivide(self, rows: DataFrame, by: Key, step: Step) -> DataFrame:
         rows, key = checkpoint(rows), _extend(self.key, by)
-        return _run_split(rows, key, step, self.limit, _find_larger(rows, key, self.limit))
+        hot = _find_larger(rows, key, self.limit)
+        if hot is None:
+            return step(spread(rows, key), Groups(key))
+        return _run_apart(rows, hot, HotGroups(key, self.limit), step)
 
 
 def within_groups(rows: DataFrame, key: Key, step: Step) -> DataFrame:
@@ -88,7 +91,11 @@ def within_groups(rows: DataFrame, key: Key, step: Step) -> DataFrame:
 
     ``rows`` is read more than once, so it should be a scan or a checkpoint.
     """
-    return _run_split(rows, tuple(key), step, *_size_groups(rows, key))
+    key = tuple(key)
+    limit, hot = _size_groups(rows, key)
+    if hot is None:
+        return step(rows.repartition(*key), Groups(key))
+    return _run_apart(rows, hot, HotGroups(key, limit), step)
 
 
 def annotate(
@@ -164,13 +171,9 @@ def _find_larger(rows: DataFrame, key: Key, limit: int) -> Column | None:
     return hashed.isin(larger) if larger else None
 
 
-def _run_split(
-    rows: DataFrame, key: tuple[str, ...], step: Step, limit: int, hot: Column | None
-) -> DataFrame:
-    if hot is None:
-        return step(rows.repartition(*key), Groups(key))
-    ordinary = step(spread(rows.where(~hot), key), Groups(key))
-    return ordinary.unionByName(step(rows.where(hot), HotGroups(key, limit)))
+def _run_apart(rows: DataFrame, hot: Column, hot_groups: HotGroups, step: Step) -> DataFrame:
+    ordinary = step(spread(rows.where(~hot), hot_groups.key), Groups(hot_groups.key))
+    return ordinary.unionByName(step(rows.where(hot), hot_groups))
 
 
 def _with_group(rows: DataFrame, key: Key) -> DataFrame:

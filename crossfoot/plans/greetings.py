@@ -1,5 +1,7 @@
 """Counting birthdays and greetings, keeping their history, and following its trend."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,14 +80,17 @@ def upsert_count_log(
     """Recount days from the posts and merge them into the daily history, replacing old counts.
 
     ``origin`` tells how a row relates to the count log that the history started from. Only the
-    months with a recounted day are written again.
+    parts with a recounted day are written again. From the log's last month on, each day is a part
+    of its own; earlier days, which are seldom recounted, are kept together by month.
     """
     store = Store(spark, output_dir)
     if not store.has(DAILY_HISTORY):
         logged = greetings.daily_totals(read_table(spark, data_dir, "count_log"))
         history = logged.selectExpr(*ACCOUNT_DAY, "total AS tcount", "'kept' AS origin")
+        (last_month,) = history.agg(F.trunc(F.max("day"), "month")).first()
+        part = f"IF(day >= DATE '{last_month or date.min}', day, trunc(day, 'month'))"
         with store.change() as change:
-            change.replace(DAILY_HISTORY, history, partition="trunc(day, 'month')")
+            change.replace(DAILY_HISTORY, history, part)
     recounted = materialize(daily_greeting_count(spark, data_dir))
     days = recounted.select(*ACCOUNT_DAY)
     origin = F.when(F.col("origin").isin("kept", "replaced"), "replaced").otherwise("inserted")

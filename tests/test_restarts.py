@@ -146,7 +146,7 @@ def test_amending_recent_lines_leaves_the_older_parts_alone(spark, tmp_path):
 )
 def test_old_history_is_not_written_again(spark, messy, tmp_path, name, table):
     (feed,), output = FEEDS[name], str(tmp_path / "out")
-    old_runs = [run for run in messy["count_log"] if run["bday"] < datetime(2020, 12, 1)]
+    old_runs = [run for run in messy["count_log"] if run["bday"] < datetime(2020, 12, 29)]
     JOBS[name](spark, add_files(tmp_path, count_log=old_runs, **{feed: []}), output)
     old_folders = set(Store(spark, output).folders(table))
     JOBS[name](spark, add_files(tmp_path, **{feed: messy[feed]}), output)

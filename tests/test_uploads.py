@@ -96,8 +96,8 @@ def test_the_command_line_takes_two_files_to_a_csv_report(spark, tmp_path, capsy
 
     cli.main(["reconcile", *files, "--tolerance", "20", *common])
     assert capsys.readouterr().out == "accepted: 1\n"
-    cli.main(["export", labels.MAIN_OUTPUT, "--to", paths["export"], *common])
-    (exported,) = (tmp_path / "export").glob("*.csv")
+    cli.main(["export", "--to", paths["export"], *common])
+    (exported,) = (tmp_path / "export" / labels.MAIN_OUTPUT).glob("*.csv")
     with exported.open(newline="") as file:
         rows = list(csv.DictReader(file))
     assert [(row["Datasource"], row["invoiceno"], row["Final_Remarks"]) for row in rows] == [
