@@ -1,5 +1,6 @@
 """Each model beats a simple rule on rows it has not seen, and cannot see what it must not."""
 
+import itertools
 import math
 import random
 from datetime import datetime, timedelta
@@ -19,7 +20,7 @@ from crossfoot.plans import learning
 from crossfoot.plans.inputs import read_ledgers, read_lines
 from crossfoot.sources.tables import read_table
 from tests.made_up import SUPPLIER, ledger_line
-from tests.support import add_files, assert_same_rows, frame, run_sql, sql_rows
+from tests.support import add_files, assert_matches_sql, assert_same_rows, frame, run_sql, sql_rows
 
 LEDGERS = ("purchase_register", "portal_statement")
 SCORECARD = (
@@ -32,6 +33,11 @@ def squared_error(pairs):
     return fmean((guess - outcome) ** 2 for guess, outcome in pairs)
 
 
+def standardised(segmented):
+    features = np.array([row[1:5] for row in segmented])
+    return (features - features.mean(axis=0)) / features.std(axis=0)
+
+
 def agreement_of_equal_cores(cores, reviews):
     """How often "the normalised numbers are equal" agrees with the judgement."""
     return fmean(
@@ -47,6 +53,20 @@ def fixed_cores(sample_dir):
     return {(line["Datasource"], line["row_id"]): line["invoiceno_New1"] for line in lines}
 
 
+@pytest.mark.parametrize(
+    ("job", "column", "most"),
+    [
+        (learning.unfiled_risk_model, "risk", 1),
+        (learning.counterparty_segments, "segment", 4),
+        (learning.unusual_invoice_scores, "score", 100),
+        (learning.count_forecast, "forecast", 100),
+    ],
+)
+def test_odd_rows_get_a_value_in_range(spark, messy_dir, job, column, most):
+    values = [row[column] for row in job(spark, messy_dir).collect()]
+    assert values and all(0 <= value <= most for value in values)
+
+
 def test_the_pair_matcher_beats_comparing_numbers(spark, sample_dir, fixed_cores):
     scored = learning.learned_pair_matcher(spark, sample_dir).dropna().collect()
     accuracy = fmean(row.predicted == row.same_invoice for row in scored)
@@ -120,14 +140,29 @@ def test_counterparties_lie_nearest_to_their_own_segment(spark, sample_dir):
             for row in sql_rows(sample_dir, "counterparty_scorecard")
         ),
     )
-    features = np.array([row[1:5] for row in rows])
-    segments = np.array([row.segment for row in rows])
-    scaled = (features - features.mean(axis=0)) / features.std(axis=0)
+    scaled, segments = standardised(rows), np.array([row.segment for row in rows])
     centres = np.array([scaled[segments == number].mean(axis=0) for number in range(5)])
     nearest = np.linalg.norm(scaled[:, None] - centres, axis=2).argmin(axis=1)
     assert (nearest == segments).mean() > 0.98
 
 
+def test_segments_are_nearly_as_tight_as_the_best_of_all_splits(spark):
+    draw = random.Random(37)
+    scorecard = [
+        (f"{n}", draw.randrange(9, 900), draw.random(), draw.randrange(5), draw.randrange(5))
+        for n in range(7)
+    ]
+    rows = segment_counterparties(frame(spark, SCORECARD, scorecard)).collect()
+    scaled = standardised(rows)
+
+    def scatter(segments):
+        groups = (scaled[np.equal(segments, number)] for number in set(segments))
+        return sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups)
+
+    best = min(scatter((0, *others)) for others in itertools.product(range(5), repeat=6))
+    assert scatter([row.segment for row in rows]) <= 2 * best
+
+
 @pytest.mark.parametrize("kinds", [1, 3, 5])
 def test_few_kinds_of_counterparty_each_get_a_segment(spark, kinds):
     rows = [(f"{n}", 10**n, n / 5, n, 0) for n in range(kinds) for _ in range(3**n)]
@@ -185,6 +220,13 @@ def test_a_rule_learned_in_one_year_works_in_a_later_one(spark, tmp_path):
     }
 
 
+def test_without_confirmed_pairs_the_fixed_tokens_apply(spark, messy, tmp_path):
+    denied = [review | {"same_invoice": False} for review in messy["match_reviews"]]
+    data_dir = add_files(tmp_path, **messy | {"match_reviews": denied})
+    verdicts = learning.reconcile_with_learned_numbers(spark, data_dir)
+    assert_matches_sql(verdicts, data_dir, "reconcile_detail")
+
+
 def test_learned_rules_beat_the_fixed_tokens_on_held_out_pairs(spark, sample_dir, fixed_cores):
     reviews = read_table(spark, sample_dir, "match_reviews")
     held_out = F.col("register_row_id") % 3 == 0

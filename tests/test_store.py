@@ -37,7 +37,7 @@ def test_a_reader_keeps_its_rows_and_an_outrun_writer_fails(spark, tmp_path):
 
 
 def test_an_upsert_rewrites_only_the_parts_that_it_touches(spark, tmp_path):
-    schema, store = "id long, text string", Store(spark, str(tmp_path))
+    schema, store = "id long, text string", Store(spark, str(tmp_path / "100% of é"))
     with store.change() as change:
         rows = frame(spark, schema, [(1, "a"), (2, "b"), (12, "c"), (3, "d")])
         change.replace("notes", rows, partition="id % 10")
