@@ -85,8 +85,8 @@ def deduplicate(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """``prepare``, then settle the final tax; see ``rank_normalized_copies``."""
 
     def step(part: DataFrame, counterparty: Groups) -> DataFrame:
-        ranked = rank_exact_copies(clean_lines(part, rules), counterparty)
-        return rank_normalized_copies(ranked, counterparty)
+        cleaned, counterparty = counterparty.pin(clean_lines(part, rules))
+        return rank_normalized_copies(rank_exact_copies(cleaned, counterparty), counterparty)
 
     return within_groups(lines, ["ctinno"], step)
 

@@ -8,7 +8,7 @@ ranges and get their totals from a partial aggregation. Both ways give the same
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,12 +59,20 @@ class Groups:
         """Run a step on the finer groups that further columns make."""
         return step(rows, Groups(_extend(self.key, by)))
 
+    def pin(self, rows: DataFrame) -> tuple[DataFrame, "Groups"]:
+        """Prepare for several ``subdivide`` steps that only add columns; go on with the results."""
+        return rows, self
+
 
 @dataclass(frozen=True)
 class HotGroups(Groups):
-    """A bounded number of groups, each with more than ``limit`` rows."""
+    """A bounded number of groups, each with more than ``limit`` rows.
+
+    Finer groups are sized on a checkpoint. A ``pinned`` one serves every key that it has.
+    """
 
     limit: int
+    pinned: DataFrame | None = None
 
     def annotate(
         self, rows: DataFrame, position: Position | None = None, **totals: str
@@ -79,11 +87,20 @@ class HotGroups(Groups):
         return keyed.join(F.broadcast(per_group), "_group").drop("_group")
 
     def subdivide(self, rows: DataFrame, by: Key, step: Step) -> DataFrame:
-        rows, key = checkpoint(rows), _extend(self.key, by)
-        hot = _find_larger(rows, key, self.limit)
+        key = _extend(self.key, by)
+        if self.pinned is not None and set(key) <= set(self.pinned.columns):
+            sized = self.pinned
+        else:
+            rows = sized = checkpoint(rows)
+        hot = _find_larger(sized, key, self.limit)
         if hot is None:
             return step(spread(rows, key), Groups(key))
-        return _run_apart(rows, hot, HotGroups(key, self.limit), step)
+        rows = rows if rows is sized else checkpoint(rows)
+        return _run_apart(rows, key, hot, self.limit, step)
+
+    def pin(self, rows: DataFrame) -> tuple[DataFrame, Groups]:
+        pinned = checkpoint(rows)
+        return pinned, replace(self, pinned=pinned)
 
 
 def within_groups(rows: DataFrame, key: Key, step: Step) -> DataFrame:
@@ -95,7 +112,7 @@ def within_groups(rows: DataFrame, key: Key, step: Step) -> DataFrame:
     limit, hot = _size_groups(rows, key)
     if hot is None:
         return step(rows.repartition(*key), Groups(key))
-    return _run_apart(rows, hot, HotGroups(key, limit), step)
+    return _run_apart(rows, key, hot, limit, step)
 
 
 def annotate(
@@ -171,9 +188,11 @@ def _find_larger(rows: DataFrame, key: Key, limit: int) -> Column | None:
     return hashed.isin(larger) if larger else None
 
 
-def _run_apart(rows: DataFrame, hot: Column, hot_groups: HotGroups, step: Step) -> DataFrame:
-    ordinary = step(spread(rows.where(~hot), hot_groups.key), Groups(hot_groups.key))
-    return ordinary.unionByName(step(rows.where(hot), hot_groups))
+def _run_apart(
+    rows: DataFrame, key: tuple[str, ...], hot: Column, limit: int, step: Step
+) -> DataFrame:
+    ordinary, hot_rows = spread(rows.where(~hot), key), rows.where(hot)
+    return step(ordinary, Groups(key)).unionByName(step(hot_rows, HotGroups(key, limit, hot_rows)))
 
 
 def _with_group(rows: DataFrame, key: Key) -> DataFrame:

@@ -108,6 +108,9 @@ def run_stages(
     """
     tolerance = tolerance_column or rules.tolerance
     for stage in stages:
+        # Stage 4 reads its lines twice, and by then they also carry the key of stage 5.
+        if stage in (stages[0], COUNTERPARTY_YEAR):
+            lines, counterparty = counterparty.pin(lines)
         if stage is COUNTERPARTY_YEAR:
             lines = _compare_years(lines, counterparty, rules)
         elif stage.after:

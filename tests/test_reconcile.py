@@ -3,18 +3,27 @@
 import itertools
 from dataclasses import replace
 from decimal import Decimal
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from crossfoot import CORRECTED, STANDARD, Rules, labels, reconcile, stack_ledgers
 from crossfoot.functions.sides import has_verdict
+from crossfoot.operators import groups
 from crossfoot.operators.reports import detail_report
 from crossfoot.plans.inputs import pooled_verdicts, read_lines
 from crossfoot.plans.scenarios import reconcile_residual_rounds
 from crossfoot.sources.tables import MissingColumnsError
 from tests.made_up import BUYER, ledger_line
-from tests.support import add_files, assert_same_rows, sql_rows, table_frame
+from tests.support import (
+    add_files,
+    assert_matches_sql,
+    assert_same_rows,
+    settings,
+    sql_rows,
+    table_frame,
+)
 
 CODES = {
     labels.BAD_ID: "ID",
@@ -182,6 +191,21 @@ def test_the_plan_has_one_shuffle_no_join_and_no_python(spark, messy_dir, capsys
     assert "customer_name" not in details
 
 
+def test_a_hot_counterparty_with_varied_invoices_takes_two_checkpoints(spark, tmp_path):
+    register = [
+        ledger_line(n, f"A{n}", 1000 + n, 100 + 20 * n, invoice_date=f"{2016 + n % 5}-06-15")
+        for n in range(50)
+    ]
+    data_dir = add_files(tmp_path, purchase_register=register, portal_statement=register[7:])
+    with (
+        settings(spark, {groups.TASK_ROWS_SETTING: 25}),
+        mock.patch.object(groups, "checkpoint", wraps=groups.checkpoint) as checkpoint,
+    ):
+        verdicts = detail_report(pooled_verdicts(spark, data_dir))
+    assert checkpoint.call_count == 2
+    assert_matches_sql(verdicts, data_dir, "reconcile_detail")
+
+
 def test_reconciling_the_rest_equals_repeating_the_whole_job(spark, data_dir, tmp_path):
     ledgers = {side: [] for side in (labels.REGISTER, labels.PORTAL)}
     for line in sql_rows(data_dir, "stacked_lines"):
