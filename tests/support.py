@@ -43,11 +43,9 @@ def add_files(folder: Path, **tables: Sequence[dict]) -> str:
 def run_sql(data_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """A DuckDB statement's column names and types, in Spark's words, and its rows."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         result = connection.sql(statement)
         types = [str(kind).lower().replace(" ", "") for kind in result.types]
         columns = list(zip(result.columns, (_SPARK_TYPE_NAMES.get(kind, kind) for kind in types)))
