@@ -11,13 +11,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.llm.arrays import from_lists, owners_of
-from crossfoot.llm.frames import texts_of
+from crossfoot.llm.frames import lookup, texts_of
 from crossfoot.llm.tasks import apply_to_texts, ship_with_tasks, slabs
 from crossfoot.llm.words import fold_letters
+from crossfoot.operators.groups import spread
 
 UNDETERMINED = "und"
 
@@ -89,19 +90,16 @@ def fit_languages(
     Args:
         docs: ``text`` and ``lang``. Document frequencies are counted over all such rows.
         centroids_per_language: The most clusters that a language gets.
-        sample_per_language: At most so many distinct texts of a language are clustered. Up to
-            ``spark.sql.optimizer.windowGroupLimitThreshold``, tasks cut before the shuffle.
+        sample_per_language: At most so many distinct texts of a language are clustered.
     """
     ship_with_tasks()
     labelled = docs.select("lang", "text").dropna().where(F.col("text").rlike(r"\p{L}"))
     idf = _inverse_document_frequencies(labelled)
-    draw = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = labelled.withColumn("draw", F.xxhash64("text")).withColumn("place", draw)
     vector = apply_to_texts(partial(_as_lists, idf), "text", _VECTOR)
-    sample = drawn.where(F.col("place") <= sample_per_language).withColumn("vector", vector)
+    sample = _sample(labelled, sample_per_language).withColumn("vector", vector)
 
     def cluster(texts: pa.Table) -> pa.Table:
-        return _cluster(texts, centroids_per_language)
+        return _cluster(texts.sort_by("draw")[:sample_per_language], centroids_per_language)
 
     by_language = sample.select("lang", "draw", "vector.*").groupBy("lang")
     clusters = by_language.applyInArrow(cluster, _CLUSTER)
@@ -126,6 +124,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return identified.select("doc_id", "text_hash", "found.*")
 
 
+def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
+    """About so many distinct texts of each language, chosen by their hash before any shuffle."""
+    drawn = labelled.withColumn("draw", F.xxhash64("text"))
+    sizes = drawn.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"))
+    chosen = lookup(drawn, sizes, "lang").where(F.pmod("draw", "texts") < per_language)
+    return spread(chosen.distinct(), ["draw"])
+
+
 def _count_grams(texts: pa.Array) -> _Vectors:
     """Each letter gives itself, itself with the next character, and itself with both neighbours."""
     letters = fold_letters(texts, str.isalpha)
@@ -179,7 +185,6 @@ def _inverse_document_frequencies(labelled: DataFrame) -> np.ndarray:
 
 def _cluster(texts: pa.Table, max_clusters: int) -> pa.Table:
     """Spherical k-means on one language's sample. Clusters of a few odd texts are dissolved."""
-    texts = texts.take(np.unique(texts["draw"].to_numpy(), return_index=True)[1])
     grams, offsets = from_lists(texts["grams"])
     vectors = _Vectors(grams.astype(np.intp), from_lists(texts["weights"])[0], offsets)
     owners = owners_of(offsets)
