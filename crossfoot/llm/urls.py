@@ -127,10 +127,13 @@ def mine_url_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
     rarest = F.min(F.struct("uses", "token"))["token"].alias("key")
 
     support = F.count_if(F.col("label") == F.col("verdict"))
+    confidence = (support / F.count("*")).alias("confidence")
     measured = (
         _match(rows, by_token.groupBy("rule", "verdict").agg(rarest))
-        .groupBy("key", "rule", "verdict")
-        .agg(support.alias("support"), (support / F.count("*")).alias("confidence"))
+        # Grouping by the key too would reuse the join's partitions, and keep a hot key unsplit.
+        .groupBy("rule", "verdict")
+        .agg(F.any_value("key").alias("key"), support.alias("support"), confidence)
+        .select("key", "rule", "verdict", "support", "confidence")
     )
     return _most_general(materialize(measured.where(F.col("confidence") >= mining.min_confidence)))
 
@@ -159,19 +162,21 @@ def _url_part(url: Column | str, group: int) -> Column:
 
 
 def _propose(uses: DataFrame, needed: int, mining: Mining) -> DataFrame:
-    """``rule`` and ``verdict`` of the frequent item sets that hold a verdict and some tokens."""
+    """``rule`` and ``verdict`` of the baskets' association rules that lead to a verdict."""
     ranked = F.sort_array(F.collect_list(F.struct("telling", "token")), asc=False)["token"]
     items = F.array_append(F.slice(ranked, 1, mining.basket_tokens), F.col("label"))
     baskets = materialize(uses.groupBy("row", "label").agg(items.alias("items")))
     if (total := baskets.count()) < needed:
         return uses.sparkSession.createDataFrame([], "rule array<string>, verdict string")
-    found = FPGrowth(minSupport=(needed - 0.5) / total).fit(baskets).freqItemsets
-    verdicts = F.lit([ALLOW, BLOCK])
-    rules = found.select(
-        F.sort_array(F.array_except("items", verdicts)).alias("rule"),
-        F.explode(F.array_intersect("items", verdicts)).alias("verdict"),
+    growth = FPGrowth(
+        minSupport=(needed - 0.5) / total,
+        minConfidence=mining.min_confidence,
+        numPartitions=uses.sparkSession.sparkContext.defaultParallelism,
     )
-    return rules.where(F.size("rule").between(1, mining.rule_tokens))
+    rules = growth.fit(baskets).associationRules.select(
+        F.sort_array("antecedent").alias("rule"), F.col("consequent")[0].alias("verdict")
+    )
+    return rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.size("rule") <= mining.rule_tokens))
 
 
 def _match(rows: DataFrame, rules: DataFrame) -> DataFrame:
