@@ -1,181 +1,76 @@
 """Clearing open tax by grouping any number of invoices on both sides into sets that balance.
 
-This is subset sum, which no known method solves quickly at every size. So Spark arranges invoices
-of two parties into blocks of at most ``BLOCK_SLOTS`` amounts, and each block is searched in full.
-For most parties one block holds everything. Larger ones go through several arrangements: neighbours
-in date, then neighbours in tax, and then all that is left, merged into a single block of bundles,
-with new bundles for as long as something clears. No invoice is left out of any arrangement.
+Invoices of equal tax are interchangeable, so Spark first counts them, and two parties are searched
+by their distinct amounts however many invoices they have. The search says how many copies of each
+amount go into which set, and a join hands out the invoices by their place among their equals.
 """
 
-import itertools
-from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from collections import Counter
+from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.functions.sides import signed_by_side
+from crossfoot.operators import subset_sums
 from crossfoot.operators.groups import Position, annotate, derive, spread
 from crossfoot.operators.open_invoices import PARTIES
-from crossfoot.operators.tasks import map_batches
+from crossfoot.operators.tasks import map_batches, ship_with_tasks
 from crossfoot.rules import TOLERANCE
-from crossfoot.sources.scratch import checkpoint, materialize
+from crossfoot.sources.scratch import materialize
 
-# The search takes 2 ** (slots / 2) steps.
-BLOCK_SLOTS = 24
-
-_SHUFFLED = "shuffled"
-_BLOCK = [*PARTIES, "block"]
 _SHOWN = ["Datasource", "invoice_id", *PARTIES, "invoiceno", "invoice_date", "open_tax"]
-_SET_FIGURES = ["settlement_id", "set_invoices", "set_gap"]
-_SIDE_COUNTS = {"booked": "count_if(amount > 0)", "filed": "count_if(amount < 0)"}
+_EQUALS = [*PARTIES, "amount"]
+# From ``first`` up to ``end``, every so many ``copies`` of an amount go into one set of a pattern.
+_SHARE = dict.fromkeys(("pattern", "amount", "first", "end", "copies"), pa.int64())
 
 
 def settle(invoices: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
     """The open invoices that can be cleared, each in exactly one balanced set.
 
     A set has invoices of both sides. It is named by its least register invoice, ``settlement_id``,
-    and comes with its number of invoices, its register minus its portal tax, and the arrangement
-    that it was ``found_by``. Large sets can balance by chance, so they deserve a second look.
+    and comes with its number of invoices and its register minus its portal tax. Large sets can
+    balance by chance, so they deserve a second look. ``exhaustive`` is false if the parties' sums
+    were too many to keep, in which case a larger set may exist.
     """
-    remaining = materialize(invoices.select(*_SHOWN, signed_by_side("open_tax").alias("amount")))
-    settled = []
-    for found_by, arrange in _arrangements():
-        arranged = checkpoint(arrange(remaining).where("booked > 0 AND filed > 0"))
-        sets = materialize(_search_blocks(arranged, tolerance))
-        members = arranged.join(sets, [*_BLOCK, "slot"])
-        settled.append(members.select(*_SHOWN, *_SET_FIGURES, F.lit(found_by).alias("found_by")))
-        left_over = arranged.join(sets, [*_BLOCK, "slot"], "left_anti")
-        # Parties that fitted one block have been searched in full.
-        unfinished = left_over.where(F.col("booked") + F.col("filed") > BLOCK_SLOTS)
-        if found_by == _SHUFFLED:
-            unfinished = unfinished.join(sets, list(PARTIES), "left_semi")
-        remaining = materialize(unfinished.select(*remaining.columns))
-        if remaining.isEmpty():
-            break
-    return reduce(DataFrame.union, settled)
-
-
-def _arrangements() -> Iterator[tuple[str, Callable[[DataFrame], DataFrame]]]:
-    yield "date", partial(_as_neighbours, order="invoice_date")
-    yield "tax", partial(_as_neighbours, order="open_tax")
-    yield "smallest", partial(_as_bundles, order="open_tax")
-    for seed in itertools.count():
-        yield _SHUFFLED, partial(_as_bundles, order=f"xxhash64({seed}, invoice_id)")
-
-
-def _as_neighbours(invoices: DataFrame, order: str) -> DataFrame:
-    """Cut both sides' invoices, taken in one order, into blocks with one invoice per slot."""
-    in_order = Position("place", [order, "invoice_id", "Datasource"])
-    placed = annotate(invoices, PARTIES, in_order, **_SIDE_COUNTS)
-    return derive(placed, block=f"(place - 1) div {BLOCK_SLOTS}", slot="place")
-
-
-def _as_bundles(invoices: DataFrame, order: str) -> DataFrame:
-    """Cut each side into bundles that grow geometrically, so that their sums leave few gaps."""
-    by_side = Position("place", ["amount < 0", order, "invoice_id"])
-    placed = derive(
-        annotate(invoices, PARTIES, by_side, **_SIDE_COUNTS),
-        place="place - IF(amount < 0, booked, 0)",
-        own="IF(amount < 0, filed, booked)",
-        slots=f"greatest({BLOCK_SLOTS // 2}, {BLOCK_SLOTS} - IF(amount < 0, booked, filed))",
-    )
-    bundle = "IF(own <= slots, place, least(place, 1 + floor(slots * ln(place) / ln(own + 1))))"
-    return derive(placed, block="0", slot=f"IF(amount < 0, -1, 1) * {bundle}")
-
-
-def _search_blocks(arranged: DataFrame, tolerance: int) -> DataFrame:
-    """The slots that belong to a balanced set, with that set's figures."""
-    slots = arranged.groupBy(*_BLOCK, "slot").agg(
-        F.sum("amount").alias("amount"),
-        F.count("*").alias("invoices"),
-        F.min(F.when(F.col("amount") > 0, F.col("invoice_id"))).alias("first_booked"),
-    )
-    contents = F.sort_array(F.collect_list(F.struct("slot", "amount", "invoices", "first_booked")))
-    blocks = spread(slots, _BLOCK).groupBy(*_BLOCK).agg(contents.alias("slots"))
-
+    signed = materialize(invoices.select(*_SHOWN, signed_by_side("open_tax").alias("amount")))
+    stock = F.map_from_entries(F.collect_list(F.struct("amount", "count"))).alias("stock")
+    two_sided = ((F.min("amount") < 0) & (F.max("amount") > 0)).alias("two_sided")
+    counted = spread(signed.groupBy(*_EQUALS).count(), PARTIES)
+    parties = counted.groupBy(*PARTIES).agg(stock, two_sided).where("two_sided")
+    shares = materialize(_search(parties, tolerance))
+
+    placed = annotate(signed, _EQUALS, Position("place", ["invoice_date", "invoice_id"]))
+    members = placed.join(shares, _EQUALS).where("first <= place AND place < end")
+    in_sets = materialize(derive(members, repeat="(place - first) div copies"))
+    return annotate(
+        in_sets,
+        [*PARTIES, "pattern", "repeat"],
+        settlement_id="min(IF(amount > 0, invoice_id, NULL))",
+        set_invoices="count(1)",
+        set_gap="sum(amount)",
+    ).select(*_SHOWN, "settlement_id", "set_invoices", "set_gap", "exhaustive")
+
+
+def _search(parties: DataFrame, tolerance: int) -> DataFrame:
     def search(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [balanced_sets(amounts, tolerance) for amounts in batch["amounts"].to_pylist()]
-        return batch.append_column("sets", pa.array(found, pa.list_(pa.list_(pa.int32()))))
-
-    def total(figure: str) -> str:
-        return f"aggregate(members.{figure}, 0L, (so_far, next) -> so_far + next)"
-
-    return (
-        map_batches(derive(blocks, amounts="slots.amount"), search, "sets array<array<int>>")
-        .select(*_BLOCK, "slots", F.explode("sets").alias("indexes"))
-        .withColumn("members", F.transform("indexes", lambda index: F.get("slots", index)))
-        .selectExpr(
-            *_BLOCK,
-            "explode(members.slot) AS slot",
-            "array_min(members.first_booked) AS settlement_id",
-            f"{total('invoices')} AS set_invoices",
-            f"{total('amount')} AS set_gap",
-        )
-    )
-
-
-def balanced_sets(amounts: list[int], tolerance: int) -> list[list[int]]:
-    """Disjoint sets of indexes whose signed amounts cancel out within the tolerance.
-
-    They clear at least as much as the largest single balanced set. Plain pairs are taken out
-    first wherever that loses nothing, because they are the easiest to confirm.
-    """
-    values = np.array(amounts, dtype=np.int64)
-
-    def completed(sets: list[list[int]]) -> list[list[int]]:
-        free = np.setdiff1d(np.arange(len(values)), sum(sets, []))
-        chosen = free[_largest_balanced_set(values[free], tolerance)].tolist()
-        return completed([*sets, chosen]) if chosen else sets
-
-    pairs = _close_pairs(amounts, tolerance)
-    plans = [completed(pairs), completed([])] if pairs else [completed([])]
-    return max(plans, key=lambda sets: sum(abs(amounts[index]) for index in sum(sets, [])))
-
-
-def _close_pairs(amounts: list[int], tolerance: int) -> list[list[int]]:
-    """Walk down both sides from their largest amounts, pairing those that are close."""
-    rising = sorted(range(len(amounts)), key=lambda index: abs(amounts[index]))
-    booked = [index for index in rising if amounts[index] > 0]
-    filed = [index for index in rising if amounts[index] < 0]
-    pairs = []
-    while booked and filed:
-        gap = amounts[booked[-1]] + amounts[filed[-1]]
-        if abs(gap) <= tolerance:
-            pairs.append([booked.pop(), filed.pop()])
-        else:
-            (booked if gap > 0 else filed).pop()
-    return pairs
-
-
-def _largest_balanced_set(values: np.ndarray, tolerance: int) -> np.ndarray:
-    """Meet in the middle (Horowitz and Sahni, 1974). Returns a mask, all false if nothing fits."""
-    half = len(values) // 2
-    (first_net, first_size), (second_net, second_size) = map(_subsets, np.split(values, [half]))
-    # Each subset of the first half is balanced by one range of the second half's sorted subsets.
-    order = np.argsort(second_net, kind="stable")
-    low = np.searchsorted(second_net[order], -first_net - tolerance)
-    high = np.searchsorted(second_net[order], -first_net + tolerance, side="right")
-    (firsts,) = np.nonzero(low < high)
-    # reduceat also reduces the stretches between the ranges; in this order those stay short.
-    firsts = firsts[np.argsort(low[firsts], kind="stable")]
-    bounds = np.column_stack([low[firsts], high[firsts]]).ravel()
-    best_second_size = np.maximum.reduceat(np.append(second_size[order], 0), bounds)[::2]
-
-    first = firsts[np.argmax(first_size[firsts] + best_second_size)]
-    seconds = order[low[first] : high[first]]
-    second = seconds[np.argmax(second_size[seconds])]
-    bits = first | (second << half)
-    chosen = ((bits >> np.arange(len(values))) & 1).astype(bool)
-    has_both_sides = (values[chosen] > 0).any() and (values[chosen] < 0).any()
-    return chosen & has_both_sides
-
-
-def _subsets(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The signed and the absolute sum of every subset, indexed by its bit mask."""
-    net = size = np.zeros(1, dtype=np.int64)
-    for value in values:
-        net, size = np.concatenate([net, net + value]), np.concatenate([size, size + abs(value)])
-    return net, size
+        stocks = map(dict, batch["stock"].to_pylist())
+        sets, exhaustive = zip(*(subset_sums.balanced_sets(stock, tolerance) for stock in stocks))
+        shares = pa.array([list(_shares(found)) for found in sets], pa.list_(pa.struct(_SHARE)))
+        with_shares = batch.append_column("shares", shares)
+        return with_shares.append_column("exhaustive", pa.array(exhaustive))
+
+    ship_with_tasks(subset_sums.balanced_sets)
+    share = ", ".join(f"{name}: long" for name in _SHARE)
+    searched = map_batches(parties, search, f"shares array<struct<{share}>>, exhaustive boolean")
+    return searched.select(*PARTIES, "exhaustive", F.inline("shares"))
+
+
+def _shares(sets: list[subset_sums.BalancedSet]) -> Iterator[tuple[int, ...]]:
+    used = Counter()
+    for pattern, balanced in enumerate(sets):
+        for amount, copies in balanced.copies.items():
+            first = used[amount] + 1
+            used[amount] += copies * balanced.times
+            yield pattern, amount, first, used[amount] + 1, copies

@@ -33,7 +33,7 @@ def apply_to_parts(
     rows: DataFrame, part: Column, parts: int, routine: Routine, schema: StructType | str
 ) -> DataFrame:
     """Call the routine on each of some parts of bounded size, numbered from 0, in its own task."""
-    _ship_with_tasks(routine)
+    ship_with_tasks(routine)
     placed = rows.withColumn("_part", part.cast("int")).repartitionById(parts, "_part")
     return placed.groupBy("_part").applyInArrow(routine, schema)
 
@@ -42,11 +42,11 @@ def map_batches(
     rows: DataFrame, routine: Callable[[pa.RecordBatch], pa.RecordBatch], added: str
 ) -> DataFrame:
     """Call a routine that appends the columns ``added`` to every batch of rows."""
-    _ship_with_tasks(routine)
+    ship_with_tasks(routine)
     schema = StructType([*rows.schema, *StructType.fromDDL(added)])
     return rows.mapInArrow(partial(map, routine), schema)
 
 
-def _ship_with_tasks(routine: Callable) -> None:
+def ship_with_tasks(routine: Callable) -> None:
     """Send the routine's code along with its tasks, so executors need not have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[routine.__module__])
