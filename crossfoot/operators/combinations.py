@@ -1,27 +1,28 @@
 """Open invoices that equal two invoices on the other side, as when one voucher covers two bills.
 
-Pairs of parts are never listed. One part is tried, and the other is looked up by the tax that is
-still missing. Three reductions keep the tries few without losing a best answer:
-
-- Parts of equal tax are interchangeable, so each day is offered only the two with the least ids.
-- The larger part holds about half of the total or more, so only those are tried.
-- On a crowded day an exact sum is usually found among the least ids, and nothing can beat that.
+Neither pairs of parts nor tries are ever rows. Invoices are reduced to distinct amounts and days,
+and meet in spans of days, to at most three of which a part is copied. Within a span, parts are
+tried in the order of their ids, and the second part is looked up among the sorted amounts. The
+first exact sum ends the search, since no later part can beat it.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossfoot import labels
 from crossfoot.functions.sides import on_register
-from crossfoot.operators.joins import fan_out_join
+from crossfoot.operators.groups import spread
 from crossfoot.operators.open_invoices import PARTIES
-from crossfoot.operators.similarity import join_within_reach
+from crossfoot.operators.tasks import map_batches
 from crossfoot.rules import NEARBY_DAYS, TOLERANCE
 from crossfoot.sources.scratch import materialize
 
 _SIDE = ["Datasource", *PARTIES]
-_DAY = [*_SIDE, "day"]
-_TARGET = [*_DAY, "open_tax"]
+_TARGET = [*_SIDE, "day", "open_tax"]
+_BEST = ("first_invoice_id", "second_invoice_id", "tax_gap")
+_FOUND = dict.fromkeys(("day", "open_tax", *_BEST), pa.int64())
 
 
 def find_combinations(
@@ -32,86 +33,82 @@ def find_combinations(
     Best means the least difference, then the least ids.
 
     Args:
-        invoices: From ``open_invoices``. They are read several times.
+        invoices: From ``open_invoices``. They are read twice.
         tolerance: By how much the sum may differ.
         days: How far from the invoice each part may be dated.
-        crowd: How many of a day's least ids are tried first. It never changes the result.
+        crowd: How many parts are tried at first. It never changes the result.
     """
-    dated = invoices.withColumn("day", F.unix_date("invoice_date")).dropna(subset="day")
-    targets = dated.select(*_TARGET).distinct()
-    offers = materialize(_offers(dated, tolerance, days))
-    first_copies = offers.where(F.col("copy") == 1)
-    parts = first_copies.selectExpr(*_DAY, "part_tax AS tried_tax", "part_id AS tried_id")
-
-    by_id = Window.partitionBy(*_DAY).orderBy("tried_id")
-    least_ids = (
-        parts.withColumn("turn", F.row_number().over(by_id))
-        .where(F.col("turn") <= crowd)
-        .withColumn("turns", F.count("*").over(Window.partitionBy(*_DAY)))
-        .where(F.col("turns") == crowd)
-    )
-    exact = materialize(_complete(fan_out_join(targets, least_ids, _DAY), offers, tolerance=0))
-
-    least, most = F.expr(f"(open_tax - {tolerance}) div 2"), F.col("open_tax") + tolerance
-    unsolved = targets.join(exact, _TARGET, "left_anti")
-    larger_parts = fan_out_join(
-        unsolved.withColumn("octave", F.explode(F.sequence(_octave(least), _octave(most)))),
-        parts.withColumn("octave", _octave(F.col("tried_tax"))),
-        [*_DAY, "octave"],
-    ).where(F.col("tried_tax").between(least, most))
-    return dated.join(exact.union(_complete(larger_parts, offers, tolerance)), _TARGET).select(
-        "Datasource",
-        "invoice_id",
-        "open_tax",
-        "best.first_invoice_id",
-        "best.second_invoice_id",
-        "best.tax_gap",
-    )
-
-
-def _offers(dated: DataFrame, tolerance: int, days: int) -> DataFrame:
-    """For each side's invoice days, the parts that the other side has near them."""
-    parts = dated.select(
-        F.when(on_register(), labels.PORTAL).otherwise(labels.REGISTER).alias("Datasource"),
-        *PARTIES,
-        "day",
-        F.col("open_tax").alias("part_tax"),
-        F.col("invoice_id").alias("part_id"),
-    )
-    wanted = dated.groupBy(*_DAY).agg(F.max("open_tax").alias("largest"))
-    nearby = join_within_reach(
-        wanted.withColumnRenamed("day", "left_day"),
-        _first_two_copies(parts).withColumnRenamed("day", "right_day"),
-        _SIDE,
-        day=days,
-    ).where(F.col("part_tax") < F.col("largest") + tolerance)
-    return _first_two_copies(nearby.selectExpr(*_SIDE, "left_day AS day", "part_tax", "part_id"))
-
-
-def _first_two_copies(parts: DataFrame) -> DataFrame:
-    equal_parts = Window.partitionBy(*_DAY, "part_tax").orderBy("part_id")
-    return parts.withColumn("copy", F.row_number().over(equal_parts)).where(F.col("copy") <= 2)
-
-
-def _complete(tries: DataFrame, offers: DataFrame, tolerance: int) -> DataFrame:
-    """Look up the second part for every try, and keep each target's ``best`` pair."""
-    gap = F.col("left_tax") - F.col("right_tax")
-    ranked_by = F.struct(
-        F.abs(gap).alias("distance"),
-        F.least("tried_id", "part_id").alias("first_invoice_id"),
-        F.greatest("tried_id", "part_id").alias("second_invoice_id"),
-        gap.alias("tax_gap"),
-    )
-    missing = tries.withColumn("left_tax", F.col("open_tax") - F.col("tried_tax"))
-    offered = offers.withColumnRenamed("part_tax", "right_tax")
+    day = F.unix_date("invoice_date").cast("long")
+    dated = invoices.withColumn("day", day).dropna(subset="day")
+
+    def search(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = [
+            _search_span(targets.values, parts.values, tolerance, days, crowd)
+            for targets, parts in zip(batch["targets"], batch["parts"])
+        ]
+        return batch.append_column("found", pa.array(found, pa.list_(pa.struct(_FOUND))))
+
+    fields = ", ".join(f"{name}: long" for name in _FOUND)
+    searched = map_batches(_spans(dated, days), search, f"found array<struct<{fields}>>")
+    best = materialize(searched.select(*_SIDE, F.inline("found")))
+    return dated.join(best, _TARGET).select("Datasource", "invoice_id", "open_tax", *_BEST)
+
+
+def _spans(dated: DataFrame, days: int) -> DataFrame:
+    """Per side and span, its distinct ``targets`` and the other side's ``parts`` within reach."""
+    copy = F.row_number().over(Window.partitionBy(*_TARGET).orderBy("invoice_id"))
+    # Parts of equal tax and day are interchangeable, so only the two least ids can be the best.
+    kept = dated.select(*_TARGET, "invoice_id", copy.alias("copy")).where("copy <= 2")
+    first, own, last = (F.floor((F.col("day") + by) / (days + 1)) for by in (-days, 0, days))
+    opposite = F.when(on_register(), labels.PORTAL).otherwise(labels.REGISTER).alias("Datasource")
+    part = F.struct("invoice_id", "day", "open_tax").alias("part")
+    parts = kept.select(opposite, *PARTIES, F.explode(F.sequence(first, last)).alias("span"), part)
+    target = F.when(F.col("copy") == 1, F.struct("day", "open_tax")).alias("target")
+    both = parts.unionByName(kept.select(*_SIDE, own.alias("span"), target), True)
     return (
-        # A try meets at most two offers for each tax in reach, so a plain join will do.
-        join_within_reach(missing, offered, _DAY, DataFrame.join, tax=tolerance)
-        .where("copy = IF(right_tax = tried_tax, 2, 1)")
-        .groupBy(*_TARGET)
-        .agg(F.min(ranked_by).alias("best"))
+        spread(both, [*_SIDE, "span"])
+        .groupBy(*_SIDE, "span")
+        .agg(*(F.sort_array(F.collect_list(one)).alias(f"{one}s") for one in ("target", "part")))
+        .where("size(targets) > 0 AND size(parts) > 1")
     )
 
 
-def _octave(tax: Column) -> Column:
-    return F.length(F.bin(F.greatest(tax, F.lit(1))))
+def _search_span(
+    targets: pa.StructArray, parts: pa.StructArray, tolerance: int, days: int, crowd: int
+) -> list[tuple[int, ...]]:
+    all_ids, part_days, all_taxes = (field.to_numpy() for field in parts.flatten())
+    found, offered_day = [], None
+    for day, tax in zip(*(field.to_pylist() for field in targets.flatten())):
+        if day != offered_day:
+            nearby = np.abs(part_days - day) <= days
+            offers, offered_day = _Offers(all_ids[nearby], all_taxes[nearby]), day
+        if best := offers.best_pair(tax, tolerance, crowd):
+            found.append((day, tax, *best))
+    return found
+
+
+class _Offers:
+    """The two least ids of each tax among some parts, sorted by tax and then by id."""
+
+    def __init__(self, rising_ids: np.ndarray, taxes: np.ndarray) -> None:
+        by_tax = np.argsort(taxes, kind="stable")
+        copy = np.arange(len(taxes)) - np.searchsorted(taxes[by_tax], taxes[by_tax])
+        self._ids, self._taxes = rising_ids[by_tax[copy < 2]], taxes[by_tax[copy < 2]]
+        self._by_id = np.argsort(self._ids)
+
+    def best_pair(self, tax: int, tolerance: int, crowd: int) -> tuple[int, int, int] | None:
+        """The two ids and the gap of the best pair for a tax, if any is close enough."""
+        best, start = (tolerance + 1,), 0
+        while start < len(self._ids) and best[0] > 0:
+            tried = self._by_id[start : 2 * start + crowd, None]
+            start += len(tried)
+            missing = tax - self._taxes[tried]
+            # The nearest tax on either side has two entries at most, and the part itself is one.
+            others = np.searchsorted(self._taxes, missing) + np.arange(-3, 3)
+            others = others.clip(0, len(self._ids) - 1)
+            gaps = missing - self._taxes[others]
+            rows, columns = np.nonzero((others != tried) & (np.abs(gaps) <= tolerance))
+            ids = np.sort([self._ids[tried[rows, 0]], self._ids[others[rows, columns]]], axis=0)
+            gaps = gaps[rows, columns]
+            best = min([best, *zip(np.abs(gaps).tolist(), *ids.tolist(), gaps.tolist())])
+        return best[1:] or None

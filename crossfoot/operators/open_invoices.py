@@ -7,18 +7,17 @@ from pyspark.sql import functions as F
 
 from crossfoot import labels
 from crossfoot.functions.sides import has_verdict, on_portal, on_register, signed_by_side
-from crossfoot.operators.assignment import greedy_pairs
 from crossfoot.operators.components import connected_components
 from crossfoot.operators.groups import Position, annotate
 from crossfoot.operators.joins import fan_out_join
 from crossfoot.operators.similarity import join_within_one_edit, join_within_reach
 from crossfoot.rules import NEARBY_DAYS, TOLERANCE
-from crossfoot.sources.scratch import checkpoint, materialize
+from crossfoot.sources.scratch import checkpoint
 
 # The buyer and the supplier. Open invoices are only ever matched between the same two.
 PARTIES = ("gstin", "ctinno")
 
-_PAIR = ("register_invoice_id", "portal_invoice_id")
+PAIR = ("register_invoice_id", "portal_invoice_id")
 
 
 def open_invoices(verdicts: DataFrame) -> DataFrame:
@@ -62,7 +61,7 @@ def pair_by_number(invoices: DataFrame) -> DataFrame:
     return join_within_one_edit(
         register, portal, "register_invoiceno_New1", "portal_invoiceno_New1", on=scope
     ).select(
-        *_PAIR,
+        *PAIR,
         *PARTIES,
         "register_invoiceno",
         "portal_invoiceno",
@@ -85,13 +84,13 @@ def pair_by_amount(
             F.unix_date("invoice_date").alias(f"{end}_day"),
             F.col("invoice_id").alias(id_column),
         )
-        for side, end, id_column in zip((on_register(), on_portal()), ("left", "right"), _PAIR)
+        for side, end, id_column in zip((on_register(), on_portal()), ("left", "right"), PAIR)
     )
-    booked, filed = register.drop(*_PAIR).distinct(), portal.drop(*_PAIR).distinct()
+    booked, filed = register.drop(*PAIR).distinct(), portal.drop(*PAIR).distinct()
     close = join_within_reach(booked, filed, PARTIES, tax=tolerance, day=days)
     reaching = checkpoint(close.join(register, booked.columns))
     return fan_out_join(reaching, portal, filed.columns).selectExpr(
-        *_PAIR, *PARTIES, "left_tax - right_tax AS tax_gap", "left_day - right_day AS day_gap"
+        *PAIR, *PARTIES, "left_tax - right_tax AS tax_gap", "left_day - right_day AS day_gap"
     )
 
 
@@ -102,28 +101,6 @@ def rank_by_closeness(pairs: DataFrame) -> DataFrame:
     return ranked.withColumn("place", F.col("place").cast("int"))
 
 
-def assign_pairs(invoices: DataFrame) -> DataFrame:
-    """One-to-one pairs from both kinds of suggestion, the closest in tax first."""
-    described = [*_PAIR, *PARTIES, "tax_gap"]
-    by_number = pair_by_number(invoices).select(*described, F.lit("number").alias("evidence"))
-    by_amount = pair_by_amount(invoices).select(*described, F.lit("amount").alias("evidence"))
-    candidates = materialize(by_number.union(by_amount))
-    chosen = greedy_pairs(
-        candidates.select(
-            F.xxhash64(*PARTIES).alias("region"),
-            F.col("register_invoice_id").alias("left"),
-            F.col("portal_invoice_id").alias("right"),
-            F.abs("tax_gap").alias("cost"),
-        )
-    )
-    evidence = F.when(F.count("*") > 1, "both").otherwise(F.min("evidence"))
-    return (
-        candidates.join(materialize(chosen.toDF(*_PAIR)), list(_PAIR), "left_semi")
-        .groupBy(*described)
-        .agg(evidence.alias("evidence"))
-    )
-
-
 def cluster_deviations(verdicts: DataFrame) -> DataFrame:
     """Bundle unsettled lines that a chain of equal numbers, values or taxes joins.
 
