@@ -20,9 +20,17 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self}/{name}")
 
+    def exists(self) -> bool:
+        """Whether there is such a file or folder."""
+        return self._system.exists(self._path)
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def children(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
-        if not self._system.exists(self._path):
+        if not self.exists():
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
 

@@ -38,7 +38,12 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage, for a result that is read several times."""
+    """Compute the rows once and cut their lineage, for a result that is read several times.
+
+    Within a ``scratch_scope`` they are materialized, so that the scope can remove them.
+    """
+    if _written_in_scope.get() is not None:
+        return materialize(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

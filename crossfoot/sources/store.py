@@ -3,6 +3,10 @@
 Spark's overwrite mode deletes before it writes and commits one table at a time, so a stop can
 leave a gap or a mixed set. Here every write goes to a new folder, and one small file in
 ``_commits`` then names the folders that are current. Nothing is changed in place or deleted.
+
+An upsert writes only its own rows and keys, as a patch that readers lay over the table. Patches are
+folded in once they are half as large as the table, so that in the long run, too, what is written
+stays in proportion to what changes.
 """
 
 import copy
@@ -20,10 +24,14 @@ from pyspark.sql.types import StructType
 from crossfoot.sources.filesystem import Location
 from crossfoot.sources.scratch import fresh_folder
 
-# Into how many parts a new keyed table is divided; by default one for each core of the cluster.
+# The fewest parts that a keyed table is divided into; by default one for each core of the cluster.
 BUCKETS_SETTING = "spark.crossfoot.buckets"
 
 _PART = "part"
+# Stands for the number of buckets in a partition, which grows with the table.
+_BUCKETS = "$buckets"
+_BYTES_PER_BUCKET = 128 << 20
+_ROWS_PER_RANGE = 4_000_000
 _WHOLE = ""
 _WRITE = re.compile(r"[^/]+/[0-9a-f]{32}")
 
@@ -45,27 +53,57 @@ class Snapshot:
         return table in self.tables
 
     def folders(self, table: str, parts: Iterable[str] | None = None) -> list[str]:
-        """The folders that hold the table, or only some of its parts."""
+        """The folders that hold the table, or only some of its parts, before any ``patches``."""
         if not self.has(table):
             raise LookupError(f"{self.path} has no table {table!r}; it has {sorted(self.tables)}")
         by_part = self.tables[table]["folders"]
         wanted = by_part if parts is None else parts
         return [f"{self.path}/{folder}" for part in wanted for folder in by_part[part]]
 
+    def parts(self, table: str) -> list[str]:
+        """The values of the table's partition that have folders."""
+        return list(self.tables[table]["folders"])
+
+    def patches(self, table: str) -> list[str]:
+        """The folders of the upserts that are not folded into the table yet."""
+        return [f"{self.path}/{folder}" for folder in self.tables[table].get("patches", ())]
+
     def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
-        """The table's rows, or those of some of its parts."""
-        folders = self.folders(table, parts)
+        """The table's rows. Given some parts, it may leave out the rows of any other."""
+        folders, patches = self.folders(table, parts), self.patches(table)
         schema = StructType.fromJson(self.tables[table]["schema"])
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*folders)
+        if folders:
+            rows = self.spark.read.schema(schema).parquet(*folders)
+        else:
+            rows = self.spark.createDataFrame([], schema).limit(0)
+        if not patches:
+            return rows
+        keys, patched = self._read_patches(table)
+        return rows.join(keys, keys.columns, "left_anti").unionByName(patched).select(schema.names)
 
     def lookup(self, table: str, keys: DataFrame) -> DataFrame:
         """The rows that have one of the keys, reading only the parts in which these can lie."""
-        return self.read(table, self._parts_with(table, keys)).join(keys, keys.columns, "left_semi")
+        rows = self.read(table, self._parts_with(table, keys))
+        return rows.join(keys, keys.columns, "left_semi").select(rows.columns)
+
+    def _read_patches(self, table: str) -> tuple[DataFrame, DataFrame]:
+        """The keys that patches name, and each key's rows in the last patch that names it."""
+        entry = self.tables[table]
+        schema = StructType.fromJson(entry["schema"])
+        stored = StructType([*schema]).add("_patch", "integer").add("_is_row", "boolean")
+        patches = self.spark.read.schema(stored).parquet(*self.patches(table))
+        named = patches.where("NOT _is_row")
+        last = named.groupBy(*entry["key"]).agg(F.max("_patch").alias("_patch"))
+        rows = patches.where("_is_row").join(last, last.columns, "left_semi")
+        return named.select(*entry["key"]), rows.select(schema.names)
+
+    def _partition(self, table: str) -> str | None:
+        entry = self.tables[table]
+        template = entry["partition"]
+        return template and template.replace(_BUCKETS, str(entry.get("buckets")))
 
     def _parts_with(self, table: str, keys: DataFrame) -> list[str]:
-        stored, partition = self.tables[table]["folders"], self.tables[table]["partition"]
+        stored, partition = self.tables[table]["folders"], self._partition(table)
         if not stored or partition is None:
             return list(stored)
         one_per_folder = keys.selectExpr(f"string({partition})").distinct().collect()
@@ -79,39 +117,34 @@ class Change(Snapshot):
     """
 
     def buckets(self, *key: str) -> str:
-        """A partition that spreads a key evenly."""
-        return f"pmod(xxhash64({', '.join(key)}), {self._part_count()})"
+        """A partition that spreads a key evenly, over as many parts as the table's size needs."""
+        return f"pmod(xxhash64({', '.join(key)}), {_BUCKETS})"
 
     def ranges(self, rows: DataFrame, column: str) -> str:
         """A partition that keeps nearby ids together, so changes to recent rows touch few parts."""
-        least, most = rows.agg(F.min(column), F.max(column)).fillna(0).first()
-        width = (most - least) // self._part_count() + 1
-        return f"pmod({column} div {width}, {self._part_count()})"
+        least, most, count = rows.agg(F.min(column), F.max(column), F.count("*")).fillna(0).first()
+        parts = max(self._fewest_parts(), count // _ROWS_PER_RANGE)
+        return f"pmod({column} div {(most - least) // parts + 1}, {parts})"
 
     def declare(self, table: str, schema: StructType, partition: str | None = None) -> None:
         """Create an empty table, unless the table exists."""
         entry = {"schema": schema.jsonValue(), "partition": partition, "folders": {}}
-        self.tables.setdefault(table, entry)
+        self.tables.setdefault(table, entry | {"buckets": self._fewest_parts()})
 
     def append(self, table: str, rows: DataFrame, partition: str | None = None) -> str:
-        """Add rows to a new or existing table without touching old files; returns their folder."""
+        """Add rows to a new or existing table; returns their folder.
+
+        Old files are left alone, unless the table has patches or has outgrown its buckets.
+        """
         self.declare(table, rows.schema, partition)
+        self.fold(table)
+        folder = self._write(table, rows)
         entry = self.tables[table]
-        folder = f"{table}/{uuid.uuid4().hex}"
-        target = Location(self.spark, f"{self.path}/{folder}")
-        rows = rows.select(*(field["name"] for field in entry["schema"]["fields"]))
-        if entry["partition"] is None:
-            rows.write.parquet(str(target))
-            written = {_WHOLE: folder}
-        else:
-            # Rebalancing gathers each part into few files and splits an oversized one.
-            gathered = rows.withColumn(_PART, F.expr(entry["partition"])).hint("rebalance", _PART)
-            gathered.write.partitionBy(_PART).parquet(str(target))
-            names = (name for name in target.children() if name.startswith(f"{_PART}="))
-            written = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
-        for part, part_folder in written.items():
-            entry["folders"].setdefault(part, []).append(part_folder)
-        return str(target)
+        needed = entry["bytes"] // _BYTES_PER_BUCKET
+        if _BUCKETS in (entry["partition"] or "") and needed >= 2 * entry["buckets"]:
+            entry["buckets"] = needed
+            folder = self.rewrite(table, self.parts(table), self.read(table))
+        return folder
 
     def replace(self, table: str, rows: DataFrame, partition: str | None = None) -> str:
         """Make these rows the whole table; returns their folder."""
@@ -125,21 +158,79 @@ class Change(Snapshot):
     def upsert(self, table: str, keys: DataFrame, rows: DataFrame) -> None:
         """Remove the stored rows that have one of the non-null ``keys``, and add ``rows``.
 
-        Every new row must have one of the keys. Only the parts in which a key falls are read and
-        written again. A new table is divided into buckets of the key.
+        Every new row must have one of the keys, and a table's key columns must stay the same. No
+        stored row is read, unless it is time to fold. A new table is divided into buckets of the
+        key.
         """
         self.declare(table, rows.schema, self.buckets(*keys.columns))
-        parts = self._parts_with(table, keys)
+        entry = self.tables[table]
+        if not entry["folders"] and not self.patches(table):
+            self.append(table, rows)
+            return
+        if keys.isEmpty():
+            return
+        patches = entry.setdefault("patches", [])
+        named = keys.withColumn("_is_row", F.lit(False))
+        patch = self._conformed(table, rows).withColumn("_is_row", F.lit(True))
+        patch = patch.unionByName(named, allowMissingColumns=True)
+        folder, target = self.new_folder(table)
+        patch.withColumn("_patch", F.lit(len(patches))).hint("rebalance").write.parquet(str(target))
+        patches.append(folder)
+        entry.update(key=keys.columns, patch_bytes=entry.get("patch_bytes", 0) + target.size())
+        if 2 * entry["patch_bytes"] > entry.get("bytes", 0):
+            self.fold(table)
+
+    def fold(self, table: str) -> None:
+        """Work a table's patches into the parts that they touch."""
+        if not self.patches(table):
+            return
+        keys, patched = self._read_patches(table)
+        self.tables[table].update(patches=[], patch_bytes=0)
+        parts = self._parts_with(table, self.read(table).join(keys, keys.columns, "left_semi"))
         kept = self.read(table, parts).join(keys, keys.columns, "left_anti")
-        self.rewrite(table, parts, kept.unionByName(rows))
+        self._forget(table, parts)
+        self.append(table, kept.unionByName(patched))
+
+    def rewrite(self, table: str, parts: Iterable[str], rows: DataFrame) -> str:
+        """Empty some parts of a table without patches, and add the rows; returns their folder."""
+        self._forget(table, parts)
+        return self._write(table, rows)
+
+    def new_folder(self, name: str) -> tuple[str, Location]:
+        """An unused folder, within the store and in full. A note that names it keeps it in use."""
+        folder = f"{name}/{uuid.uuid4().hex}"
+        return folder, Location(self.spark, f"{self.path}/{folder}")
+
+    def _write(self, table: str, rows: DataFrame) -> str:
+        entry, partition = self.tables[table], self._partition(table)
+        folder, target = self.new_folder(table)
+        rows = self._conformed(table, rows)
+        if partition is None:
+            rows.write.parquet(str(target))
+            written = {_WHOLE: folder}
+        else:
+            # Rebalancing gathers each part into few files and splits an oversized one.
+            gathered = rows.withColumn(_PART, F.expr(partition)).hint("rebalance", _PART)
+            gathered.write.partitionBy(_PART).parquet(str(target))
+            names = (name for name in target.children() if name.startswith(f"{_PART}="))
+            written = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
+        for part, part_folder in written.items():
+            entry["folders"].setdefault(part, []).append(part_folder)
+        entry["bytes"] = entry.get("bytes", 0) + (target.size() if written else 0)
+        return str(target)
 
-    def rewrite(self, table: str, parts: Iterable[str], rows: DataFrame) -> None:
-        """Empty some parts of a table, and add the rows."""
+    def _forget(self, table: str, parts: Iterable[str]) -> None:
+        """Take parts out of a table. Its size, which only guides upkeep, shrinks in proportion."""
+        entry = self.tables[table]
+        before = len(entry["folders"])
         for part in parts:
-            del self.tables[table]["folders"][part]
-        self.append(table, rows)
+            del entry["folders"][part]
+        entry["bytes"] = entry.get("bytes", 0) * len(entry["folders"]) // max(before, 1)
+
+    def _conformed(self, table: str, rows: DataFrame) -> DataFrame:
+        return rows.select(StructType.fromJson(self.tables[table]["schema"]).names)
 
-    def _part_count(self) -> int:
+    def _fewest_parts(self) -> int:
         cores = self.spark.sparkContext.defaultParallelism
         return int(self.spark.conf.get(BUCKETS_SETTING, str(cores)))
 
@@ -176,8 +267,9 @@ class Store(Snapshot):
         return self.read(table)
 
     def compact(self, table: str) -> None:
-        """Merge the folders that appends have left in a table, without changing its rows."""
+        """Merge the patches and folders that writes have left in a table, keeping its rows."""
         with self.change() as change:
+            change.fold(table)
             by_part = change.tables[table]["folders"]
             scattered = [part for part, folders in by_part.items() if len(folders) > 1]
             if scattered:
@@ -191,6 +283,8 @@ class Store(Snapshot):
             for folders in entry["folders"].values()
             for folder in folders
         }
+        in_use.update(*(entry.get("patches", ()) for entry in self.tables.values()))
+        in_use.update(self.notes.values())
         root = Location(self.spark, self.path)
         written = (f"{top}/{name}" for top in root.children() for name in (root / top).children())
         unused = (folder for folder in written if _WRITE.fullmatch(folder) and folder not in in_use)

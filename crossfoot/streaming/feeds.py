@@ -44,13 +44,13 @@ def stream_amended_portal_totals(
     if not job.store.has(job.name):
         with job.store.change() as change:
             originals = read_table(spark, data_dir, "portal_statement").select(*totalled)
-            change.replace(ORIGINAL_LINES, originals)
+            change.replace(ORIGINAL_LINES, originals, change.ranges(originals, "row_id"))
             totals = filed_by_period(change.read(ORIGINAL_LINES))
             change.replace(job.name, totals, change.buckets(*key))
 
     def apply(change: Change, amendments: DataFrame) -> None:
         change.declare(TOTALLED_AMENDMENTS, amendments.schema, change.buckets("row_id"))
-        earlier = change.read(TOTALLED_AMENDMENTS)
+        earlier = change.lookup(TOTALLED_AMENDMENTS, amendments.select("row_id"))
         deciding = take_amendments(change, TOTALLED_AMENDMENTS, amendments)
         superseded = earlier.join(deciding, "row_id", "left_semi")
         old_lines = (

@@ -7,8 +7,8 @@ from crossfoot.functions.sides import on_portal, on_register
 from crossfoot.operators.cleaning import (
     EXACT_COPY_KEY,
     MATCHING_COLUMNS,
-    claimable_tax,
     clean_lines,
+    fold_exact_copies,
     register_lines,
     stack_ledgers,
 )
@@ -16,17 +16,22 @@ from crossfoot.operators.incremental import adjust_totals, update_verdicts
 from crossfoot.operators.invoices import AGREED, NO_TAX, compare_invoices
 from crossfoot.operators.reports import tax_by_company
 from crossfoot.rules import MISSING
+from crossfoot.sources.scratch import materialize
 from crossfoot.sources.store import Change, Store
-from crossfoot.streaming.runner import CATCH_UP, Pace, StreamJob, drop_copies
+from crossfoot.streaming.runner import CATCH_UP, Pace, StreamJob
 
 DUPLICATE_ALERTS = "duplicate_alerts"
 OPEN_BALANCES = "open_balances"
+LINE_COUNTS = "line_counts"
 LIVE_SUMMARY = "live_summary"
 UNFILED_ALERTS = "unfiled_alerts"
 AWAITED_INVOICES = "awaited_invoices"
 
 FILING_DAYS = 60
 
+_DEADLINE = f"booked_at + INTERVAL {FILING_DAYS} DAYS"
+_INVOICE = ["ctinno", "invoiceno"]
+_COPY_KEY = ["ctinno", *EXACT_COPY_KEY]
 _FILED_INVOICE = ["gstin", "ctinno", "FY", "invoiceno_New1"]
 _PORTAL_CLOCK = "portal_clock"
 
@@ -61,18 +66,7 @@ def stream_invoice_balances(
     An invoice drops out when its sides come to agree, and comes back if a later line upsets them.
     """
     job = StreamJob(OPEN_BALANCES, data_dir, Store(spark, output_dir), pace)
-    copy_key = ["ctinno", *EXACT_COPY_KEY]
-    lines = _cleaned_lines(job).select(*copy_key)
-    # Every line is counted, but only one of a set of exact copies brings tax.
-    counted = lines.withColumns({"lines": F.lit(1), "first_tax": F.lit(0)})
-    originals = drop_copies(lines, copy_key)
-    taxed = originals.withColumns({"lines": F.lit(0), "first_tax": claimable_tax()})
-
-    def apply(change: Change, balances: DataFrame) -> None:
-        still_open = balances.where(~F.col("status").isin(AGREED, NO_TAX))
-        change.upsert(job.name, balances.select("ctinno", "invoiceno"), still_open)
-
-    return job.run(compare_invoices(counted.unionByName(taxed)), apply)
+    return job.run(_cleaned_lines(job).select(*_COPY_KEY), _update_balances)
 
 
 def stream_live_summary(
@@ -122,20 +116,40 @@ def _cleaned_lines(job: StreamJob) -> DataFrame:
     return clean_lines(stack_ledgers(register, portal, keep=["loaded_at"]))
 
 
+def _update_balances(change: Change, lines: DataFrame) -> None:
+    """Add lines to the stored counts of exact copies, and compare their invoices anew."""
+    arrived = materialize(fold_exact_copies(lines))
+    invoices = materialize(arrived.select(*_INVOICE).distinct())
+    change.declare(LINE_COUNTS, arrived.schema, change.buckets(*_INVOICE))
+    counted = materialize(
+        change.lookup(LINE_COUNTS, invoices)
+        .unionByName(arrived.withColumn("changed", F.lit(True)), allowMissingColumns=True)
+        .groupBy(*_COPY_KEY, "first_tax")
+        .agg(F.sum("lines").alias("lines"), F.max("changed").alias("changed"))
+    )
+    change.upsert(LINE_COUNTS, arrived.select(*_COPY_KEY), counted.where("changed"))
+    still_open = compare_invoices(counted).where(~F.col("status").isin(AGREED, NO_TAX))
+    change.upsert(OPEN_BALANCES, invoices, still_open)
+
+
 def _update_unfiled_alerts(change: Change, sightings: DataFrame) -> None:
-    """Judge the invoices with new lines, and the awaited ones, whose time may have run out."""
-    known_time = F.lit(change.notes.get(_PORTAL_CLOCK)).cast("timestamp_ntz")
+    """Judge the invoices with new lines, and the awaited ones whose time has run out."""
+    earlier = change.notes.get(_PORTAL_CLOCK)
+    known_time = F.lit(earlier).cast("timestamp_ntz")
     (now,) = sightings.agg(F.greatest(F.max(_PORTAL_CLOCK), known_time).cast("string")).first()
     change.notes[_PORTAL_CLOCK] = now
 
     updated = sightings.drop(_PORTAL_CLOCK).dropna(subset=["ctinno", "booked_at"])
-    change.declare(AWAITED_INVOICES, updated.schema)
-    unchanged = change.read(AWAITED_INVOICES).join(updated, _FILED_INVOICE, "left_anti")
-    deadline = F.col("booked_at") + F.expr(f"INTERVAL {FILING_DAYS} DAYS")
-    unfiled = F.col("filed_at").isNull()
-    status = F.when(F.col("filed_at") > deadline, "filed_late").when(
-        unfiled & (F.lit(now).cast("timestamp_ntz") > deadline), "overdue"
-    )
-    judged = updated.unionByName(unchanged).withColumn("status", status)
-    change.upsert(UNFILED_ALERTS, judged.select(*_FILED_INVOICE), judged.dropna(subset="status"))
-    change.replace(AWAITED_INVOICES, judged.where(unfiled & F.isnull("status")).drop("status"))
+    change.declare(AWAITED_INVOICES, updated.schema, f"trunc({_DEADLINE}, 'month')")
+    first, last = (f"{moment[:7]}-01" if moment else "" for moment in (earlier, now))
+    elapsed = [month for month in change.parts(AWAITED_INVOICES) if first <= month <= last]
+    is_due = F.lit(now).cast("timestamp_ntz") > F.expr(_DEADLINE)
+    due = change.read(AWAITED_INVOICES, elapsed).where(is_due)
+
+    unfiled, late = F.col("filed_at").isNull(), F.col("filed_at") > F.expr(_DEADLINE)
+    status = F.when(late, "filed_late").when(unfiled & is_due, "overdue")
+    concerned = updated.unionByName(due.join(updated, _FILED_INVOICE, "left_anti"))
+    judged = materialize(concerned.withColumn("status", status))
+    invoices = judged.select(*_FILED_INVOICE)
+    change.upsert(UNFILED_ALERTS, invoices, judged.dropna(subset="status"))
+    change.upsert(AWAITED_INVOICES, invoices, judged.where(unfiled & F.isnull("status")))

@@ -1,10 +1,12 @@
 """Feeding a stream into a store, so that every batch takes effect exactly once."""
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from crossfoot.sources.filesystem import Location
 from crossfoot.sources.scratch import materialize, scratch_scope
@@ -13,6 +15,15 @@ from crossfoot.sources.tables import stream_table
 
 _SALTS = 64
 
+# The streams never forget a key, so their state belongs on disk and not on the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -72,7 +83,7 @@ class StreamJob:
             writer = writer.trigger(processingTime=self.pace.interval)
         else:
             writer = writer.trigger(availableNow=True)
-        writer.start().awaitTermination()
+        _start(self.store.spark, writer).awaitTermination()
         if not self.store.has(self.name):
             # No file has arrived yet, so no batch has created the tables.
             with self.store.change() as change:
@@ -88,3 +99,16 @@ def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """
     salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
     return salted.dropDuplicates([*key, "_salt"]).drop("_salt").dropDuplicates(list(key))
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start with state on disk, unless the session says otherwise, and leave the session as is."""
+    with _starting:
+        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        try:
+            return writer.start()
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
