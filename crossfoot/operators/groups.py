@@ -68,10 +68,12 @@ class Groups:
 class HotGroups(Groups):
     """A bounded number of groups, each with more than ``limit`` rows.
 
-    Finer groups are sized on a checkpoint. A ``pinned`` one serves every key that it has.
+    Finer groups are sized on a checkpoint. A ``pinned`` one serves every key that it has. Their
+    shuffles have as many ``partitions`` as the whole table needs.
     """
 
     limit: int
+    partitions: int
     pinned: DataFrame | None = None
 
     def annotate(
@@ -94,9 +96,9 @@ class HotGroups(Groups):
             rows = sized = checkpoint(rows)
         hot = _find_larger(sized, key, self.limit)
         if hot is None:
-            return step(spread(rows, key), Groups(key))
+            return step(rows.repartition(self.partitions, *key), Groups(key))
         rows = rows if rows is sized else checkpoint(rows)
-        return _run_apart(rows, key, hot, self.limit, step)
+        return _run_apart(rows, hot, HotGroups(key, self.limit, self.partitions), step)
 
     def pin(self, rows: DataFrame) -> tuple[DataFrame, Groups]:
         pinned = checkpoint(rows)
@@ -109,10 +111,10 @@ def within_groups(rows: DataFrame, key: Key, step: Step) -> DataFrame:
     ``rows`` is read more than once, so it should be a scan or a checkpoint.
     """
     key = tuple(key)
-    limit, hot = _size_groups(rows, key)
+    sized, hot = _size_groups(rows, key)
     if hot is None:
         return step(rows.repartition(*key), Groups(key))
-    return _run_apart(rows, key, hot, limit, step)
+    return _run_apart(rows, hot, sized, step)
 
 
 def annotate(
@@ -173,10 +175,12 @@ def derive(rows: DataFrame, **columns: str) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
 
-def _size_groups(rows: DataFrame, key: Key) -> tuple[int, Column | None]:
+def _size_groups(rows: DataFrame, key: Key) -> tuple[HotGroups, Column | None]:
     spark, total = rows.sparkSession, rows.count()
     limit = max(task_rows(spark), total // _shuffle_partitions(spark))
-    return limit, _find_larger(rows, key, limit) if total > limit else None
+    needed = max(spark.sparkContext.defaultParallelism, total // limit)
+    sized = HotGroups(tuple(key), limit, min(needed, _shuffle_partitions(spark)))
+    return sized, _find_larger(rows, key, limit) if total > limit else None
 
 
 def _find_larger(rows: DataFrame, key: Key, limit: int) -> Column | None:
@@ -188,11 +192,11 @@ def _find_larger(rows: DataFrame, key: Key, limit: int) -> Column | None:
     return hashed.isin(larger) if larger else None
 
 
-def _run_apart(
-    rows: DataFrame, key: tuple[str, ...], hot: Column, limit: int, step: Step
-) -> DataFrame:
-    ordinary, hot_rows = spread(rows.where(~hot), key), rows.where(hot)
-    return step(ordinary, Groups(key)).unionByName(step(hot_rows, HotGroups(key, limit, hot_rows)))
+def _run_apart(rows: DataFrame, hot: Column, groups: HotGroups, step: Step) -> DataFrame:
+    ordinary = rows.where(~hot).repartition(groups.partitions, *groups.key)
+    hot_rows = rows.where(hot)
+    split = step(hot_rows, replace(groups, pinned=hot_rows))
+    return step(ordinary, Groups(groups.key)).unionByName(split)
 
 
 def _with_group(rows: DataFrame, key: Key) -> DataFrame:
