@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from crossfoot.operators.reports import all_reports
 from crossfoot.operators.uploads import (
-    check_requests,
     is_accepted,
+    judge_requests,
     log_outcomes,
     reconcile_requests,
     rejections,
@@ -30,7 +30,7 @@ def serve_requests(change: Change, uploads: Uploads, rules: Rules = STANDARD) ->
         if new_requests.isEmpty():
             return
         uploads = uploads.only(new_requests)
-    checked = materialize(check_requests(uploads))
+    checked = materialize(judge_requests(uploads))
     rejected = materialize(rejections(checked))
     detail = checkpoint(reconcile_requests(uploads.without(rejected), rules))
     accepted = checked.where(is_accepted()).select("request_id")

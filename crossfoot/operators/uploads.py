@@ -8,22 +8,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegerType, NumericType
 
 from crossfoot import labels
-from crossfoot.functions.amounts import parse_decimal, parse_integer
+from crossfoot.functions.amounts import parse_decimal, parse_integer, sum_where
 from crossfoot.functions.csv_text import split_fields
 from crossfoot.functions.dates import parse_invoice_date
 from crossfoot.functions.sides import is_matched, on_portal, on_register, tax_by_side
 from crossfoot.operators.cleaning import stack_ledgers
-from crossfoot.operators.groups import spread
+from crossfoot.operators.groups import Position, annotate, spread
 from crossfoot.operators.reconcile import reconcile
 from crossfoot.operators.reports import DETAIL_COLUMNS
 from crossfoot.rules import STANDARD, Rules
 from crossfoot.sources.schemas import PORTAL_COLUMNS, REGISTER_COLUMNS
-from crossfoot.sources.scratch import checkpoint
+from crossfoot.sources.scratch import checkpoint, materialize
 from crossfoot.sources.uploads import Uploads
 
 ACCEPTED = "accepted"
 
 _COLUMNS = {labels.REGISTER: REGISTER_COLUMNS, labels.PORTAL: PORTAL_COLUMNS}
+_STEP = ("case_id", "request_id", "previous_request_id")
 
 
 def is_accepted() -> Column:
@@ -31,15 +32,12 @@ def is_accepted() -> Column:
     return F.col("status") == ACCEPTED
 
 
-def check_requests(uploads: Uploads) -> DataFrame:
-    """Each request with a ``status``, and how many records follow the header in its two files."""
-    is_data, width = F.col("record_no") > 0, F.col("header_fields")
-    found = uploads.records.groupBy("request_id").agg(
-        F.max(F.when(on_register(), width)).alias("register_fields"),
-        F.max(F.when(on_portal(), width)).alias("portal_fields"),
-        F.count_if(on_register() & is_data).alias("register_records"),
-        F.count_if(on_portal() & is_data).alias("portal_records"),
-    )
+def judge_requests(uploads: Uploads) -> DataFrame:
+    """Each request with a ``status``, which the two headers decide."""
+    judged = uploads.requests
+    for side, name in ((labels.REGISTER, "register_fields"), (labels.PORTAL, "portal_fields")):
+        widths = uploads.files[side].headers().withColumnRenamed("header_fields", name)
+        judged = judged.join(widths, "request_id", "left")
     status = (
         F.when(F.col("register_fields").isNull(), "missing_register")
         .when(F.col("portal_fields").isNull(), "missing_portal")
@@ -47,9 +45,18 @@ def check_requests(uploads: Uploads) -> DataFrame:
         .when(F.col("portal_fields") != len(PORTAL_COLUMNS), "bad_portal_columns")
         .otherwise(ACCEPTED)
     )
-    counts = ["register_records", "portal_records"]
-    checked = uploads.requests.join(found, "request_id", "left").fillna(0, counts)
-    return checked.select(*uploads.requests.columns, status.alias("status"), *counts)
+    return judged.select(*uploads.requests.columns, status.alias("status"))
+
+
+def check_requests(uploads: Uploads) -> DataFrame:
+    """``judge_requests``, and how many records follow the header in each request's two files."""
+    is_data = F.col("record_no") > 0
+    counts = uploads.records.groupBy("request_id").agg(
+        F.count_if(on_register() & is_data).alias("register_records"),
+        F.count_if(on_portal() & is_data).alias("portal_records"),
+    )
+    checked = judge_requests(uploads).join(counts, "request_id", "left")
+    return checked.fillna(0, ["register_records", "portal_records"])
 
 
 def rejections(checked: DataFrame) -> DataFrame:
@@ -99,9 +106,43 @@ def log_outcomes(checked: DataFrame, detail: DataFrame) -> DataFrame:
     return logged.select("request_id", "case_id", "status", *shown)
 
 
+def track_resubmissions(uploads: Uploads) -> DataFrame:
+    """Compare the deviations of each accepted request with those of its case's previous one.
+
+    An item is ``new``, ``remaining``, ``cleared`` if all its lines match now, or else ``gone``.
+    """
+    accepted = materialize(judge_requests(uploads).where(is_accepted()))
+    in_order = Position("place", ["submitted_at", "request_id"])
+    placed = materialize(annotate(accepted, ["case_id"], in_order))
+    previous = placed.selectExpr("case_id", "place + 1 AS place", f"request_id AS {_STEP[2]}")
+    both = F.explode(F.array(*_STEP[1:])).alias("source")
+    steps = materialize(placed.join(previous, ["case_id", "place"]).select(*_STEP, both))
+
+    compared = uploads.only(steps.selectExpr("source AS request_id"))
+    detail = reconcile_requests(compared).withColumnRenamed("request_id", "source")
+    is_new = F.col("source") == F.col("request_id")
+    ages = {"old": ~is_new & ~is_matched(), "new": is_new & ~is_matched()}
+    items = (
+        detail.join(steps, "source")
+        .groupBy(*_STEP, "Datasource", "ctinno", "invoiceno", "FY")
+        .agg(
+            *(F.count_if(lines).alias(f"{age}_lines") for age, lines in ages.items()),
+            *(sum_where(lines, "totaltax").alias(f"{age}_tax") for age, lines in ages.items()),
+            F.bool_or(is_new).alias("present"),
+        )
+    )
+    status = (
+        F.when(F.col("old_lines") == 0, "new")
+        .when(F.col("new_lines") > 0, "remaining")
+        .when(F.col("present"), "cleared")
+        .otherwise("gone")
+    )
+    return items.where("old_lines + new_lines > 0").withColumn("status", status).drop("present")
+
+
 def _with_fields(uploads: Uploads, side: str) -> DataFrame:
-    readable = (F.col("Datasource") == side) & (F.col("header_fields") == len(_COLUMNS[side]))
-    records = uploads.records.where(readable & (F.col("record_no") > 0))
+    readable = F.col("header_fields") == len(_COLUMNS[side])
+    records = uploads.files[side].records().where(readable & (F.col("record_no") > 0))
     # Spreading the records first keeps one huge upload from being parsed by a single task.
     records = spread(records, ["request_id", "record_no"])
     return records.withColumn("fields", split_fields(F.col("raw_record")))

@@ -38,7 +38,7 @@ def validate_uploads(
 def scan_register_files(
     spark: SparkSession, data_dir: str, archive_dir: str | None = None
 ) -> DataFrame:
-    """Archive the uploaded registers as files in a new folder, and read them as typed lines.
+    """Archive the uploaded registers that are not files yet, and read all as typed lines.
 
     One row per kept record. ``request_id`` and ``record_no`` lead back to its file and its place.
     """
@@ -48,7 +48,7 @@ def scan_register_files(
 def scan_portal_files(
     spark: SparkSession, data_dir: str, archive_dir: str | None = None
 ) -> DataFrame:
-    """Archive the uploaded statements as files in a new folder, and read them as typed lines.
+    """Archive the uploaded statements that are not files yet, and read all as typed lines.
 
     One row per kept record. ``request_id`` and ``record_no`` lead back to its file and its place.
     """
@@ -113,7 +113,7 @@ def upsert_resubmitted_uploads(
     than the one that its case already has.
     """
     uploads = _uploads(spark, data_dir)
-    accepted = operators.check_requests(uploads).where(operators.is_accepted())
+    accepted = operators.judge_requests(uploads).where(operators.is_accepted())
     store = Store(spark, output_dir)
     with store.change() as change:
         newer = take_newer(
@@ -126,6 +126,14 @@ def upsert_resubmitted_uploads(
     return store.read(CASE_SUMMARIES)
 
 
+def resubmission_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell a company that sends mended files which deviations it cleared, kept or added.
+
+    One row per request and deviating invoice, set against the case's previous accepted request.
+    """
+    return operators.track_resubmissions(_uploads(spark, data_dir))
+
+
 def _uploads(spark: SparkSession, data_dir: str) -> Uploads:
     return Uploads.from_table(read_table(spark, data_dir, "ledger_uploads"))
 

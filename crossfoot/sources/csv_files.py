@@ -10,6 +10,7 @@ through for both cases. One row per block then decides which case holds.
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crossfoot.functions import csv_text
 from crossfoot.sources.scratch import checkpoint, materialize
@@ -18,6 +19,12 @@ from crossfoot.sources.scratch import checkpoint, materialize
 WHOLE_FILE_SETTING = "spark.crossfoot.wholeFileBytes"
 DEFAULT_WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
+_WRITING = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 _BLOCK = ["file", "block"]
 _STARTS = {"outside": False, "inside": True}
 
@@ -30,23 +37,35 @@ class CsvFiles:
         self._path = path
         self._whole = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
 
-    def names(self) -> list[str]:
-        """Every file, including the empty ones, which yield no record."""
-        return self._whole.inputFiles()
+    def names(self) -> DataFrame:
+        """Every ``file``. A scan would skip the empty ones, so these are Spark's own listing."""
+        jvm, paths = self._spark._jvm, self._whole._jdf.inputFiles()
+        listing = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths)
+        encoder = jvm.org.apache.spark.sql.Encoders.STRING()
+        names = self._spark._jsparkSession.createDataset(listing, encoder).toDF()
+        return DataFrame(names, self._spark).toDF("file")
+
+    def small_texts(self) -> DataFrame:
+        """The ``file`` and the ``text`` of each file that is read whole."""
+        return self._whole.where(self._is_small()).selectExpr(
+            "_metadata.file_path AS file", "string(content) AS text"
+        )
+
+    def large_records(self) -> DataFrame:
+        """The records of all other files, with their ``file``."""
+        if self._whole.where(~self._is_small()).isEmpty():
+            return records_of_texts(self.small_texts()).limit(0)
+        lines = self._spark.read.text(self._path, lineSep="\n", recursiveFileLookup=True)
+        return _records_of_lines(lines.where(~self._is_small()))
 
     def records(self) -> DataFrame:
         """Every record, with its ``file``."""
+        return records_of_texts(self.small_texts()).unionByName(self.large_records())
+
+    def _is_small(self) -> Column:
         limit = int(self._spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
-        file = F.col("_metadata.file_path")
-        small = (F.col("_metadata.file_size") <= limit) & file.rlike(r"(?i)\.(csv|txt)$")
-        texts = self._whole.where(small).select(
-            file.alias("file"), F.col("content").cast("string").alias("text")
-        )
-        records = records_of_texts(texts)
-        if self._whole.where(~small).isEmpty():
-            return records
-        lines = self._spark.read.text(self._path, lineSep="\n", recursiveFileLookup=True)
-        return records.unionByName(_records_of_lines(lines.where(~small)))
+        is_plain = F.col("_metadata.file_path").rlike(r"(?i)\.(csv|txt)$")
+        return (F.col("_metadata.file_size") <= limit) & is_plain
 
 
 def records_of_texts(files: DataFrame) -> DataFrame:
@@ -60,9 +79,25 @@ def records_of_texts(files: DataFrame) -> DataFrame:
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write rows to a new folder as CSV that keeps outer spaces, quotes and line breaks."""
-    rows.write.csv(
-        path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    rows.write.csv(path, **_WRITING)
+
+
+def write_csv_per_group(rows: DataFrame, path: str, group: Column, order: list[Column]) -> None:
+    """Write one sorted file per group, each in a subfolder that is named by the group's value."""
+    grouped = rows.withColumn("part", group).repartition("part")
+    writer = grouped.sortWithinPartitions("part", *order).write.partitionBy("part")
+    writer.option("maxRecordsPerFile", 0).csv(path, quoteAll=True, **_WRITING)
+
+
+def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The typed rows of files written here, each with its ``file_location`` and ``record_no``."""
+    records = CsvFiles(spark, path).records().where(F.col("record_no") > 0)
+    split = records.withColumn("fields", csv_text.split_fields(F.col("raw_record")))
+    typed = (
+        F.get("fields", at).try_cast(field.dataType).alias(field.name)
+        for at, field in enumerate(schema)
     )
+    return split.select(F.col("file").alias("file_location"), "record_no", *typed)
 
 
 def _records_of_lines(lines: DataFrame) -> DataFrame:

@@ -1,13 +1,17 @@
 """Reconciliation requests, whether their two CSV files lie in a table or in folders."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossfoot import labels
+from crossfoot.functions import csv_text
 from crossfoot.sources.csv_files import CsvFiles, records_of_texts
+from crossfoot.sources.filesystem import Location
+from crossfoot.sources.scratch import materialize
 
 # The column of the uploads table that holds each side's file.
 FILE_COLUMNS = {labels.REGISTER: "register_csv", labels.PORTAL: "portal_csv"}
@@ -20,28 +24,68 @@ class UploadNamingError(ValueError):
     """The names of uploaded files do not say which request each belongs to."""
 
 
+@dataclass(frozen=True)
+class LedgerFiles:
+    """One side's files, by ``request_id``. They stay whole until their records are asked for.
+
+    Attributes:
+        texts: The ``text`` of each file that is small enough for a task.
+        split: The records of the larger files, if there can be any.
+    """
+
+    texts: DataFrame
+    split: DataFrame | None = None
+
+    def records(self) -> DataFrame:
+        """``record_no`` (0 for the header), ``raw_record`` and the file's ``header_fields``."""
+        records = records_of_texts(self.texts)
+        return records if self.split is None else records.unionByName(self.split)
+
+    def headers(self) -> DataFrame:
+        """The ``header_fields`` of each file that has a header, found without splitting it."""
+        header = F.nullif(csv_text.first_record(F.col("text")), F.lit(""))
+        found = self.texts.select("request_id", header.alias("header"))
+        fields = csv_text.count_fields(F.col("header")).alias("header_fields")
+        headers = found.select("request_id", fields)
+        if self.split is None:
+            return headers
+        return headers.union(self.split.where("record_no = 0").select(headers.columns))
+
+    def filtered(self, ids: DataFrame, how: str) -> "LedgerFiles":
+        """The files that a semi or an anti join with some request ids leaves."""
+        split = None if self.split is None else self.split.join(ids, "request_id", how)
+        return LedgerFiles(self.texts.join(ids, "request_id", how), split)
+
+
 @dataclass(frozen=True)
 class Uploads:
-    """Requests and the records of their files.
+    """Requests and their files.
 
     Attributes:
         requests: One row per request: ``request_id``, ``case_id`` and ``submitted_at``.
-        records: ``request_id``, ``Datasource``, ``record_no`` (0 for the header), ``raw_record``,
-            and the number of fields in the file's header as ``header_fields``.
+        files: Their files, by side.
     """
 
     requests: DataFrame
-    records: DataFrame
+    files: Mapping[str, LedgerFiles]
+
+    @property
+    def records(self) -> DataFrame:
+        """The records of all files, each with its side as ``Datasource``."""
+        sides = (
+            files.records().withColumn("Datasource", F.lit(side))
+            for side, files in self.files.items()
+        )
+        return reduce(DataFrame.unionByName, sides)
 
     @classmethod
     def from_table(cls, uploads: DataFrame) -> "Uploads":
         """From rows that hold each request's two files as text."""
-        sides = [
-            F.struct(F.lit(side).alias("Datasource"), F.col(column).alias("text"))
+        files = {
+            side: LedgerFiles(uploads.select("request_id", F.col(column).alias("text")))
             for side, column in FILE_COLUMNS.items()
-        ]
-        records = records_of_texts(uploads.select("request_id", F.inline(F.array(*sides))))
-        return cls(uploads.select("request_id", "case_id", "submitted_at"), records)
+        }
+        return cls(uploads.select("request_id", "case_id", "submitted_at"), files)
 
     @classmethod
     def from_files(
@@ -55,7 +99,7 @@ class Uploads:
         register = read_upload_files(spark, register_path, labels.REGISTER, request_id)
         portal = read_upload_files(spark, portal_path, labels.PORTAL, request_id)
         requests = register.requests.union(portal.requests).distinct()
-        return cls(requests, register.records.unionByName(portal.records))
+        return cls(requests, {**register.files, **portal.files})
 
     def only(self, requests: DataFrame) -> "Uploads":
         """Just these requests."""
@@ -67,9 +111,8 @@ class Uploads:
 
     def _filtered(self, requests: DataFrame, how: str) -> "Uploads":
         ids = requests.select("request_id")
-        return Uploads(
-            self.requests.join(ids, "request_id", how), self.records.join(ids, "request_id", how)
-        )
+        files = {side: own.filtered(ids, how) for side, own in self.files.items()}
+        return Uploads(self.requests.join(ids, "request_id", how), files)
 
 
 def read_upload_files(
@@ -80,26 +123,32 @@ def read_upload_files(
     A single file may have any name if ``request_id`` is given. Records also name their ``file``.
     """
     found = CsvFiles(spark, path)
-    named_id = F.coalesce(
-        *(F.regexp_extract("file", name, 1).try_cast("long") for name in (_FOLDER_ID, _NAME_ID))
-    )
-    owner = named_id if request_id is None else F.lit(request_id).cast("long")
-    listing = pa.table({"file": pa.array(found.names(), pa.string())})
-    files = spark.createDataFrame(listing).withColumn("request_id", owner)
+    owner = _named_id() if request_id is None else F.lit(request_id).cast("long")
+    files = found.names().withColumn("request_id", owner)
     _require_one_file_each(files)
-    return Uploads(
-        files.selectExpr(
-            "request_id", "request_id AS case_id", "CAST(NULL AS TIMESTAMP_NTZ) AS submitted_at"
-        ),
-        found.records().withColumns({"request_id": owner, "Datasource": F.lit(side)}),
+    requests = files.selectExpr(
+        "request_id", "request_id AS case_id", "CAST(NULL AS TIMESTAMP_NTZ) AS submitted_at"
     )
+    texts = found.small_texts().withColumn("request_id", owner)
+    split = found.large_records().withColumn("request_id", owner)
+    return Uploads(requests, {side: LedgerFiles(texts, split)})
 
 
 def archive_files(uploads: DataFrame, side: str, folder: str) -> None:
-    """Save one side's uploads as files in a new folder, in the layout of ``read_upload_files``."""
+    """Save those of one side's uploads that a folder lacks, as ``read_upload_files`` reads them."""
     files = uploads.select("request_id", FILE_COLUMNS[side]).dropna()
-    writers = uploads.sparkSession.sparkContext.defaultParallelism
-    files.repartition(writers, "request_id").write.partitionBy("request_id").text(folder)
+    spark = uploads.sparkSession
+    if Location(spark, folder).exists():
+        archived = CsvFiles(spark, folder).names().select(_named_id().alias("request_id"))
+        missing = uploads.select("request_id").join(archived, "request_id", "left_anti")
+        files = files.join(materialize(missing), "request_id", "left_semi")
+    writer = files.repartition(spark.sparkContext.defaultParallelism, "request_id").write
+    writer.partitionBy("request_id").mode("append").text(folder)
+
+
+def _named_id() -> Column:
+    forms = (_FOLDER_ID, _NAME_ID)
+    return F.coalesce(*(F.regexp_extract("file", form, 1).try_cast("long") for form in forms))
 
 
 def _require_one_file_each(files: DataFrame) -> None:
