@@ -75,19 +75,20 @@ def learn_rules(reviews: DataFrame, register: DataFrame, portal: DataFrame) -> D
 def apply_rules(cleaned: DataFrame, rules: DataFrame) -> DataFrame:
     """Replace ``invoiceno_New1`` by the serial under the best rule that fits, if any does.
 
-    A counterparty's own rule beats a pooled one, and then more evidence beats less.
+    A counterparty's own rule beats a pooled one, and then more evidence beats less. Numbers that
+    were equal before get one serial, so that no duplicate comes to count again.
     """
-    number = ["ctinno", "invoiceno"]
-    merit = F.struct(F.col("applies_to") != ANY_COUNTERPARTY, "confirmed_pairs", "prefix")
+    number = ["ctinno", "invoiceno_New1"]
+    merit = F.struct(F.col("applies_to") != ANY_COUNTERPARTY, "confirmed_pairs", "prefix", "serial")
     serials = materialize(
-        _cut_at_each_run(cleaned.select(*number).distinct())
+        _cut_at_each_run(cleaned.select(*number, "invoiceno").distinct())
         .join(materialize(rules.withColumnRenamed("ctinno", "applies_to")), _RULE)
         .groupBy(*number)
         .agg(F.max_by("serial", merit).alias("serial"))
     )
     with_serials = cleaned.join(serials, number, "left")
     core = F.coalesce("serial", "invoiceno_New1")
-    return with_serials.withColumn("invoiceno_New1", core).drop("serial")
+    return with_serials.withColumn("invoiceno_New1", core).select(cleaned.columns)
 
 
 def _cut_at_each_run(numbers: DataFrame) -> DataFrame:
