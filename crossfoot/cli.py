@@ -66,6 +66,8 @@ def _list_folders(arguments: argparse.Namespace) -> None:
     for table in arguments.table or store.tables:
         for folder in store.folders(table):
             print(f"{table}\t{folder}")
+        for folder in store.patches(table):
+            print(f"{table} (patch; run 'compact' to fold it in)\t{folder}")
 
 
 def _compact(arguments: argparse.Namespace) -> None:
@@ -90,7 +92,8 @@ def _export(arguments: argparse.Namespace) -> None:
 
 
 def _rules(arguments: argparse.Namespace) -> Rules:
-    return replace(_RULE_SETS[arguments.rules], tolerance=arguments.tolerance)
+    chosen = {name: getattr(arguments, name) for name in ("tolerance", "further_date_forms")}
+    return replace(_RULE_SETS[arguments.rules], **chosen)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -101,6 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     ruled = argparse.ArgumentParser(add_help=False, parents=[stored])
     ruled.add_argument("--rules", choices=_RULE_SETS, default="standard")
     ruled.add_argument("--tolerance", type=int, default=TOLERANCE)
+    ruled.add_argument("--further-date-forms", action="store_true", help="such as 15.06.2018")
 
     command = commands.add_parser("jobs", help="list the jobs, or describe one")
     command.add_argument("job", nargs="?", choices=JOBS, metavar="job")

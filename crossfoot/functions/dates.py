@@ -12,10 +12,13 @@ _TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _ISO_FORM = rf"^{_YEAR}-\d\d-\d\d(?:[ T]{_TIME})?\z"
 _SLASHED_FORM = rf"^\d\d?/\d\d?/{_YEAR}\z"
 _NAMED_MONTH_FORM = rf"^\d\d?-[A-Za-z]{{3}}-{_YEAR}\z"
+_YEAR_FIRST_FORM = rf"^{_YEAR}/\d\d?/\d\d?\z"
+_NUMERIC_FORM = rf"^(\d\d?)([-./])(\d\d?)\2({_YEAR})\z"
+_SHORT_YEAR_FORM = r"^(\d\d?-[A-Za-z]{3})-(\d\d)\z"
 _RETURN_PERIOD = r"^(?:0[1-9]|1[0-2])\d{4}\z"
 
 
-def parse_invoice_date(typed: Column) -> Column:
+def parse_invoice_date(typed: Column, rules: Rules = STANDARD) -> Column:
     """Read ``2018-06-15`` (also with a time), ``6/15/2018``, ``15/06/2018`` or ``15-Jun-2018``.
 
     A date with slashes is read month first wherever that is possible. Other text and impossible
@@ -23,23 +26,24 @@ def parse_invoice_date(typed: Column) -> Column:
     independent of the session's time zone and parser policy.
     """
     text = F.trim(typed)
-    year = F.substring(text, -4, 4)
-
-    first = F.substring_index(text, "/", 1)
-    second = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
-    slashed = F.when(first.try_cast("int") <= 12, F.concat_ws("-", year, first, second)).otherwise(
-        F.concat_ws("-", year, second, first)
+    if not rules.further_date_forms:
+        return _in_usual_form(text)
+    return F.coalesce(
+        _in_usual_form(F.regexp_replace(text, _SHORT_YEAR_FORM, "$1-20$2")),
+        F.when(text.rlike(_YEAR_FIRST_FORM), F.translate(text, "/", "-")).try_cast("date"),
+        *numeric_readings(text),
     )
 
-    month = F.find_in_set(ascii_upper(F.substring(text, -8, 3)), F.lit(_MONTH_NAMES))
-    named = F.concat_ws("-", year, month, F.substring_index(text, "-", 1))
 
-    return (
-        F.when(text.rlike(_ISO_FORM), F.substring(text, 1, 10))
-        .when(text.rlike(_SLASHED_FORM), slashed)
-        .when(text.rlike(_NAMED_MONTH_FORM), named)
-        .try_cast("date")
-    )
+def numeric_readings(typed: Column) -> tuple[Column, Column]:
+    """A date like ``4.5.2018``, ``4-5-2018`` or ``4/5/2018`` read month first, and day first."""
+    text = F.trim(typed)
+
+    def read(iso_order: str) -> Column:
+        rewritten = F.regexp_replace(text, _NUMERIC_FORM, iso_order)
+        return F.when(text.rlike(_NUMERIC_FORM), rewritten).try_cast("date")
+
+    return read("$4-$1-$3"), read("$4-$3-$1")
 
 
 def fiscal_start_year(date: Column, rules: Rules = STANDARD) -> Column:
@@ -64,3 +68,23 @@ def period_month_index(period: Column) -> Column:
     """The ``month_index`` of a return period written ``MMyyyy``; null for any other text."""
     year, month = F.substring(period, 3, 4), F.substring(period, 1, 2)
     return F.when(period.rlike(_RETURN_PERIOD), year.try_cast("int") * 12 + month.try_cast("int"))
+
+
+def _in_usual_form(text: Column) -> Column:
+    year = F.substring(text, -4, 4)
+
+    first = F.substring_index(text, "/", 1)
+    second = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
+    slashed = F.when(first.try_cast("int") <= 12, F.concat_ws("-", year, first, second)).otherwise(
+        F.concat_ws("-", year, second, first)
+    )
+
+    month = F.find_in_set(ascii_upper(F.substring(text, -8, 3)), F.lit(_MONTH_NAMES))
+    named = F.concat_ws("-", year, month, F.substring_index(text, "-", 1))
+
+    return (
+        F.when(text.rlike(_ISO_FORM), F.substring(text, 1, 10))
+        .when(text.rlike(_SLASHED_FORM), slashed)
+        .when(text.rlike(_NAMED_MONTH_FORM), named)
+        .try_cast("date")
+    )

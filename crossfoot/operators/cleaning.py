@@ -57,9 +57,11 @@ def stack_ledgers(register: DataFrame, portal: DataFrame, keep: Sequence[str] =
         register: The purchase register's declared columns, and a ``row_id`` that is unique within
             it and gives the file order.
         portal: The same for the portal statement.
-        keep: Columns of both ledgers to carry along, beyond those that matching needs.
+        keep: Columns to carry along, beyond those that matching needs. One that only the portal
+            has is null on register lines.
     """
-    return portal_lines(portal, keep).unionByName(register_lines(register, keep))
+    booked = register_lines(register, [name for name in keep if name in register.columns])
+    return portal_lines(portal, keep).unionByName(booked, allowMissingColumns=True)
 
 
 def clean_lines(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -140,7 +142,7 @@ def _cleaned_columns(rules: Rules) -> dict[str, Column]:
     return filled | {
         "taxablevalue": round_to_unit(filled["taxablevalue"]),
         "raw_tax": total_tax(),
-        "invoice_date": parse_invoice_date(F.col("invoice_date")),
+        "invoice_date": parse_invoice_date(F.col("invoice_date"), rules),
         "invoiceno_New1": normalize_invoice_number(F.col("invoiceno"), rules),
         "valid_id": is_valid_tax_id(F.col("ctinno"), rules),
         "is_portal": on_portal(),

@@ -7,7 +7,7 @@ from crossfoot import labels
 from crossfoot.functions.amounts import sum_where
 from crossfoot.functions.sides import has_verdict, is_matched, on_portal, on_register
 from crossfoot.operators.cleaning import clean_lines
-from crossfoot.operators.groups import Groups, within_groups
+from crossfoot.operators.groups import Groups, Key, within_groups
 from crossfoot.operators.matching import (
     COUNTERPARTY_YEAR,
     EXACT,
@@ -23,14 +23,16 @@ from crossfoot.rules import STANDARD, Rules
 from crossfoot.sources.scratch import checkpoint
 
 
-def compare_up_to(lines: DataFrame, last: Stage, rules: Rules = STANDARD) -> DataFrame:
+def compare_up_to(
+    lines: DataFrame, last: Stage, rules: Rules = STANDARD, scope: Key = ()
+) -> DataFrame:
     """Clean stacked lines and add all figures of the stages up to this one."""
 
     def step(part: DataFrame, counterparty: Groups) -> DataFrame:
         cleaned = clean_lines(part, rules)
         return run_stages(cleaned, counterparty, rules, STAGES[: last.number], evidence=True)
 
-    return within_groups(lines, ["ctinno"], step)
+    return within_groups(lines, ["ctinno", *scope], step)
 
 
 def stage_figures(
@@ -67,21 +69,27 @@ def flag_counterparts(lines: DataFrame) -> DataFrame:
     )
 
 
-def match_evidence(lines: DataFrame) -> DataFrame:
-    """Each matched line with the stage that decided it and the line it was paired with there."""
+def explain_matches(lines: DataFrame, scope: Key = ()) -> DataFrame:
+    """Reconcile stacked lines, keeping all figures, and add the ``evidence`` of each match."""
     line = F.struct(F.col("row_id"), F.col("Final_Remarks").alias("remarks"))
-    verdicts = classify(compare_up_to(lines, INVOICE_TOTAL), STANDARD)
+    verdicts = classify(compare_up_to(lines, INVOICE_TOTAL, scope=scope), STANDARD)
     explained = verdicts.withColumn("evidence", F.lit(None))
     for stage in STAGES:
         evidence = F.struct(
             F.lit(stage.name).alias("stage"),
             F.col(stage["ordinal"]).alias("ordinal"),
             F.col(stage["own_tax"]).alias("own_tax"),
-            _of_partner(stage, line).alias("partner"),
+            _of_partner(stage, line, scope).alias("partner"),
         )
         deciding = F.when(has_verdict(stage.verdict), evidence).otherwise(F.col("evidence"))
         explained = explained.withColumn("evidence", deciding)
-    return explained.where(is_matched()).select(
+    return explained
+
+
+def match_evidence(lines: DataFrame) -> DataFrame:
+    """Each matched line with the stage that decided it and the line it was paired with there."""
+    matched = explain_matches(lines).where(is_matched())
+    return matched.select(
         "Datasource",
         "row_id",
         "Final_Remarks",
@@ -166,7 +174,7 @@ def stratified_sample(verdicts: DataFrame, per_stratum: int = 5, seed: int = 0)
     )
 
 
-def _of_partner(stage: Stage, value: Column) -> Column:
+def _of_partner(stage: Stage, value: Column, scope: Key = ()) -> Column:
     """A value of the other side's line in the same place. The window holds two lines at most."""
-    pair = Window.partitionBy("ctinno", *stage.key, stage["ordinal"]).orderBy("is_portal")
+    pair = Window.partitionBy("ctinno", *scope, *stage.key, stage["ordinal"]).orderBy("is_portal")
     return F.coalesce(F.lead(value).over(pair), F.lag(value).over(pair))

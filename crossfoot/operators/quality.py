@@ -110,9 +110,12 @@ def misplaced_tax(cleaned: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
     """Lines whose tax heads don't suit the states of buyer and supplier.
 
     Trade across states bears integrated tax, and trade within one equal halves of central and
-    state tax. The buyer's state stands for the place of supply, which the register doesn't give.
+    state tax. A supply to a special economic zone counts as across states. The buyer's state
+    stands for a ``placeofsupply`` that is not given, as on every register line.
     """
-    across_states = state_code(F.col("gstin")) != state_code(F.col("ctinno"))
+    stated = F.when(F.col("placeofsupply").rlike(r"^\d\d?\z"), F.lpad("placeofsupply", 2, "0"))
+    elsewhere = F.coalesce(stated, state_code(F.col("gstin"))) != state_code(F.col("ctinno"))
+    across_states = F.col("invoicetype").eqNullSafe("SEWP") | elsewhere
 
     def finding(problem: str, amount: Column) -> Column:
         misplaced = amount.cast("decimal(20,2)").alias("misplaced_tax")

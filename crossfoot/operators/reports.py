@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossfoot import labels
@@ -107,9 +107,18 @@ def address_reports(deviations: DataFrame, companies: DataFrame) -> DataFrame:
 
 def number_for_reading(name: str, report: DataFrame) -> DataFrame:
     """Put one of the three reports into reading order, and add each row's place as ``row_no``."""
+    if name == labels.SUMMARY:
+        # It has one row for each verdict and year at most, so one task can sort it.
+        place = F.row_number().over(Window.orderBy(*reading_order(name)))
+        return report.withColumn("row_no", place.cast("long"))
     return number_rows(report, Position("row_no", _READING_ORDER[name]))
 
 
+def reading_order(name: str) -> list[Column]:
+    """The sort keys of one of the three reports."""
+    return [F.expr(key) for key in _READING_ORDER[name]]
+
+
 def sort_for_reading(name: str, table: DataFrame) -> DataFrame:
     """Put a stored report into reading order, request by request. Other tables have no order."""
     if name not in _READING_ORDER:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossfoot import labels
+from crossfoot.functions.dates import numeric_readings, parse_invoice_date
 from crossfoot.functions.sides import has_verdict, is_matched, on_register
 from crossfoot.operators.cleaning import MATCHING_COLUMNS, clean_lines
 from crossfoot.operators.groups import Groups, within_groups
@@ -142,3 +143,30 @@ def reconcile_until_stable(lines: DataFrame, rules: Rules = STANDARD) -> DataFra
             break
         verdicts = within_groups(remaining, ["ctinno"], again)
     return reduce(DataFrame.union, finished)
+
+
+def try_date_repairs(lines: DataFrame) -> DataFrame:
+    """The stacked lines whose date or verdict changes when dates are read more generously.
+
+    ``read_date`` allows the further date forms. ``repaired_date`` also follows the habit of the
+    book, one side of one company: if more of its dates make sense only day first than only month
+    first, those that make sense both ways are read day first.
+    """
+    typed, book = F.col("invoice_date"), ["Datasource", "gstin"]
+    month_first, day_first = numeric_readings(typed)
+    habit = (F.count(day_first) > F.count(month_first)).alias("day_first")
+    habits = materialize(lines.groupBy(*book).agg(habit))
+    read_date = parse_invoice_date(typed, Rules(further_date_forms=True))
+    read = lines.join(habits, book).withColumn("read_date", read_date)
+    repaired = F.coalesce(F.when(F.col("day_first"), day_first), "read_date").cast("string")
+    old = reconcile(lines).selectExpr(
+        *_LINE, "invoice_date AS old_date", "Final_Remarks AS old_remarks"
+    )
+    new = reconcile(materialize(read.withColumn("invoice_date", repaired))).selectExpr(
+        *_LINE, "read_date", "invoice_date AS repaired_date", "FY", "Final_Remarks AS new_remarks"
+    )
+    changed = old.join(new, list(_LINE)).where(
+        "old_date IS DISTINCT FROM repaired_date OR old_remarks != new_remarks"
+    )
+    dates = ["old_date", "read_date", "repaired_date"]
+    return changed.select(*_LINE, *dates, "FY", "old_remarks", "new_remarks")

@@ -111,7 +111,8 @@ def wrong_tax_heads(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This tells which side of a ``tax_head_mismatches`` row is at fault.
     """
-    return quality.misplaced_tax(clean_lines(read_lines(spark, data_dir)))
+    lines = read_lines(spark, data_dir, keep=["placeofsupply", "invoicetype"])
+    return quality.misplaced_tax(clean_lines(lines))
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:

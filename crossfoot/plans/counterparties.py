@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crossfoot.operators import counterparties, identity
+from crossfoot.operators import counterparties, credit, identity
 from crossfoot.operators.cleaning import clean_lines
 from crossfoot.operators.scenarios import try_id_repairs
 from crossfoot.plans.inputs import company_verdicts, pooled_verdicts, read_ledgers, read_lines
@@ -81,3 +81,12 @@ def counterparty_identity_groups(spark: SparkSession, data_dir: str) -> DataFram
     Bookings under a sister branch's id leave gaps that cancel out in ``group_gap``.
     """
     return identity.group_by_firm(clean_lines(read_lines(spark, data_dir, keep=["customer_name"])))
+
+
+def claimable_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out the tax that each company may claim for each return period.
+
+    It is the matched register tax, less what is reverse-charged, what the supplier has yet to file
+    a return for, and the filed credit notes.
+    """
+    return credit.claimable_by_period(read_lines(spark, data_dir, keep=credit.FILING_COLUMNS))

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossfoot.operators import open_invoices as operators
+from crossfoot.operators.closest_pairs import assign_pairs
 from crossfoot.operators.combinations import find_combinations
+from crossfoot.operators.reviews import apply_reviews
 from crossfoot.operators.settlement import settle
 from crossfoot.plans.inputs import company_verdicts, read_lines
 from crossfoot.sources.scratch import materialize
+from crossfoot.sources.tables import read_table
 
 
 def open_invoice_aging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +45,7 @@ def assign_open_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The smaller difference in tax wins, and then the smaller ids.
     """
-    return operators.assign_pairs(_open_invoices(spark, data_dir))
+    return assign_pairs(_open_invoices(spark, data_dir))
 
 
 def combined_invoice_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,5 +72,13 @@ def deviation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return operators.cluster_deviations(company_verdicts(spark, data_dir))
 
 
+def apply_match_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clear the open invoices that accountants paired, and flag the matches that they rejected.
+
+    One row per line, with its verdict unchanged. ``apply_reviews`` explains the outcomes.
+    """
+    return apply_reviews(read_lines(spark, data_dir), read_table(spark, data_dir, "match_reviews"))
+
+
 def _open_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(operators.open_invoices(company_verdicts(spark, data_dir)))

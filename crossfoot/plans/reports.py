@@ -10,11 +10,13 @@ from crossfoot.functions.sides import is_matched
 from crossfoot.operators import reports
 from crossfoot.plans.inputs import company_verdicts, pooled_verdicts
 from crossfoot.rules import STANDARD, Rules
+from crossfoot.sources.csv_files import read_written_csv, write_csv_per_group
 from crossfoot.sources.scratch import checkpoint
 from crossfoot.sources.store import Change, Store, part_location
 from crossfoot.sources.tables import read_table
 
 DEVIATIONS = "deviations"
+DEVIATION_FILES = "deviation_files"
 OUTBOX = "outbox"
 
 # A tax id may be empty, very long or differ from another only in case. The hash keeps its folder
@@ -121,7 +123,29 @@ def deviation_outbox(
     return store.read(OUTBOX)
 
 
+def export_deviation_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = STANDARD
+) -> DataFrame:
+    """Write each company's deviations as one CSV file, in reading order, to hand over as it is.
+
+    The table ``deviation_files`` lists the current files; a rerun replaces the whole set at once.
+    Returns every record as read back, with its ``file_location`` and its ``record_no`` there.
+    """
+    deviations = _deviations(spark, data_dir, rules)
+    with Store(spark, output_dir).change() as change:
+        change.notes[DEVIATION_FILES], folder = change.new_folder("deviation_csv")
+        order = reports.reading_order(labels.MAIN_OUTPUT)
+        write_csv_per_group(deviations, str(folder), F.expr(_COMPANY_FOLDER), order)
+        records = read_written_csv(spark, str(folder), deviations.schema)
+        files = records.groupBy("gstin", "file_location").agg(F.count("*").alias("records"))
+        change.replace(DEVIATION_FILES, files)
+    return records
+
+
+def _deviations(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
+    return reports.detail_report(company_verdicts(spark, data_dir, rules).where(~is_matched()))
+
+
 def _write_deviations(change: Change, data_dir: str, rules: Rules) -> str:
-    deviations = company_verdicts(change.spark, data_dir, rules).where(~is_matched())
     change.drop(OUTBOX)
-    return change.replace(DEVIATIONS, reports.detail_report(deviations), _COMPANY_FOLDER)
+    return change.replace(DEVIATIONS, _deviations(change.spark, data_dir, rules), _COMPANY_FOLDER)

@@ -63,3 +63,11 @@ def reconcile_residual_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     line, with its first and its last verdict.
     """
     return scenarios.reconcile_until_stable(read_lines(spark, data_dir))
+
+
+def repair_invoice_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover dates typed in further forms or with day and month swapped; show what changes.
+
+    One row per line that gets another date or, through its own date or others', another verdict.
+    """
+    return scenarios.try_date_repairs(read_lines(spark, data_dir))

@@ -47,6 +47,8 @@ class Rules:
             compared with the plain total of the other side's eligible lines.
         explain_zeroed_tax: Give missing numbers and negative tax verdicts of their own, where
             otherwise they are reported as zero tax.
+        further_date_forms: Also read dates like ``2018/6/15``, ``15-06-2018``, ``15.06.2018`` and
+            ``15-Jun-18``, which otherwise count as missing.
     """
 
     tolerance: int = TOLERANCE
@@ -57,6 +59,7 @@ class Rules:
     keep_emptied_numbers: bool = False
     pair_by_position: bool = True
     explain_zeroed_tax: bool = False
+    further_date_forms: bool = False
 
     def __post_init__(self) -> None:
         if self.tolerance < 0:
