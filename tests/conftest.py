@@ -7,12 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from crossfoot.operators.groups import TASK_ROWS_SETTING
 from crossfoot.session import build_session
 from crossfoot.sources.schemas import TABLES
 from crossfoot.sources.store import BUCKETS_SETTING
 from tests.made_up import messy_tables
-from tests.support import add_files, settings
+from tests.support import TINY_TASKS, add_files, settings
 
 
 @pytest.fixture(scope="session")
@@ -24,7 +23,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
+            # The tests run thousands of tiny jobs, so fixed costs are what counts.
             "spark.buffer.pageSize": "1m",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m -XX:MetaspaceSize=512m "
+                "-Djdk.lang.Process.launchMechanism=VFORK"
+            ),
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Far from UTC, so that any dependence on the time zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -38,7 +45,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture
 def tiny_tasks(spark: SparkSession) -> Iterator[None]:
     """Make groups of a few rows count as hot, so that small tables take the paths for skew."""
-    with settings(spark, {TASK_ROWS_SETTING: 4, "spark.sql.shuffle.partitions": 16}):
+    with settings(spark, TINY_TASKS):
         yield
 
 

@@ -2,20 +2,26 @@
 
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from crossfoot.operators.groups import TASK_ROWS_SETTING
 from crossfoot.plain_sql import plain_sql
 from crossfoot.sources.schemas import TABLES
 
+# Groups of a few rows count as hot, so that small tables take the paths for skew.
+TINY_TASKS = {TASK_ROWS_SETTING: 4, "spark.sql.shuffle.partitions": 16}
+
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
@@ -93,6 +99,19 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+def run_together(request: pytest.FixtureRequest, check: Callable) -> dict[str, Future]:
+    """Run a check for every selected job at once, since one small job leaves most cores idle."""
+    selected = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
+def rows_in_files(folder: Path) -> int:
+    """The rows of all Parquet files that have been written under a folder."""
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))
+
+
 def _arrow(rows: Sequence[dict], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 

@@ -1,13 +1,12 @@
 """Every job against its plain SQL statement, and on tables without rows."""
 
 import re
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from crossfoot.jobs import JOBS
 from crossfoot.plain_sql import statement_files
-from tests.support import assert_matches_sql
+from tests.support import TINY_TASKS, assert_matches_sql, assert_same_rows, run_together, settings
 
 STATED_IN_SQL = [name for name in JOBS if name in statement_files()]
 
@@ -21,14 +20,6 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
-def run_together(request, check):
-    """Run a check for every selected job at once, since one small job leaves most cores idle."""
-    selected = (item for item in request.session.items if request.fixturename in item.fixturenames)
-    names = [item.callspec.params["name"] for item in selected]
-    with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(check, name) for name in names}
-
-
 @pytest.fixture(scope="module")
 def messy_runs(request, spark, messy_dir):
     return run_together(
@@ -53,12 +44,38 @@ def test_job_equals_its_sql_on_sample_tables(spark, sample_dir, name):
     assert assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, name) > 0
 
 
-@pytest.mark.usefixtures("tiny_tasks")
+@pytest.fixture(scope="module")
+def split_runs(request, spark, messy_dir):
+    def run(name):
+        result = JOBS[name](spark, messy_dir)
+        if name in STATED_IN_SQL:
+            return assert_matches_sql(result, messy_dir, name)
+        return result.collect()
+
+    with settings(spark, TINY_TASKS):
+        return run_together(request, run)
+
+
 @pytest.mark.parametrize(
-    "name", ["matched_line_pairs", "reconcile_corrected", "mark_duplicates", "credit_note_offsets"]
+    "name",
+    [
+        "matched_line_pairs",
+        "reconcile_corrected",
+        "mark_duplicates",
+        "credit_note_offsets",
+        "tolerance_sweep",
+        "verdict_history",
+        "rule_change_impact",
+        "reconcile_by_company",
+    ],
 )
-def test_job_equals_its_sql_when_groups_are_split(spark, messy_dir, name):
-    assert assert_matches_sql(JOBS[name](spark, messy_dir), messy_dir, name) > 0
+def test_job_equals_its_sql_when_groups_are_split(split_runs, name):
+    assert split_runs[name].result() > 0
+
+
+@pytest.mark.parametrize("name", ["reconcile_residual_rounds", "unusual_invoice_scores"])
+def test_job_gives_the_same_rows_when_groups_are_split(spark, messy_dir, split_runs, name):
+    assert_same_rows(split_runs[name].result(), JOBS[name](spark, messy_dir).collect())
 
 
 @pytest.mark.parametrize("name", JOBS)

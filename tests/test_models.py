@@ -238,6 +238,16 @@ def test_learned_rules_beat_the_fixed_tokens_on_held_out_pairs(spark, sample_dir
     assert agreement_of_equal_cores(cores, unseen) > agreement_of_equal_cores(fixed_cores, unseen)
 
 
+def test_learned_rules_keep_the_copies_that_the_fixed_tokens_find(spark, sample_dir):
+    learned = learning.reconcile_with_learned_numbers(spark, sample_dir)
+    taxes = dict(learned.select(F.struct("Datasource", "row_id"), "totaltax").collect())
+    lines = sql_rows(sample_dir, "pooled_lines")
+    # Numbers that are reduced to nothing pass for copies of each other without being any.
+    copies = [line for line in lines if line["is_duplicate"] and line["invoiceno_New1"]]
+    counted_again = [line for line in copies if taxes[line["Datasource"], line["row_id"]]]
+    assert copies and [line["invoiceno"] for line in counted_again] == []
+
+
 def test_the_forecast_beats_the_overall_mean(spark, sample_dir):
     statement = "SELECT account_id, bday::DATE, sum(tcount) FROM count_log GROUP BY ALL"
     _, days = run_sql(sample_dir, statement)

@@ -2,20 +2,29 @@
 
 import itertools
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from crossfoot import labels
+from crossfoot.operators import subset_sums
+from crossfoot.operators.closest_pairs import assign_pairs
 from crossfoot.operators.combinations import find_combinations
-from crossfoot.operators.settlement import balanced_sets, settle
+from crossfoot.operators.groups import DEFAULT_TASK_ROWS, TASK_ROWS_SETTING
+from crossfoot.operators.open_invoices import PAIR
+from crossfoot.operators.settlement import settle
+from crossfoot.operators.subset_sums import balanced_sets
 from crossfoot.plans import open_items
 from crossfoot.plans.counterparties import counterparty_identity_groups
+from crossfoot.sources.scratch import CHECKPOINT_SETTING
+from tests import support
 from tests.brute_force import cheapest_first, linked_groups
-from tests.support import assert_same_rows, frame, sql_rows
+from tests.support import assert_same_rows, frame, rows_in_files, sql_rows
 
 SIDES = (labels.REGISTER, labels.PORTAL)
 SIGN = {labels.REGISTER: 1, labels.PORTAL: -1}
@@ -32,7 +41,8 @@ def invoices_of(spark, rows):
         (side, number, party, None if day is None else first_day + timedelta(day), tax, "", "")
         for side, number, party, day, tax in rows
     )
-    return frame(spark, schema, dated)
+    unnumbered = {"invoiceno_New1": F.lit(""), "FY": F.lit("0")}
+    return frame(spark, schema, dated).withColumns(unnumbered)
 
 
 def assert_sets_balance(settled):
@@ -93,13 +103,120 @@ def test_balanced_sets_clear_at_least_the_best_single_set(amounts, tolerance):
     def balances(chosen):
         return abs(sum(chosen)) <= tolerance and min(chosen) < 0 < max(chosen)
 
-    sets = balanced_sets(amounts, tolerance)
-    used = [index for indexes in sets for index in indexes]
-    assert len(set(used)) == len(used)
-    assert all(balances([amounts[index] for index in indexes]) for indexes in sets)
+    found, exhaustive = balanced_sets(Counter(amounts), tolerance)
+    sets = [list(Counter(one.copies).elements()) for one in found for _ in range(one.times)]
+    used = sum(sets, [])
+    assert exhaustive and Counter(used) <= Counter(amounts)
+    assert all(map(balances, sets))
     subsets = (part for size in range(2, 10) for part in itertools.combinations(amounts, size))
     best = max((sum(map(abs, subset)) for subset in subsets if balances(subset)), default=0)
-    assert sum(abs(amounts[index]) for index in used) >= best
+    assert sum(map(abs, used)) >= best
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(-3000, 3000).filter(bool), min_size=25, max_size=50))
+def test_many_amounts_clear_as_much_as_a_table_of_all_sums_allows(amounts):
+    reachable = {True: 1, False: 1}
+    for amount in amounts:
+        reachable[amount > 0] |= reachable[amount > 0] << abs(amount)
+    booked, filed = reachable.values()
+    best = max(booked >> gap & filed | booked & filed >> gap for gap in range(11)).bit_length() - 1
+    sets, exhaustive = balanced_sets(Counter(amounts), 10)
+    assert all(abs(sum(Counter(one.copies).elements())) <= 10 for one in sets)
+    assert exhaustive and sum(one.cleared() for one in sets) >= 2 * best
+
+
+def test_a_search_that_forgets_sums_says_so_and_stays_balanced(monkeypatch):
+    monkeypatch.setattr(subset_sums, "MAX_RANGES", 500)
+    draw = random.Random(3)
+    stock = Counter(sign * draw.randrange(1, 20_000) for sign in (1, -1) for _ in range(30))
+    sets, exhaustive = balanced_sets(stock, 10)
+    assert sets and not exhaustive
+    assert all(abs(sum(Counter(one.copies).elements())) <= 10 for one in sets)
+
+
+def test_planted_sets_are_cleared_among_any_number_of_other_invoices(spark):
+    draw, ids = random.Random(23), itertools.count()
+    rows, planted = [], {}
+    for shape in itertools.product([(1, 2), (1, 3), (2, 3)], [40, 100, 1000], range(5)):
+        (vouchers, bills), others, _ = shape
+        filed = [draw.randrange(1000, 500_000) for _ in range(bills + others)]
+        total = planted[str(shape)] = sum(filed[:bills])
+        cuts = [0, *draw.sample(range(1, total), vouchers - 1), total]
+        booked = [end - start for start, end in itertools.pairwise(cuts)]
+        for side, taxes in zip(SIDES, (booked, filed)):
+            rows += [(side, next(ids), str(shape), draw.randrange(900), tax) for tax in taxes]
+    settled = settle(invoices_of(spark, rows)).collect()
+    assert_sets_balance(settled)
+    cleared = Counter()
+    for row in settled:
+        cleared[row.ctinno] += row.open_tax * (row.Datasource == labels.REGISTER)
+    assert cleared == planted
+    assert all(row.exhaustive for row in settled)
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+def test_a_flood_of_equal_invoices_is_settled_in_plain_pairs(spark):
+    rows = [(side, number, "rent", number % 90, 180) for side in SIDES for number in range(3000)]
+    rows += [(labels.PORTAL, 5000 + number, "rent", 1, 70) for number in range(1000)]
+    rows.append((labels.REGISTER, 5000, "rent", 1, 70_000))
+    settled = settle(invoices_of(spark, rows)).collect()
+    assert_sets_balance(settled)
+    assert Counter(row.set_invoices for row in settled) == {2: 6000, 1001: 1001}
+
+
+@pytest.mark.parametrize("task_rows", [DEFAULT_TASK_ROWS, 100])
+def test_assignment_equals_a_sequential_pass_over_all_candidates(spark, task_rows):
+    draw = random.Random(5)
+    taxes = [100] * 20 + [*range(90, 140), 500, 505, 9000]
+    booked, filed = (
+        [(side, n, "aaab"[n % 4], draw.randrange(200), draw.choice(taxes)) for n in range(150)]
+        for side in SIDES
+    )
+    candidates = {}
+    for (_, left, party, day, tax), (_, right, *other) in itertools.product(booked, filed):
+        by_number = left % 60 == right % 60
+        by_amount = abs(day - other[1]) <= 30 and abs(tax - other[2]) <= 10
+        if party == other[0] and (by_number or by_amount):
+            evidence = "amount" if not by_number else "both" if by_amount else "number"
+            candidates[left, right] = "", party, tax - other[2], evidence
+    chosen = cheapest_first((abs(rest[2]), *pair) for pair, rest in candidates.items())
+    number = F.expr("repeat(string(10 + invoice_id % 60), 2)")
+    invoices = invoices_of(spark, booked + filed).withColumn("invoiceno_New1", number)
+    with support.settings(spark, {TASK_ROWS_SETTING: task_rows}):
+        assert_same_rows(assign_pairs(invoices), ((*pair, *candidates[pair]) for pair in chosen))
+
+
+def test_a_flood_of_equal_invoices_is_assigned_without_listing_its_pairs(spark):
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    rows = [(side, number, "rent", number % 30, 180) for side in SIDES for number in range(20_000)]
+    before = rows_in_files(shared)
+    pairs = assign_pairs(invoices_of(spark, rows)).select(*PAIR)
+    assert_same_rows(pairs, zip(range(20_000), range(20_000)))
+    assert rows_in_files(shared) - before <= 2 * len(rows)
+
+
+def test_the_search_for_combinations_shuffles_in_proportion_to_the_invoices(spark):
+    def shuffled_rows():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        tracker = spark.sparkContext.statusTracker()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("combinations"))
+        stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+        return sum(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
+
+    draw, totals = random.Random(7), []
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "combinations")
+    for size in (1000, 4000):
+        rows = [
+            (side, number, "busy", draw.randrange(1500), draw.randrange(100, 90_000))
+            for side in SIDES
+            for number in range(size)
+        ]
+        assert find_combinations(invoices_of(spark, rows)).collect()
+        totals.append(shuffled_rows())
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < totals[1] - totals[0] < 4.2 * totals[0]
 
 
 def test_settlement_clears_large_and_lopsided_accounts(spark):

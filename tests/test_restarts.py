@@ -3,6 +3,7 @@
 import random
 from datetime import datetime, timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +12,7 @@ from crossfoot.jobs import JOBS
 from crossfoot.operators.incremental import VERDICTS
 from crossfoot.plans import amendments, greetings
 from crossfoot.sources.filesystem import Location
+from crossfoot.sources.scratch import CHECKPOINT_SETTING
 from crossfoot.sources.store import Store
 from crossfoot.streaming import ledgers
 from crossfoot.streaming.runner import Pace
@@ -24,6 +26,7 @@ FEEDS = {
     "append_count_log": ["birthday_pages"],
     "upsert_count_log": ["greeting_posts"],
     "merge_portal_amendments": ["portal_amendments"],
+    "reconcile_after_amendments": ["portal_amendments"],
     "upsert_resubmitted_uploads": ["ledger_uploads"],
     "stream_duplicate_alerts": LEDGERS,
     "stream_invoice_balances": LEDGERS,
@@ -127,6 +130,29 @@ def test_verdicts_updated_in_batches_equal_a_full_run(spark, messy, tmp_path):
     assert_same_rows(store.read(VERDICTS).select(columns), expected)
 
 
+def test_a_line_that_changes_and_changes_back_leaves_the_list(spark, tmp_path):
+    line, output = ledger_line(1, "A1", 1000, 180), str(tmp_path / "out")
+    add_files(tmp_path, purchase_register=[line], portal_statement=[line])
+    raised = [("Invoice", "changed", 180, 180), ("Portal", "changed", 180, 500)]
+    for day, (tax, expected) in enumerate([(500, raised), (180, [])], start=1):
+        update = {"change_id": day, "change_type": "update", "changed_at": datetime(2019, 1, day)}
+        data_dir = add_files(tmp_path, portal_amendments=[ledger_line(1, "A1", 1000, tax) | update])
+        changes = amendments.reconcile_after_amendments(spark, data_dir, output)
+        assert_same_rows(changes["Datasource", "change_kind", "old_tax", "new_tax"], expected)
+
+
+def test_streams_leave_no_scratch_data_and_keep_their_state_on_disk(spark, messy, tmp_path):
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    for start in range(3):
+        data_dir = add_files(tmp_path, **{name: messy[name][start:30:3] for name in LEDGERS})
+    before = set(shared.glob("*/*"))
+    ledgers.stream_live_summary(spark, data_dir, str(tmp_path / "live"), Pace(files_per_batch=1))
+    ledgers.stream_duplicate_alerts(spark, data_dir, str(tmp_path / "alerts"))
+    assert set(shared.glob("*/*")) <= before
+    assert any((tmp_path / "alerts").rglob("*.changelog"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_amending_recent_lines_leaves_the_older_parts_alone(spark, tmp_path):
     output = str(tmp_path / "out")
     portal = [ledger_line(row_id, "A1", 1000, 180) for row_id in range(90)]
@@ -137,6 +163,7 @@ def test_amending_recent_lines_leaves_the_older_parts_alone(spark, tmp_path):
     changes = [withdrawal | {"change_id": row_id, "row_id": row_id} for row_id in range(70, 90)]
     add_files(tmp_path, portal_amendments=changes)
     assert amendments.merge_portal_amendments(spark, data_dir, output).count() == 70
+    Store(spark, output).compact(amendments.STATEMENT)
     assert len(before & set(Store(spark, output).folders(amendments.STATEMENT))) == 2
 
 
@@ -150,4 +177,5 @@ def test_old_history_is_not_written_again(spark, messy, tmp_path, name, table):
     JOBS[name](spark, add_files(tmp_path, count_log=old_runs, **{feed: []}), output)
     old_folders = set(Store(spark, output).folders(table))
     JOBS[name](spark, add_files(tmp_path, **{feed: messy[feed]}), output)
-    assert old_folders and old_folders < set(Store(spark, output).folders(table))
+    store = Store(spark, output)
+    assert old_folders and old_folders < {*store.folders(table), *store.patches(table)}

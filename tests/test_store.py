@@ -9,7 +9,7 @@ import pytest
 from crossfoot import cli
 from crossfoot.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_folder
 from crossfoot.sources.store import Store
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, rows_in_files
 
 
 def test_a_failed_change_leaves_every_table_as_it_was(spark, tmp_path):
@@ -45,6 +45,7 @@ def test_an_upsert_rewrites_only_the_parts_that_it_touches(spark, tmp_path):
     with store.change() as change:
         keys = frame(spark, "id long", [(2,), (3,), (4,)])
         change.upsert("notes", keys, frame(spark, schema, [(2, "B"), (4, "e")]))
+    store.compact("notes")
     assert_same_rows(store.read("notes"), [(1, "a"), (2, "B"), (12, "c"), (4, "e")])
     assert store.folders("notes", ["1"]) == untouched
     found = store.lookup("notes", frame(spark, "id long", [(12,), (99,)]))
@@ -52,6 +53,45 @@ def test_an_upsert_rewrites_only_the_parts_that_it_touches(spark, tmp_path):
     assert len(found.inputFiles()) == 1
 
 
+@pytest.mark.parametrize("size", [20_000, 200_000])
+def test_scattered_changes_write_the_same_few_rows_whatever_the_size(spark, tmp_path, size):
+    store = Store(spark, str(tmp_path))
+    with store.change() as change:
+        change.replace("big", spark.range(size).selectExpr("id", "id AS n"), change.buckets("id"))
+    changed = spark.range(0, size, size // 100).selectExpr("id", "-1L AS n")
+    with store.change() as change:
+        change.upsert("big", changed.select("id"), changed.where("id > 0"))
+    assert rows_in_files(tmp_path) == size + 100 + 99
+    assert_same_rows(store.read("big").selectExpr("count(*)", "count_if(n < 0)"), [(size - 1, 99)])
+
+
+def test_the_last_patch_decides_and_compacting_folds_all_of_them_in(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    with store.change() as change:
+        change.replace("big", spark.range(20_000).selectExpr("id", "id AS n"), change.buckets("id"))
+    for keys, rows in [([0, 1, -1], [(0, 7), (0, 8), (-1, 9)]), ([0, 1, 2], [(1, 5), (1, 6)])]:
+        with store.change() as change:
+            named = frame(spark, "id long", zip(keys))
+            change.upsert("big", named, frame(spark, "id long, n long", rows))
+    expected = [(-1, 9), (1, 5), (1, 6), (3, 3)]
+    assert len(store.patches("big")) == 2 and not store.superseded_folders()
+    assert_same_rows(store.lookup("big", spark.range(-1, 4)), expected)
+    store.compact("big")
+    assert not store.patches("big")
+    assert_same_rows(spark.read.parquet(*store.folders("big")).where("id < 4"), expected)
+
+
+def test_a_table_gets_more_buckets_as_it_grows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("crossfoot.sources.store._BYTES_PER_BUCKET", 10_000)
+    store = Store(spark, str(tmp_path))
+    for rows in (spark.range(10), spark.range(30_000)):
+        with store.change() as change:
+            change.upsert("ids", rows, rows)
+    assert len(store.parts("ids")) > 6
+    assert store.read("ids").count() == 30_000
+    assert_same_rows(store.lookup("ids", spark.range(5, 7)), [(5,), (6,)])
+
+
 def test_compacting_keeps_the_rows_and_supersedes_the_appended_folders(spark, tmp_path, capsys):
     with Store(spark, str(tmp_path)).change() as change:
         appended = [change.append("log", spark.range(end), partition="id % 3") for end in (2, 2, 3)]

@@ -3,18 +3,28 @@
 import csv
 import gzip
 import random
+from urllib.parse import unquote, urlparse
 
 import pytest
 
 from crossfoot import cli, labels
 from crossfoot.operators.serving import REJECTED, REQUEST_LOG, rows_of_request
-from crossfoot.operators.uploads import check_requests
-from crossfoot.plans.uploads import reconcile_files, reconcile_uploads
+from crossfoot.operators.uploads import check_requests, judge_requests, scan_ledger
+from crossfoot.plans.reports import DEVIATION_FILES, export_deviation_files
+from crossfoot.plans.uploads import reconcile_files, reconcile_uploads, scan_register_files
 from crossfoot.sources.csv_files import WHOLE_FILE_SETTING
 from crossfoot.sources.store import Store
+from crossfoot.sources.tables import read_table
 from crossfoot.sources.uploads import UploadNamingError, Uploads, read_upload_files
 from tests.made_up import SUPPLIER, ledger_line, upload
-from tests.support import add_files, assert_same_rows, settings, sql_rows, table_frame
+from tests.support import (
+    add_files,
+    assert_matches_sql,
+    assert_same_rows,
+    settings,
+    sql_rows,
+    table_frame,
+)
 
 RECORD = ["request_id", "record_no", "header_fields", "raw_record"]
 
@@ -85,6 +95,46 @@ def test_requests_are_served_once_and_their_reports_can_be_fetched(spark, tmp_pa
     assert_same_rows(rows_of_request(store, labels.SUMMARY, 4), [(4, "GrandTotal", "", 0, 0)])
 
 
+def test_requests_are_chosen_before_their_one_file_is_split(spark, messy_dir):
+    uploads = Uploads.from_table(read_table(spark, messy_dir, "ledger_uploads"))
+    chosen = uploads.only(spark.range(3).toDF("request_id"))
+    plan = scan_ledger(chosen, labels.REGISTER)._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Generate") < plan.index("LeftSemi")
+    assert "portal_csv" not in plan
+    assert "Generate" not in judge_requests(uploads)._jdf.queryExecution().toString()
+
+
+def test_a_second_scan_archives_only_the_new_requests(spark, tmp_path):
+    lines, archive = [ledger_line(1, "A1", 1000, 180)], tmp_path / "archive"
+    for request_id in (1, 2):
+        data_dir = add_files(tmp_path, ledger_uploads=[upload(request_id, lines, lines)])
+        scanned = scan_register_files(spark, data_dir, str(archive))
+        assert scanned.count() == len(list(archive.rglob("part-*.txt"))) == request_id
+
+
+def test_each_company_gets_one_file_that_a_plain_csv_reader_can_open(spark, messy, tmp_path):
+    awkward = [' 7, "a"\r\nb\rc ', "\\", '""', "#1"]
+    lines = [ledger_line(90_000 + at, number, 1, -5) for at, number in enumerate(awkward)]
+    add_files(tmp_path, purchase_register=lines)
+    data_dir, output = add_files(tmp_path, **messy), str(tmp_path / "out")
+    stale = export_deviation_files(spark, data_dir, output).first().file_location
+    records = export_deviation_files(spark, data_dir, output)
+    report = records.drop("file_location", "record_no")
+    assert_matches_sql(report, data_dir, "customer_deviation_report")
+
+    store, rows = Store(spark, output), records.orderBy("record_no").collect()
+    files = store.read(DEVIATION_FILES).collect()
+    assert sorted(file.gstin for file in files) == sorted({row.gstin for row in rows})
+    (unused,) = (folder for folder in store.superseded_folders() if "deviation_csv" in folder)
+    assert unused.rpartition("/")[2] in stale
+    for gstin, location, _ in files:
+        own = [row for row in rows if row.gstin == gstin]
+        assert own == sorted(own, key=lambda row: (row.Datasource != labels.PORTAL, row.row_id))
+        texts = [["" if value is None else str(value) for value in row[2:]] for row in own]
+        with open(unquote(urlparse(location).path), newline="", encoding="utf-8") as file:
+            assert list(csv.reader(file)) == [report.columns, *texts]
+
+
 def test_the_command_line_takes_two_files_to_a_csv_report(spark, tmp_path, capsys):
     number = ' 7, "a"\nb '
     request = upload(5, [ledger_line(1, number, 1000, 180)], [ledger_line(1, number, 1000, 200)])
