@@ -23,15 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
-            # The tests run thousands of tiny jobs, so fixed costs are what counts.
             "spark.buffer.pageSize": "1m",
-            "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": (
-                "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m -XX:MetaspaceSize=512m "
-                "-Djdk.lang.Process.launchMechanism=VFORK"
-            ),
-            "spark.sql.ui.explainMode": "simple",
-            "spark.sql.artifact.isolation.enabled": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Far from UTC, so that any dependence on the time zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
