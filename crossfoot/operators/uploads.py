@@ -174,7 +174,7 @@ def _bad_records(uploads: Uploads, side: str) -> DataFrame:
     )
     return _with_fields(uploads, side).select(
         "request_id",
-        "Datasource",
+        F.lit(side).alias("Datasource"),
         "record_no",
         # A filter on the reason would be pushed down, and split the record again for every field.
         F.explode(F.array_compact(F.array(reason))).alias("reason"),
