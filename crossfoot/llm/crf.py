@@ -64,8 +64,8 @@ def fit_chain_model(
     bias, coupling = n_features, n_features + 1
     values, squares = np.zeros(n_features + 2), np.full(n_features + 2, 0.1)
     values[bias] = np.log(share_on)
-    indexed = [(*batch, *np.unique(batch[0].features, return_inverse=True)) for batch in batches]
-    for chains, tags, used, slots in islice(cycle(indexed), max(steps, len(batches))):
+    for chains, tags in islice(cycle(batches), max(steps, len(batches))):
+        used, slots = np.unique(chains.features, return_inverse=True)
         marginals, pairs = ChainModel(values, values[bias], values[coupling]).expectations(chains)
         errors = marginals - tags
         same_chain = np.diff(owners_of(chains.offsets)) == 0

@@ -8,6 +8,7 @@ field then tags every word of every text, and its marginals are summed into the
 import math
 import unicodedata
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +47,8 @@ class _Tokens:
 
     def chains(self) -> Chains:
         kinds = np.arange(len(self.hashes))[:, None]
-        return Chains((self.hashes.view(np.int64) + kinds) & (_FEATURES - 1), self.offsets)
+        features = (self.hashes.view(np.int64) + kinds) & (_FEATURES - 1)
+        return Chains(features.astype(np.int32), self.offsets)
 
 
 @dataclass(frozen=True)
@@ -86,12 +88,14 @@ def fit_toxicity(
     """
     sample = _sample(docs, labels, sample_documents, sample_bytes)
     toxic = sample["toxic"].to_numpy()
-    batches = list(map(_tokenize, slabs(sample["text"].combine_chunks(), _TRAINING_BATCH_BYTES)))
-    tagged = list(zip(map(_Tokens.chains, batches), _label_tokens(batches, toxic)))
-    tagger = fit_chain_model(tagged, _FEATURES)
+    # Tokens take ten times the room of their text, so each step makes them anew, batch by batch.
+    batches = list(slabs(sample["text"].combine_chunks(), _TRAINING_BATCH_BYTES))
+    tags = _label_tokens(batches, toxic)
+    chains = (_tokenize(batch).chains() for batch in batches)
+    tagger = fit_chain_model(list(zip(chains, tags)), _FEATURES)
     if not tagger.weights.any():
         return ToxicityModel(tagger, np.array([-np.inf, 0.0, 0.0]))
-    evidence = [_evidence(batch, tagger.marginals(batch.chains())) for batch in batches]
+    evidence = [_evidence(one, tagger.marginals(one.chains())) for one in map(_tokenize, batches)]
     return ToxicityModel(tagger, _fit_logistic(np.concatenate(evidence), toxic))
 
 
@@ -139,37 +143,43 @@ def _tokenize(texts: pa.Array) -> _Tokens:
     return _Tokens(np.stack([hash_up_to(ends), *stems]), offsets, starts - origins, ends - origins)
 
 
-def _label_tokens(batches: list[_Tokens], toxic: np.ndarray) -> list[np.ndarray]:
-    """For each batch, which tokens are cue words in a toxic document."""
+def _label_tokens(batches: list[pa.Array], toxic: np.ndarray) -> list[np.ndarray]:
+    """For each batch of texts, which tokens are cue words in a toxic document."""
     if not batches:
         return []
-    words = np.concatenate([batch.hashes[0] for batch in batches])
-    offsets = offsets_of(np.concatenate([np.diff(batch.offsets) for batch in batches]))
-    owners = owners_of(offsets)
-    _, first_use, word_numbers = np.unique(words, return_index=True, return_inverse=True)
-    witness = _originals(words, offsets)[owners]
-    uses = np.unique_counts(owners[witness] << 32 | word_numbers[witness]).values
-    users, used_words = uses >> 32, uses & 0xFFFFFFFF
-    strength = np.zeros(len(first_use))
-    for kind in range(len(_STEM_LENGTHS) + 1):
-        hashes = np.concatenate([batch.hashes[kind] for batch in batches])[first_use]
-        cues, cue_of_word = np.unique(hashes, return_inverse=True)
+    seen = [np.unique_counts(_tokenize(batch).hashes[0]).values for batch in batches]
+    vocabulary = np.unique_counts(np.concatenate(seen)).values
+    hashes = np.zeros((len(_STEM_LENGTHS) + 1, len(vocabulary)), np.uint64)
+    texts = []
+    for tokens in map(_tokenize, batches):
+        numbers = np.searchsorted(vocabulary, tokens.hashes[0]).astype(np.int32)
+        hashes[:, numbers] = tokens.hashes
+        texts += np.split(numbers, tokens.offsets[1:-1])
+    is_cue = _cue_words(texts, hashes, toxic)
+    tags = (is_cue[words] & label for words, label in zip(texts, toxic))
+    return [np.concatenate(list(islice(tags, len(batch)))) for batch in batches]
+
+
+def _cue_words(texts: list[np.ndarray], hashes: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Flag the words, by their numbers in the texts, that are cues or begin with one."""
+    originals = _originals(texts, hashes[0])
+    uses = [np.unique_counts(texts[at]).values for at in originals]
+    users, used_words = np.repeat(originals, list(map(len, uses))), np.concatenate(uses)
+    strength = np.zeros(hashes.shape[1])
+    for of_one_kind in hashes:
+        cues, cue_of_word = np.unique(of_one_kind, return_inverse=True)
         found = _cue_strengths(cue_of_word[used_words], users, toxic, len(cues))
         # A stem counts only if it tells more than the longer cues that begin with it.
         longer = np.zeros(len(cues))
         np.maximum.at(longer, cue_of_word, strength)
         strength = np.where((found > longer)[cue_of_word], found[cue_of_word], strength)
-    tags = (strength > 0)[word_numbers] & toxic[owners]
-    return np.split(tags, np.cumsum([len(batch.starts) for batch in batches])[:-1])
+    return strength > 0
 
 
-def _originals(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Flag one text of each family of near copies, whose every word would else pass for a cue."""
-    texts = np.split(words, offsets[1:-1])
-    sketches = [np.sort(shingle_hashes(text, min(len(text), 4)))[:2].sum() for text in texts]
-    original = np.zeros(len(texts), bool)
-    original[np.unique(sketches, return_index=True)[1]] = True
-    return original
+def _originals(texts: list[np.ndarray], hashes: np.ndarray) -> np.ndarray:
+    """One text of each family of near copies, whose every word would else pass for a cue."""
+    shingles = (shingle_hashes(hashes[words], min(len(words), 4)) for words in texts)
+    return np.unique([np.sort(own)[:2].sum() for own in shingles], return_index=True)[1]
 
 
 def _cue_strengths(
