@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crossfoot.llm.arrays import offsets_of, owners_of, runs_of, to_lists
+from crossfoot.llm.arrays import owners_of, runs_of, to_lists
 from crossfoot.llm.crf import ChainModel, Chains, fit_chain_model
 from crossfoot.llm.frames import texts_of
 from crossfoot.llm.tasks import apply_to_texts, slabs
