@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from crossfoot.llm.arrays import owners_of, runs_of, to_lists
 from crossfoot.llm.crf import ChainModel, Chains, fit_chain_model
 from crossfoot.llm.frames import texts_of
-from crossfoot.llm.tasks import apply_to_texts, slabs
+from crossfoot.llm.tasks import apply_to_texts, ship_with_tasks, slabs
 from crossfoot.llm.words import fold_letters, shingle_hashes
 
 THRESHOLD = 0.5
@@ -34,6 +34,9 @@ _CUE_LIFT = 10
 _CUE_DOCUMENTS = 3
 # Of all words of one kind that are tested, about so many may pass by chance.
 _FALSE_CUES = 0.1
+# The calibration that scores every text 0.
+_NEVER_TOXIC = (-math.inf, 0.0, 0.0)
+_PARAMETERS = "weights binary, bias double, coupling double, calibration array<double>"
 
 
 @dataclass(frozen=True)
@@ -77,6 +80,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn a model from a bounded sample of the labelled documents.
 
+    The sample is fitted in a task, which hands back only the parameters, about 4 MB.
+
     Null labels and null ids are ignored, and a document with conflicting labels is toxic. If no
     word stands out, for lack of toxic or of clean examples, the model finds nothing toxic.
 
@@ -86,17 +91,13 @@ def fit_toxicity(
         sample_documents: At most so many documents of each label are learned from.
         sample_bytes: At most so many bytes of text of each label are learned from.
     """
+    ship_with_tasks()
     sample = _sample(docs, labels, sample_documents, sample_bytes)
-    toxic = sample["toxic"].to_numpy()
-    # Tokens take ten times the room of their text, so each step makes them anew, batch by batch.
-    batches = list(slabs(sample["text"].combine_chunks(), _TRAINING_BATCH_BYTES))
-    tags = _label_tokens(batches, toxic)
-    chains = (_tokenize(batch).chains() for batch in batches)
-    tagger = fit_chain_model(list(zip(chains, tags)), _FEATURES)
-    if not tagger.weights.any():
-        return ToxicityModel(tagger, np.array([-np.inf, 0.0, 0.0]))
-    evidence = [_evidence(one, tagger.marginals(one.chains())) for one in map(_tokenize, batches)]
-    return ToxicityModel(tagger, _fit_logistic(np.concatenate(evidence), toxic))
+    fitted = sample.groupBy().applyInArrow(_fit, _PARAMETERS).first()
+    if fitted is None:
+        return ToxicityModel(fit_chain_model([], _FEATURES), np.array(_NEVER_TOXIC))
+    tagger = ChainModel(np.frombuffer(fitted.weights, np.float32), fitted.bias, fitted.coupling)
+    return ToxicityModel(tagger, np.array(fitted.calibration))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -115,7 +116,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.where(model.assess("text")["score"] < THRESHOLD)
 
 
-def _sample(docs: DataFrame, labels: DataFrame, documents: int, max_bytes: int) -> pa.Table:
+def _sample(docs: DataFrame, labels: DataFrame, documents: int, max_bytes: int) -> DataFrame:
     known = labels.select("doc_id", "toxic").dropna()
     judged = known.groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
     draw = F.xxhash64("doc_id")
@@ -129,8 +130,32 @@ def _sample(docs: DataFrame, labels: DataFrame, documents: int, max_bytes: int)
     bounded = drawn.distinct().orderBy(draw, "text_hash").limit(2 * documents)
     so_far = F.sum(size).over(Window.partitionBy("toxic").orderBy(draw, "text_hash"))
     fitting = bounded.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes)
-    sample = fitting.select("text_hash", "toxic", "text").toArrow()
-    return sample.sort_by([("text_hash", "ascending"), ("toxic", "ascending")])
+    return fitting.select("text_hash", "toxic", "text")
+
+
+def _fit(sample: pa.Table) -> pa.Table:
+    """The model's parameters as one row, the same in whatever order the sample arrives."""
+    sample = sample.sort_by([("text_hash", "ascending"), ("toxic", "ascending")])
+    toxic = sample["toxic"].to_numpy()
+    # Tokens take ten times the room of their text, so each step makes them anew, batch by batch.
+    batches = list(slabs(sample["text"].combine_chunks(), _TRAINING_BATCH_BYTES))
+    tags = _label_tokens(batches, toxic)
+    chains = (_tokenize(batch).chains() for batch in batches)
+    tagger = fit_chain_model(list(zip(chains, tags)), _FEATURES)
+    parameters = {
+        "weights": tagger.weights.tobytes(),
+        "bias": tagger.bias,
+        "coupling": tagger.coupling,
+        "calibration": _calibrate(tagger, batches, toxic),
+    }
+    return pa.Table.from_pylist([parameters])
+
+
+def _calibrate(tagger: ChainModel, batches: list[pa.Array], toxic: np.ndarray) -> np.ndarray:
+    if not tagger.weights.any():
+        return np.array(_NEVER_TOXIC)
+    evidence = [_evidence(one, tagger.marginals(one.chains())) for one in map(_tokenize, batches)]
+    return _fit_logistic(np.concatenate(evidence), toxic)
 
 
 def _tokenize(texts: pa.Array) -> _Tokens:
