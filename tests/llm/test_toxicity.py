@@ -46,7 +46,7 @@ def test_the_field_learns_that_tags_come_in_runs():
 
 
 @pytest.fixture(scope="module")
-def model(spark):
+def examples(spark):
     rng = random.Random(3)
     rows, labels = odd_documents(), [(None, 1), (0, None), (0, 0), (900_000, 0), (900_002, 1)]
     for doc_id in range(300):
@@ -55,7 +55,18 @@ def model(spark):
             text.insert(rng.randrange(len(text)), rng.choice(INSULTS))
         rows.append((doc_id, " ".join(text)))
         labels.append((doc_id, int(toxic)))
-    return fit_toxicity(documents(spark, rows), frame(spark, LABELS, labels))
+    return documents(spark, rows), frame(spark, LABELS, labels)
+
+
+@pytest.fixture(scope="module")
+def model(examples):
+    return fit_toxicity(*examples)
+
+
+def test_the_model_does_not_depend_on_the_partitioning(examples, model):
+    again = fit_toxicity(*(table.repartition(7) for table in examples))
+    assert np.array_equal(again.tagger.weights, model.tagger.weights)
+    assert np.array_equal(again.calibration, model.calibration)
 
 
 def test_spans_are_in_code_points_and_reach_the_end_of_a_long_text(spark, model):
