@@ -7,10 +7,14 @@ ranges and get their totals from a partial aggregation. Both ways give the same
 """
 
 import logging
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crossfoot.sources.scratch import checkpoint
@@ -145,6 +149,37 @@ def number_rows(rows: DataFrame, position: Position, key: Key = ()) -> DataFrame
     )
 
 
+def number_by_row_id(rows: DataFrame, source: DataFrame, name: str, last: Column) -> DataFrame:
+    """Sort costly rows by ``row_id`` and number them from 1, without sampling or storing them.
+
+    The ranges and their sizes are taken from ``source`` instead. There are no more ranges than
+    about the shuffle partitions, which bounds what is collected.
+
+    Args:
+        rows: The rows to number.
+        source: A cheap table, such as a scan, with the same ``row_id`` and ``last`` row for row.
+        name: The column to add.
+        last: A test, never null, for the rows that come after all others.
+    """
+    spark = rows.sparkSession
+    needed = max(spark.sparkContext.defaultParallelism, source.count() // task_rows(spark))
+    half = max(2, min(needed, _shuffle_partitions(spark)) // 2)
+    borders = source.approxQuantile("row_id", [at / half for at in range(1, half)], 0.1 / half)
+    splits = [-math.inf, *sorted(set(borders or [0.0])), math.inf]
+    by_id = Bucketizer(splits=splits, inputCol="_id", outputCol="_range")
+
+    def ranged(table: DataFrame) -> DataFrame:
+        nulls_first = table.withColumn("_id", F.coalesce("row_id", F.lit(-math.inf)))
+        number = F.col("_range").cast("int") + half * last.cast("int")
+        return by_id.transform(nulls_first).select(*table.columns, number.alias("_range"))
+
+    sizes = dict(ranged(source).groupBy("_range").count().collect())
+    before = [0, *accumulate(sizes.get(number, 0) for number in range(2 * half))]
+    within = F.row_number().over(Window.partitionBy("_range").orderBy("row_id"))
+    place = F.lit(np.array(before, np.int64))[F.col("_range")] + within
+    return ranged(rows).repartitionById(2 * half, "_range").select(*rows.columns, place.alias(name))
+
+
 def find_hot_groups(rows: DataFrame, key: Key) -> Column | None:
     """A test for the rows of a key's hot groups, or ``None`` if it has none.
 

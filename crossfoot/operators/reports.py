@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crossfoot import labels
 from crossfoot.functions.amounts import MONEY_TOTAL, sum_where, total_tax
 from crossfoot.functions.sides import has_verdict, on_portal, on_register, tax_by_side
-from crossfoot.operators.groups import Position, number_rows
+from crossfoot.operators.groups import Position, number_by_row_id, number_rows
 from crossfoot.rules import MISSING
 
 # The columns of the detail report, in report order.
@@ -32,8 +32,9 @@ _YEAR_KEY = ("FY",)
 
 # Portal lines come before register lines, keys ascend, and the total comes last.
 _TOTAL_LAST = f"Final_Remarks = '{labels.GRAND_TOTAL}'"
+_REGISTER_LAST = f"Datasource = '{labels.REGISTER}'"
 _READING_ORDER = {
-    labels.MAIN_OUTPUT: [f"Datasource = '{labels.REGISTER}'", "row_id"],
+    labels.MAIN_OUTPUT: [_REGISTER_LAST, "row_id"],
     labels.AGGREGATION: [_TOTAL_LAST, "Final_Remarks", *_INVOICE_KEY],
     labels.SUMMARY: [_TOTAL_LAST, "Final_Remarks", *_YEAR_KEY],
 }
@@ -105,6 +106,11 @@ def address_reports(deviations: DataFrame, companies: DataFrame) -> DataFrame:
     return listed.fillna("unknown_company", "status")
 
 
+def number_detail(detail: DataFrame, lines: DataFrame) -> DataFrame:
+    """``number_for_reading`` for the detail of these stacked lines, in a single pass over it."""
+    return number_by_row_id(detail, lines, "row_no", last=F.expr(_REGISTER_LAST))
+
+
 def number_for_reading(name: str, report: DataFrame) -> DataFrame:
     """Put one of the three reports into reading order, and add each row's place as ``row_no``."""
     if name == labels.SUMMARY:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from crossfoot import labels
 from crossfoot.functions.sides import is_matched
 from crossfoot.operators import reports
-from crossfoot.plans.inputs import company_verdicts, pooled_verdicts
+from crossfoot.operators.reconcile import reconcile
+from crossfoot.plans.inputs import company_verdicts, pooled_verdicts, read_lines
 from crossfoot.rules import STANDARD, Rules
 from crossfoot.sources.csv_files import read_written_csv, write_csv_per_group
-from crossfoot.sources.scratch import checkpoint
 from crossfoot.sources.store import Change, Store, part_location
 from crossfoot.sources.tables import read_table
 
@@ -80,12 +80,14 @@ def publish_reports(
     Each is sorted for reading, and nothing is committed unless both grand totals equal the detail.
     Returns the key columns of every stored row, with its ``report`` and its ``row_no`` there.
     """
-    detail = checkpoint(reports.detail_report(pooled_verdicts(spark, data_dir, rules)))
-    three = reports.all_reports(detail)
+    lines = read_lines(spark, data_dir)
+    detail = reports.detail_report(reconcile(lines, rules))
     store = Store(spark, output_dir)
     with store.change() as change:
-        for name, report in three.items():
-            change.replace(name, reports.number_for_reading(name, report))
+        change.replace(labels.MAIN_OUTPUT, reports.number_detail(detail, lines))
+        three = reports.all_reports(change.read(labels.MAIN_OUTPUT))
+        for name in (labels.AGGREGATION, labels.SUMMARY):
+            change.replace(name, reports.number_for_reading(name, three[name]))
         reports.check_grand_totals(*map(change.read, three))
     written = (store.read(name).withColumn("report", F.lit(name)) for name in three)
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), written)

@@ -12,6 +12,7 @@ from crossfoot.operators.groups import (
     Position,
     annotate,
     find_hot_groups,
+    number_by_row_id,
     number_rows,
 )
 from crossfoot.operators.joins import fan_out_join
@@ -69,6 +70,24 @@ def test_a_whole_table_is_numbered_without_gaps(spark, rows):
     assert_same_rows(numbered, ((*row, place) for place, row in enumerate(in_order, start=1)))
 
 
+@pytest.mark.parametrize("count", [0, 1, 225])
+def test_rows_are_numbered_by_id_in_the_ranges_of_their_source(spark, rows, count):
+    extremes = [("odd", row_id, 0) for row_id in (None, 2**63 - 1, 2**63 - 2, -(2**63), 0)]
+    chosen = [*extremes, *rows][:count]
+    table = frame(spark, SCHEMA, chosen)
+    numbered = number_by_row_id(table.repartition(5), table, "n", last=F.col("amount") > 70)
+    in_order = sorted(chosen, key=lambda row: (row[2] > 70, row[1] is not None, row[1]))
+    assert numbered.collect() == [(*row, place) for place, row in enumerate(in_order, start=1)]
+
+
+def test_numbering_by_id_takes_one_shuffle_and_even_tasks(spark, rows, capsys):
+    table = frame(spark, SCHEMA, rows)
+    numbered = number_by_row_id(table, table, "n", last=F.col("amount") >= 50)
+    numbered.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert max(Counter(numbered.select(F.spark_partition_id()).collect()).values()) < len(rows) / 3
+
+
 def test_a_crowded_key_is_joined_in_many_tasks(spark, rows):
     left, right = frame(spark, SCHEMA, rows), frame(spark, "party string, other long", rows)
     with settings(spark, {TASK_ROWS_SETTING: 100}):
