@@ -6,7 +6,7 @@ chooses the cuts that minimise the padding plus a penalty for each document or s
 
 import math
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Generator, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -31,6 +31,7 @@ _ORDER = np.dtype([("rank", np.int64), ("text_hash", np.int64)])
 _MAX_BLOCKS = 1 << 17
 _MARKS_PER_BLOCK = 16
 _ENCODING_BYTES = 4 << 20
+_BATCH_TOKENS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -107,12 +108,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Pack
     def pack_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_id = 0
         for run in _runs(batches, 2 * packing.block_bytes):
-            next_id = max(next_id, run["block"][0].as_py() << 32)
-            parts = [encoder().encode(slab) for slab in slabs(run["text"], _ENCODING_BYTES)]
-            tokens = Encoded.concatenate([part.ended_with(packing.end_id) for part in parts])
-            cuts = np.array(choose_cuts(*_candidates(tokens, packing), packing.length))
-            yield _pieces(run["doc_id"], tokens, cuts, next_id)
-            next_id += len(cuts) - 1
+            first_id = max(next_id, run["block"][0].as_py() << 32)
+            next_id = yield from _pack_run(run, encoder(), packing, first_id)
 
     placed = texts.withColumn("block", block_of("rank", "text_hash"))
     blocks = placed.repartitionById(len(borders.value) + 1, "block")
@@ -174,6 +171,20 @@ def _runs(batches: Iterator[pa.RecordBatch], run_bytes: int) -> Iterator[pa.Reco
         yield pa.concat_batches([rows for _, rows in slices])
 
 
+def _pack_run(
+    run: pa.RecordBatch, encoder: Encoder, packing: Packing, first_id: int
+) -> Generator[pa.RecordBatch, None, int]:
+    """Yield the pieces of a run in small batches, and return the next free sequence id."""
+    parts = (encoder.encode(slab) for slab in slabs(run["text"], _ENCODING_BYTES))
+    tokens = Encoded.concatenate([part.ended_with(packing.end_id) for part in parts])
+    # Arrow would keep what tokenising has freed, although only NumPy works from here on.
+    pa.default_memory_pool().release_unused()
+    cuts = np.array(choose_cuts(*_candidates(tokens, packing), packing.length))
+    pieces = _pieces(run["doc_id"], tokens, cuts, first_id)
+    yield from pa.table(pieces).to_batches(max(1, _BATCH_TOKENS // packing.length))
+    return first_id + len(cuts) - 1
+
+
 def _candidates(tokens: Encoded, packing: Packing) -> tuple[list[int], list[int]]:
     """The places where a sequence may end, and their penalties."""
     natural = np.union1d(tokens.offsets, tokens.sentence_ends)

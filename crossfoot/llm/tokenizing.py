@@ -2,6 +2,7 @@
 
 import os
 import re
+import struct
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ ID_TYPE = np.dtype("<u4")
 _SENTENCE_MARKS = ".!?"
 _TRAILING_MARKS = _SENTENCE_MARKS + ",;:"
 _SENTENCE_END = re.compile(rf"[{_SENTENCE_MARKS}](?!\S)", re.ASCII)
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_BYTES = 24 << 20
 # A tokenizer that reads this the same word by word ignores case and spacing.
 _PROBE = " The  QUICK fox\tisn't slow, is it?\r\n\nÇa va; 3.14 (naïve)... Zyxwv!\x0b日本語 END. "
 
@@ -53,8 +54,8 @@ class Encoded:
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without special tokens added.
 
-    Where case and spacing do not matter to the tokenizer, each distinct word is encoded once and a
-    bounded number of them are remembered, which is several times as fast.
+    Where case and spacing do not matter to the tokenizer, each distinct word is encoded once and
+    remembered in a bounded number of bytes, which is several times as fast.
     """
 
     def __init__(self, definition: str) -> None:
@@ -63,7 +64,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._known_pieces, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
         probe = pa.array([_PROBE])
         self._by_word = np.array_equal(self._encode_words(probe).ids, self._encode_whole(probe).ids)
 
@@ -85,10 +86,7 @@ class Encoder:
         words = split_at_space(texts)
         coded = words.values.dictionary_encode()
         pieces = _stems_and_marks(coded.dictionary).dictionary_encode()
-        known = self._known.get
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
-        encoded = pa.array([known(piece) or self._learn(piece) for piece in distinct], pa.binary())
-        halves = encoded.take(pieces.indices)
+        halves = self._encode_distinct(pieces.dictionary).take(pieces.indices)
         of_word = pc.binary_join_element_wise(halves[::2], halves[1::2], b"").take(coded.indices)
         places = offsets_of(pc.binary_length(of_word).to_numpy()) // ID_TYPE.itemsize
         ids = np.frombuffer(of_word.buffers()[2] or b"", ID_TYPE, places[-1])
@@ -96,16 +94,29 @@ class Encoder:
         closing = closes.to_numpy(zero_copy_only=False)[coded.indices.to_numpy()]
         return Encoded(ids, places[words.offsets], places[1:][closing])
 
-    def _learn(self, piece: str) -> bytes:
+    def _encode_distinct(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece, as bytes. New pieces are remembered while there is room."""
+        # The shorter list is hashed, and the longer one only streams past it.
+        wanted_at = pc.index_in(self._known_pieces, value_set=pieces).fill_null(-1).to_numpy()
+        recalled = np.flatnonzero(wanted_at >= 0)
+        sources = np.full(len(pieces), -1)
+        sources[wanted_at[recalled]] = recalled
+        is_new = sources < 0
+        new_pieces = pieces.filter(is_new)
+        new_ids = pa.array(map(self._encode_piece, new_pieces.to_numpy(False)), pa.binary())
+        known_ids = self._known_ids.take(pa.array(sources, mask=is_new))
+        if self._known_pieces.nbytes + self._known_ids.nbytes < _REMEMBERED_BYTES:
+            self._known_pieces = pa.concat_arrays([self._known_pieces, new_pieces])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return pc.replace_with_mask(known_ids, is_new, new_ids)
+
+    def _encode_piece(self, piece: str) -> bytes:
         if piece.isascii() and piece.isalpha():
             # Normalising and splitting leave a lower-case ASCII word as it is.
             ids = [token.id for token in self._tokenizer.model.tokenize(piece)]
         else:
             ids = self._tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0].ids
-        encoded = np.array(ids, ID_TYPE).tobytes()
-        if len(self._known) < _REMEMBERED_WORDS and len(piece) <= 32:
-            self._known[piece] = encoded
-        return encoded
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _stems_and_marks(words: pa.Array) -> pa.Array:

@@ -14,6 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from crossfoot.llm import tokenizing
 from crossfoot.llm.packing import Packing, assemble_sequences, choose_cuts, pack_documents
 from crossfoot.llm.queries import TOKENIZER_NAME, packed_pieces
 from crossfoot.llm.tables import read_corpus_table
@@ -56,6 +57,14 @@ def test_the_encoder_gives_the_ids_of_whole_texts(encoders, texts):
     assert found == [plain_ids(tokenizer, text) for text in texts]
 
 
+def test_ids_stay_right_once_no_more_words_can_be_remembered(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 3000)
+    tokenizer, rng = Tokenizer.from_file(tokenizer_file()), random.Random(2)
+    encoder = Encoder(tokenizer.to_str())
+    for text in [prose(rng, 100) for _ in range(6)] * 2:
+        assert encoder.encode(pa.array([text])).ids.tolist() == plain_ids(tokenizer, text)[:-1]
+
+
 def test_sentences_end_at_a_mark_before_white_space(encoders):
     encoded = encoders[0].encode(pa.array(["a b. c.d e! f.", "", "g? h"])).ended_with(2)
     assert encoded.offsets.tolist() == [0, 11, 12, 16]
