@@ -7,7 +7,7 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +15,9 @@ from crossfoot.operators.groups import Key, task_rows
 
 Routine = Callable[[pa.Table], pa.Table]
 
+# A shuffle has a block for each pair of tasks, so beyond this many, parts share their tasks.
+_MAX_TASKS = 1 << 14
+
 
 def apply_to_bundles(
     rows: DataFrame, key: Key, routine: Routine, schema: StructType | str
@@ -32,10 +35,18 @@ def apply_to_bundles(
 def apply_to_parts(
     rows: DataFrame, part: Column, parts: int, routine: Routine, schema: StructType | str
 ) -> DataFrame:
-    """Call the routine on each of some parts of bounded size, numbered from 0, in its own task."""
+    """Call the routine on each of some parts of bounded size, numbered from 0."""
     ship_with_tasks(routine)
-    placed = rows.withColumn("_part", part.cast("int")).repartitionById(parts, "_part")
-    return placed.groupBy("_part").applyInArrow(routine, schema)
+    numbered = rows.withColumn("_part", part.cast("int"))
+    return group_parts(numbered, "_part", parts).applyInArrow(routine, schema)
+
+
+def group_parts(rows: DataFrame, part: str, parts: int) -> GroupedData:
+    """Group by a column that numbers some parts from 0, dealing them evenly to the tasks.
+
+    A task with several parts takes them one at a time, so it needs no more memory than for one.
+    """
+    return rows.repartitionById(min(parts, _MAX_TASKS), part).groupBy(part)
 
 
 def map_batches(

@@ -4,6 +4,7 @@ import itertools
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from crossfoot.operators.groups import (
     number_rows,
 )
 from crossfoot.operators.joins import fan_out_join
+from crossfoot.operators.tasks import apply_to_parts
 from tests.support import assert_same_rows, frame, settings
 
 SCHEMA = "party string, row_id long, amount long"
@@ -97,3 +99,14 @@ def test_a_crowded_key_is_joined_in_many_tasks(spark, rows):
     expected = ((one[0], one[1], two[1]) for one, two in pairs if one[0] and one[0] == two[0])
     assert_same_rows((row[:3] for row in found), expected)
     assert max(Counter(row.task for row in found).values()) < len(found) / 3
+
+
+def test_parts_that_share_a_task_are_still_taken_one_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr("crossfoot.operators.tasks._MAX_TASKS", 3)
+
+    def measure(part):
+        return pa.table({"size": [len(part)]})
+
+    sizes = apply_to_parts(spark.range(120), F.col("id") % 12, 12, measure, "size long")
+    per_task = sizes.withColumn("task", F.spark_partition_id()).groupBy("task", "size").count()
+    assert_same_rows(per_task, [(task, 10, 4) for task in range(3)])
