@@ -6,7 +6,7 @@ leave a gap or a mixed set. Here every write goes to a new folder, and one small
 
 An upsert writes only its own rows and keys, as a patch that readers lay over the table. Patches are
 folded in once they are half as large as the table, so that in the long run, too, what is written
-stays in proportion to what changes.
+stays in proportion to what changes. Until then, small ones are merged to keep them few.
 """
 
 import copy
@@ -32,6 +32,7 @@ _PART = "part"
 _BUCKETS = "$buckets"
 _BYTES_PER_BUCKET = 128 << 20
 _ROWS_PER_RANGE = 4_000_000
+_MAX_PATCHES = 16
 _WHOLE = ""
 _WRITE = re.compile(r"[^/]+/[0-9a-f]{32}")
 
@@ -86,12 +87,12 @@ class Snapshot:
         rows = self.read(table, self._parts_with(table, keys))
         return rows.join(keys, keys.columns, "left_semi").select(rows.columns)
 
-    def _read_patches(self, table: str) -> tuple[DataFrame, DataFrame]:
-        """The keys that patches name, and each key's rows in the last patch that names it."""
+    def _read_patches(self, table: str, first: int = 0) -> tuple[DataFrame, DataFrame]:
+        """The keys that patches from ``first`` on name, and each one's rows in its last patch."""
         entry = self.tables[table]
         schema = StructType.fromJson(entry["schema"])
         stored = StructType([*schema]).add("_patch", "integer").add("_is_row", "boolean")
-        patches = self.spark.read.schema(stored).parquet(*self.patches(table))
+        patches = self.spark.read.schema(stored).parquet(*self.patches(table)[first:])
         named = patches.where("NOT _is_row")
         last = named.groupBy(*entry["key"]).agg(F.max("_patch").alias("_patch"))
         rows = patches.where("_is_row").join(last, last.columns, "left_semi")
@@ -169,16 +170,11 @@ class Change(Snapshot):
             return
         if keys.isEmpty():
             return
-        patches = entry.setdefault("patches", [])
-        named = keys.withColumn("_is_row", F.lit(False))
-        patch = self._conformed(table, rows).withColumn("_is_row", F.lit(True))
-        patch = patch.unionByName(named, allowMissingColumns=True)
-        folder, target = self.new_folder(table)
-        patch.withColumn("_patch", F.lit(len(patches))).hint("rebalance").write.parquet(str(target))
-        patches.append(folder)
-        entry.update(key=keys.columns, patch_bytes=entry.get("patch_bytes", 0) + target.size())
+        self._add_patch(table, keys, rows)
         if 2 * entry["patch_bytes"] > entry.get("bytes", 0):
             self.fold(table)
+        elif len(entry["patches"]) > _MAX_PATCHES:
+            self._merge_patches(table)
 
     def fold(self, table: str) -> None:
         """Work a table's patches into the parts that they touch."""
@@ -201,6 +197,27 @@ class Change(Snapshot):
         folder = f"{name}/{uuid.uuid4().hex}"
         return folder, Location(self.spark, f"{self.path}/{folder}")
 
+    def _add_patch(self, table: str, keys: DataFrame, rows: DataFrame) -> None:
+        entry = self.tables[table]
+        patches = entry.setdefault("patches", [])
+        named = keys.withColumn("_is_row", F.lit(False))
+        patch = self._conformed(table, rows).withColumn("_is_row", F.lit(True))
+        patch = patch.unionByName(named, allowMissingColumns=True)
+        folder, target = self.new_folder(table)
+        patch.withColumn("_patch", F.lit(len(patches))).hint("rebalance").write.parquet(str(target))
+        patches.append(folder)
+        entry.update(key=keys.columns, patch_bytes=entry.get("patch_bytes", 0) + target.size())
+
+    def _merge_patches(self, table: str) -> None:
+        """Replace the latest patches by one, sparing older ones that outweigh all after them."""
+        entry = self.tables[table]
+        sizes = [Location(self.spark, folder).size() for folder in self.patches(table)]
+        outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        first = next(outweighed, len(sizes) - 2)
+        keys, rows = self._read_patches(table, first)
+        entry.update(patches=entry["patches"][:first], patch_bytes=sum(sizes[:first]))
+        self._add_patch(table, keys.distinct(), rows)
+
     def _write(self, table: str, rows: DataFrame) -> str:
         entry, partition = self.tables[table], self._partition(table)
         folder, target = self.new_folder(table)
@@ -228,7 +245,8 @@ class Change(Snapshot):
         entry["bytes"] = entry.get("bytes", 0) * len(entry["folders"]) // max(before, 1)
 
     def _conformed(self, table: str, rows: DataFrame) -> DataFrame:
-        return rows.select(StructType.fromJson(self.tables[table]["schema"]).names)
+        names = StructType.fromJson(self.tables[table]["schema"]).names
+        return rows.select(*(f"`{name.replace('`', '``')}`" for name in names))
 
     def _fewest_parts(self) -> int:
         cores = self.spark.sparkContext.defaultParallelism

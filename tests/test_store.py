@@ -81,6 +81,33 @@ def test_the_last_patch_decides_and_compacting_folds_all_of_them_in(spark, tmp_p
     assert_same_rows(spark.read.parquet(*store.folders("big")).where("id < 4"), expected)
 
 
+def test_many_small_patches_are_merged_and_a_large_one_is_spared(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("crossfoot.sources.store._MAX_PATCHES", 3)
+    store = Store(spark, str(tmp_path))
+    with store.change() as change:
+        change.replace("big", spark.range(90_000).selectExpr("id", "id AS n"), change.buckets("id"))
+        change.upsert("big", spark.range(5000), spark.range(5000).selectExpr("id", "-id AS n"))
+    folders, (large,) = store.folders("big"), store.patches("big")
+    expected = {key: -key for key in range(9)}
+    for step in range(6):
+        # Each step deletes one key and sets another, which may have been set or deleted before.
+        deleted, changed = step, (2 * step + 1) % 6
+        with store.change() as change:
+            keys = frame(spark, "id long", [(deleted,), (changed,)])
+            change.upsert("big", keys, frame(spark, "id long, n long", [(changed, 100 + step)]))
+        expected.pop(deleted)
+        expected[changed] = 100 + step
+        assert len(store.patches("big")) <= 3
+        assert_same_rows(store.lookup("big", spark.range(9)), expected.items())
+    assert (store.folders("big"), store.patches("big")[0]) == (folders, large)
+
+
+def test_a_published_column_may_have_any_name(spark, tmp_path):
+    published = Store(spark, str(tmp_path)).publish("odd", spark.range(2).toDF("meta.`id`"))
+    assert published.columns == ["meta.`id`"]
+    assert_same_rows(published, [(0,), (1,)])
+
+
 def test_a_table_gets_more_buckets_as_it_grows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("crossfoot.sources.store._BYTES_PER_BUCKET", 10_000)
     store = Store(spark, str(tmp_path))
