@@ -120,9 +120,9 @@ class _Index:
 
     def __init__(self, docs: DataFrame, join: JaccardJoin) -> None:
         self._join = join
-        described = shingle_sets(docs, join.shingle_words, join.percent, join.slab_bytes)
-        self.members = described.drop("shared")
-        self._contents = described.where(F.size("shared") > 0).drop("doc_id", "text_hash")
+        self.members, self._contents = shingle_sets(
+            docs, join.shingle_words, join.percent, join.slab_bytes
+        )
         weighed = self._contents.withColumn("weight", F.size("shared") + join.groups)
         # Two sets have the same smallest hash with a probability of at least their similarity.
         dealt, _ = deal_into_parts(

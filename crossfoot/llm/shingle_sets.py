@@ -13,40 +13,72 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.llm.arrays import from_lists, offsets_of, owners_of, ranges, to_lists
-from crossfoot.llm.frames import deal_into_parts, texts_of
+from crossfoot.llm.frames import deal_into_parts, lookup, texts_of
 from crossfoot.llm.tasks import ROW_BYTES, ship_with_tasks, slabs
 from crossfoot.llm.words import shingle_hashes, split_words
+from crossfoot.operators.tasks import group_parts
 from crossfoot.sources.scratch import materialize
 
+_MEMBER = ("doc_id", "text_hash", "set_id", "n_shingles")
 _COUNTS = "part int, bucket int, fingerprints array<int>, counts array<int>"
 _SETS = "doc_id long, text_hash long, set_id long, n_shingles long, shared array<long>"
 
 
-def shingle_sets(docs: DataFrame, width: int, percent: int, slab_bytes: int) -> DataFrame:
+def shingle_sets(
+    docs: DataFrame, width: int, percent: int, slab_bytes: int
+) -> tuple[DataFrame, DataFrame]:
     """Describe every document's set for a join at ``percent`` Jaccard similarity.
 
     Returns:
-        ``doc_id``, ``text_hash``, ``set_id``, ``n_shingles`` and ``shared``. Rows with one
-        ``set_id`` have the same set, which is not empty. One of them lists in ``shared`` the 64-bit
-        hashes of the shingles that it may share, rarest first, unless they are too few for any
-        link. On all other rows the list is empty.
+        The members: ``doc_id``, ``text_hash``, ``set_id`` and ``n_shingles`` for every row. Rows
+        that share a ``set_id`` have the same set, which is not empty. And the sets that could have
+        a link: ``set_id``, ``n_shingles`` and, as ``shared``, the 64-bit hashes of the shingles
+        that they may share, rarest first.
     """
+    texts = texts_of(docs).withColumn("identity", _identity())
+    # Copies are spread by their ids, so a flood of rows that share the id too would fill one slab.
+    flooding = (F.count("*") > 1) & (F.sum(_weight()) > slab_bytes)
+    floods = materialize(texts.groupBy("identity").agg(flooding.alias("floods")).where("floods"))
+    if floods.isEmpty():
+        described = _describe(texts, width, percent, slab_bytes)
+        members = described.select(*_MEMBER)
+    else:
+        ordinary, flooded = (texts.join(floods, "identity", how) for how in ("anti", "semi"))
+        described = _describe(ordinary.union(flooded.distinct()), width, percent, slab_bytes)
+        once = described.select(*_MEMBER, _identity().alias("identity"))
+        alone, standing_in = (once.join(floods, "identity", how) for how in ("anti", "semi"))
+        repeats = lookup(flooded.select("identity"), standing_in, "identity")
+        # Rows without words are not even copies of each other. Slabs give no negative ids.
+        apart = F.when(F.col("n_shingles") == 0, -1 - F.monotonically_increasing_id())
+        repeats = repeats.withColumn("set_id", F.coalesce(apart, "set_id"))
+        members = materialize(alone.unionByName(repeats).select(*_MEMBER))
+    return members, described.where(F.size("shared") > 0).select("set_id", "n_shingles", "shared")
+
+
+def _identity() -> Column:
+    return F.struct("doc_id", "text_hash")
+
+
+def _weight() -> Column:
+    return F.octet_length("text") + ROW_BYTES
+
+
+def _describe(texts: DataFrame, width: int, percent: int, slab_bytes: int) -> DataFrame:
+    """The members' rows, of which one for each set holds its ``shared`` shingles."""
     ship_with_tasks()
-    weight = F.octet_length("text") + ROW_BYTES
     dealt, parts = deal_into_parts(
-        texts_of(docs), F.col("text_hash"), weight, F.col("doc_id"), slab_bytes
+        texts.drop("identity"), F.col("text_hash"), _weight(), F.col("doc_id"), slab_bytes
     )
     steps = _Steps(width, percent, buckets=parts)
     # Both passes over the slabs read this one shuffle.
-    by_slab = dealt.repartitionById(parts, "part").groupBy("part")
+    by_slab = group_parts(dealt, "part", parts)
     reports = by_slab.applyInArrow(lambda slab: steps.report(slab), _COUNTS)
-    by_bucket = reports.repartitionById(parts, "bucket").groupBy("bucket")
-    replies = by_bucket.applyInArrow(_reply, _COUNTS).repartitionById(parts, "part")
-    answered = by_slab.cogroup(replies.groupBy("part"))
+    replies = group_parts(reports, "bucket", parts).applyInArrow(_reply, _COUNTS)
+    answered = by_slab.cogroup(group_parts(replies, "part", parts))
     return materialize(answered.applyInArrow(lambda slab, told: steps.describe(slab, told), _SETS))
 
 
@@ -72,7 +104,7 @@ class _Steps:
         )
 
     def describe(self, slab: pa.Table, replies: pa.Table) -> pa.Table:
-        """The slab's rows as ``shingle_sets`` returns them."""
+        """The slab's rows with their sets, as ``_SETS``."""
         texts = slab["text"].combine_chunks().dictionary_encode()
         text_of_row = texts.indices.to_numpy()
         first_rows = np.unique(text_of_row, return_index=True)[1]

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from crossfoot.llm.components import smallest_reachable
+from crossfoot.llm.frames import deal_into_parts
 from crossfoot.llm.jaccard import (
     JaccardJoin,
     drop_near_duplicates,
@@ -107,6 +108,25 @@ def test_the_threshold_itself_links_and_one_row_of_each_group_stays(spark):
     assert_same_rows(drop_near_duplicates(documents(spark, dropped + kept)), with_extras(kept))
 
 
+def test_a_flood_of_identical_rows_is_shingled_once_and_counted_in_full(spark, monkeypatch):
+    slab_sizes = []
+
+    def measured(*arguments):
+        dealt, parts = deal_into_parts(*arguments)
+        slab_sizes.extend(size for _, size in dealt.groupBy("part").count().collect())
+        return dealt, parts
+
+    monkeypatch.setattr("crossfoot.llm.shingle_sets.deal_into_parts", measured)
+    monkeypatch.setattr("crossfoot.operators.tasks._MAX_TASKS", 2)
+    text, other = (" ".join(words(random.Random(seed), 80)) for seed in (1, 2))
+    rows = [(None, text), (5, other), (None, None)] * 400
+    rows += [(1, f"{text} more"), (2, text), (5, "short"), (7, other), (7, other)]
+    groups = near_duplicate_groups(documents(spark, rows), JaccardJoin(**TINY_PARTS))
+    found = groups.select("doc_id", "n_shingles", "component_id", "group_size")
+    assert_same_rows(found, expected_groups(rows, 5, 80))
+    assert sum(slab_sizes) == 3 + 5
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
