@@ -91,7 +91,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns:
         ``record_id``, ``record_type``, ``page_id``, ``url``, ``payload``, ``payload_bytes``,
-        ``payload_digest`` and ``problem``. Of its payload, a revisit has only the digest.
+        its SHA-256 as ``payload_digest``, ``problem``, and as ``foreign_digest`` a declared digest
+        of any other form, which is not checked. Of its payload, a revisit has only a digest.
     """
     ship_with_tasks()
     archives = spark.read.format("binaryFile").load(folder).select("content")
@@ -121,6 +122,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         F.length(payload).cast("long").alias("payload_bytes"),
         F.coalesce(declared, "digest").alias("payload_digest"),
         problem.alias("problem"),
+        F.when(declared.isNull(), F.col("declared_digest")).alias("foreign_digest"),
     )
 
 
@@ -149,17 +151,24 @@ def reassemble_segments(segments: DataFrame) -> DataFrame:
 def resolve_revisits(captures: DataFrame) -> DataFrame:
     """Give each revisit the size of its payload and, as ``refers_to``, the response's page id.
 
-    That is the intact response with the same digest and the smallest id. Without one, the revisit's
-    problem is ``missing response``. ``captures`` is read twice, and need not have ``payload``.
+    That is the intact response with the same digest and the smallest id. The digest may be of any
+    form, such as the SHA-1 that most crawlers write. Without such a response, the revisit's problem
+    is ``missing response``. ``captures`` is read twice, and need not have ``payload``.
     """
+    digests = ("payload_digest", "foreign_digest")
     intact = captures.where((F.col("record_type") == RESPONSE) & F.col("problem").isNull())
-    originals = intact.groupBy("payload_digest").agg(
-        F.min("page_id").alias("refers_to"), F.min("payload_bytes").alias("original_bytes")
+    offered = intact.withColumn("_digest", F.explode(F.array_compact(F.array(*digests))))
+    originals = offered.groupBy("_digest").agg(
+        F.min("page_id").alias("refers_to"),
+        F.min("payload_bytes").alias("original_bytes"),
+        F.min("payload_digest").alias("original_digest"),
     )
     wanted = originals.withColumn("record_type", F.lit(REVISIT))
+    asking = captures.withColumn("_digest", F.coalesce(*digests))
     orphaned = (F.col("record_type") == REVISIT) & F.col("original_bytes").isNull()
-    resolved = lookup(captures, wanted, ["payload_digest", "record_type"], "left").withColumns(
+    resolved = lookup(asking, wanted, ["_digest", "record_type"], "left").withColumns(
         {
+            "payload_digest": F.coalesce("payload_digest", "original_digest"),
             "payload_bytes": F.coalesce("payload_bytes", "original_bytes"),
             "problem": F.coalesce("problem", F.when(orphaned, "missing response")),
         }

@@ -1,5 +1,6 @@
 """WARC archives: exact round trips, and what damaged ones give."""
 
+import base64
 import gzip
 import hashlib
 import random
@@ -82,7 +83,8 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path, segment_bytes):
     for page_id, html, original in cases:
         payload, url = (html or "").encode(), read_urls.get(page_id, usual_url)
         kind, stored = ("revisit", None) if original else ("response", payload)
-        expected.append((kind, page_id, url, stored, len(payload), digest(payload), None, original))
+        described = (len(payload), digest(payload), None, None, original)
+        expected.append((kind, page_id, url, stored, *described))
     assert_same_rows(captures, expected)
 
 
@@ -110,6 +112,23 @@ def test_segments_are_found_anywhere_and_damage_is_named(spark, tmp_path):
     assert_same_rows(captures.select("page_id", "problem", "payload"), expected)
 
 
+def test_revisits_are_resolved_by_digests_of_other_algorithms(spark, tmp_path):
+    def with_sha1(page_id, payload, **options):
+        sha1 = b"sha1:" + base64.b32encode(hashlib.sha1(payload).digest())
+        archive = b"".join(records_of(page_id, payload, **options))
+        return archive.replace(f"sha256:{digest(payload)}".encode(), sha1)
+
+    payload, revisit = b"<p>stored</p>" * 30, {"block": HTTP_HEAD, "record_type": "revisit"}
+    records = [with_sha1(1, payload), with_sha1(2, payload, **revisit)]
+    records += [*records_of(3, payload, **revisit), with_sha1(4, b"never stored", **revisit)]
+    (tmp_path / "crawl.warc").write_bytes(b"".join(records))
+    captures = resolve_revisits(read_archives(spark, str(tmp_path)))
+    found = captures.select("page_id", "refers_to", "payload_bytes", "payload_digest", "problem")
+    whole = (len(payload), digest(payload), None)
+    expected = [(1, None, *whole), (2, 1, *whole), (3, 1, *whole)]
+    assert_same_rows(found, [*expected, (4, None, None, None, "missing response")])
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     write_archives(frame(spark, PAGES, []), str(tmp_path / "out"))
     assert resolve_revisits(read_archives(spark, str(tmp_path / "out"))).collect() == []
