@@ -4,7 +4,8 @@ Each stage takes a session, the documents that its predecessor kept and the data
 last return rows of their input with all its columns. A null text is an empty one throughout, ids
 may repeat or be null, and no documents give no rows.
 
-Run it with ``python corpus_pipeline.py --data <folder> --output <new folder>``.
+Run it with ``python corpus_pipeline.py --data <folder> --output <folder>``. After a stop, the
+same command goes on with the stage that was under way.
 """
 
 import argparse
@@ -19,7 +20,10 @@ from crossfoot.llm.tables import read_corpus_table
 from crossfoot.llm.toxicity import drop_toxic
 from crossfoot.session import build_session
 from crossfoot.sources.filesystem import Location
-from crossfoot.sources.scratch import fresh_folder, scratch_scope
+from crossfoot.sources.scratch import scratch_scope
+from crossfoot.sources.store import Store
+
+_SOURCE = "data_folder"
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,17 +63,24 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, and return the packed pieces.
 
-    Each stage's result is written as Parquet to ``<output_dir>/<stage>`` and read back. Without an
-    ``output_dir``, the results lie in the shared folder for as long as the application runs.
+    Each stage's result is written as Parquet, committed as a table of the ``Store`` in
+    ``output_dir`` and read back. A second run goes on after the last committed stage, so changed
+    input needs a new output folder. Without an ``output_dir``, the results lie in the shared folder
+    for as long as the application runs.
     """
-    folder = output_dir or fresh_folder(spark, "corpus")
+    store = Store(spark, output_dir)
+    source = str(Location(spark, sf_dir))
+    if store.notes.get(_SOURCE, source) != source:
+        raise ValueError(f"{store.path} holds a corpus made from {store.notes[_SOURCE]}")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        with scratch_scope():
-            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        if not store.has(name):
+            with scratch_scope(), store.change() as change:
+                change.replace(name, stage(spark, docs, sf_dir))
+                change.notes[_SOURCE] = source
         if output_dir is None:
-            Location(spark, folder).delete_on_exit()
-        docs = spark.read.parquet(f"{folder}/{name}")
+            Location(spark, store.path).delete_on_exit()
+        docs = store.read(name)
     return docs
 
 
@@ -78,8 +89,11 @@ def main() -> None:
     parser.add_argument("--data", required=True, help="holds documents, labels and benchmark")
     parser.add_argument("--output", required=True, help="gets one table for each stage")
     arguments = parser.parse_args()
-    pieces = run(build_session("corpus pipeline"), arguments.data, arguments.output)
-    print(f"{pieces.count()} pieces in {arguments.output}/{STAGES[-1][0]}")
+    spark = build_session("corpus pipeline")
+    run(spark, arguments.data, arguments.output)
+    store = Store(spark, arguments.output)
+    for name, _ in STAGES:
+        print(f"{name}: {store.read(name).count():,} rows in", *store.folders(name))
 
 
 if __name__ == "__main__":

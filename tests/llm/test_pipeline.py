@@ -2,10 +2,12 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from crossfoot.llm.frames import deal_into_parts
+from crossfoot.sources.store import Store
 from tests.llm.corpus import documents, prose, with_extras, words
 from tests.support import assert_same_rows, frame
 
@@ -39,9 +41,10 @@ def test_each_stage_removes_its_planted_cases(spark, tmp_path):
 
     pieces = corpus_pipeline.run(spark, data_dir, str(tmp_path / "out"))
 
+    store = Store(spark, str(tmp_path / "out"))
     for (name, _), removed in zip(corpus_pipeline.STAGES, [toxic, copies, near_copies, leaks]):
         left = left[len(removed) :]
-        assert_same_rows(spark.read.parquet(str(tmp_path / "out" / name)), with_extras(left))
+        assert_same_rows(store.read(name), with_extras(left))
     assert_same_rows(pieces.where("start = 0").select("doc_id"), [row[:1] for row in clean])
 
 
@@ -49,6 +52,29 @@ def test_empty_tables_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [], [], [])).collect() == []
 
 
+def test_a_stopped_run_goes_on_with_the_stage_that_failed(spark, tmp_path, monkeypatch):
+    data_dir = data_folder(spark, tmp_path, [(doc_id, "text") for doc_id in range(5)], [], [])
+    output_dir, started = str(tmp_path / "out"), []
+
+    def keeping(name, condition):
+        def stage(spark, docs, data_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, stage
+
+    stages = [keeping("first", "doc_id > 0"), keeping("second", "1 / (doc_id - 3) < 9")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        corpus_pipeline.run(spark, data_dir, output_dir)
+    stages[1] = keeping("second", "doc_id < 4")
+    finished = corpus_pipeline.run(spark, f"{data_dir}/", output_dir)
+    assert_same_rows(finished.select("doc_id"), [(1,), (2,), (3,)])
+    assert started == ["first", "second", "second"]
+    with pytest.raises(ValueError, match="holds a corpus made from"):
+        corpus_pipeline.run(spark, str(tmp_path / "other"), output_dir)
+
+
 def test_a_heavy_key_is_spread_and_light_ones_stay_whole(spark):
     rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, -1, id div 10) AS key")
     dealt, parts = deal_into_parts(rows, F.col("key"), F.lit(1), F.col("id"), capacity=1000)
