@@ -1,17 +1,19 @@
 """URL filtering by listed host and path rules, and by association rules mined from labels.
 
-Spark's FP-growth finds the combinations of URL tokens that often go with a verdict. Each rule is
-filed in an inverted index under its rarest token, so a URL meets only rules that could fit it.
+Spark's FP-growth finds the combinations of URL tokens that often go with a verdict; in URLs with
+many frequent tokens, they are counted directly. Each rule is filed in an inverted index under its
+rarest token, so a URL meets only rules that could fit it.
 """
 
 import math
 import string
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crossfoot.llm.frames import lookup, numbered
@@ -21,6 +23,9 @@ ALLOW, BLOCK = "allow", "block"
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _MINED_RULES = "key string, rule array<string>, verdict string, support long, confidence double"
+# FP-growth lists combinations of any size, so its work doubles with each token of a basket. Longer
+# baskets than this have their combinations counted instead; the rules are the same either way.
+_SHORT_BASKET = 10
 
 
 @dataclass(frozen=True)
@@ -32,15 +37,12 @@ class Mining:
         min_examples: The same as a count, which matters when there are few examples.
         min_confidence: The share of the examples with a rule's tokens that must have its verdict.
         rule_tokens: The most tokens in a rule.
-        basket_tokens: Rules are proposed from so many of each example's most telling tokens, since
-            FP-growth's work doubles with each one. They are then measured on all tokens.
     """
 
     min_support: float = 0.002
     min_examples: int = 10
     min_confidence: float = 0.9
     rule_tokens: int = 3
-    basket_tokens: int = 8
 
 
 def url_host(url: Column | str) -> Column:
@@ -118,24 +120,23 @@ def mine_url_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
         return examples.sparkSession.createDataFrame([], _MINED_RULES)
 
     uses = rows.select("row", "label", F.explode("tokens").alias("token"))
-    surplus = F.count_if(F.col("label") == BLOCK) - F.count("*") * (blocked / total)
-    telling = (F.abs(surplus) / F.sqrt(F.count("*"))).alias("telling")
-    counted = uses.groupBy("token").agg(F.count("*").alias("uses"), telling)
-    frequent = materialize(counted.where(F.col("uses") >= needed))
-    proposed = _propose(uses.join(frequent, "token"), needed, mining)
-    by_token = proposed.withColumn("token", F.explode("rule")).join(frequent, "token")
-    rarest = F.min(F.struct("uses", "token"))["token"].alias("key")
-
-    support = F.count_if(F.col("label") == F.col("verdict"))
-    confidence = (support / F.count("*")).alias("confidence")
+    frequent = _frequent_tokens(uses, needed)
+    leaders = F.sort_array(F.collect_set("leader")).alias("tokens")
+    per_row = uses.join(frequent, "token").groupBy("row", "label").agg(leaders)
+    baskets = materialize(per_row.groupBy("label", "tokens").agg(F.count("*").alias("examples")))
+    proposed = _keyed(_propose(per_row, baskets, needed, mining.rule_tokens), frequent)
+
+    support = F.sum(F.when(F.col("label") == F.col("verdict"), F.col("examples")))
+    confidence = (support / F.sum("examples")).alias("confidence")
     measured = (
-        _match(rows, by_token.groupBy("rule", "verdict").agg(rarest))
+        _match(baskets, proposed)
         # Grouping by the key too would reuse the join's partitions, and keep a hot key unsplit.
         .groupBy("rule", "verdict")
         .agg(F.any_value("key").alias("key"), support.alias("support"), confidence)
-        .select("key", "rule", "verdict", "support", "confidence")
+        .where((F.col("support") >= needed) & (F.col("confidence") >= mining.min_confidence))
     )
-    return _most_general(materialize(measured.where(F.col("confidence") >= mining.min_confidence)))
+    general = _most_general(materialize(measured)).drop("key")
+    return materialize(_keyed(_spelled_out(general, frequent, mining.rule_tokens), frequent))
 
 
 def apply_mined_rules(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
@@ -161,22 +162,85 @@ def _url_part(url: Column | str, group: int) -> Column:
     return F.coalesce(F.regexp_extract(url, _URL_PARTS, group), F.lit(""))
 
 
-def _propose(uses: DataFrame, needed: int, mining: Mining) -> DataFrame:
-    """``rule`` and ``verdict`` of the baskets' association rules that lead to a verdict."""
-    ranked = F.sort_array(F.collect_list(F.struct("telling", "token")), asc=False)["token"]
-    items = F.array_append(F.slice(ranked, 1, mining.basket_tokens), F.col("label"))
-    baskets = materialize(uses.groupBy("row", "label").agg(items.alias("items")))
-    if (total := baskets.count()) < needed:
-        return uses.sparkSession.createDataFrame([], "rule array<string>, verdict string")
-    growth = FPGrowth(
-        minSupport=(needed - 0.5) / total,
-        minConfidence=mining.min_confidence,
-        numPartitions=uses.sparkSession.sparkContext.defaultParallelism,
+def _frequent_tokens(uses: DataFrame, needed: int) -> DataFrame:
+    """``token``, its ``uses``, and its ``leader``: the least token found in just the same rows.
+
+    Such tokens are interchangeable, and a second one adds nothing to a rule, so mining the leaders
+    is enough. Sets of rows are compared by their size and a 128-bit digest.
+    """
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "row")) for half in range(2)))
+    counted = uses.groupBy("token").agg(F.count("*").alias("uses"), digest.alias("rows"))
+    leader = F.min("token").over(Window.partitionBy("uses", "rows")).alias("leader")
+    return materialize(counted.where(F.col("uses") >= needed).select("token", "uses", leader))
+
+
+def _propose(per_row: DataFrame, baskets: DataFrame, needed: int, rule_tokens: int) -> DataFrame:
+    """Every ``rule`` and ``verdict`` that ``needed`` examples support, and some that fewer do.
+
+    A rule has either more than ``spare`` of its examples among the long baskets, or all the others
+    among the short ones, so one of the two searches finds it.
+    """
+    decided, is_short = F.col("label").isin(ALLOW, BLOCK), F.size("tokens") <= _SHORT_BASKET
+    totals = dict(baskets.where(decided).groupBy(is_short).sum("examples").collect())
+    short, long = totals.get(True, 0), totals.get(False, 0)
+    spare = min(long, needed // 2)
+    found = [baskets.selectExpr("tokens AS rule", "label AS verdict").limit(0)]
+    if short >= needed - spare:
+        share = (needed - spare - 0.5) / short
+        found.append(_grown(per_row.where(decided & is_short), share, rule_tokens))
+    if long > spare:
+        found.extend(_counted(baskets.where(decided & ~is_short), spare + 1, rule_tokens))
+    return reduce(DataFrame.unionByName, found).distinct()
+
+
+def _grown(per_row: DataFrame, share: float, rule_tokens: int) -> DataFrame:
+    """The rules that FP-growth finds with their verdict in this share of the rows."""
+    items = materialize(per_row.select(F.array_append("tokens", F.col("label")).alias("items")))
+    cores = per_row.sparkSession.sparkContext.defaultParallelism
+    verdicts = F.lit([ALLOW, BLOCK])
+    found = FPGrowth(minSupport=share, numPartitions=cores).fit(items).freqItemsets
+    rules = found.select(
+        F.sort_array(F.array_except("items", verdicts)).alias("rule"),
+        F.explode(F.array_intersect("items", verdicts)).alias("verdict"),
     )
-    rules = growth.fit(baskets).associationRules.select(
-        F.sort_array("antecedent").alias("rule"), F.col("consequent")[0].alias("verdict")
+    return rules.where(F.size("rule").between(1, rule_tokens))
+
+
+def _counted(baskets: DataFrame, needed: int, rule_tokens: int) -> Iterator[DataFrame]:
+    """For each size, the rules that ``needed`` examples support. Only those are extended."""
+    combinations = baskets.selectExpr(
+        "label AS verdict", "examples", "tokens", "CAST(array() AS array<string>) AS rule"
     )
-    return rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.size("rule") <= mining.rule_tokens))
+    for _ in range(rule_tokens):
+        longer = combinations.select("*", F.posexplode("tokens").alias("at", "token")).select(
+            "verdict",
+            "examples",
+            F.slice("tokens", F.col("at") + 2, F.size("tokens")).alias("tokens"),
+            F.array_append("rule", F.col("token")).alias("rule"),
+        )
+        counts = longer.groupBy("rule", "verdict").agg(F.sum("examples").alias("support"))
+        supported = materialize(counts.where(F.col("support") >= needed).drop("support"))
+        yield supported
+        combinations = longer.join(supported, ["rule", "verdict"], "semi")
+
+
+def _spelled_out(rules: DataFrame, frequent: DataFrame, rule_tokens: int) -> DataFrame:
+    """Repeat each rule for every choice among the tokens that its leaders stand for."""
+    spelled = rules.withColumn("chosen", F.array().cast("array<string>"))
+    for at in range(rule_tokens):
+        spelled = (
+            spelled.withColumn("leader", F.get("rule", at))
+            .join(frequent.select("leader", "token"), "leader", "left")
+            .select(*rules.columns, F.array_append("chosen", F.col("token")).alias("chosen"))
+        )
+    return spelled.withColumn("rule", F.sort_array(F.array_compact("chosen"))).drop("chosen")
+
+
+def _keyed(rules: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Put each rule's rarest token in front, as ``key``."""
+    by_token = rules.withColumn("token", F.explode("rule")).join(frequent, "token")
+    rarest = F.min(F.struct("uses", "token"))["token"].alias("key")
+    return by_token.groupBy(*rules.columns).agg(rarest).select("key", *rules.columns)
 
 
 def _match(rows: DataFrame, rules: DataFrame) -> DataFrame:

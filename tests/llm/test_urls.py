@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from crossfoot.llm.queries import URL_RULES, url_verdicts
 from crossfoot.llm.urls import (
-    Mining,
     apply_listed_rules,
     apply_mined_rules,
     listed_rules,
@@ -113,10 +112,50 @@ def test_urls_that_share_many_tokens_do_not_overwhelm_the_mining(spark):
         for site, verdict in [("bets", "block"), ("wiki", "allow")]
         for number in range(30)
     ]
-    rules = mine_url_rules(frame(spark, EXAMPLES, rows), Mining(basket_tokens=5)).collect()
+    rules = mine_url_rules(frame(spark, EXAMPLES, rows)).collect()
     assert sorted(row.rule for row in rules) == [["host:bets"], ["host:wiki"]]
 
 
+def test_the_tokens_of_a_large_source_do_not_hide_a_small_decisive_host(spark):
+    ending = "?utm_source=feed&utm_medium=rss&utm_campaign=daily&ref=x"
+    rows = [(f"http://wiki.example.net/{n}", "allow") for n in range(6000)]
+    rows += [(f"http://hot.example.net/{n}{ending}", "allow") for n in range(1500)]
+    rows += [(f"http://hot.example.net/{n}{ending}", "block") for n in range(1500, 3000)]
+    rows += [(f"http://casino.example.net/{n}{ending}", "block") for n in range(200)]
+    unseen = pages(spark, [(1, "http://casino.example.net/new")])
+    listed = apply_listed_rules(unseen, listed_rules(spark, []))
+    (page,) = apply_mined_rules(listed, mine_url_rules(frame(spark, EXAMPLES, rows))).collect()
+    assert (page.verdict, page.mined_rule) == ("block", ["host:casino"])
+
+
+def test_rules_of_short_and_long_urls_equal_a_count_of_all_combinations(spark):
+    rng, rows, seen, agreeing = random.Random(4), [], Counter(), Counter()
+    for number in range(500):
+        words = {f"w{n}" for n in rng.sample(range(24), rng.choice([3, 6, 8, 12, 18]))}
+        bad = {"w0", "w1", "w2"} <= words or {"w3", "w4"} <= words
+        verdict = "block" if bad != (rng.random() < 0.03) else "allow"
+        words |= {f"{word}twin" for word in words & {"w0", "w3", "w4"}}
+        rows.append((f"http://site/{'/'.join(sorted(words))}/{number}", verdict))
+        tokens = sorted(["host:site", *(f"path:{word}" for word in words)])
+        for rule in (rule for size in (1, 2, 3) for rule in combinations(tokens, size)):
+            seen[rule] += 1
+            agreeing[rule, verdict] += 1
+    supported = {key: n / seen[key[0]] for key, n in agreeing.items() if n >= 10}
+    expected = [
+        (min(rule, key=lambda token: seen[(token,)]), rule, verdict, agreeing[rule, verdict], share)
+        for (rule, verdict), share in supported.items()
+        if share >= 0.9
+        and not any(
+            supported[part, verdict] >= share
+            for size in range(1, len(rule))
+            for part in combinations(rule, size)
+        )
+    ]
+    assert (("path:w3twin", "path:w4twin"), "block") in [rule[1:3] for rule in expected]
+    found = mine_url_rules(frame(spark, EXAMPLES, rows)).collect()
+    assert_same_rows([(row.key, tuple(row.rule), *row[2:]) for row in found], expected)
+
+
 def test_empty_tables(spark):
     no_rules, none_mined = listed_rules(spark, []), mine_url_rules(frame(spark, EXAMPLES, []))
     for rows, expected in [([], []), ([(1, "http://a/")], ["allow"])]:
