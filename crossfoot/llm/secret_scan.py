@@ -53,13 +53,15 @@ PATTERNS = (
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 32, 3.0),
     CharacterClass("entropy_upper", string.ascii_uppercase + string.digits, 20, 3.5),
-    CharacterClass("entropy_mixed", string.ascii_letters + string.digits + "+/_-", 24, 4.1),
+    CharacterClass("entropy_lower", string.ascii_lowercase + string.digits, 20, 3.5),
+    CharacterClass("entropy_mixed", string.ascii_letters + string.digits + "+/_-", 20, 3.7),
 )
 # Strings that look random and are harmless.
 ALLOW_LIST = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",  # a UUID
     r"^[0-9+/_-]*$",  # numbers and dates
     r"^[A-Z]?[a-z+/_-]*$|^[A-Z+/_-]*$",  # words and paths
+    r"^(?!.*[A-Z](?![a-z]{2}))[A-Za-z+/_-]*$",  # words joined in camel case
     r"(?i)example|placeholder|abcdefgh|0123456789",  # stand-ins and alphabets
 )
 
