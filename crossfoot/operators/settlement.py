@@ -3,10 +3,12 @@
 Invoices of equal tax are interchangeable, so Spark first counts them, and two parties are searched
 by their distinct amounts however many invoices they have. The search says how many copies of each
 amount go into which set, and a join hands out the invoices by their place among their equals.
+Parties whose sums outgrow a task are searched again in turn, with the sums spread over the cluster.
 """
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,9 +18,10 @@ from crossfoot.functions.sides import signed_by_side
 from crossfoot.operators import subset_sums
 from crossfoot.operators.groups import Position, annotate, derive, spread
 from crossfoot.operators.open_invoices import PARTIES
+from crossfoot.operators.spread_sums import SpreadSums
 from crossfoot.operators.tasks import map_batches, ship_with_tasks
 from crossfoot.rules import TOLERANCE
-from crossfoot.sources.scratch import materialize
+from crossfoot.sources.scratch import materialize, scratch_scope
 
 _SHOWN = ["Datasource", "invoice_id", *PARTIES, "invoiceno", "invoice_date", "open_tax"]
 _EQUALS = [*PARTIES, "amount"]
@@ -31,8 +34,8 @@ def settle(invoices: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
 
     A set has invoices of both sides. It is named by its least register invoice, ``settlement_id``,
     and comes with its number of invoices and its register minus its portal tax. Large sets can
-    balance by chance, so they deserve a second look. ``exhaustive`` is false if the parties' sums
-    were too many to keep, in which case a larger set may exist.
+    balance by chance, so they deserve a second look. No search leaves out a sum, so ``exhaustive``
+    is true in every row.
     """
     signed = materialize(invoices.select(*_SHOWN, signed_by_side("open_tax").alias("amount")))
     stock = F.map_from_entries(F.collect_list(F.struct("amount", "count"))).alias("stock")
@@ -64,7 +67,20 @@ def _search(parties: DataFrame, tolerance: int) -> DataFrame:
     ship_with_tasks(subset_sums.balanced_sets)
     share = ", ".join(f"{name}: long" for name in _SHARE)
     searched = map_batches(parties, search, f"shares array<struct<{share}>>, exhaustive boolean")
-    return searched.select(*PARTIES, "exhaustive", F.inline("shares"))
+    searched = materialize(searched)
+    finished = searched.where("exhaustive").select(*PARTIES, "exhaustive", F.inline("shares"))
+    outgrown = searched.where("NOT exhaustive").select(*PARTIES, "stock")
+    if outgrown.isEmpty():
+        return finished
+    late = list(_search_spread(outgrown, tolerance))
+    return finished.unionByName(parties.sparkSession.createDataFrame(late, finished.schema))
+
+
+def _search_spread(parties: DataFrame, tolerance: int) -> Iterator[tuple]:
+    for *party, stock in parties.toLocalIterator():
+        with scratch_scope():
+            sets = subset_sums.search(stock, tolerance, partial(SpreadSums, parties.sparkSession))
+        yield from ((*party, True, *share) for share in _shares(sets))
 
 
 def _shares(sets: list[subset_sums.BalancedSet]) -> Iterator[tuple[int, ...]]:

@@ -7,18 +7,24 @@ need, and the size of the amounts matters only through the gaps that their sums
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 
 # Subset sum is NP-hard, and a few dozen unrelated amounts in the tens of millions can reach more
-# separate sums than any memory holds. Beyond this many, some are forgotten and the result says so.
+# separate sums than a task's memory holds. Beyond this many, they have to be kept as Spark rows.
 MAX_RANGES = 1 << 19
 
 # So few amounts have so few sums that these need no widening.
 _FEW_AMOUNTS = 12
 
+SumsOf = Callable[[dict[int, int], int, int], "Sums"]
+
+
+class TooManySums(Exception):
+    """A side reaches more than ``MAX_RANGES`` separate ranges of sums."""
+
 
 @dataclass(frozen=True)
 class BalancedSet:
@@ -33,15 +39,23 @@ class BalancedSet:
 
 
 def balanced_sets(stock: Mapping[int, int], tolerance: int) -> tuple[list[BalancedSet], bool]:
-    """Disjoint balanced sets from a stock of copies by amount, and whether no sum was forgotten.
+    """The result of ``search`` in memory and true, or no sets and false if the sums do not fit."""
+    try:
+        return search(stock, tolerance, Sums), True
+    except TooManySums:
+        return [], False
+
+
+def search(stock: Mapping[int, int], tolerance: int, sums_of: SumsOf) -> list[BalancedSet]:
+    """Disjoint balanced sets from a stock of copies by amount.
 
     They clear as much of the smaller side as the largest single set can. Plain pairs are taken
     out first wherever that loses nothing, because they are the easiest to confirm.
     """
     pairs = _close_pairs(Counter(stock), tolerance)
-    plans = [_completed(start, stock, tolerance) for start in ([pairs, []] if pairs else [[]])]
-    best = max((sets for sets, _ in plans), key=lambda sets: sum(map(BalancedSet.cleared, sets)))
-    return best, all(exhaustive for _, exhaustive in plans)
+    starts = [pairs, []] if pairs else [[]]
+    plans = (_completed(start, stock, tolerance, sums_of) for start in starts)
+    return max(plans, key=lambda sets: sum(map(BalancedSet.cleared, sets)))
 
 
 def _close_pairs(stock: Counter, tolerance: int) -> list[BalancedSet]:
@@ -64,29 +78,28 @@ def _close_pairs(stock: Counter, tolerance: int) -> list[BalancedSet]:
 
 
 def _completed(
-    sets: list[BalancedSet], stock: Mapping[int, int], tolerance: int
-) -> tuple[list[BalancedSet], bool]:
+    sets: list[BalancedSet], stock: Mapping[int, int], tolerance: int, sums_of: SumsOf
+) -> list[BalancedSet]:
     """Add the largest set that is left, for as long as there is one."""
-    sets, left, exhaustive = list(sets), Counter(stock), True
+    sets, left = list(sets), Counter(stock)
     for taken in sets:
         left.subtract({amount: n * taken.times for amount, n in taken.copies.items()})
     while True:
         sides = [{sign * one: n for one, n in left.items() if sign * one > 0} for sign in (1, -1)]
         limit = min(sum(one * n for one, n in side.items()) for side in sides) + tolerance
         if limit == tolerance:
-            return sets, exhaustive
-        booked, filed = (_Sums(side, tolerance, limit) for side in sides)
-        exhaustive &= booked.exhaustive and filed.exhaustive
-        meeting = max(booked.highest_top_within(filed), filed.highest_top_within(booked))
+            return sets
+        booked, filed = (sums_of(side, tolerance, limit) for side in sides)
+        meeting = booked.highest_shared(filed)
         if meeting <= tolerance:
-            return sets, exhaustive
+            return sets
         copies = booked.pick(meeting) | {-one: n for one, n in filed.pick(meeting).items()}
         times = min(left[amount] // n for amount, n in copies.items())
         sets.append(BalancedSet(copies, times))
         left.subtract({amount: n * times for amount, n in copies.items()})
 
 
-class _Sums:
+class Sums:
     """The sums up to a limit that one side can reach. A sum covers the tolerance above it.
 
     Two sides balance exactly where both cover one number.
@@ -96,18 +109,21 @@ class _Sums:
         self._lots = sorted(lot for lot in _lots(stock) if lot[0] <= limit)
         self._limit = limit
         self._stride = math.isqrt(len(self._lots)) + 1
-        self.exhaustive = True
         widening = 0 if len(self._lots) <= _FEW_AMOUNTS else tolerance
         self._overhang = tolerance - widening
         ranges = np.array([[0], [widening]])
         self._saved = []
-        for number, (size, _, _) in enumerate(self._lots):
-            if number % self._stride == 0:
+        for lot in range(len(self._lots)):
+            if lot % self._stride == 0:
                 self._saved.append(ranges)
-            ranges = self._add(ranges, size)
+            ranges = self._add(ranges, lot)
         self._ranges = ranges
 
-    def highest_top_within(self, other: "_Sums") -> int:
+    def highest_shared(self, other: "Sums") -> int:
+        """The highest number that both sides cover."""
+        return max(self._highest_top_within(other), other._highest_top_within(self))
+
+    def _highest_top_within(self, other: "Sums") -> int:
         """The highest end of a range of this side that the other side covers; 0 if none."""
         tops = self._ranges[1] + self._overhang
         below = np.searchsorted(other._ranges[0], tops, side="right") - 1
@@ -118,28 +134,33 @@ class _Sums:
 
         The search is walked backwards, each stretch recomputed from the ranges saved before it.
         """
-        point, copies = min(covered, _top_from(self._ranges, covered)), Counter()
+        point, copies = min(covered, self._top_from(self._ranges, covered)), Counter()
         for stretch, saved in reversed(list(enumerate(self._saved))):
-            lots = self._lots[stretch * self._stride : (stretch + 1) * self._stride]
+            first = stretch * self._stride
+            lots = self._lots[first : first + self._stride]
             before = [saved]
-            for size, _, _ in lots[:-1]:
-                before.append(self._add(before[-1], size))
+            for lot in range(first, first + len(lots) - 1):
+                before.append(self._add(before[-1], lot))
             for (size, amount, count), ranges in zip(reversed(lots), reversed(before)):
-                if _top_from(ranges, point) < point:
+                if self._top_from(ranges, point) < point:
                     point -= size
                     copies[amount] += count
         return dict(copies)
 
-    def _add(self, ranges: np.ndarray, size: int) -> np.ndarray:
+    def _add(self, ranges: np.ndarray, lot: int) -> np.ndarray:
+        size = self._lots[lot][0]
         fitting = ranges[:, : np.searchsorted(ranges[0], self._limit - size, side="right")]
         # The union of ranges depends only on their sorted starts and their sorted ends.
         starts, ends = np.sort(np.hstack([ranges, fitting + size]), axis=1, kind="stable")
         gaps = np.flatnonzero(starts[1:] > ends[:-1] + 1)
         merged = np.stack([starts[np.append(0, gaps + 1)], ends[np.append(gaps, -1)]])
-        if merged.shape[1] <= MAX_RANGES:
-            return merged
-        self.exhaustive = False
-        return merged[:, np.linspace(0, merged.shape[1] - 1, MAX_RANGES).astype(int)]
+        if merged.shape[1] > MAX_RANGES:
+            raise TooManySums
+        return merged
+
+    def _top_from(self, ranges: np.ndarray, point: int) -> int:
+        """The end of the last range that starts at or before the point."""
+        return int(ranges[1, np.searchsorted(ranges[0], point, side="right") - 1])
 
 
 def _lots(stock: Mapping[int, int]) -> Iterator[tuple[int, int, int]]:
@@ -150,8 +171,3 @@ def _lots(stock: Mapping[int, int]) -> Iterator[tuple[int, int, int]]:
             count = min(count, left)
             yield amount * count, amount, count
             left, count = left - count, 2 * count
-
-
-def _top_from(ranges: np.ndarray, point: int) -> int:
-    """The end of the last range that starts at or before the point."""
-    return int(ranges[1, np.searchsorted(ranges[0], point, side="right") - 1])

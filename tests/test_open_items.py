@@ -4,6 +4,7 @@ import itertools
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -18,6 +19,7 @@ from crossfoot.operators.combinations import find_combinations
 from crossfoot.operators.groups import DEFAULT_TASK_ROWS, TASK_ROWS_SETTING
 from crossfoot.operators.open_invoices import PAIR
 from crossfoot.operators.settlement import settle
+from crossfoot.operators.spread_sums import SpreadSums
 from crossfoot.operators.subset_sums import balanced_sets
 from crossfoot.plans import open_items
 from crossfoot.plans.counterparties import counterparty_identity_groups
@@ -126,15 +128,30 @@ def test_many_amounts_clear_as_much_as_a_table_of_all_sums_allows(amounts):
     assert exhaustive and sum(one.cleared() for one in sets) >= 2 * best
 
 
-def test_a_search_that_forgets_sums_says_so_and_stays_balanced(monkeypatch):
-    monkeypatch.setattr(subset_sums, "MAX_RANGES", 500)
+def test_sums_that_outgrow_a_task_give_the_same_sets_as_rows(spark, monkeypatch):
     draw = random.Random(3)
     stock = Counter(sign * draw.randrange(1, 20_000) for sign in (1, -1) for _ in range(30))
-    sets, exhaustive = balanced_sets(stock, 10)
-    assert sets and not exhaustive
+    expected, _ = balanced_sets(stock, 10)
+    monkeypatch.setattr(subset_sums, "MAX_RANGES", 500)
+    assert balanced_sets(stock, 10) == ([], False)
+    sets = subset_sums.search(stock, 10, partial(SpreadSums, spark))
+    assert sets and sets == expected
     assert all(abs(sum(Counter(one.copies).elements())) <= 10 for one in sets)
 
 
+def test_a_party_whose_sums_outgrow_a_task_is_still_settled(spark, monkeypatch):
+    monkeypatch.setattr(subset_sums, "MAX_RANGES", 20)
+    draw = random.Random(7)
+    bills = [draw.randrange(10_000, 200_000) for _ in range(8)]
+    rows = [(labels.PORTAL, number, "wide", 1, tax) for number, tax in enumerate(bills)]
+    rows.append((labels.REGISTER, 50, "wide", 1, sum(bills[:4]) + 3))
+    rows += [(side, 60, "plain", 1, 180) for side in SIDES]
+    settled = settle(invoices_of(spark, rows)).collect()
+    assert_sets_balance(settled)
+    assert sorted(row.invoice_id for row in settled) == [0, 1, 2, 3, 50, 60, 60]
+    assert all(row.exhaustive for row in settled)
+
+
 def test_planted_sets_are_cleared_among_any_number_of_other_invoices(spark):
     draw, ids = random.Random(23), itertools.count()
     rows, planted = [], {}
