@@ -4,9 +4,8 @@ Spark's overwrite mode deletes before it writes and commits one table at a time,
 leave a gap or a mixed set. Here every write goes to a new folder, and one small file in
 ``_commits`` then names the folders that are current. Nothing is changed in place or deleted.
 
-An upsert writes only its own rows and keys, as a patch that readers lay over the table. Patches are
-folded in once they are half as large as the table, so that in the long run, too, what is written
-stays in proportion to what changes. Until then, small ones are merged to keep them few.
+An upsert writes only its own rows and keys, as a numbered patch that readers lay over the table.
+Stored rows are written again only by ``Store.compact``.
 """
 
 import copy
@@ -28,11 +27,10 @@ from crossfoot.sources.scratch import fresh_folder
 BUCKETS_SETTING = "spark.crossfoot.buckets"
 
 _PART = "part"
-# Stands for the number of buckets in a partition, which grows with the table.
+# Stands for the number of buckets in a partition, which compacting adapts to the table's size.
 _BUCKETS = "$buckets"
 _BYTES_PER_BUCKET = 128 << 20
 _ROWS_PER_RANGE = 4_000_000
-_MAX_PATCHES = 16
 _WHOLE = ""
 _WRITE = re.compile(r"[^/]+/[0-9a-f]{32}")
 
@@ -87,15 +85,16 @@ class Snapshot:
         rows = self.read(table, self._parts_with(table, keys))
         return rows.join(keys, keys.columns, "left_semi").select(rows.columns)
 
-    def _read_patches(self, table: str, first: int = 0) -> tuple[DataFrame, DataFrame]:
-        """The keys that patches from ``first`` on name, and each one's rows in its last patch."""
+    def _read_patches(self, table: str) -> tuple[DataFrame, DataFrame]:
+        """The keys that the patches name, and their rows whose key no later patch names."""
         entry = self.tables[table]
         schema = StructType.fromJson(entry["schema"])
         stored = StructType([*schema]).add("_patch", "integer").add("_is_row", "boolean")
-        patches = self.spark.read.schema(stored).parquet(*self.patches(table)[first:])
+        patches = self.spark.read.schema(stored).parquet(*self.patches(table))
         named = patches.where("NOT _is_row")
-        last = named.groupBy(*entry["key"]).agg(F.max("_patch").alias("_patch"))
-        rows = patches.where("_is_row").join(last, last.columns, "left_semi")
+        last = named.groupBy(*entry["key"]).agg(F.max("_patch").alias("_last"))
+        rows = patches.where("_is_row").join(last, entry["key"], "left")
+        rows = rows.where("_last IS NULL OR _last <= _patch")
         return named.select(*entry["key"]), rows.select(schema.names)
 
     def _partition(self, table: str) -> str | None:
@@ -135,17 +134,12 @@ class Change(Snapshot):
     def append(self, table: str, rows: DataFrame, partition: str | None = None) -> str:
         """Add rows to a new or existing table; returns their folder.
 
-        Old files are left alone, unless the table has patches or has outgrown its buckets.
+        Old files are left alone. After a patch, the rows become a patch that removes nothing.
         """
         self.declare(table, rows.schema, partition)
-        self.fold(table)
-        folder = self._write(table, rows)
-        entry = self.tables[table]
-        needed = entry["bytes"] // _BYTES_PER_BUCKET
-        if _BUCKETS in (entry["partition"] or "") and needed >= 2 * entry["buckets"]:
-            entry["buckets"] = needed
-            folder = self.rewrite(table, self.parts(table), self.read(table))
-        return folder
+        if self.patches(table):
+            return self._add_patch(table, rows.select(*self.tables[table]["key"]).limit(0), rows)
+        return self._write(table, rows)
 
     def replace(self, table: str, rows: DataFrame, partition: str | None = None) -> str:
         """Make these rows the whole table; returns their folder."""
@@ -160,44 +154,20 @@ class Change(Snapshot):
         """Remove the stored rows that have one of the non-null ``keys``, and add ``rows``.
 
         Every new row must have one of the keys, and a table's key columns must stay the same. No
-        stored row is read, unless it is time to fold. A new table is divided into buckets of the
-        key.
+        stored row is read. A new table is divided into buckets of the key.
         """
         self.declare(table, rows.schema, self.buckets(*keys.columns))
-        entry = self.tables[table]
-        if not entry["folders"] and not self.patches(table):
+        if not self.parts(table) and not self.patches(table):
             self.append(table, rows)
-            return
-        if keys.isEmpty():
-            return
-        self._add_patch(table, keys, rows)
-        if 2 * entry["patch_bytes"] > entry.get("bytes", 0):
-            self.fold(table)
-        elif len(entry["patches"]) > _MAX_PATCHES:
-            self._merge_patches(table)
-
-    def fold(self, table: str) -> None:
-        """Work a table's patches into the parts that they touch."""
-        if not self.patches(table):
-            return
-        keys, patched = self._read_patches(table)
-        self.tables[table].update(patches=[], patch_bytes=0)
-        parts = self._parts_with(table, self.read(table).join(keys, keys.columns, "left_semi"))
-        kept = self.read(table, parts).join(keys, keys.columns, "left_anti")
-        self._forget(table, parts)
-        self.append(table, kept.unionByName(patched))
-
-    def rewrite(self, table: str, parts: Iterable[str], rows: DataFrame) -> str:
-        """Empty some parts of a table without patches, and add the rows; returns their folder."""
-        self._forget(table, parts)
-        return self._write(table, rows)
+        elif not keys.isEmpty():
+            self._add_patch(table, keys, rows)
 
     def new_folder(self, name: str) -> tuple[str, Location]:
         """An unused folder, within the store and in full. A note that names it keeps it in use."""
         folder = f"{name}/{uuid.uuid4().hex}"
         return folder, Location(self.spark, f"{self.path}/{folder}")
 
-    def _add_patch(self, table: str, keys: DataFrame, rows: DataFrame) -> None:
+    def _add_patch(self, table: str, keys: DataFrame, rows: DataFrame) -> str:
         entry = self.tables[table]
         patches = entry.setdefault("patches", [])
         named = keys.withColumn("_is_row", F.lit(False))
@@ -206,17 +176,33 @@ class Change(Snapshot):
         folder, target = self.new_folder(table)
         patch.withColumn("_patch", F.lit(len(patches))).hint("rebalance").write.parquet(str(target))
         patches.append(folder)
-        entry.update(key=keys.columns, patch_bytes=entry.get("patch_bytes", 0) + target.size())
+        entry["key"] = keys.columns
+        return str(target)
+
+    def _fold(self, table: str) -> None:
+        """Work a table's patches into the parts that they touch."""
+        if not self.patches(table):
+            return
+        keys, patched = self._read_patches(table)
+        self.tables[table]["patches"] = []
+        parts = self._parts_with(table, self.read(table).join(keys, keys.columns, "left_semi"))
+        kept = self.read(table, parts).join(keys, keys.columns, "left_anti")
+        self._rewrite(table, parts, kept.unionByName(patched))
 
-    def _merge_patches(self, table: str) -> None:
-        """Replace the latest patches by one, sparing older ones that outweigh all after them."""
+    def _gather(self, table: str) -> None:
+        """Give each part one folder, and a table that has outgrown its buckets more of them."""
         entry = self.tables[table]
-        sizes = [Location(self.spark, folder).size() for folder in self.patches(table)]
-        outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
-        first = next(outweighed, len(sizes) - 2)
-        keys, rows = self._read_patches(table, first)
-        entry.update(patches=entry["patches"][:first], patch_bytes=sum(sizes[:first]))
-        self._add_patch(table, keys.distinct(), rows)
+        parts = [part for part, folders in entry["folders"].items() if len(folders) > 1]
+        needed = entry.get("bytes", 0) // _BYTES_PER_BUCKET
+        if _BUCKETS in (entry["partition"] or "") and needed >= 2 * entry["buckets"]:
+            entry["buckets"], parts = needed, self.parts(table)
+        if parts:
+            self._rewrite(table, parts, self.read(table, parts))
+
+    def _rewrite(self, table: str, parts: Iterable[str], rows: DataFrame) -> None:
+        """Empty some parts of a table without patches, and add the rows."""
+        self._forget(table, parts)
+        self._write(table, rows)
 
     def _write(self, table: str, rows: DataFrame) -> str:
         entry, partition = self.tables[table], self._partition(table)
@@ -287,11 +273,8 @@ class Store(Snapshot):
     def compact(self, table: str) -> None:
         """Merge the patches and folders that writes have left in a table, keeping its rows."""
         with self.change() as change:
-            change.fold(table)
-            by_part = change.tables[table]["folders"]
-            scattered = [part for part, folders in by_part.items() if len(folders) > 1]
-            if scattered:
-                change.rewrite(table, scattered, change.read(table, scattered))
+            change._fold(table)
+            change._gather(table)
 
     def superseded_folders(self) -> list[str]:
         """The written folders of which no table uses anything, including those of failed runs."""

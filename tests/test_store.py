@@ -81,8 +81,21 @@ def test_the_last_patch_decides_and_compacting_folds_all_of_them_in(spark, tmp_p
     assert_same_rows(spark.read.parquet(*store.folders("big")).where("id < 4"), expected)
 
 
-def test_many_small_patches_are_merged_and_a_large_one_is_spared(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("crossfoot.sources.store._MAX_PATCHES", 3)
+def test_only_compacting_writes_stored_rows_again(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    with store.change() as change:
+        for step in range(19):
+            change.upsert("few", spark.range(1), spark.range(1).selectExpr("id", f"{step}L AS n"))
+        change.append("few", spark.range(2).selectExpr("id", "-1L AS n"))
+    assert len(store.patches("few")) == 19 and not store.superseded_folders()
+    assert rows_in_files(tmp_path) == 1 + 18 * 2 + 2
+    expected = [(0, 18), (0, -1), (1, -1)]
+    assert_same_rows(store.read("few"), expected)
+    store.compact("few")
+    assert_same_rows(spark.read.parquet(*store.folders("few")), expected)
+
+
+def test_many_small_patches_leave_the_table_and_a_large_patch_alone(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     with store.change() as change:
         change.replace("big", spark.range(90_000).selectExpr("id", "id AS n"), change.buckets("id"))
@@ -97,7 +110,7 @@ def test_many_small_patches_are_merged_and_a_large_one_is_spared(spark, tmp_path
             change.upsert("big", keys, frame(spark, "id long, n long", [(changed, 100 + step)]))
         expected.pop(deleted)
         expected[changed] = 100 + step
-        assert len(store.patches("big")) <= 3
+        assert len(store.patches("big")) == step + 2
         assert_same_rows(store.lookup("big", spark.range(9)), expected.items())
     assert (store.folders("big"), store.patches("big")[0]) == (folders, large)
 
@@ -114,6 +127,7 @@ def test_a_table_gets_more_buckets_as_it_grows(spark, tmp_path, monkeypatch):
     for rows in (spark.range(10), spark.range(30_000)):
         with store.change() as change:
             change.upsert("ids", rows, rows)
+    store.compact("ids")
     assert len(store.parts("ids")) > 6
     assert store.read("ids").count() == 30_000
     assert_same_rows(store.lookup("ids", spark.range(5, 7)), [(5,), (6,)])
