@@ -12,6 +12,8 @@ from crossfoot.sources.scratch import checkpoint, materialize
 
 # A key with more pieces than this counts as long.
 _LONG_KEY = 64
+# The number of 64-bit words in the bitmap of a key's pieces.
+_BITMAP_WORDS = 2
 
 # Texts one edit apart share exactly one of these probes. A replacement leaves both texts equal
 # once the same place is cut out of each; otherwise a cut in the longer text gives the shorter.
@@ -82,6 +84,8 @@ def similar_keys(left: DataFrame, right: DataFrame, threshold: Fraction) -> Data
 
     Uses prefix filtering (Wang, Li and Feng, 2012): with pieces ordered from rare to common,
     similar keys must share two of their first few, so a common ending never forms a bucket.
+    Chance meetings still grow with the square of the keys, so each pair is decided in the task
+    where it meets, and only similar ones are shuffled on.
 
     Args:
         left: A column ``key`` of ASCII upper-case letters and digits. Keys that are too short
@@ -96,33 +100,31 @@ def similar_keys(left: DataFrame, right: DataFrame, threshold: Fraction) -> Data
     keys = sides.groupBy("key").agg(
         F.bool_or("is_left").alias("on_left"), F.bool_or(~F.col("is_left")).alias("on_right")
     )
-    ranked = materialize(_pieces_by_rarity(materialize(keys)))
+    bitmap = {f"bits{word}": _bitmap_word(word) for word in range(_BITMAP_WORDS)}
+    ranked = materialize(_pieces_by_rarity(materialize(keys)).withColumns(bitmap))
     over, under = threshold.as_integer_ratio()
 
     def signatures(side: str) -> DataFrame:
         return ranked.where(f"on_{side}").select(
-            F.col("key").alias(f"{side}_key"),
+            *(F.col(name).alias(f"{side}_{name}") for name in ("key", *bitmap)),
             F.size("pieces").alias(f"{side}_size"),
             F.explode(_signatures(threshold)).alias("signature"),
         )
 
-    def all_pieces(side: str) -> DataFrame:
-        return ranked.where(f"on_{side}").selectExpr(f"key AS {side}_key", f"pieces AS {side}_set")
+    sizes = F.col("left_size") + F.col("right_size")
 
-    def suffices(shared: str) -> str:
-        return f"{shared} * {over + under} >= (left_size + right_size) * {over}"
+    def few_enough(unshared: Column) -> Column:
+        return unshared * (over + under) <= sizes * (under - over)
 
-    similarity = "shared / (left_size + right_size - shared) AS similarity"
+    differing_bits = sum(F.expr(f"bit_count(left_{word} ^ right_{word})") for word in bitmap)
+    least_unshared = F.greatest(differing_bits, F.expr("abs(left_size - right_size)"))
+    shared = F.size(F.array_intersect(_pieces("left_key"), _pieces("right_key")))
     return (
         fan_out_join(signatures("left"), signatures("right"), ["signature"])
-        .where(suffices("least(left_size, right_size)"))
-        .drop("signature")
+        .where(few_enough(least_unshared) & few_enough(sizes - 2 * shared))
+        .select("left_key", "right_key", "left_size", "right_size")
         .distinct()
-        .join(all_pieces("left"), "left_key")
-        .join(all_pieces("right"), "right_key")
-        .withColumn("shared", F.size(F.array_intersect("left_set", "right_set")))
-        .where(suffices("shared"))
-        .selectExpr("left_key", "right_key", similarity)
+        .select("left_key", "right_key", (shared / (sizes - shared)).alias("similarity"))
     )
 
 
@@ -130,10 +132,13 @@ def _grid_cell(value: Column, width: int) -> Column:
     return F.call_function("div", value, F.lit(width))
 
 
+def _pieces(key: str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(key, F.lit("(?=(...))")))
+
+
 def _pieces_by_rarity(keys: DataFrame) -> DataFrame:
     """Add ``pieces``: each key's distinct three-character pieces as numbers, the rarest first."""
-    overlapping = F.regexp_extract_all("key", F.lit("(?=(...))"))
-    as_text = keys.withColumn("piece", F.explode(F.array_distinct(overlapping)))
+    as_text = keys.withColumn("piece", F.explode(_pieces("key")))
     pieces = as_text.withColumn("piece", F.conv("piece", 36, 10).cast("int"))
     # Letters and digits make at most 36 ** 3 pieces, which bounds the broadcast.
     counted = pieces.join(F.broadcast(pieces.groupBy("piece").count()), "piece")
@@ -141,6 +146,17 @@ def _pieces_by_rarity(keys: DataFrame) -> DataFrame:
     return counted.groupBy(*keys.columns).agg(rarest_first.alias("pieces"))
 
 
+def _bitmap_word(word: int) -> Column:
+    """A word of the bitmap in which each of a key's ``pieces`` flips one bit.
+
+    Two bitmaps differ in no more bits than their keys differ in pieces, which rules out most
+    dissimilar pairs cheaply and never a similar one.
+    """
+    places = f"transform(pieces, piece -> pmod(hash(piece), {64 * _BITMAP_WORDS}))"
+    bit = f"IF(place div 64 = {word}, shiftleft(1L, place % 64), 0L)"
+    return F.expr(f"aggregate({places}, 0L, (bits, place) -> bits ^ {bit})")
+
+
 def _signatures(threshold: Fraction) -> Column:
     """Hashes of a key's rare ``pieces``, of which any similar key has at least one too.
 

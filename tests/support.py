@@ -112,6 +112,23 @@ def rows_in_files(folder: Path) -> int:
     return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))
 
 
+def rows_shuffled(collected: DataFrame) -> int:
+    """The rows that all shuffles wrote when a result was collected, since its last checkpoints."""
+
+    def below(step) -> int:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return below(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        inputs = step.children()
+        written = sum(below(inputs.apply(at)) for at in range(inputs.size()))
+        if step.nodeName() == "Exchange":
+            written += step.metrics().apply("shuffleRecordsWritten").value()
+        return written
+
+    return below(collected._jdf.queryExecution().executedPlan())
+
+
 def _arrow(rows: Sequence[dict], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 
