@@ -29,7 +29,7 @@ def claimable_by_period(lines: DataFrame) -> DataFrame:
         .where(on_portal() | is_matched())
         .select(
             *("Datasource", "row_id", "gstin", "ctinno", "totaltax", *FILING_COLUMNS),
-            F.col("evidence.partner.row_id").alias("filing_id"),
+            F.col("partner_row_id").alias("filing_id"),
             F.when(is_credit_note, round_to_unit(-F.col("raw_tax"))).alias("credited"),
             deciding_key.alias("stage_key"),
             F.when(on_portal(), F.array(*map(_key, STAGES))).alias("stage_keys"),

@@ -1,5 +1,7 @@
 """Looking inside a reconciliation: what each stage saw, and why a line got its verdict."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from crossfoot.operators.reconcile import classify
 from crossfoot.rules import STANDARD, Rules
 from crossfoot.sources.scratch import checkpoint
 
+_FROM_PARTNER = {"partner_row_id": "row_id", "partner_remarks": "Final_Remarks"}
+
 
 def compare_up_to(
     lines: DataFrame, last: Stage, rules: Rules = STANDARD, scope: Key = ()
@@ -70,34 +74,27 @@ def flag_counterparts(lines: DataFrame) -> DataFrame:
 
 
 def explain_matches(lines: DataFrame, scope: Key = ()) -> DataFrame:
-    """Reconcile stacked lines, keeping all figures, and add the ``evidence`` of each match."""
-    line = F.struct(F.col("row_id"), F.col("Final_Remarks").alias("remarks"))
-    verdicts = classify(compare_up_to(lines, INVOICE_TOTAL, scope=scope), STANDARD)
-    explained = verdicts.withColumn("evidence", F.lit(None))
-    for stage in STAGES:
-        evidence = F.struct(
-            F.lit(stage.name).alias("stage"),
-            F.col(stage["ordinal"]).alias("ordinal"),
-            F.col(stage["own_tax"]).alias("own_tax"),
-            _of_partner(stage, line, scope).alias("partner"),
-        )
-        deciding = F.when(has_verdict(stage.verdict), evidence).otherwise(F.col("evidence"))
-        explained = explained.withColumn("evidence", deciding)
-    return explained
+    """Reconcile stacked lines, keeping all figures, and add the evidence of each match.
+
+    That is the deciding ``stage``, the line's ``ordinal`` and ``own_tax`` there, and its
+    ``partner_row_id`` and ``partner_remarks``. All are null on a line that is not matched.
+
+    Partners are looked up while the lines still lie together by counterparty, so only the lines of
+    hot counterparties are shuffled again.
+    """
+
+    def step(part: DataFrame, counterparty: Groups) -> DataFrame:
+        compared = run_stages(clean_lines(part), counterparty, STANDARD, evidence=True)
+        return _with_evidence(classify(compared, STANDARD), scope)
+
+    return within_groups(lines, ["ctinno", *scope], step)
 
 
 def match_evidence(lines: DataFrame) -> DataFrame:
     """Each matched line with the stage that decided it and the line it was paired with there."""
     matched = explain_matches(lines).where(is_matched())
     return matched.select(
-        "Datasource",
-        "row_id",
-        "Final_Remarks",
-        "evidence.stage",
-        "evidence.ordinal",
-        "evidence.own_tax",
-        F.col("evidence.partner.row_id").alias("partner_row_id"),
-        F.col("evidence.partner.remarks").alias("partner_remarks"),
+        "Datasource", "row_id", "Final_Remarks", "stage", "ordinal", "own_tax", *_FROM_PARTNER
     )
 
 
@@ -174,6 +171,26 @@ def stratified_sample(verdicts: DataFrame, per_stratum: int = 5, seed: int = 0)
     )
 
 
+def _with_evidence(verdicts: DataFrame, scope: Key) -> DataFrame:
+    def deciding(value: Callable[[Stage], Column]) -> Column:
+        return F.coalesce(*(F.when(has_verdict(stage.verdict), value(stage)) for stage in STAGES))
+
+    figures = {
+        "ordinal": deciding(lambda stage: F.col(stage["ordinal"])),
+        "own_tax": deciding(lambda stage: F.col(stage["own_tax"])),
+    }
+    explained = verdicts.withColumns(figures | dict.fromkeys(_FROM_PARTNER, F.lit(None)))
+    # The lines still lie by the key of stage 5. The widest keys follow, to be shed the soonest.
+    for stage in (INVOICE_TOTAL, EXACT, NORMALIZED, TAXABLE_VALUE, COUNTERPARTY_YEAR):
+        decides = has_verdict(stage.verdict)
+        found = {
+            name: F.when(decides, _of_partner(stage, F.col(source), scope)).otherwise(F.col(name))
+            for name, source in _FROM_PARTNER.items()
+        }
+        explained = explained.withColumns(found)
+    return explained.withColumn("stage", deciding(lambda stage: F.lit(stage.name)))
+
+
 def _of_partner(stage: Stage, value: Column, scope: Key = ()) -> Column:
     """A value of the other side's line in the same place. The window holds two lines at most."""
     pair = Window.partitionBy("ctinno", *scope, *stage.key, stage["ordinal"]).orderBy("is_portal")
