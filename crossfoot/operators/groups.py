@@ -22,6 +22,11 @@ from crossfoot.sources.scratch import checkpoint
 # A group of at most this many rows is never split: one task sorts it faster than a split would.
 TASK_ROWS_SETTING = "spark.crossfoot.taskRows"
 DEFAULT_TASK_ROWS = 250_000
+# Ordinary groups are dealt to tasks of about this many rows, which a step may sort a dozen times.
+SORT_ROWS_SETTING = "spark.crossfoot.sortRows"
+DEFAULT_SORT_ROWS = 80_000
+# A shuffle has a block for each pair of tasks, so beyond this many, tasks take on more instead.
+_MAX_TASKS = 1 << 14
 
 Key = Sequence[str]
 Step = Callable[[DataFrame, "Groups"], DataFrame]
@@ -112,13 +117,18 @@ class HotGroups(Groups):
 def within_groups(rows: DataFrame, key: Key, step: Step) -> DataFrame:
     """Run a step on the groups of a key, with one shuffle for all of its work on ordinary groups.
 
+    The number of tasks follows the number of rows, so the memory of one does not. Adaptive
+    execution would go by compressed bytes, which are a small part of what a step's sorts take.
+
     ``rows`` is read more than once, so it should be a scan or a checkpoint.
     """
-    key = tuple(key)
-    sized, hot = _size_groups(rows, key)
-    if hot is None:
+    key, total = tuple(key), rows.count()
+    sized, hot = _size_groups(rows, key, total)
+    if hot is not None:
+        return _run_apart(rows, hot, sized, step)
+    if total <= _sort_rows(rows.sparkSession):
         return step(rows.repartition(*key), Groups(key))
-    return _run_apart(rows, hot, sized, step)
+    return step(rows.repartition(sized.partitions, *key), Groups(key))
 
 
 def annotate(
@@ -183,11 +193,11 @@ def number_by_row_id(rows: DataFrame, source: DataFrame, name: str, last: Column
 def find_hot_groups(rows: DataFrame, key: Key) -> Column | None:
     """A test for the rows of a key's hot groups, or ``None`` if it has none.
 
-    A group is hot if it exceeds both ``task_rows`` and the even share of one shuffle partition.
-    So there are hardly more hot groups than shuffle partitions, which bounds the hashes collected
-    here and every table that this module broadcasts.
+    A group is hot if it exceeds both ``task_rows`` and the even share of one partition. So there
+    are hardly more hot groups than shuffle partitions or ``_MAX_TASKS``, which bounds the hashes
+    collected here and every table that this module broadcasts.
     """
-    _, hot = _size_groups(rows, key)
+    _, hot = _size_groups(rows, key, rows.count())
     return hot
 
 
@@ -210,11 +220,13 @@ def derive(rows: DataFrame, **columns: str) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
 
-def _size_groups(rows: DataFrame, key: Key) -> tuple[HotGroups, Column | None]:
-    spark, total = rows.sparkSession, rows.count()
-    limit = max(task_rows(spark), total // _shuffle_partitions(spark))
-    needed = max(spark.sparkContext.defaultParallelism, total // limit)
-    sized = HotGroups(tuple(key), limit, min(needed, _shuffle_partitions(spark)))
+def _size_groups(rows: DataFrame, key: Key, total: int) -> tuple[HotGroups, Column | None]:
+    spark = rows.sparkSession
+    for_memory = min(math.ceil(total / _sort_rows(spark)), _MAX_TASKS)
+    most = max(for_memory, _shuffle_partitions(spark))
+    limit = max(task_rows(spark), total // most)
+    needed = max(spark.sparkContext.defaultParallelism, total // limit, for_memory)
+    sized = HotGroups(tuple(key), limit, min(needed, most))
     return sized, _find_larger(rows, key, limit) if total > limit else None
 
 
@@ -239,6 +251,10 @@ def _with_group(rows: DataFrame, key: Key) -> DataFrame:
     return rows.withColumn("_group", F.struct(F.lit(0).alias("_all"), *key))
 
 
+def _sort_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(SORT_ROWS_SETTING, str(DEFAULT_SORT_ROWS)))
+
+
 def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

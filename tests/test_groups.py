@@ -65,6 +65,17 @@ def test_hot_groups_are_spread_over_tasks_and_still_numbered_in_order(spark, row
     assert tasks.count() > 4
 
 
+def test_the_size_of_a_task_does_not_depend_on_the_shuffle_partitions(spark):
+    table = spark.range(2000).selectExpr("IF(id < 200, 0, id div 2) AS party", "id AS row_id")
+    small_tasks = {TASK_ROWS_SETTING: 100, "spark.crossfoot.sortRows": 50}
+    with settings(spark, small_tasks | {"spark.sql.shuffle.partitions": 2}):
+        hot = find_hot_groups(table, ["party"])
+        ordinary = annotate(table, ["party"], Position("n")).where("party != 0")
+        tasks = Counter(ordinary.select(F.spark_partition_id()).collect())
+    assert max(tasks.values()) <= 100
+    assert table.where(hot).count() == 200
+
+
 @pytest.mark.usefixtures("many_ranges")
 def test_a_whole_table_is_numbered_without_gaps(spark, rows):
     numbered = number_rows(frame(spark, SCHEMA, rows), Position("n", ["-amount", "row_id"]))
