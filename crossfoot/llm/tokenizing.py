@@ -2,6 +2,7 @@
 
 import os
 import re
+import string
 import struct
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -122,11 +123,16 @@ class Encoder:
 def _stems_and_marks(words: pa.Array) -> pa.Array:
     """Cut each word in two, before punctuation that follows nothing but letters, or at its end.
 
+    The last of those letters must be ASCII: normalising may leave another, such as ``İ``, ending in
+    a combining mark, which joins the punctuation.
+
     Pieces of nothing but letters lose their ASCII capitals. Others may hold a special token.
     """
     stems = pc.ascii_rtrim(words, _TRAILING_MARKS)
     lengths = pc.binary_length(words)
-    kept = pc.if_else(pc.utf8_is_alpha(stems), pc.binary_length(stems), lengths).to_numpy()
+    ends_in_ascii = pc.not_equal(pc.ascii_rtrim(stems, string.ascii_letters), stems)
+    separable = pc.and_(pc.utf8_is_alpha(stems), ends_in_ascii)
+    kept = pc.if_else(separable, pc.binary_length(stems), lengths).to_numpy()
     cuts = offsets_of(np.column_stack([kept, lengths.to_numpy() - kept]).ravel()).astype(np.int32)
     content = words.buffers()[2] or pa.py_buffer(b"")
     pieces = pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(cuts), content)

@@ -10,7 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -50,6 +50,7 @@ def sequence_lengths(pieces):
 
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.text() | st.lists(st.sampled_from(AWKWARD)).map("".join), min_size=1))
+@example(texts=["İ.", "\u0958!", "naïve, café."])
 def test_the_encoder_gives_the_ids_of_whole_texts(encoders, texts):
     encoder, tokenizer = encoders
     encoded = encoder.encode(pa.array(texts)).ended_with(2)
