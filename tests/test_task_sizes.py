@@ -13,6 +13,7 @@ from tests.support import add_files, assert_matches_sql, settings
 SORT_ROWS = 60
 RECONCILING_JOBS = [
     "claimable_credit",
+    "apply_match_reviews",
 ]
 
 
