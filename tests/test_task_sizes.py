@@ -15,6 +15,7 @@ RECONCILING_JOBS = [
     "claimable_credit",
     "apply_match_reviews",
     "customer_deviation_report",
+    "deviation_outbox",
 ]
 
 
