@@ -16,6 +16,7 @@ RECONCILING_JOBS = [
     "apply_match_reviews",
     "customer_deviation_report",
     "deviation_outbox",
+    "export_deviation_files",
 ]
 
 
