@@ -18,6 +18,7 @@ RECONCILING_JOBS = [
     "deviation_outbox",
     "export_deviation_files",
     "reconcile_by_company",
+    "unusual_invoice_scores",
 ]
 
 
