@@ -19,6 +19,7 @@ RECONCILING_JOBS = [
     "export_deviation_files",
     "reconcile_by_company",
     "unusual_invoice_scores",
+    "stream_live_summary",
 ]
 
 
