@@ -21,6 +21,7 @@ RECONCILING_JOBS = [
     "unusual_invoice_scores",
     "stream_live_summary",
     "assign_open_invoices",
+    "combined_invoice_candidates",
 ]
 
 
