@@ -22,6 +22,7 @@ RECONCILING_JOBS = [
     "stream_live_summary",
     "assign_open_invoices",
     "combined_invoice_candidates",
+    "nearest_amount_candidates",
 ]
 
 
