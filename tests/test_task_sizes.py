@@ -23,6 +23,7 @@ RECONCILING_JOBS = [
     "assign_open_invoices",
     "combined_invoice_candidates",
     "nearest_amount_candidates",
+    "open_invoice_aging",
 ]
 
 
