@@ -24,6 +24,7 @@ RECONCILING_JOBS = [
     "combined_invoice_candidates",
     "nearest_amount_candidates",
     "open_invoice_aging",
+    "settle_many_to_many",
 ]
 
 
