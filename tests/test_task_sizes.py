@@ -25,6 +25,7 @@ RECONCILING_JOBS = [
     "nearest_amount_candidates",
     "open_invoice_aging",
     "settle_many_to_many",
+    "similar_number_candidates",
 ]
 
 
