@@ -27,6 +27,7 @@ RECONCILING_JOBS = [
     "settle_many_to_many",
     "similar_number_candidates",
     "deviation_clusters",
+    "audit_sample",
 ]
 
 
