@@ -28,6 +28,7 @@ RECONCILING_JOBS = [
     "similar_number_candidates",
     "deviation_clusters",
     "audit_sample",
+    "monthly_tax_position",
 ]
 
 
