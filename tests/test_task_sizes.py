@@ -29,6 +29,7 @@ RECONCILING_JOBS = [
     "deviation_clusters",
     "audit_sample",
     "monthly_tax_position",
+    "top_unfiled_counterparties",
 ]
 
 
