@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from crossfoot.sources.scratch import checkpoint
 
-# A group of at most this many rows is never split: one task sorts it faster than a split would.
+# A task takes large groups whole up to this many rows in all: it sorts them faster than a split.
 TASK_ROWS_SETTING = "spark.crossfoot.taskRows"
 DEFAULT_TASK_ROWS = 250_000
 # Ordinary groups are dealt to tasks of about this many rows, which a step may sort a dozen times.
@@ -34,6 +34,8 @@ Step = Callable[[DataFrame, "Groups"], DataFrame]
 _WHOLE_GROUP = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 # Seeing this many rows of a group at the limit tells its size to about one percent.
 _ROWS_TO_TELL_SIZE = 10_000
+# Groups under this part of the limit are small enough for hashing to deal them out evenly.
+_SMALL_GROUP = 1 / 16
 
 _log = logging.getLogger(__name__)
 
@@ -75,7 +77,7 @@ class Groups:
 
 @dataclass(frozen=True)
 class HotGroups(Groups):
-    """A bounded number of groups, each with more than ``limit`` rows.
+    """A bounded number of groups, each of which would bring a task to more than ``limit`` rows.
 
     Finer groups are sized on a checkpoint. A ``pinned`` one serves every key that it has. Their
     shuffles have as many ``partitions`` as the whole table needs.
@@ -103,7 +105,7 @@ class HotGroups(Groups):
             sized = self.pinned
         else:
             rows = sized = checkpoint(rows)
-        hot = _find_larger(sized, key, self.limit)
+        hot = _find_larger(sized, key, self.limit, self.partitions)
         if hot is None:
             return step(rows.repartition(self.partitions, *key), Groups(key))
         rows = rows if rows is sized else checkpoint(rows)
@@ -119,11 +121,13 @@ def within_groups(rows: DataFrame, key: Key, step: Step) -> DataFrame:
 
     The number of tasks follows the number of rows, so the memory of one does not. Adaptive
     execution would go by compressed bytes, which are a small part of what a step's sorts take.
+    Besides its share of the small groups, a task gets large ones only up to ``task_rows`` in all.
 
     ``rows`` is read more than once, so it should be a scan or a checkpoint.
     """
     key, total = tuple(key), rows.count()
-    sized, hot = _size_groups(rows, key, total)
+    sized = _size_tasks(rows.sparkSession, key, total)
+    hot = _find_larger(rows, key, sized.limit, sized.partitions) if total > sized.limit else None
     if hot is not None:
         return _run_apart(rows, hot, sized, step)
     if total <= _sort_rows(rows.sparkSession):
@@ -195,10 +199,11 @@ def find_hot_groups(rows: DataFrame, key: Key) -> Column | None:
 
     A group is hot if it exceeds both ``task_rows`` and the even share of one partition. So there
     are hardly more hot groups than shuffle partitions or ``_MAX_TASKS``, which bounds the hashes
-    collected here and every table that this module broadcasts.
+    collected here.
     """
-    _, hot = _size_groups(rows, key, rows.count())
-    return hot
+    total = rows.count()
+    limit = _size_tasks(rows.sparkSession, key, total).limit
+    return _find_larger(rows, key, limit) if total > limit else None
 
 
 def spread(rows: DataFrame, key: Key) -> DataFrame:
@@ -220,22 +225,37 @@ def derive(rows: DataFrame, **columns: str) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
 
-def _size_groups(rows: DataFrame, key: Key, total: int) -> tuple[HotGroups, Column | None]:
-    spark = rows.sparkSession
+def _size_tasks(spark: SparkSession, key: Key, total: int) -> HotGroups:
     for_memory = min(math.ceil(total / _sort_rows(spark)), _MAX_TASKS)
     most = max(for_memory, _shuffle_partitions(spark))
     limit = max(task_rows(spark), total // most)
     needed = max(spark.sparkContext.defaultParallelism, total // limit, for_memory)
-    sized = HotGroups(tuple(key), limit, min(needed, most))
-    return sized, _find_larger(rows, key, limit) if total > limit else None
+    return HotGroups(tuple(key), limit, min(needed, most))
+
 
+def _find_larger(
+    rows: DataFrame, key: Key, limit: int, partitions: int | None = None
+) -> Column | None:
+    """A test for the groups over the limit, alone or with the large ones of the same partition.
 
-def _find_larger(rows: DataFrame, key: Key, limit: int) -> Column | None:
-    """Sizes are estimated, since they only choose between two ways to the same result."""
+    Given the ``partitions`` of a shuffle by the key, each keeps its smaller groups while they fit.
+    Small groups are never picked, which bounds what is collected here and broadcast later.
+    Sizes are estimated, since they only choose between two ways to the same result.
+    """
     share, hashed = min(1.0, _ROWS_TO_TELL_SIZE / limit), F.xxhash64(*key)
-    sizes = rows.select(*key).sample(share, seed=0).groupBy(hashed).count()
-    larger = [group[0] for group in sizes.where(F.col("count") > limit * share).collect()]
-    _log.info("%d groups of (%s) have more than %d rows", len(larger), ", ".join(key), limit)
+    task = hashed if partitions is None else F.pmod(F.hash(*key), F.lit(partitions))
+    filled = F.sum("count").over(Window.partitionBy("task").orderBy("count", "group"))
+    overfilling = (
+        rows.select(hashed.alias("group"), task.alias("task"))
+        .sample(share, seed=0)
+        .groupBy("group", "task")
+        .count()
+        .where(F.col("count") > limit * share * _SMALL_GROUP)
+        .withColumn("filled", filled)
+        .where(F.col("filled") > limit * share)
+    )
+    larger = [row.group for row in overfilling.collect()]
+    _log.info("%d groups of (%s) overfill a task of %d rows", len(larger), ", ".join(key), limit)
     return hashed.isin(larger) if larger else None
 
 

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from crossfoot.operators.groups import (
     TASK_ROWS_SETTING,
+    HotGroups,
     Position,
     annotate,
     find_hot_groups,
     number_by_row_id,
     number_rows,
+    within_groups,
 )
 from crossfoot.operators.joins import fan_out_join
 from crossfoot.operators.tasks import apply_to_parts
@@ -76,6 +78,27 @@ def test_the_size_of_a_task_does_not_depend_on_the_shuffle_partitions(spark):
     assert table.where(hot).count() == 200
 
 
+@pytest.mark.parametrize("key", ["party", "company"])
+def test_large_groups_do_not_pile_up_in_one_task(spark, key):
+    columns = ("id div 2700 AS company", "id div 90 AS party", "id AS row_id")
+    table = spark.range(5400).selectExpr(*columns)
+    sorted_whole = []
+
+    def number(part, party):
+        if not isinstance(party, HotGroups):
+            sorted_whole.extend(Counter(part.select(F.spark_partition_id()).collect()).values())
+        return party.annotate(part, Position("n"), lines="count(1)")
+
+    def step(part, group):
+        return number(part, group) if key == "party" else group.subdivide(part, ["party"], number)
+
+    with settings(spark, {TASK_ROWS_SETTING: 100, "spark.crossfoot.sortRows": 90}):
+        numbered = within_groups(table, [key], step)
+    assert_same_rows(numbered, ((n // 2700, n // 90, n, n % 90 + 1, 90) for n in range(5400)))
+    assert max(sorted_whole) <= 100
+    assert sum(sorted_whole) > 2700
+
+
 @pytest.mark.usefixtures("many_ranges")
 def test_a_whole_table_is_numbered_without_gaps(spark, rows):
     numbered = number_rows(frame(spark, SCHEMA, rows), Position("n", ["-amount", "row_id"]))
