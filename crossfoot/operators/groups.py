@@ -8,6 +8,7 @@ ranges and get their totals from a partial aggregation. Both ways give the same
 
 import logging
 import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
@@ -36,6 +37,8 @@ _WHOLE_GROUP = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 _ROWS_TO_TELL_SIZE = 10_000
 # Groups under this part of the limit are small enough for hashing to deal them out evenly.
 _SMALL_GROUP = 1 / 16
+# A shuffle may take this many more partitions, if that keeps large groups apart without a split.
+_SPARE_TASKS = 15
 
 _log = logging.getLogger(__name__)
 
@@ -105,11 +108,11 @@ class HotGroups(Groups):
             sized = self.pinned
         else:
             rows = sized = checkpoint(rows)
-        hot = _find_larger(sized, key, self.limit, self.partitions)
+        finer, hot = _deal(sized, HotGroups(key, self.limit, self.partitions))
         if hot is None:
-            return step(rows.repartition(self.partitions, *key), Groups(key))
+            return step(rows.repartition(finer.partitions, *key), Groups(key))
         rows = rows if rows is sized else checkpoint(rows)
-        return _run_apart(rows, hot, HotGroups(key, self.limit, self.partitions), step)
+        return _run_apart(rows, hot, finer, step)
 
     def pin(self, rows: DataFrame) -> tuple[DataFrame, Groups]:
         pinned = checkpoint(rows)
@@ -127,7 +130,7 @@ def within_groups(rows: DataFrame, key: Key, step: Step) -> DataFrame:
     """
     key, total = tuple(key), rows.count()
     sized = _size_tasks(rows.sparkSession, key, total)
-    hot = _find_larger(rows, key, sized.limit, sized.partitions) if total > sized.limit else None
+    sized, hot = _deal(rows, sized) if total > sized.limit else (sized, None)
     if hot is not None:
         return _run_apart(rows, hot, sized, step)
     if total <= _sort_rows(rows.sparkSession):
@@ -203,7 +206,8 @@ def find_hot_groups(rows: DataFrame, key: Key) -> Column | None:
     """
     total = rows.count()
     limit = _size_tasks(rows.sparkSession, key, total).limit
-    return _find_larger(rows, key, limit) if total > limit else None
+    large = _large_groups(rows, key, limit) if total > limit else []
+    return _one_of(key, [group for size, group, _ in large if size > limit])
 
 
 def spread(rows: DataFrame, key: Key) -> DataFrame:
@@ -233,30 +237,41 @@ def _size_tasks(spark: SparkSession, key: Key, total: int) -> HotGroups:
     return HotGroups(tuple(key), limit, min(needed, most))
 
 
-def _find_larger(
-    rows: DataFrame, key: Key, limit: int, partitions: int | None = None
-) -> Column | None:
-    """A test for the groups over the limit, alone or with the large ones of the same partition.
+def _deal(rows: DataFrame, groups: HotGroups) -> tuple[HotGroups, Column | None]:
+    """Choose the partitions that the fewest groups overfill, and give a test for those groups.
 
-    Given the ``partitions`` of a shuffle by the key, each keeps its smaller groups while they fit.
-    Small groups are never picked, which bounds what is collected here and broadcast later.
+    A partition keeps its large groups, the smaller first, for as long as they fit in the limit.
+    """
+    large = _large_groups(rows, groups.key, groups.limit)
+
+    def overfilling(partitions: int) -> list[int]:
+        filled, surplus = Counter(), []
+        for size, group, lot in large:
+            filled[lot % partitions] += size
+            if filled[lot % partitions] > groups.limit:
+                surplus.append(group)
+        return surplus
+
+    choices = range(groups.partitions, groups.partitions + _SPARE_TASKS + 1)
+    best = min(choices, key=lambda partitions: len(overfilling(partitions)))
+    return replace(groups, partitions=best), _one_of(groups.key, overfilling(best))
+
+
+def _large_groups(rows: DataFrame, key: Key, limit: int) -> list[tuple[float, int, int]]:
+    """Size, identifying hash and shuffle hash of all but the small groups, by rising size.
+
+    That is a few for each ``limit`` rows, which bounds what is collected and later broadcast.
     Sizes are estimated, since they only choose between two ways to the same result.
     """
-    share, hashed = min(1.0, _ROWS_TO_TELL_SIZE / limit), F.xxhash64(*key)
-    task = hashed if partitions is None else F.pmod(F.hash(*key), F.lit(partitions))
-    filled = F.sum("count").over(Window.partitionBy("task").orderBy("count", "group"))
-    overfilling = (
-        rows.select(hashed.alias("group"), task.alias("task"))
-        .sample(share, seed=0)
-        .groupBy("group", "task")
-        .count()
-        .where(F.col("count") > limit * share * _SMALL_GROUP)
-        .withColumn("filled", filled)
-        .where(F.col("filled") > limit * share)
-    )
-    larger = [row.group for row in overfilling.collect()]
-    _log.info("%d groups of (%s) overfill a task of %d rows", len(larger), ", ".join(key), limit)
-    return hashed.isin(larger) if larger else None
+    share = min(1.0, _ROWS_TO_TELL_SIZE / limit)
+    sizes = rows.select(*key).sample(share, seed=0).groupBy(F.xxhash64(*key), F.hash(*key)).count()
+    large = sizes.where(F.col("count") > limit * share * _SMALL_GROUP).collect()
+    return sorted((count / share, group, lot) for group, lot, count in large)
+
+
+def _one_of(key: Key, hot: list[int]) -> Column | None:
+    _log.info("%d groups of (%s) do not fit in a task", len(hot), ", ".join(key))
+    return F.xxhash64(*key).isin(hot) if hot else None
 
 
 def _run_apart(rows: DataFrame, hot: Column, groups: HotGroups, step: Step) -> DataFrame:
