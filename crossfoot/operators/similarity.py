@@ -44,8 +44,9 @@ def join_within_one_edit(
         probe = F.explode(F.expr(_PROBES.format(own=own, other=other)))
         return texts.distinct().select(f"_{own}_print", probe.alias("probe"))
 
+    # Spark takes the probes to be as few as the texts, and would hand all of them to every task.
     close = probes(left, left_text, "left", "right").join(
-        probes(right, right_text, "right", "left"), "probe"
+        probes(right, right_text, "right", "left").hint("merge"), "probe"
     )
     reaching = checkpoint(left.join(close.drop("probe").distinct(), "_left_print"))
     return (

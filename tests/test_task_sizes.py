@@ -1,5 +1,6 @@
 """Longer ledgers are reconciled in more tasks, and not in larger ones."""
 
+import re
 import zlib
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from crossfoot.jobs import JOBS
 from crossfoot.operators.cleaning import rank_exact_copies
 from crossfoot.plain_sql import statement_files
+from crossfoot.sources.scratch import checkpoint
 from tests.support import add_files, assert_matches_sql, settings
 
 SORT_ROWS = 60
@@ -64,3 +66,14 @@ def test_a_task_sorts_a_bounded_number_of_lines(spark, many_companies_dir, task_
             assert_matches_sql(result, many_companies_dir, name)
     assert sum(task_sizes) > 10 * SORT_ROWS
     assert max(task_sizes) <= 3 * SORT_ROWS
+
+
+@pytest.mark.parametrize("name", ["assign_open_invoices"])
+def test_no_task_holds_the_probes_of_all_numbers(spark, messy_dir, monkeypatch, capsys, name):
+    def explain_and_keep(rows):
+        rows.explain()
+        return checkpoint(rows)
+
+    monkeypatch.setattr("crossfoot.operators.similarity.checkpoint", explain_and_keep)
+    assert JOBS[name](spark, messy_dir).count() > 0
+    assert re.findall(r"(\w+Join) \[probe#", capsys.readouterr().out) == ["SortMergeJoin"]
