@@ -68,7 +68,7 @@ def test_a_task_sorts_a_bounded_number_of_lines(spark, many_companies_dir, task_
     assert max(task_sizes) <= 3 * SORT_ROWS
 
 
-@pytest.mark.parametrize("name", ["assign_open_invoices"])
+@pytest.mark.parametrize("name", ["assign_open_invoices", "similar_number_candidates"])
 def test_no_task_holds_the_probes_of_all_numbers(spark, messy_dir, monkeypatch, capsys, name):
     def explain_and_keep(rows):
         rows.explain()
