@@ -219,6 +219,14 @@ def spread(rows: DataFrame, key: Key) -> DataFrame:
     return rows.repartition(_shuffle_partitions(rows.sparkSession), *key)
 
 
+def spread_by_size(rows: DataFrame, key: Key, total: int) -> DataFrame:
+    """Shuffle by a key that has no hot groups, into as many tasks as ``total`` rows need.
+
+    Adaptive execution stops at the session's shuffle partitions, however many rows each then gets.
+    """
+    return rows.repartition(_size_tasks(rows.sparkSession, key, total).partitions, *key)
+
+
 def task_rows(spark: SparkSession) -> int:
     """The number of rows that one task can always be trusted with."""
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))

@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossfoot.operators.groups import Key
+from crossfoot.operators.groups import Key, spread_by_size
 from crossfoot.operators.joins import fan_out_join
 from crossfoot.sources.scratch import checkpoint, materialize
 
@@ -24,6 +24,7 @@ _PROBES = f"""array_distinct(concat(
     transform({_PLACES}, place -> xxhash64(scope, '{{own}} longer', {_CUT})),
     array(xxhash64(scope, '{{other}} longer', text))
 ))"""
+_MOST_PROBES = "coalesce(sum(2L * greatest(length(text), 1) + 1), 0)"
 
 
 def join_within_one_edit(
@@ -32,17 +33,21 @@ def join_within_one_edit(
     """Join rows whose texts are equal or differ by one inserted, deleted or replaced character.
 
     Distinct texts meet only through a probe that proves them this close, so the work follows the
-    size of the result and not that of the groups in ``on``. Both inputs are read several times,
-    and may have no column in common but ``on``. Adds ``edits``, which is 0 or 1.
+    size of the result and not that of the groups in ``on``. More probes are joined in more tasks,
+    and not in larger ones. Both inputs are read several times, and may have no column in common
+    but ``on``. Adds ``edits``, which is 0 or 1.
     """
+    both = left.select(F.col(left_text).alias("text")).union(right.select(right_text))
+    most_texts, most_probes = both.selectExpr("count(*)", _MOST_PROBES).first()
     left = left.withColumn("_left_print", F.xxhash64(*on, left_text))
     right = right.withColumn("_right_print", F.xxhash64(*on, right_text))
 
     def probes(rows: DataFrame, text: str, own: str, other: str) -> DataFrame:
         scope = F.xxhash64(F.lit(0), *on)
         texts = rows.select(f"_{own}_print", scope.alias("scope"), F.col(text).alias("text"))
-        probe = F.explode(F.expr(_PROBES.format(own=own, other=other)))
-        return texts.distinct().select(f"_{own}_print", probe.alias("probe"))
+        texts = spread_by_size(texts.distinct(), [f"_{own}_print"], most_texts)
+        probe = F.explode(F.expr(_PROBES.format(own=own, other=other))).alias("probe")
+        return spread_by_size(texts.select(f"_{own}_print", probe), ["probe"], most_probes)
 
     # Spark takes the probes to be as few as the texts, and would hand all of them to every task.
     close = probes(left, left_text, "left", "right").join(
