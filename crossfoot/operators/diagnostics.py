matched_line_pairs: find all partners in one sort

Symptom: matched_line_pairs took 1,338 CPU seconds per GB on 2.3 million lines, nearly all of it in the stage that reconciles.
Evidence: a JVM profile shows mostly rows being copied through sorts and windows; 5 of the 12 sorts looked up partners, each over every line, though one stage decides a line.
Fix: a line enters a single sort under its deciding stage and the stages that may have decided its partner; for hot counterparties that is one shuffle, with tasks sized by the row count.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2412 -> 1508 s, shuffle 2.68 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 1107 -> 847 MB; at 6 GB of input CPU 9000 -> 6366 s, shuffle 18.14 -> 17.45 GB, spill 0.00 -> 0.00 GB, read 6.69 -> 6.69 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 940 -> 638 MB; with hot keys, at 1 GB of input CPU 2556 -> 1553 s, shuffle 4.99 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 973 -> 747 MB.

@@ -61,7 +61,8 @@ def flag_counterparts(lines: DataFrame) -> DataFrame:
 
     The last flag also asks that the other line is still unmatched and that its group carries tax.
     """
-    partner_tax = _of_partner(INVOICE_TOTAL, F.col(INVOICE_TOTAL["own_tax"]))
+    place = ["ctinno", *INVOICE_TOTAL.key, INVOICE_TOTAL["ordinal"]]
+    partner_tax = _of_partner(F.col(INVOICE_TOTAL["own_tax"]), place)
     return compare_up_to(lines, INVOICE_TOTAL).select(
         "Datasource",
         "row_id",
@@ -85,7 +86,7 @@ def explain_matches(lines: DataFrame, scope: Key = ()) -> DataFrame:
 
     def step(part: DataFrame, counterparty: Groups) -> DataFrame:
         compared = run_stages(clean_lines(part), counterparty, STANDARD, evidence=True)
-        return _with_evidence(classify(compared, STANDARD), scope)
+        return _with_evidence(classify(compared, STANDARD), counterparty)
 
     return within_groups(lines, ["ctinno", *scope], step)
 
@@ -171,27 +172,58 @@ def stratified_sample(verdicts: DataFrame, per_stratum: int = 5, seed: int = 0)
     )
 
 
-def _with_evidence(verdicts: DataFrame, scope: Key) -> DataFrame:
-    def deciding(value: Callable[[Stage], Column]) -> Column:
-        return F.coalesce(*(F.when(has_verdict(stage.verdict), value(stage)) for stage in STAGES))
+def _with_evidence(verdicts: DataFrame, counterparty: Groups) -> DataFrame:
+    """Look up the partners of all stages in one sort.
 
-    figures = {
-        "ordinal": deciding(lambda stage: F.col(stage["ordinal"])),
-        "own_tax": deciding(lambda stage: F.col(stage["own_tax"])),
+    A line is entered under the stage that decided it, or the first if none did, and keeps that
+    entry. Its other entries only serve to be found by its partners in other stages.
+    """
+    deciding, entered = F.col("_deciding"), F.col("_entered")
+    kept = F.coalesce(deciding, F.lit(EXACT.number))
+
+    def of_entry(value: Callable[[Stage], Column]) -> Column:
+        return F.coalesce(*(F.when(entered == stage.number, value(stage)) for stage in STAGES))
+
+    def key_part(name: str) -> Column:
+        using = [stage.number for stage in STAGES if name in stage.key]
+        return F.when(entered.isin(using), F.col(name))
+
+    decides = (F.when(has_verdict(stage.verdict), stage.number) for stage in STAGES)
+    needed = (
+        F.when((kept == stage.number) | _may_match_partner(stage), stage.number) for stage in STAGES
+    )
+    place = {f"_{name}": key_part(name) for stage in STAGES for name in stage.key}
+    place["_ordinal"] = of_entry(lambda stage: F.col(stage["ordinal"]))
+    entries = (
+        verdicts.withColumn("_deciding", F.coalesce(*decides))
+        .withColumn("_entered", F.explode(F.array(*needed)))
+        .where(entered.isNotNull())
+        .withColumns(place | {"_own_tax": of_entry(lambda stage: F.col(stage["own_tax"]))})
+    )
+    entries, pair = counterparty.gather(entries, ["_entered", *place])
+    evidence = {
+        "ordinal": F.col("_ordinal"),
+        "own_tax": F.col("_own_tax"),
+        **{name: _of_partner(F.col(source), pair.key) for name, source in _FROM_PARTNER.items()},
+        "stage": of_entry(lambda stage: F.lit(stage.name)),
     }
-    explained = verdicts.withColumns(figures | dict.fromkeys(_FROM_PARTNER, F.lit(None)))
-    # The lines still lie by the key of stage 5. The widest keys follow, to be shed the soonest.
-    for stage in (INVOICE_TOTAL, EXACT, NORMALIZED, TAXABLE_VALUE, COUNTERPARTY_YEAR):
-        decides = has_verdict(stage.verdict)
-        found = {
-            name: F.when(decides, _of_partner(stage, F.col(source), scope)).otherwise(F.col(name))
-            for name, source in _FROM_PARTNER.items()
-        }
-        explained = explained.withColumns(found)
-    return explained.withColumn("stage", deciding(lambda stage: F.lit(stage.name)))
-
-
-def _of_partner(stage: Stage, value: Column, scope: Key = ()) -> Column:
+    if_matched = {name: F.when(deciding.isNotNull(), value) for name, value in evidence.items()}
+    explained = entries.withColumns(if_matched).where(entered == kept)
+    return explained.drop("_deciding", "_entered", "_own_tax", *place)
+
+
+def _may_match_partner(stage: Stage) -> Column:
+    """True at least where a stage decided the line that it pairs this one with.
+
+    Paired lines compare the same two totals, so both hit unless one is a copy or not eligible. An
+    ineligible line is still shown ``other_tax`` if its partner is eligible.
+    """
+    if stage.after:
+        return F.col(stage["other_tax"]).isNotNull()
+    return F.expr(f"{stage.hit(STANDARD.tolerance)} OR is_duplicate")
+
+
+def _of_partner(value: Column, place: Key) -> Column:
     """A value of the other side's line in the same place. The window holds two lines at most."""
-    pair = Window.partitionBy("ctinno", *scope, *stage.key, stage["ordinal"]).orderBy("is_portal")
+    pair = Window.partitionBy(*place).orderBy("is_portal")
     return F.coalesce(F.lead(value).over(pair), F.lag(value).over(pair))

@@ -77,6 +77,10 @@ class Groups:
         """Prepare for several ``subdivide`` steps that only add columns; go on with the results."""
         return rows, self
 
+    def gather(self, rows: DataFrame, by: Key) -> tuple[DataFrame, "Groups"]:
+        """Bring together finer groups of a few rows at most, which therefore need no sizing."""
+        return rows, Groups(_extend(self.key, by))
+
 
 @dataclass(frozen=True)
 class HotGroups(Groups):
@@ -118,6 +122,10 @@ class HotGroups(Groups):
         pinned = checkpoint(rows)
         return pinned, replace(self, pinned=pinned)
 
+    def gather(self, rows: DataFrame, by: Key) -> tuple[DataFrame, Groups]:
+        key = _extend(self.key, by)
+        return rows.repartition(self.partitions, *key), Groups(key)
+
 
 def within_groups(rows: DataFrame, key: Key, step: Step) -> DataFrame:
     """Run a step on the groups of a key, with one shuffle for all of its work on ordinary groups.

@@ -2,9 +2,13 @@
 
 from decimal import Decimal
 
+from crossfoot import labels
+from crossfoot.operators.diagnostics import explain_matches
 from crossfoot.operators.groups import TASK_ROWS_SETTING
+from crossfoot.plans.inputs import pooled_verdicts, read_lines
 from crossfoot.plans.stages import matched_line_pairs
-from tests.support import add_files, assert_matches_sql, rows_shuffled, settings
+from tests.made_up import ledger_line
+from tests.support import add_files, assert_matches_sql, assert_same_rows, rows_shuffled, settings
 
 
 def test_only_the_lines_of_a_hot_counterparty_are_shuffled_again(spark, tmp_path):
@@ -24,3 +28,48 @@ def test_only_the_lines_of_a_hot_counterparty_are_shuffled_again(spark, tmp_path
         pairs = matched_line_pairs(spark, data_dir)
         assert assert_matches_sql(pairs, data_dir, "matched_line_pairs") == 1200
     assert 1200 < rows_shuffled(pairs) < 3 * 1200
+
+
+def test_the_partners_of_all_stages_take_one_sort(spark, messy_dir):
+    def sorts(result):
+        return result._jdf.queryExecution().executedPlan().toString().count("Sort [")
+
+    reconciling = sorts(pooled_verdicts(spark, messy_dir))
+    assert sorts(matched_line_pairs(spark, messy_dir)) == reconciling + 1
+
+
+def test_partners_are_found_whatever_their_verdict_and_odd_lines_keep_one_row(spark, tmp_path):
+    register = [
+        ledger_line(1, "A1", 1000, 180),
+        ledger_line(1, "A1", 1000, 180),
+        ledger_line(2, "A2", 7000, 500),
+        ledger_line(3, "A3", 7000, 5),
+        ledger_line(4, None, None, None, ctinno=None, invoice_date=None),
+    ]
+    portal = [
+        ledger_line(11, "A1", 400, 80),
+        ledger_line(12, "A1", 600, 100),
+        ledger_line(13, "A2", 9000, 500),
+        ledger_line(14, "B8", 7000, 300),
+        ledger_line(15, "B9", 7000, 205),
+        ledger_line(16, None, None, None, ctinno=None, invoice_date=None),
+    ]
+    data_dir = add_files(tmp_path, purchase_register=register, portal_statement=portal)
+    exact, by_value = labels.MATCHED_EXACT, labels.MATCHED_TAXABLE_VALUE
+    shown = ["Final_Remarks", "stage", "ordinal", "own_tax", "partner_row_id", "partner_remarks"]
+    assert_same_rows(
+        explain_matches(read_lines(spark, data_dir)).select("row_id", *shown),
+        [
+            (1, exact, "match_exact", 1, 180, 11, exact),
+            (1, labels.DUPLICATE, None, None, None, None, None),
+            (2, exact, "match_exact", 1, 500, 13, exact),
+            (3, by_value, "match_taxable_value", 2, 505, 15, by_value),
+            (4, labels.BAD_ID, None, None, None, None, None),
+            (11, exact, "match_exact", 1, 180, 1, exact),
+            (12, exact, "match_exact", 2, 180, 1, labels.DUPLICATE),
+            (13, exact, "match_exact", 1, 500, 2, exact),
+            (14, by_value, "match_taxable_value", 1, 505, 2, exact),
+            (15, by_value, "match_taxable_value", 2, 505, 3, by_value),
+            (16, labels.BAD_ID, None, None, None, None, None),
+        ],
+    )
