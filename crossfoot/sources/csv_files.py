@@ -8,6 +8,8 @@ A task cannot know whether its block begins inside a quoted field, so each block
 through for both cases. One row per block then decides which case holds.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,6 +20,9 @@ from crossfoot.sources.scratch import checkpoint, materialize
 # An uncompressed file of at most this many bytes is read whole.
 WHOLE_FILE_SETTING = "spark.crossfoot.wholeFileBytes"
 DEFAULT_WHOLE_FILE_BYTES = 16 * 1024 * 1024
+# Starting a task costs more than reading a file this small, so a task takes many: 16 MB at most.
+_TINY_FILE_BYTES = 64 * 1024
+_TINY_FILES_PER_TASK = 256
 
 _WRITING = {
     "header": True,
@@ -46,10 +51,21 @@ class CsvFiles:
         return DataFrame(names, self._spark).toDF("file")
 
     def small_texts(self) -> DataFrame:
-        """The ``file`` and the ``text`` of each file that is read whole."""
-        return self._whole.where(self._is_small()).selectExpr(
-            "_metadata.file_path AS file", "string(content) AS text"
-        )
+        """The ``file`` and the ``text`` of each file that is read whole.
+
+        Spark reckons megabytes for opening a file, and so starts a task for every few. Only the
+        tasks of tiny files are merged, since merging goes by count and would pile up larger ones.
+        """
+
+        def texts(chosen: Column) -> DataFrame:
+            return self._whole.where(self._is_small() & chosen).selectExpr(
+                "_metadata.file_path AS file", "string(content) AS text"
+            )
+
+        tiny = F.col("_metadata.file_size") <= _TINY_FILE_BYTES
+        needed = math.ceil(len(self._whole._jdf.inputFiles()) / _TINY_FILES_PER_TASK)
+        tasks = max(self._spark.sparkContext.defaultParallelism, needed)
+        return texts(~tiny).union(texts(tiny).coalesce(tasks))
 
     def large_records(self) -> DataFrame:
         """The records of all other files, with their ``file``."""

@@ -6,13 +6,14 @@ import random
 from urllib.parse import unquote, urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from crossfoot import cli, labels
 from crossfoot.operators.serving import REJECTED, REQUEST_LOG, rows_of_request
 from crossfoot.operators.uploads import check_requests, judge_requests, scan_ledger
 from crossfoot.plans.reports import DEVIATION_FILES, export_deviation_files
 from crossfoot.plans.uploads import reconcile_files, reconcile_uploads, scan_register_files
-from crossfoot.sources.csv_files import WHOLE_FILE_SETTING
+from crossfoot.sources.csv_files import WHOLE_FILE_SETTING, CsvFiles
 from crossfoot.sources.store import Store
 from crossfoot.sources.tables import read_table
 from crossfoot.sources.uploads import UploadNamingError, Uploads, read_upload_files
@@ -46,6 +47,25 @@ def test_files_cut_into_blocks_give_the_records_of_the_whole_text(spark, tmp_pat
     assert_same_rows(in_blocks.requests.select("request_id"), zip(texts))
 
 
+def test_tiny_files_share_tasks_and_larger_ones_do_not_pile_up(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    tiny = ["a,b\n1,2\n1,2\n", " \r\n", "\ufeff", 'a\n"never closed'] * 5 * cores
+    larger = ["a,b\n" * 50_000] * 12
+    texts = dict(enumerate([*tiny, *larger, "x" * 2**16, "x" * (2**16 + 1), ""]))
+    for number, text in texts.items():
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8m"}):
+        read = CsvFiles(spark, str(tmp_path)).small_texts()
+        files = read.withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows(
+        ((row.file.rpartition("/")[2], row.text) for row in files),
+        ((f"{number}.csv", text) for number, text in texts.items() if text),
+    )
+    assert len({row.task for row in files if row.text in tiny}) <= cores
+    assert len({row.task for row in files if row.text in larger}) >= len(larger) / 2
+
+
 def test_files_and_table_give_the_same_outcome(spark, messy, messy_dir, tmp_path):
     for column in ("register_csv", "portal_csv"):
         (tmp_path / column).mkdir()
