verdict_history: shuffle only what matching needs of a line

Symptom: verdict_history wrote and read 106 MB of shuffle for 0.07 GB of ledgers.
Evidence: 105 MB came from dealing lines to their counterparty, with the typed date, three tax heads, the side's label and the load time still in every row.
Fix: lines are cleaned first and travel with their year, total tax and first cutoff; lines that no cutoff sees stay behind, and derived columns are added after the shuffle. No broadcast is added.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2178 -> 1748 s, shuffle 5.43 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.14 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 1812 -> 1216 MB; at 6 GB of input CPU 11751 -> 7024 s, shuffle 37.52 -> 12.98 GB, spill 0.00 -> 0.00 GB, read 6.77 -> 6.85 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 1409 -> 1283 MB; with hot keys, at 1 GB of input CPU 2752 -> 1810 s, shuffle 10.75 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.13 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 1577 -> 1116 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from crossfoot import labels
 from crossfoot.functions.dates import numeric_readings, parse_invoice_date
+from crossfoot.functions.identifiers import is_valid_tax_id, normalize_invoice_number
 from crossfoot.functions.sides import has_verdict, is_matched, on_register
 from crossfoot.operators.cleaning import MATCHING_COLUMNS, clean_lines
 from crossfoot.operators.groups import Groups, within_groups
@@ -95,16 +96,21 @@ def verdict_periods(
 
     ``lines`` must carry ``loaded_at``. A verdict that still stands has a null ``valid_to``.
     """
-    each_cutoff = F.explode(F.lit(sorted(set(cutoffs))))
+    cutoffs = sorted(set(cutoffs))
+    implied = {
+        "Datasource": F.when(F.col("is_portal"), labels.PORTAL).otherwise(labels.REGISTER),
+        "valid_id": is_valid_tax_id(F.col("ctinno"), rules),
+        "invoiceno_New1": normalize_invoice_number(F.col("invoiceno"), rules),
+    }
 
     def step(part: DataFrame, counterparty: Groups) -> DataFrame:
-        variants = clean_lines(part, rules).withColumn("valid_from", each_cutoff)
-        known = variants.where(F.col("loaded_at").cast("date") < F.col("valid_from"))
+        variants = part.withColumns(implied).withColumn("valid_from", F.explode(F.lit(cutoffs)))
+        known = variants.where("first_cutoff <= valid_from").drop("first_cutoff")
         return counterparty.subdivide(known, ["valid_from"], partial(give_verdicts, rules=rules))
 
     history = Window.partitionBy("ctinno", *_LINE).orderBy("valid_from")
     return (
-        within_groups(lines, ["ctinno"], step)
+        within_groups(_narrow_for_history(lines, cutoffs, rules), ["ctinno"], step)
         .withColumn("previous", F.lag("Final_Remarks").over(history))
         .where(~F.col("Final_Remarks").eqNullSafe(F.col("previous")))
         .withColumn("valid_to", F.lead("valid_from").over(history))
@@ -170,3 +176,21 @@ def try_date_repairs(lines: DataFrame) -> DataFrame:
     )
     dates = ["old_date", "read_date", "repaired_date"]
     return changed.select(*_LINE, *dates, "FY", "old_remarks", "new_remarks")
+
+
+def _narrow_for_history(lines: DataFrame, cutoffs: Sequence[date], rules: Rules) -> DataFrame:
+    """The cleaned lines that some sorted cutoffs see, each with the ``first_cutoff`` that does.
+
+    These are shuffled, so columns that follow from others are left out. Years are only compared
+    with each other, for which a number does as well as a label.
+    """
+    loaded_on = F.col("loaded_at").cast("date")
+    first_cutoff = F.coalesce(*(F.when(loaded_on < day, day) for day in cutoffs), F.lit(None))
+    # Columns with few distinct values stand together, since the rows then compress better.
+    narrow = clean_lines(lines, rules).select(
+        "is_portal",
+        first_cutoff.alias("first_cutoff"),
+        F.replace(F.col("FY"), F.lit("-")).cast("int").alias("FY"),
+        *("rate", "ctinno", "invoiceno", "raw_tax", "taxablevalue", "row_id"),
+    )
+    return narrow.where("first_cutoff IS NOT NULL")
