verdict_history: keep per-cutoff copies out of most shuffles

Symptom: with one very large counterparty, verdict_history shuffled that counterparty's lines many times over, and all other lines a second time.
Evidence: lines were copied for each cutoff before all five stages, each of which shuffles a hot counterparty, and the copies of all lines were then shuffled to find their periods.
Fix: stages 1 and 2 share one shuffle ahead of the copying and run only for cutoffs at which an invoice number gained lines; copies are folded into periods where they already lie.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2178 -> 1748 s, shuffle 5.43 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.14 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 1812 -> 1216 MB; at 6 GB of input CPU 11751 -> 7024 s, shuffle 37.52 -> 12.98 GB, spill 0.00 -> 0.00 GB, read 6.77 -> 6.85 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 1409 -> 1283 MB; with hot keys, at 1 GB of input CPU 2752 -> 1810 s, shuffle 10.75 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.13 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 1577 -> 1116 MB.

@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame
 from crossfoot import labels
 from crossfoot.operators.cleaning import clean_lines
 from crossfoot.operators.groups import Groups, derive, within_groups
-from crossfoot.operators.matching import INVOICE_STAGES, STAGES_BY_PRECEDENCE, run_stages
+from crossfoot.operators.matching import (
+    INVOICE_STAGES,
+    STAGES,
+    STAGES_BY_PRECEDENCE,
+    Stage,
+    run_stages,
+)
 from crossfoot.rules import MISSING, STANDARD, Rules
 
 
@@ -40,9 +46,17 @@ def reconcile_cleaned(
     return within_groups(cleaned, ["ctinno", *scope], partial(give_verdicts, rules=rules))
 
 
-def give_verdicts(cleaned: DataFrame, counterparty: Groups, rules: Rules = STANDARD) -> DataFrame:
-    """Duplicates, the five stages and the verdict, as a step of ``within_groups``."""
-    return classify(run_stages(cleaned, counterparty, rules), rules)
+def give_verdicts(
+    cleaned: DataFrame,
+    counterparty: Groups,
+    rules: Rules = STANDARD,
+    stages: Sequence[Stage] = STAGES,
+) -> DataFrame:
+    """Duplicates, the five stages and the verdict, as a step of ``within_groups``.
+
+    ``stages`` may leave out those whose figures the lines already carry.
+    """
+    return classify(run_stages(cleaned, counterparty, rules, stages), rules)
 
 
 def classify(lines: DataFrame, rules: Rules, tolerance_column: str | None = None) -> DataFrame:

@@ -18,12 +18,17 @@ from crossfoot.functions.sides import has_verdict, is_matched, on_register
 from crossfoot.operators.cleaning import MATCHING_COLUMNS, clean_lines
 from crossfoot.operators.groups import Groups, within_groups
 from crossfoot.operators.incremental import verdict_changes
-from crossfoot.operators.matching import STAGES, run_stages
+from crossfoot.operators.matching import INVOICE_STAGES, STAGES, run_stages
 from crossfoot.operators.reconcile import classify, give_verdicts, reconcile
 from crossfoot.rules import STANDARD, Rules
 from crossfoot.sources.scratch import checkpoint, materialize
 
 _LINE = ("Datasource", "row_id")
+# What stages 3 to 5 and the verdict need of a line.
+_AFTER_INVOICE_STAGES = (
+    *("is_portal", "is_duplicate", "FY", "ctinno", "row_id", "taxablevalue", "totaltax"),
+    *(stage[figure] for stage in INVOICE_STAGES for figure in ("own_tax", "other_tax", "gap")),
+)
 
 
 def sweep_tolerances(
@@ -95,27 +100,42 @@ def verdict_periods(
     """Reconcile what was loaded before each cutoff, and list how long each verdict lasted.
 
     ``lines`` must carry ``loaded_at``. A verdict that still stands has a null ``valid_to``.
+
+    Only the lines of hot counterparties are shuffled again. Stages 1 and 2 never look beyond a
+    normalised number, so they share one such shuffle, before a line is copied for its cutoffs.
     """
     cutoffs = sorted(set(cutoffs))
-    implied = {
-        "Datasource": F.when(F.col("is_portal"), labels.PORTAL).otherwise(labels.REGISTER),
-        "valid_id": is_valid_tax_id(F.col("ctinno"), rules),
-        "invoiceno_New1": normalize_invoice_number(F.col("invoiceno"), rules),
-    }
+    side = F.when(F.col("is_portal"), labels.PORTAL).otherwise(labels.REGISTER)
+    normalized = normalize_invoice_number(F.col("invoiceno"), rules)
+    later = [stage for stage in STAGES if stage not in INVOICE_STAGES]
+    begin = partial(run_stages, rules=rules, stages=INVOICE_STAGES)
+    finish = partial(give_verdicts, rules=rules, stages=later)
+    why_zeroed = ["invoiceno", "raw_tax"] if rules.explain_zeroed_tax else []
+
+    def by_number(part: DataFrame, number: Groups) -> DataFrame:
+        spans = _between_arrivals(part, number).withColumn("Datasource", side)
+        return (
+            number.subdivide(spans, ["since"], begin)
+            .withColumn("valid_from", F.explode(F.lit(cutoffs)))
+            .where("valid_from >= since AND (valid_from < until OR until IS NULL)")
+            .select("valid_from", *_AFTER_INVOICE_STAGES, *why_zeroed)
+        )
 
     def step(part: DataFrame, counterparty: Groups) -> DataFrame:
-        variants = part.withColumns(implied).withColumn("valid_from", F.explode(F.lit(cutoffs)))
-        known = variants.where("first_cutoff <= valid_from").drop("first_cutoff")
-        return counterparty.subdivide(known, ["valid_from"], partial(give_verdicts, rules=rules))
+        numbered = part.withColumn("invoiceno_New1", normalized)
+        compared = counterparty.subdivide(numbered, ["invoiceno_New1"], by_number)
+        compared = compared.withColumn("valid_id", is_valid_tax_id(F.col("ctinno"), rules))
+        verdicts = counterparty.subdivide(compared, ["valid_from"], finish)
+        verdicts, line = counterparty.gather(verdicts, ["is_portal", "row_id"])
+        history = Window.partitionBy(*line.key).orderBy("valid_from")
+        return (
+            verdicts.withColumn("previous", F.lag("Final_Remarks").over(history))
+            .where(~F.col("Final_Remarks").eqNullSafe(F.col("previous")))
+            .withColumn("valid_to", F.lead("valid_from").over(history))
+            .select(side.alias("Datasource"), "row_id", "valid_from", "valid_to", "Final_Remarks")
+        )
 
-    history = Window.partitionBy("ctinno", *_LINE).orderBy("valid_from")
-    return (
-        within_groups(_narrow_for_history(lines, cutoffs, rules), ["ctinno"], step)
-        .withColumn("previous", F.lag("Final_Remarks").over(history))
-        .where(~F.col("Final_Remarks").eqNullSafe(F.col("previous")))
-        .withColumn("valid_to", F.lead("valid_from").over(history))
-        .select(*_LINE, "valid_from", "valid_to", "Final_Remarks")
-    )
+    return within_groups(_narrow_for_history(lines, cutoffs, rules), ["ctinno"], step)
 
 
 def reconcile_until_stable(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -194,3 +214,17 @@ def _narrow_for_history(lines: DataFrame, cutoffs: Sequence[date], rules: Rules)
         *("rate", "ctinno", "invoiceno", "raw_tax", "taxablevalue", "row_id"),
     )
     return narrow.where("first_cutoff IS NOT NULL")
+
+
+def _between_arrivals(lines: DataFrame, group: Groups) -> DataFrame:
+    """Each line once for every span of cutoffs that sees it and in which its group gains no line.
+
+    A span begins at ``since`` and ends before ``until``, which is null for the last.
+    """
+    return (
+        group.annotate(lines, arrivals="collect_set(first_cutoff)")
+        .withColumn("since", F.explode("arrivals"))
+        .where("since >= first_cutoff")
+        .withColumn("until", F.expr("array_min(filter(arrivals, day -> day > since))"))
+        .drop("arrivals", "first_cutoff")
+    )

@@ -1,11 +1,15 @@
 """Replaying past reconciliations shuffles no more than it needs. All lines here are made up."""
 
 from datetime import date, datetime
+from unittest import mock
 
-from crossfoot import labels
+from crossfoot import CORRECTED, labels, reconcile
+from crossfoot.operators import groups
+from crossfoot.operators.scenarios import verdict_periods
+from crossfoot.plans.inputs import read_lines
 from crossfoot.plans.scenarios import verdict_history
 from tests.made_up import ledger_line
-from tests.support import add_files, assert_matches_sql, assert_same_rows, rows_shuffled
+from tests.support import add_files, assert_matches_sql, assert_same_rows, rows_shuffled, settings
 
 
 def test_lines_are_cleaned_and_chosen_before_their_shuffle(spark, tmp_path, capsys):
@@ -45,3 +49,30 @@ def test_odd_lines_keep_their_history(spark, tmp_path):
         ],
     )
     assert verdict_history(spark, data_dir, cutoffs=[]).isEmpty()
+
+
+def test_a_hot_counterparty_is_copied_late_and_moves_no_other_line_again(spark, tmp_path):
+    # The first tax id has a sixth of the lines, and all five cutoffs see every line.
+    lines = [
+        ledger_line(n, f"A{n + 1}", 1000 + n, 100 + n, loaded_at=datetime(2018, 1, 1))
+        | {"ctinno": f"{0 if n < 100 else n // 2:015d}"}
+        for n in range(600)
+    ]
+    data_dir = add_files(tmp_path, purchase_register=lines, portal_statement=lines)
+    with (
+        settings(spark, {groups.TASK_ROWS_SETTING: 100}),
+        mock.patch.object(groups, "checkpoint", wraps=groups.checkpoint) as checkpoint,
+    ):
+        history = verdict_history(spark, data_dir)
+    assert assert_matches_sql(history, data_dir, "verdict_history") == 1200
+    kept = (call.args[0] for call in checkpoint.call_args_list)
+    hot_copies = 200 * 5
+    assert sum(map(rows_shuffled, [*kept, history])) < 1200 + 5 * hot_copies
+
+
+def test_the_last_verdicts_are_those_of_a_reconciliation_under_the_same_rules(spark, messy_dir):
+    lines = read_lines(spark, messy_dir, keep=["loaded_at"])
+    history = verdict_periods(lines, [date(2030, 1, 1), date(2020, 1, 1)], CORRECTED)
+    shown = ["Datasource", "row_id", "Final_Remarks"]
+    expected = reconcile(lines, CORRECTED).select(shown).collect()
+    assert_same_rows(history.where("valid_to IS NULL").select(shown), expected)
